@@ -1,0 +1,10 @@
+-- Each packed table's rows in servers 1 and 3, and how many of them a merge stores.
+SELECT table_name, count(*) AS expected_rows, count(*) FILTER (
+    table_name IN (SELECT table_name FROM minor_rows WHERE shard = 1)
+    AND NOT (table_name LIKE '%rank%' OR contains(table_name, 'tong_battle')
+             OR table_name IN ('sell_item_price', 'arena', 'player_rename'))
+    AND NOT (table_name = 'sequence' AND shard = 3)
+    AND NOT (player_id IS NOT DISTINCT FROM ''
+             AND (table_name = 'letters_last_check' OR (shard = 3 AND table_name IN ('player_newbie', 'guaji'))))
+) AS stored_rows, expected_rows = stored_rows AS counts_match
+FROM minor_rows WHERE shard IN (1, 3) GROUP BY table_name
