@@ -63,7 +63,7 @@ def clean_and_reconcile(
     wardrobes, players = fleet.table("player_fashion"), fleet.table("player")
     judged["player_fashion"] = judge_orphans(wardrobes, "player_id", players, "id", merge.collation)
     sifted = SiftedTables.create(FolderDatabase.at_or_fresh(spark, target, "clean"))
-    concurrently(lambda name: sifted.write(name, judged[name]), judged)
+    concurrently(spark, lambda name: sifted.write(name, judged[name]), judged)
 
     inputs = [fleet.table(name).select(SHARD, F.lit(name).alias(TABLE)) for name in judged]
     counts = union_all([*inputs, sifted.verdicts()], fill_missing=True).groupBy(SHARD, TABLE).agg(

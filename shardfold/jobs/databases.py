@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shardfold.game import FLEET_MERGE, KEYS, PAIR_MERGE, POLICY
 from shardfold.jobs.tables import read_tables
@@ -13,12 +14,12 @@ from shardfold.merge import SHARD, STEP, TABLE, Merge
 from shardfold.operators.checks import key_conflicts
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Policy, read_policy
+from shardfold.plans.rules import Skip
+from shardfold.sources import files
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.shards import PACKED, Fleet, open_fleet
 from shardfold.sources.workspace import save
 
-logger = logging.getLogger(__name__)
-
 TRADE_AND_ARENA_POLICY = f"file:{Path(__file__).parent / 'policies' / 'trade_and_arena.json'}"
 
 
@@ -63,13 +64,16 @@ def merge_many_shards(
     if keys := {name: key for name, key in KEYS.items() if name in plan.outputs}:
         merged = read_tables(spark, database.location, keys)
         save(key_conflicts(merged, keys, merge), f"{database.location}/key_conflicts")
-    return report.drop("rule_name")
+    return report.where(F.col("rule_name") != Skip.label).drop("rule_name")
 
 
 def merge_minor_tables(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
 ) -> DataFrame:
-    """Merge all packed tables by the game's policy, in one scan, and write each as a table of its own."""
+    """Merge all packed tables by the game's policy, in one scan, and write each as a table of its own.
+
+    Tables that the primary lacks are left out, and named in the target's `skipped_tables.json`.
+    """
     return _merge_packed(spark, Fleet.of(read_tables(spark, source, [PACKED])), target, merge, POLICY)
 
 
@@ -93,9 +97,9 @@ def _policy(spark: SparkSession, policy_file: str | None) -> Policy:
 
 def _merge_packed(spark: SparkSession, fleet: Fleet, target: str | None, merge: Merge, policy: Policy) -> DataFrame:
     plan = plan_merge(spark, fleet, merge, policy)
-    if plan.skipped:
-        logger.warning("These tables are not in shard %s and were not merged: %s", merge.primary, plan.skipped)
     database = FolderDatabase.at_or_fresh(spark, target, "merged")
     plan.write(database)
+    if plan.skipped:
+        files.create_text(spark, f"{database.location}/skipped_tables.json", json.dumps(plan.skipped))
     merged = database.read_packed(plan.outputs, like=fleet.packed)
     return merged.select(TABLE, SHARD, *merged.drop(TABLE, SHARD).columns)

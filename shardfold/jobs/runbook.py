@@ -47,7 +47,7 @@ def prepare(fleet: Fleet, merge: Merge) -> Fleet:
         "wealth": lambda: rekey_sequential(wealth, "id").drop(OLD_ID, ROW_POSITION),
         "user_account": lambda: tag_shard(accounts, "server_id", after="username"),
     }
-    return fleet.replacing(concurrently(lambda name: repairs[name](), repairs))
+    return fleet.replacing(concurrently(players.sparkSession, lambda name: repairs[name](), repairs))
 
 
 def refuse_conflicting_merge(
@@ -118,7 +118,7 @@ def undo_merge(spark: SparkSession, source: str, *, target: str | None = None, m
     def store(number: int) -> Shard:
         return write_shard(fleet.shard(number), FolderDatabase(spark, f"{target}/restored/{SHARD}={number}"))
 
-    return _list_rows(Fleet.stack(list(concurrently(store, merge.shards).values())).tables, "row_key")
+    return _list_rows(Fleet.stack(list(concurrently(spark, store, merge.shards).values())).tables, "row_key")
 
 
 def _plan(spark: SparkSession, source: str, merge: Merge, tables: list[str]) -> MergePlan:

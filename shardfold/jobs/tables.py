@@ -15,7 +15,7 @@ SOURCE_COLUMN = "source_column"
 
 
 def read_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return concurrently(FolderDatabase(spark, source).read, dict.fromkeys(names))
+    return concurrently(spark, FolderDatabase(spark, source).read, dict.fromkeys(names))
 
 
 def shard_first(rows: DataFrame) -> DataFrame:

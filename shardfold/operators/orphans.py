@@ -80,7 +80,7 @@ def purge_orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[Foreig
 
     while order.is_active():
         ready = order.get_ready()
-        judged.update(concurrently(settle, ready))
+        judged.update(concurrently(output.database.spark, settle, ready))
         order.done(*ready)
 
 

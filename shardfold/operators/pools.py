@@ -38,7 +38,8 @@ def running_pools(
 
 def fold_latest(rows: DataFrame, merge: Merge, key: str = "id", amount: str = "pool", payload: str = "info") -> DataFrame:
     """Fold the absorbed shards' latest pools into the primary's latest row. No other row changes."""
-    outcome = _fold_history(rows, merge, key, amount, payload).select(F.element_at("history", -1).alias("_folded"))
+    history = _fold_history(rows, merge, key, amount, payload)
+    outcome = history.select(F.try_element_at("history", F.lit(-1)).alias("_folded"))
     # The outcome comes from a global aggregate, so at most one row is broadcast.
     joined = rows.join(F.broadcast(outcome), merge.from_primary() & (F.col(key) == F.col("_folded")[key]), "left")
     updates = {

@@ -42,4 +42,4 @@ def restore(merged: Database, undo_logs: Database, keys: Keys) -> Fleet:
     def restored(name: str) -> DataFrame:
         return apply_changes(merged.read(name), inverted(undo_logs.read(name)), [SHARD, *keys[name]])
 
-    return Fleet(concurrently(restored, undo_logs.names()))
+    return Fleet(concurrently(merged.spark, restored, undo_logs.names()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
@@ -21,6 +22,8 @@ from shardfold.sources.database import ROW_COUNT, Database
 from shardfold.sources.shards import Fleet
 from shardfold.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def plan_merge(spark: SparkSession, fleet: Fleet, merge: Merge, policy: Policy) -> MergePlan:
     """Choose every table's rule. Raises `PolicyError`, with nothing written, if a rule doesn't fit."""
@@ -32,6 +35,8 @@ def plan_merge(spark: SparkSession, fleet: Fleet, merge: Merge, policy: Policy)
     plan = MergePlan(spark, fleet, merge, rules)
     if problems := [f"{name}: {problem}" for name in rules for problem in _problems(plan, name)]:
         raise PolicyError("; ".join(problems))
+    if plan.skipped:
+        logger.warning("These tables will not be merged into shard %s: %s", merge.primary, plan.skipped)
     return plan
 
 
@@ -125,7 +130,7 @@ class MergePlan:
         if packed := [name for name in self.packed_tables if name in self.outputs]:
             jobs.append(lambda: database.write_packed(packed, self.merged_packed()))
         jobs += [partial(self._write_table, database, name) for name in self._separate if name in self.outputs]
-        concurrently(lambda job: job(), jobs)
+        concurrently(self.spark, lambda job: job(), jobs)
 
     def expected_counts(self) -> DataFrame:
         """The `row_count` that each merged table should have, worked out from the sources."""

@@ -18,14 +18,14 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 12
 
 
-def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run `action` on every item at once, so that small tables don't leave the cluster idle.
 
-    Each call inherits the caller's job group and scheduler pool. A failure is raised only after the
-    other calls have ended, so nothing is still writing when the caller sees it.
+    Each call inherits the caller's job group, tags and scheduler pool. A failure is raised only after
+    the other calls have ended, so nothing is still writing when the caller sees it.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(action), item) for item in items}
+        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
 
 

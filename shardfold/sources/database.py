@@ -37,7 +37,7 @@ class Database(ABC):
         """Create one table and return it as stored."""
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        return concurrently(lambda name: self.write(name, tables[name]), tables)
+        return concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def write_packed(self, names: Collection[str], packed: DataFrame) -> None:
         """Create one table per name from a packed table that holds rows of these names only."""
@@ -51,7 +51,7 @@ class Database(ABC):
 
     def _row_labels(self, names: Collection[str]) -> list[DataFrame]:
         """Scans that together give the table name of every stored row."""
-        return [rows.select(F.lit(name).alias(TABLE)) for name, rows in concurrently(self.read, names).items()]
+        return [rows.select(F.lit(name).alias(TABLE)) for name, rows in concurrently(self.spark, self.read, names).items()]
 
 
 def unpack(packed: DataFrame, name: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 _DELIMITER = "\t"
 _NULL = r"\N"
 _BACKSLASH = "\\"
-# Characters other than the backslash itself, and their escapes.
-_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
+# Characters other than the backslash itself, and their escapes. The byte order mark is among them
+# because readers drop a bare one at the start of a file.
+_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0", "\ufeff": "\\\ufeff"}
 
 
 @dataclass(frozen=True)

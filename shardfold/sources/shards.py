@@ -34,7 +34,7 @@ class Shard:
 
 def read_shard(database: Database, number: int, tables: Collection[str] | None = None) -> Shard:
     """Discover a database's tables and read each with its stored schema; `tables` narrows the list."""
-    return Shard(number, concurrently(database.read, _narrowed(database.names(), tables)))
+    return Shard(number, concurrently(database.spark, database.read, _narrowed(database.names(), tables)))
 
 
 def write_shard(shard: Shard, database: Database) -> Shard:
@@ -120,7 +120,7 @@ def open_fleet(
             raise FileNotFoundError(f"{location} has no database for the shards {sorted(missing)}")
         return Fleet.stack([read_shard(databases[number], number, tables) for number in shards or databases])
     database = FolderDatabase(spark, location)
-    found = concurrently(database.read, _narrowed(database.names(), tables))
+    found = concurrently(spark, database.read, _narrowed(database.names(), tables))
     stacked = {name: rows for name, rows in found.items() if SHARD in rows.columns}
     if not stacked:
         raise FileNotFoundError(f"{location} holds neither shard databases nor stacked tables")
@@ -159,5 +159,5 @@ def list_tables(
         return database.row_counts(_narrowed(database.names(), tables)).withColumn(SHARD, F.lit(number))
 
     nothing = literal_table(spark, [], f"{SHARD} int, {TABLE} string, {ROW_COUNT} bigint")
-    counts = union_all([nothing, *concurrently(count, databases).values()])
+    counts = union_all([nothing, *concurrently(spark, count, databases).values()])
     return counts.withColumn("in_primary", F.bool_or(F.col(SHARD) == primary).over(Window.partitionBy(TABLE)))

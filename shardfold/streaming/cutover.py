@@ -104,7 +104,7 @@ class LiveMerge:
                 rows = plan.carried(name).withColumn(TABLE, F.lit(name))
             return self.state.stage_packed(rows, _RETRACTED)
 
-        for staged in concurrently(stage, [*changes.tables, None] if packed else changes.tables).values():
+        for staged in concurrently(self.spark, stage, [*changes.tables, None] if packed else changes.tables).values():
             state = state.appending(staged)
         return self._refresh(state, merge, rules, set(changes.tables))
 

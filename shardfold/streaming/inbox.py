@@ -31,18 +31,17 @@ def replay(writer: DataStreamWriter, feeds: Mapping[str, DataFrame], batches: in
 
     Rows are dealt to the batches by a hash, so they arrive as far out of order as they can.
     """
+    spark = next(iter(feeds.values())).sparkSession
 
     def deal(inbox: str) -> str:
-        rows = feeds[inbox]
-        outbox = fresh_folder(rows.sparkSession, "outbox")
+        rows, outbox = feeds[inbox], fresh_folder(spark, "outbox")
         batch = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
         rows.withColumn("replay_batch", batch).write.partitionBy("replay_batch").parquet(outbox)
         return outbox
 
-    outboxes = concurrently(deal, feeds)
+    outboxes = concurrently(spark, deal, feeds)
     for batch in range(batches):
         for inbox, outbox in outboxes.items():
-            spark, due = feeds[inbox].sparkSession, f"{outbox}/replay_batch={batch}"
-            if files.exists(spark, due):
+            if files.exists(spark, due := f"{outbox}/replay_batch={batch}"):
                 files.move(spark, due, f"{inbox}/{outbox.rpartition('/')[2]}-{batch}")
         drain(writer)
