@@ -29,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="the folder of the source tables")
-        command.add_argument("--output", help="store the job's result here as Parquet instead of showing its first rows")
+        command.add_argument("--output", help="store the result here as Parquet instead of showing its first rows")
         for option, default in _options_of(job).items():
             if option == "merge":
                 _add_merge_options(command, default)
@@ -44,8 +44,10 @@ def _options_of(job: Callable) -> dict[str, object]:
 
 
 def _add_merge_options(command: argparse.ArgumentParser, default: Merge) -> None:
-    absorbed = " ".join(map(str, default.absorbed)) or "all others"
-    command.add_argument("--primary", type=int, default=default.primary, help="the surviving shard (default: %(default)s)")
+    absorbed = "all others" if default.absorbed is None else " ".join(map(str, default.absorbed))
+    command.add_argument(
+        "--primary", type=int, default=default.primary, help="the surviving shard (default: %(default)s)"
+    )
     command.add_argument(
         "--absorb", type=int, nargs="+", default=default.absorbed, help=f"the shards to absorb (default: {absorbed})"
     )
@@ -60,7 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shardfold").setLevel(logging.INFO)
     if "merge" in _options_of(given.job):
         at = given.at or datetime.now().replace(microsecond=0)
-        given.merge = Merge(given.primary, tuple(given.absorb), at, Collation(given.collation))
+        absorbed = None if given.absorb is None else tuple(given.absorb)
+        given.merge = Merge(given.primary, absorbed, at, Collation(given.collation))
     options = {option: getattr(given, option) for option in _options_of(given.job)}
     result = given.job(build_session(), given.source, **options)
     if given.output:

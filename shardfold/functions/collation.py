@@ -4,24 +4,36 @@ from __future__ import annotations
 
 from enum import Enum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 class Collation(Enum):
-    """`EXACT` compares code points. `LOOSE` ignores case, accents and trailing spaces, as the default
-    collations of many SQL databases do."""
+    """How text is compared. Stored text always keeps its own spelling.
+
+    `EXACT` compares code points. `LOOSE` ignores case, accents and trailing spaces, as the default
+    collations of many SQL databases do.
+    """
 
     EXACT = "exact"
     LOOSE = "loose"
 
     def key(self, text: Column | str) -> Column:
-        """The value to group or join on. Stored text always keeps its own spelling."""
+        """The value to compare, group or join a text on."""
         text = F.col(text) if isinstance(text, str) else text
         if self is Collation.EXACT:
             return text
         return F.rtrim(F.lower(_without_accents(text)))
 
+    def affects(self, rows: DataFrame, column: str) -> bool:
+        """Whether a column's key differs from the column itself."""
+        return self is not Collation.EXACT and isinstance(rows.schema[column].dataType, StringType)
+
+    def select_keys(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """These columns, with each text replaced by its key."""
+        return rows.select(*(self.key(name).alias(name) if self.affects(rows, name) else name for name in columns))
+
 
 def _without_accents(text: Column) -> Column:
     # Spark has no function for canonical decomposition, but it ships the ICU library, which has.

@@ -22,8 +22,9 @@ def has_prefix(key: Column | str, prefix: str, collation: Collation = Collation.
 
 def suffixed(name: Column | str, suffix: Column, times: Column | None = None) -> Column:
     """`name` followed by `_<suffix>`, once or `times` times. A null name leaves just the suffixes."""
-    suffix = suffix.cast("string")
-    tail = suffix if times is None else F.array_repeat(suffix, times.cast("int"))
+    tail = suffix.cast("string")
+    if times is not None:
+        tail = F.concat(tail, F.repeat(F.concat(F.lit(SUFFIX_SEPARATOR), tail), (times - 1).cast("int")))
     return F.concat_ws(SUFFIX_SEPARATOR, name, tail)
 
 

@@ -15,7 +15,7 @@ from shardfold.plans.policy import Entry, Policy
 # The merges that jobs carry out unless they are given another: server 1 absorbs server 3, or every
 # other server found in the data, during the maintenance window at the end of the season.
 PAIR_MERGE = Merge(primary=1, absorbed=(3,), at=datetime(2024, 1, 31, 12))
-FLEET_MERGE = replace(PAIR_MERGE, absorbed=())
+FLEET_MERGE = replace(PAIR_MERGE, absorbed=None)
 LOOSE_PAIR_MERGE = replace(PAIR_MERGE, collation=Collation.LOOSE)
 
 # The id range left to each server, and the start of a robot's player id.

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.game import FLEET_MERGE, FOREIGN_KEYS, POLICY, ROBOT_PREFIX
 from shardfold.jobs.tables import read_tables, shard_first
 from shardfold.merge import SHARD, TABLE, Merge
+from shardfold.operators.combine import sum_together
 from shardfold.operators.filters import drop_key_prefix
 from shardfold.operators.orphans import (
     ORPHAN,
@@ -17,26 +21,20 @@ from shardfold.operators.orphans import (
     judge_orphans,
     purge_orphans,
 )
-from shardfold.runtime import concurrently, union_all
+from shardfold.runtime import together
 from shardfold.sources.database import FolderDatabase, read_table
 from shardfold.sources.quarantine import KEPT, VERDICT, SiftedTables
-from shardfold.sources.shards import PACKED, Fleet
+from shardfold.sources.shards import PACKED
 
-# The tables that the merge policy filters, and why it removes rows from each.
-FILTERED_TABLES = {
-    "letters_player": "blank",
-    "letters_last_check": "blank",
-    "player_newbie": "blank",
-    "guaji": "blank",
-    "title_fight": "robot",
-}
+# The packed tables from which the merge policy removes rows with a blank player.
+PER_PLAYER_TABLES = ("letters_last_check", "player_newbie", "guaji")
 
 
 def merge_title_fight(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
 ) -> DataFrame:
     """Combine the servers' title contest standings without the robots, whose ids collide."""
-    standings = merge.scope(read_table(spark, source, "title_fight"))
+    standings = merge.select(read_table(spark, source, "title_fight"))
     people = drop_key_prefix(standings, "player_id", ROBOT_PREFIX, merge.collation)
     return shard_first(FolderDatabase.at_or_fresh(spark, target, "standings").write("title_fight", people))
 
@@ -45,8 +43,8 @@ def merge_fashion_without_orphans(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
 ) -> DataFrame:
     """Combine the servers' wardrobes without those whose player doesn't exist on their own server."""
-    wardrobes, players = map(merge.scope, read_tables(spark, source, ["player_fashion", "player"]).values())
-    owned = drop_orphans(wardrobes, "player_id", players, "id", merge.collation)
+    tables = read_tables(spark, source, ["player_fashion", "player"], merge)
+    owned = drop_orphans(tables["player_fashion"], "player_id", tables["player"], "id", merge.collation)
     return shard_first(FolderDatabase.at_or_fresh(spark, target, "wardrobes").write("player_fashion", owned))
 
 
@@ -54,36 +52,48 @@ def clean_and_reconcile(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
 ) -> DataFrame:
     """Split six tables into clean rows and a quarantine, and prove from the written files that no row was lost."""
-    stored = read_tables(spark, source, ["letters_player", "title_fight", "player_fashion", "player", PACKED])
-    fleet = Fleet.of({name: merge.scope(rows) for name, rows in stored.items()})
-    judged = {
-        name: fleet.table(name).withColumn(VERDICT, F.when(POLICY.rule_for(name).keeps(merge), KEPT).otherwise(reason))
-        for name, reason in FILTERED_TABLES.items()
-    }
-    wardrobes, players = fleet.table("player_fashion"), fleet.table("player")
-    judged["player_fashion"] = judge_orphans(wardrobes, "player_id", players, "id", merge.collation)
+    full_tables = ["letters_player", "title_fight", "player_fashion"]
+    tables = read_tables(spark, source, [*full_tables, PACKED, "player"], merge)
+    tables[PACKED] = tables[PACKED].where(F.col(TABLE).isin(*PER_PLAYER_TABLES))
+    judged = _judge(tables, merge)
     sifted = SiftedTables.create(FolderDatabase.at_or_fresh(spark, target, "clean"))
-    concurrently(spark, lambda name: sifted.write(name, judged[name]), judged)
-
-    inputs = [fleet.table(name).select(SHARD, F.lit(name).alias(TABLE)) for name in judged]
-    counts = union_all([*inputs, sifted.verdicts()], fill_missing=True).groupBy(SHARD, TABLE).agg(
-        F.count_if(F.isnull(VERDICT)).alias("rows_before"),
-        _count_verdict(KEPT).alias("rows_after"),
-        F.count_if(F.col(VERDICT) != KEPT).alias("rows_removed"),
+    together(
+        spark,
+        partial(sifted.write_packed, PER_PLAYER_TABLES, judged[PACKED]),
+        *(partial(sifted.write, name, judged[name]) for name in full_tables),
+    )
+    inputs = [tables[PACKED], *(tables[name].withColumn(TABLE, F.lit(name)) for name in full_tables)]
+    kept = (F.col(VERDICT) == KEPT).cast("int")
+    counts = sum_together(
+        [SHARD, TABLE],
+        *(rows.select(SHARD, TABLE, F.lit(1).alias("rows_before")) for rows in inputs),
+        sifted.verdicts().select(SHARD, TABLE, kept.alias("rows_after"), (1 - kept).alias("rows_removed")),
     )
     return counts.withColumn("counts_match", F.expr("rows_before = rows_after + rows_removed"))
 
 
+def _judge(tables: Mapping[str, DataFrame], merge: Merge) -> dict[str, DataFrame]:
+    """The tables with a verdict on every row. What is blank or a robot is left to the merge policy."""
+
+    def verdict(name: str, reason: str) -> Column:
+        return F.when(POLICY.rule_for(name).keeps(merge), KEPT).otherwise(reason)
+
+    by_table = F.coalesce(*(F.when(F.col(TABLE) == name, verdict(name, "blank")) for name in PER_PLAYER_TABLES))
+    return {
+        "letters_player": tables["letters_player"].withColumn(VERDICT, verdict("letters_player", "blank")),
+        "title_fight": tables["title_fight"].withColumn(VERDICT, verdict("title_fight", "robot")),
+        "player_fashion": judge_orphans(tables["player_fashion"], "player_id", tables["player"], "id", merge.collation),
+        PACKED: tables[PACKED].withColumn(VERDICT, by_table),
+    }
+
+
 def purge_orphans_cascade(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Quarantine each server's orphans, and the rows orphaned by that, until every foreign key holds."""
     sifted = SiftedTables.create(FolderDatabase.at_or_fresh(spark, target, "purged"))
     purge_orphans(_linked_tables(spark, source), FOREIGN_KEYS, sifted)
-    return sifted.verdicts().groupBy(SHARD, TABLE).agg(
-        F.count("*").alias("rows_before"),
-        _count_verdict(ORPHAN).alias("removed_directly"),
-        _count_verdict(PARENT_REMOVED).alias("removed_later"),
-        _count_verdict(KEPT).alias("rows_after"),
-    )
+    outcomes = {"removed_directly": ORPHAN, "removed_later": PARENT_REMOVED, "rows_after": KEPT}
+    counts = (F.count_if(F.col(VERDICT) == verdict).alias(name) for name, verdict in outcomes.items())
+    return sifted.verdicts().groupBy(SHARD, TABLE).agg(F.count("*").alias("rows_before"), *counts)
 
 
 def orphan_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -93,7 +103,3 @@ def orphan_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def _linked_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return read_tables(spark, source, (name for key in FOREIGN_KEYS for name in (key.table, key.parent)))
-
-
-def _count_verdict(verdict: str) -> Column:
-    return F.count_if(F.col(VERDICT) == verdict)

@@ -12,6 +12,7 @@ from shardfold.game import FLEET_MERGE, KEYS, PAIR_MERGE, POLICY
 from shardfold.jobs.tables import read_tables
 from shardfold.merge import SHARD, STEP, TABLE, Merge
 from shardfold.operators.checks import key_conflicts
+from shardfold.plans.accounting import write_and_report
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Policy, read_policy
 from shardfold.plans.rules import Skip
@@ -35,10 +36,10 @@ def merge_shards(
 
     `source` holds stacked tables or one database per shard; its tables are discovered at run time.
     """
-    if len(merge.absorbed) != 1:
+    if len(merge.steps) != 1:
         raise ValueError("merge_shards absorbs exactly one shard; merge_many_shards absorbs any number")
     plan = plan_merge(spark, open_fleet(spark, source, merge.shards), merge, _policy(spark, policy_file))
-    report = plan.run(FolderDatabase.at_or_fresh(spark, target, "merged"))
+    report = write_and_report(plan, FolderDatabase.at_or_fresh(spark, target, "merged"))
     return report.drop(STEP, "absorbed_shard")
 
 
@@ -55,12 +56,12 @@ def merge_many_shards(
     The result equals that of repeated merges, but each table is written only once. Keys that still
     collide are listed in the target's folder `key_conflicts`.
     """
-    fleet = open_fleet(spark, source, merge.shards if merge.absorbed else None)
-    if not merge.absorbed:
-        merge = merge.covering(fleet.table("player"))
+    fleet = open_fleet(spark, source, None if merge.absorbed is None else merge.shards)
+    if merge.absorbed is None:
+        merge = merge.resolved(fleet.table("player"))
     plan = plan_merge(spark, fleet, merge, _policy(spark, policy_file))
     database = FolderDatabase.at_or_fresh(spark, target, "merged")
-    report = plan.run(database)
+    report = write_and_report(plan, database)
     if keys := {name: key for name, key in KEYS.items() if name in plan.outputs}:
         merged = read_tables(spark, database.location, keys)
         save(key_conflicts(merged, keys, merge), f"{database.location}/key_conflicts")
@@ -88,7 +89,7 @@ def merge_by_policy_file(
     """Merge only the packed tables that a policy file names, under its rules instead of the game's."""
     policy = read_policy(spark, policy_file)
     fleet = Fleet.of(read_tables(spark, source, [PACKED]))
-    return _merge_packed(spark, fleet, target, merge.covering(fleet.packed), policy)
+    return _merge_packed(spark, fleet, target, merge.resolved(fleet.packed), policy)
 
 
 def _policy(spark: SparkSession, policy_file: str | None) -> Policy:

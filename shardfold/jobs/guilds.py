@@ -9,38 +9,41 @@ from shardfold.game import FLEET_MERGE, PAIR_MERGE
 from shardfold.jobs.tables import read_tables, shard_first
 from shardfold.merge import SHARD, Merge
 from shardfold.operators import guilds
+from shardfold.operators.guilds import GuildRenaming
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.names import RENAME, merge_players
 from shardfold.sources.database import FolderDatabase, read_table
 
 
-def merge_guilds(spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE) -> DataFrame:
+def merge_guilds(
+    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
+) -> DataFrame:
     """Combine the servers' guilds, suffixing clashing names on both sides and clashing leaders on the absorbed one."""
-    merged = guilds.merge_guilds(read_table(spark, source, "tong"), merge).guilds
+    merged = guilds.merge_guilds(read_table(spark, source, "tong"), merge)
     return shard_first(FolderDatabase.at_or_fresh(spark, target, "guilds").write("tong", merged))
 
 
 def merge_many_guilds(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Give each guild's final name and leader name once all servers are absorbed in turn."""
     rows = read_table(spark, source, "tong").select(SHARD, "id", "name", "owner_id", "owner_name")
-    return guilds.merge_guilds(rows, merge.covering(rows)).guilds
+    return guilds.merge_guilds(rows, merge)
 
 
 def merge_many_guilds_keep_primary(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Give each guild's final name when only the first of several merges may rename the primary's side."""
     rows = read_table(spark, source, "tong").select(SHARD, "id", "name", "owner_id")
-    return guilds.merge_guilds(rows, merge.covering(rows), leader=None, suffix_primary_once=True).guilds.drop("owner_id")
+    return guilds.merge_guilds(rows, merge, GuildRenaming(leader=None, suffix_primary_once=True)).drop("owner_id")
 
 
 def rename_guilds_by_name(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Combine all servers' guilds in one pass, suffixing just those whose own name another server has."""
-    rows = merge.scope(read_table(spark, source, "tong"))
+    rows = merge.select(read_table(spark, source, "tong"))
     return shard_first(guilds.rename_both_sides(rows, "name", owner=None, collation=merge.collation))
 
 
 def guild_name_conflicts(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """List the guilds whose name is also taken on another server, with their leader and number of rivals."""
-    rows = merge.scope(read_table(spark, source, "tong")).select(SHARD, "id", "name", "owner_id")
+    rows = merge.select(read_table(spark, source, "tong")).select(SHARD, "id", "name", "owner_id")
     return guilds.count_rivals(rows, "name", collation=merge.collation).withColumnRenamed("rivals", "rival_guilds")
 
 
@@ -49,16 +52,17 @@ def leader_name_mismatches(spark: SparkSession, source: str, *, merge: Merge = P
 
     The two are renamed by different rules. `cause` is `stale` if they disagreed already, else `merge`.
     """
-    tong, players = read_tables(spark, source, ["tong", "player"]).values()
-    stored = tong.select(SHARD, "id", "owner_id", "owner_name", F.col("owner_name").alias("old_owner_name"))
-    leaders = merge_players(players.select(SHARD, "id", "name", "server_id"), merge).select(
+    tables = read_tables(spark, source, ["tong", "player"])
+    stored = tables["tong"].select(SHARD, "id", "owner_id", "owner_name", F.col("owner_name").alias("old_owner_name"))
+    merged = guilds.merge_guilds(stored, merge, GuildRenaming(name=None))
+    characters = merge_players(tables["player"].select(SHARD, "id", "name", "server_id"), merge).select(
         SHARD,
         "id",
         F.col("name").alias("player_name"),
         F.coalesce(F.col(RENAME)["old_name"], "name").alias("old_player_name"),
+        F.lit(True).alias("has_leader"),
     )
-    merged = guilds.merge_guilds(stored, merge, name=None).guilds
-    led = attach(merged, Lookup(leaders.withColumn("has_leader", F.lit(True)), {SHARD: SHARD, "id": "owner_id"}))
+    led = attach(merged, Lookup(characters, {SHARD: SHARD, "id": "owner_id"}))
     cause = F.when(F.col("old_owner_name").eqNullSafe(F.col("old_player_name")), "merge").otherwise("stale")
     mismatched = led.where("has_leader AND owner_name IS DISTINCT FROM player_name")
     return mismatched.select(SHARD, "id", "owner_id", "owner_name", "player_name", cause.alias("cause"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from shardfold.sources.database import FolderDatabase, read_table, unpack
 from shardfold.sources.shards import PACKED
 
 RELATIONS = "master_relation"
+DAILY_TASKS = "master_daily_target"
+GRADUATION_TASKS = "master_graduate_target"
 
 
 def merge_mentor_relations(
@@ -38,34 +42,31 @@ def merge_mentor_targets(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
 ) -> DataFrame:
     """Combine the servers' daily and graduation tasks, shifted like their relations, and show each task's mentor."""
-    daily, packed, relations = map(
-        merge.select, read_tables(spark, source, ["master_daily_target", PACKED, RELATIONS]).values()
-    )
+    tables = read_tables(spark, source, [DAILY_TASKS, PACKED, RELATIONS], merge)
     offset = merge.offset(KEY_OFFSET)
-    tasks = {"master_daily_target": daily, "master_graduate_target": unpack(packed, "master_graduate_target")}
-    written = FolderDatabase.at_or_fresh(spark, target, "tasks").write_all(
-        {name: offset_keys(rows, ["rid"], offset) for name, rows in tasks.items()}
-    )
+    tasks = {DAILY_TASKS: tables[DAILY_TASKS], GRADUATION_TASKS: unpack(tables[PACKED], GRADUATION_TASKS)}
+    database = FolderDatabase.at_or_fresh(spark, target, "tasks")
+    written = database.write_all({name: offset_keys(rows, ["rid"], offset) for name, rows in tasks.items()})
     both = union_all((rows.withColumn(TABLE, F.lit(name)) for name, rows in written.items()), fill_missing=True)
-    mentors = Lookup(offset_keys(relations, ["id"], offset).select(SHARD, "id", "master_id"), {SHARD: SHARD, "id": "rid"})
-    return attach(both.select(TABLE, SHARD, "rid", "target_id", "progress", "updated_at"), mentors)
+    mentors = offset_keys(tables[RELATIONS].select(SHARD, "id", "master_id"), ["id"], offset)
+    listed = both.select(TABLE, SHARD, "rid", "target_id", "progress", "updated_at")
+    return attach(listed, Lookup(mentors, {SHARD: SHARD, "id": "rid"}))
 
 
 def key_conflicts(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """List every key that would stop being unique if the servers' tables were appended as they are."""
-    tables = {name: merge.scope(rows) for name, rows in read_tables(spark, source, KEYS).items()}
-    return checks.key_conflicts(tables, KEYS, merge)
+    return checks.key_conflicts(read_tables(spark, source, KEYS, merge), KEYS, merge)
 
 
 def key_crosswalk(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
 ) -> DataFrame:
     """Publish the map from old to new counter ids under the fixed offset, flagging new ids that collide anyway."""
-    ids = _counter_ids(*read_tables(spark, source, [RELATIONS, PACKED]).values())
-    merge = merge.covering(ids)
+    ids = _counter_ids(read_tables(spark, source, [RELATIONS, PACKED], merge))
+    merge = merge.resolved(ids)
     # A new id has one origin per shard at most, so one aggregation both removes repeats and finds collisions.
     origins = F.collect_set(F.struct(SHARD, F.col("id").alias("old_id"))).alias("origins")
-    by_new_id = merge.select(ids).groupBy(TABLE, shifted(F.col("id"), merge.offset(KEY_OFFSET)).alias("new_id"))
+    by_new_id = ids.groupBy(TABLE, shifted(F.col("id"), merge.offset(KEY_OFFSET)).alias("new_id"))
     collides = (F.size("origins") > 1).alias("collides")
     crosswalk = by_new_id.agg(origins).select(TABLE, F.inline("origins"), "new_id", collides)
     return FolderDatabase.at_or_fresh(spark, target, "crosswalk").write("key_crosswalk", crosswalk)
@@ -73,16 +74,16 @@ def key_crosswalk(
 
 def safe_key_offsets(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Choose id offsets from the data so that nothing collides, even for servers that were merged before."""
-    ids = merge.scope(_counter_ids(*read_tables(spark, source, [RELATIONS, PACKED]).values()))
+    ids = _counter_ids(read_tables(spark, source, [RELATIONS, PACKED], merge))
     return disjoint_offsets(ids, "id", TABLE, merge.primary, KEY_OFFSET)
 
 
 def sequence_headroom(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
     """Show how many ids each of the primary's counters can issue before it meets a merged id, and a safe restart."""
-    relations, packed = read_tables(spark, source, [RELATIONS, PACKED]).values()
-    ids = offset_keys(merge.select(_counter_ids(relations, packed)), ["id"], merge.offset(KEY_OFFSET))
+    tables = read_tables(spark, source, [RELATIONS, PACKED], merge)
+    ids = offset_keys(_counter_ids(tables), ["id"], merge.offset(KEY_OFFSET))
     counters = (
-        keep_primary(unpack(packed, "sequence"), merge)
+        keep_primary(unpack(tables[PACKED], "sequence"), merge)
         .where(F.col("payload").isin(*COUNTER_TABLES) & F.isnotnull("id"))
         .groupBy(F.col("payload").alias(TABLE))
         .agg(F.max("id").alias("next_id"))
@@ -104,7 +105,7 @@ def forecast_id_growth(spark: SparkSession, source: str, *, horizon_days: int =
     relations = read_table(spark, source, RELATIONS).where("created_at IS NOT NULL")
     days = relations.groupBy(SHARD, F.col("created_at").cast("date").alias("day")).count()
     so_far = Window.partitionBy(SHARD).orderBy("day")
-    points = days.select(SHARD, F.datediff("day", F.min("day").over(so_far)).alias("x"), F.sum("count").over(so_far).alias("y"))
+    points = days.withColumns({"x": F.datediff("day", F.min("day").over(so_far)), "y": F.sum("count").over(so_far)})
     forecast = F.regr_intercept("y", "x") + F.regr_slope("y", "x") * (F.max("x") + horizon_days)
     fitted = points.groupBy(SHARD).agg(
         F.count("*").alias("active_days"), F.regr_slope("y", "x").alias("rows_per_day"), forecast.alias("forecast_rows")
@@ -112,7 +113,8 @@ def forecast_id_growth(spark: SparkSession, source: str, *, horizon_days: int =
     return fitted.withColumn("outgrows_offset", F.col("forecast_rows") >= KEY_OFFSET)
 
 
-def _counter_ids(relations: DataFrame, packed: DataFrame) -> DataFrame:
+def _counter_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `table_name`, `shard` and non-null `id` of every row of the counter tables."""
-    tables = relations.withColumn(TABLE, F.lit(RELATIONS)), packed.where(F.col(TABLE).isin(*COUNTER_TABLES))
-    return union_all(rows.select(TABLE, SHARD, "id") for rows in tables).where("id IS NOT NULL")
+    relations = tables[RELATIONS].select(F.lit(RELATIONS).alias(TABLE), SHARD, "id")
+    others = tables[PACKED].where(F.col(TABLE).isin(*COUNTER_TABLES)).select(TABLE, SHARD, "id")
+    return relations.unionByName(others).where("id IS NOT NULL")

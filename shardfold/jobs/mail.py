@@ -14,7 +14,7 @@ from shardfold.game import FLEET_MERGE, OPEN_STATUSES, PAIR_MERGE, POLICY, RENAM
 from shardfold.jobs.tables import read_tables, shard_first
 from shardfold.merge import SHARD, STEP, TABLE, Merge, position_in, shards_in
 from shardfold.operators.filters import drop_blank_keys
-from shardfold.operators.guilds import merge_guilds
+from shardfold.operators.guilds import guild_clashes
 from shardfold.operators.notices import clash_deliveries, fan_out_notice, make_notice, merge_notices, notice_id
 from shardfold.plans.engine import plan_merge
 from shardfold.runtime import literal_table, union_all
@@ -51,8 +51,8 @@ def merge_many_notices(
 ) -> DataFrame:
     """Write the letters and deliveries of several successive merges, and list which guild earns each delivery."""
     guilds = read_table(spark, source, "tong").select(SHARD, F.col("id").alias("guild_id"), "name", "owner_id")
-    merge = merge.covering(guilds)
-    clashes = merge_guilds(guilds, merge, leader=None).clashes
+    merge = merge.resolved(guilds)
+    clashes = guild_clashes(guilds, merge)
     deliveries = clash_deliveries(clashes, "owner_id", merge, RENAME_NOTICE, keep=["guild_id"])
     mail = {
         "letters": merge_notices(spark, merge, RENAME_NOTICE),
@@ -66,7 +66,7 @@ def notify_all_guild_owners(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
 ) -> DataFrame:
     """Write one letter per server and deliver it to the leader of every guild there, clashing or not."""
-    guilds = merge.scope(read_table(spark, source, "tong"))
+    guilds = merge.select(read_table(spark, source, "tong"))
     shards = shards_in(guilds)
     letter_id = notice_id(merge.at, position_in(shards))
     ids = literal_table(spark, [(shard,) for shard in shards], f"{SHARD} int").withColumn("id", letter_id)
@@ -84,12 +84,12 @@ def unclaimed_attachments(spark: SparkSession, source: str, *, merge: Merge = FL
     Deliveries are counted per letter before the join. So a letter sent to everyone is a single row,
     and each attachment list is parsed once.
     """
-    deliveries, letters = map(merge.scope, read_tables(spark, source, ["letters_player", "letters"]).values())
-    is_open = F.col("status").isin(*OPEN_STATUSES) & (F.col("expire") > wall_clock(merge.at)) & (F.col("player_id") != "")
-    waiting = deliveries.where(is_open).groupBy(SHARD, F.col("letter_id").alias("id")).agg(F.count("*").alias("open"))
-    items = letters.join(waiting, [SHARD, "id"]).select(
-        SHARD, "id", "open", F.inline(integer_records(F.col("attach"), ["am", "spId"]))
-    )
+    tables = read_tables(spark, source, ["letters_player", "letters"], merge)
+    claimable = F.col("status").isin(*OPEN_STATUSES) & (F.col("expire") > wall_clock(merge.at))
+    unclaimed = tables["letters_player"].where(claimable & (F.col("player_id") != ""))
+    waiting = unclaimed.groupBy(SHARD, F.col("letter_id").alias("id")).agg(F.count("*").alias("open"))
+    attached = F.inline(integer_records(F.col("attach"), ["am", "spId"]))
+    items = tables["letters"].join(waiting, [SHARD, "id"]).select(SHARD, "id", "open", attached)
     per_letter = items.groupBy(SHARD, "id", "open", F.col("spId").alias("item_id")).agg(F.sum("am").alias("each"))
     owed = F.sum("open").alias("open_deliveries"), F.sum(F.col("open") * F.col("each")).alias("amount")
     return per_letter.groupBy(SHARD, "item_id").agg(*owed)

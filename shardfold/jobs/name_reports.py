@@ -11,6 +11,7 @@ from shardfold.game import FLEET_MERGE, PAIR_MERGE
 from shardfold.jobs.tables import column_values, read_tables
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.checks import duplicate_values
+from shardfold.operators.combine import sum_together
 from shardfold.operators.guilds import find_conflicts
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.names import RENAME, merge_players
@@ -20,7 +21,7 @@ from shardfold.sources.database import read_table
 
 def duplicate_player_names(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """List the character names that would occur more than once if the servers were combined."""
-    players = merge.scope(read_table(spark, source, "player"))
+    players = merge.select(read_table(spark, source, "player"))
     in_primary = F.count_if(merge.from_primary()).alias("primary_copies")
     return duplicate_values(players, ["name"], in_primary, _shard_count())
 
@@ -73,22 +74,21 @@ def collapse_stacked_suffixes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def account_impact_report(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
-    """For each login, count its accounts and characters after a merge, and its renamed characters and clashing guilds."""
-    accounts, players, guilds = map(merge.select, read_tables(spark, source, ["user_account", "player", "tong"]).values())
-    clashing = find_conflicts(guilds.select(SHARD, "id", "name", "owner_id"), "name", collation=merge.collation)
+    """For each login, count its accounts and characters after a merge, and how many of its names are affected."""
+    tables = read_tables(spark, source, ["user_account", "player", "tong"], merge)
+    clashing = find_conflicts(tables["tong"].select(SHARD, "name", "owner_id"), "name", collation=merge.collation)
     led = clashing.groupBy(SHARD, F.col("owner_id").alias("id")).agg(F.count("*").alias("clashing_guilds"))
-    characters = merge_players(players.select(SHARD, "id", "name", "server_id", "username"), merge)
-    entries = [
-        accounts.select("username", F.lit(1).alias("accounts")),
+    characters = merge_players(tables["player"].select(SHARD, "id", "name", "server_id", "username"), merge)
+    totals = sum_together(
+        ["username"],
+        tables["user_account"].select("username", F.lit(1).alias("accounts")),
         characters.join(led, [SHARD, "id"], "left").select(
             "username",
             F.lit(1).alias("characters"),
             F.isnotnull(RENAME).cast("int").alias("renamed_characters"),
             "clashing_guilds",
         ),
-    ]
-    tally = union_all(entries, fill_missing=True).fillna(0)
-    totals = tally.groupBy("username").agg(*(F.sum(count).alias(count) for count in tally.columns[1:]))
+    )
     return totals.where("accounts > 0")
 
 

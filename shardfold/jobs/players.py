@@ -50,7 +50,7 @@ def merge_players_collated(spark: SparkSession, source: str, *, merge: Merge = L
 def merge_many_players(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Give each character's final name once all servers are absorbed in turn, and the server it was renamed for."""
     players = read_table(spark, source, "player").select(SHARD, "id", "name", "server_id")
-    merged = names.merge_players(players, merge.covering(players))
+    merged = names.merge_players(players, merge)
     return merged.select(SHARD, "id", "name", F.col(RENAME)["suffix"].alias("renamed_for"))
 
 

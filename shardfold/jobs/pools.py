@@ -34,8 +34,8 @@ def fold_prize_pool(
 
 def merge_many_pools(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Show the primary's latest pool after each other server's has been folded into it."""
-    pools = read_table(spark, source, POOLS)
-    return running_pools(pools, merge.covering(pools)).select(F.col(SHARD).alias("absorbed_shard"), "pool", "info")
+    history = running_pools(read_table(spark, source, POOLS), merge)
+    return history.select(F.col(SHARD).alias("absorbed_shard"), "pool", "info")
 
 
 def fold_pools_by_round(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:

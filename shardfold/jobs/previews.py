@@ -19,10 +19,10 @@ from shardfold.game import (
 from shardfold.jobs.tables import read_tables
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators import checks, combine, filters, guilds, keys, names, notices, orphans, pools
+from shardfold.plans.accounting import expected_counts
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.publish import stage_and_publish
 from shardfold.plans.rules import Reset
-from shardfold.runtime import union_all
 from shardfold.sources.database import ROW_COUNT, FolderDatabase, read_table, unpack
 from shardfold.sources.releases import LiveDatabase
 from shardfold.sources.shards import PACKED, Fleet, open_fleet, read_shard, write_shard
@@ -51,7 +51,7 @@ def publish_mentor_tables(
     plan = plan_merge(spark, Fleet(tables), merge, POLICY)
     merged, unique = {name: plan.merged(name) for name in tables}, {"master_relation": KEYS["master_relation"]}
     live = LiveDatabase.at_or_fresh(spark, target, "live")
-    return stage_and_publish(live, merged, plan.expected_counts(), unique, merge)
+    return stage_and_publish(live, merged, expected_counts(plan), unique, merge.collation)
 
 
 def kept_counters(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
@@ -65,14 +65,15 @@ def emptied_tables(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERG
     fleet = Fleet({}, merge.select(read_table(spark, source, PACKED)))
     emptied = [name for name in fleet.names(merge.shards) if POLICY.rule_for(name) == Reset()]
     rows = fleet.packed.where(F.col(TABLE).isin(emptied)).select(TABLE)
-    stages = [rows.withColumn("before", F.lit(True)), filters.reset_table(rows).withColumn("before", F.lit(False))]
-    before = F.col("before")
-    return union_all(stages).groupBy(TABLE).agg(F.count_if(before).alias("rows_before"), F.count_if(~before).alias("rows_after"))
+    before = rows.withColumn("rows_before", F.lit(1))
+    after = filters.reset_table(rows).withColumn("rows_after", F.lit(1))
+    return combine.sum_together([TABLE], before, after)
 
 
 def addressed_deliveries(spark: SparkSession, source: str, *, merge: Merge = LOOSE_PAIR_MERGE) -> DataFrame:
     """Show the deliveries that have a recipient. Under the loose collation, one of spaces is blank too."""
-    return filters.drop_blank_keys(merge.select(read_table(spark, source, "letters_player")), "player_id", merge.collation)
+    deliveries = merge.select(read_table(spark, source, "letters_player"))
+    return filters.drop_blank_keys(deliveries, "player_id", merge.collation)
 
 
 def human_standings(spark: SparkSession, source: str, *, merge: Merge = LOOSE_PAIR_MERGE) -> DataFrame:
@@ -90,7 +91,7 @@ def names_with_home_server(spark: SparkSession, source: str) -> DataFrame:
 def shifted_daily_tasks(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Show all servers' daily tasks with the relation id that each will have once its server is absorbed."""
     tasks = read_table(spark, source, "master_daily_target")
-    merge = merge.covering(tasks)
+    merge = merge.resolved(tasks)
     return keys.offset_keys(merge.select(tasks), ["rid"], merge.offset(KEY_OFFSET))
 
 
@@ -121,9 +122,10 @@ def _guilds(spark: SparkSession, source: str, merge: Merge) -> DataFrame:
 
 def newcomer_names(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Show what the other servers' characters would be called if all joined the primary at the same moment."""
-    players = merge.scope(read_table(spark, source, "player")).select(SHARD, "id", "name")
+    players = merge.select(read_table(spark, source, "player")).select(SHARD, "id", "name")
     newcomers = players.where(~merge.from_primary())
-    return names.rename_duplicates(newcomers, players, "name", F.col(SHARD), collation=merge.collation).drop(names.RENAME)
+    renamed = names.rename_duplicates(newcomers, players, "name", F.col(SHARD), collation=merge.collation)
+    return renamed.drop(names.RENAME)
 
 
 def duplicate_usernames(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
@@ -157,13 +159,13 @@ def filtered_row_counts(spark: SparkSession, source: str, *, merge: Merge = PAIR
     """Compare each packed table's rows in the merging servers with those that its rule would store."""
     plan = plan_merge(spark, Fleet({}, merge.select(read_table(spark, source, PACKED))), merge, POLICY)
     in_servers = plan.fleet.packed.groupBy(TABLE).agg(F.count("*").alias(ROW_COUNT))
-    return checks.reconcile_counts(in_servers, plan.expected_counts())
+    return checks.reconcile_counts(in_servers, expected_counts(plan))
 
 
 def fully_folded_pools(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Show the primary's prize pools once every other server's latest pool has been folded in."""
     rows = read_table(spark, source, "money_tree_reward")
-    return filters.keep_primary(pools.fold_latest(rows, merge.covering(rows)), merge).drop(SHARD)
+    return filters.keep_primary(pools.fold_latest(rows, merge), merge).drop(SHARD)
 
 
 def spliced_winner_lists(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
@@ -176,12 +178,13 @@ def spliced_winner_lists(spark: SparkSession, source: str, *, merge: Merge = PAI
 
 def compensation_letters(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
     """Show the compensation letters that somebody will receive, each with its number of `recipients`."""
-    deliveries = filters.drop_blank_keys(compensation_deliveries(spark, source, merge=merge), "player_id", merge.collation)
-    sent = deliveries.groupBy(F.col("letter_id").alias("id")).agg(F.count("*").alias("recipients"))
+    deliveries = compensation_deliveries(spark, source, merge=merge)
+    addressed = filters.drop_blank_keys(deliveries, "player_id", merge.collation)
+    sent = addressed.groupBy(F.col("letter_id").alias("id")).agg(F.count("*").alias("recipients"))
     return notices.make_notice(sent, RENAME_NOTICE, merge.at)
 
 
 def compensation_deliveries(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
     """Show the delivery that each clashing guild earns its leader, before blank recipients are dropped."""
-    clashes = guilds.merge_guilds(_guilds(spark, source, merge), merge, leader=None).clashes
+    clashes = guilds.guild_clashes(_guilds(spark, source, merge), merge)
     return notices.clash_deliveries(clashes, "owner_id", merge, RENAME_NOTICE)

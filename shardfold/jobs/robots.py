@@ -21,7 +21,7 @@ def learn_robot_rows(spark: SparkSession, source: str, *, merge: Merge = FLEET_M
 
     The id prefix supplies the labels and is no feature. Without both classes to learn from, every score is 0.5.
     """
-    standings = merge.scope(read_table(spark, source, "title_fight")).select(
+    standings = merge.select(read_table(spark, source, "title_fight")).select(
         SHARD, "player_id", has_prefix("player_id", ROBOT_PREFIX).alias("is_robot"), _features().alias("features")
     )
     training = standings.where(merge.from_primary()).withColumn("label", F.col("is_robot").cast("double"))

@@ -18,7 +18,7 @@ from shardfold.plans.change_logs import apply_logs, primary_changes, restore, un
 from shardfold.plans.engine import MergePlan, plan_merge
 from shardfold.plans.publish import publish_merge
 from shardfold.plans.resume import ResumableMerge
-from shardfold.runtime import concurrently, union_all
+from shardfold.runtime import concurrently, together, union_all
 from shardfold.sources.database import ROW_COUNT, FolderDatabase
 from shardfold.sources.releases import LiveDatabase
 from shardfold.sources.shards import Fleet, Shard, open_fleet, write_shard
@@ -39,15 +39,15 @@ def prepare(fleet: Fleet, merge: Merge) -> Fleet:
 
     These repairs work shard by shard, so they come before a merge and are not for its result.
     """
-    wardrobes, players, wealth, accounts = (
-        merge.select(fleet.table(name)) for name in ("player_fashion", "player", "wealth", "user_account")
+    tables = fleet.transformed(merge.select).tables
+    owned = drop_orphans(tables["player_fashion"], "player_id", tables["player"], "id", merge.collation)
+    wardrobes, wealth = together(
+        owned.sparkSession,
+        lambda: materialize(owned, "wardrobes"),
+        lambda: rekey_sequential(tables["wealth"], "id").drop(OLD_ID, ROW_POSITION),
     )
-    repairs = {
-        "player_fashion": lambda: materialize(drop_orphans(wardrobes, "player_id", players, "id", merge.collation), "wardrobes"),
-        "wealth": lambda: rekey_sequential(wealth, "id").drop(OLD_ID, ROW_POSITION),
-        "user_account": lambda: tag_shard(accounts, "server_id", after="username"),
-    }
-    return fleet.replacing(concurrently(players.sparkSession, lambda name: repairs[name](), repairs))
+    accounts = tag_shard(tables["user_account"], "server_id", after="username")
+    return fleet.replacing({"player_fashion": wardrobes, "wealth": wealth, "user_account": accounts})
 
 
 def refuse_conflicting_merge(
@@ -62,6 +62,20 @@ def refuse_conflicting_merge(
     return report.join(live_rows.withColumnRenamed(ROW_COUNT, "live_rows"), TABLE)
 
 
+def resumable_merge(
+    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
+) -> DataFrame:
+    """Merge all tables into a live database under a journal, and give their sizes. After a failure, run it again.
+
+    A later run on the same target carries on with the first one's source, shards and merge time.
+    """
+    run = ResumableMerge(spark, target or fresh_folder(spark, "live"))
+    if not run.has_begun():
+        run.begin(source, merge, POLICY)
+    run.finish()
+    return run.target.current().row_counts()
+
+
 def merge_resume_after_stop(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE, stop_after: int = 3
 ) -> DataFrame:
@@ -92,7 +106,7 @@ def merge_in_place(
     apply_logs(live, logs, KEYS)
 
     def describe(name: str) -> DataFrame:
-        row, named = F.coalesce(AFTER, BEFORE), "name" in plan.schema(name).names
+        row, named = F.coalesce(AFTER, BEFORE), "name" in plan.fleet.schema(name).names
         return logs[name].select(
             F.lit(name).alias(TABLE),
             row[SHARD].alias(SHARD),
@@ -110,8 +124,8 @@ def undo_merge(spark: SparkSession, source: str, *, target: str | None = None, m
     plan = _plan(spark, source, merge, ["player", "master_relation", "title_fight"])
     target = target or fresh_folder(spark, "undone")
     merged, logs = FolderDatabase(spark, f"{target}/merged"), FolderDatabase(spark, f"{target}/undo_log")
-    plan.write(merged)
-    logs.write_all({name: undo_log(plan, name) for name in plan.outputs})
+    changes = {name: undo_log(plan, name) for name in plan.outputs}
+    together(spark, lambda: plan.write(merged), lambda: logs.write_all(changes))
 
     fleet = restore(merged, logs, KEYS)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shardfold.jobs.tables import SOURCE_COLUMN, column_values, read_tables
 from shardfold.merge import SHARD
+from shardfold.operators.combine import sum_together
 from shardfold.operators.orphans import drop_orphans
 from shardfold.operators.pairs import PAIR, pair_up, shared_values
 from shardfold.operators.sketches import heavy_hitters, quantile_cuts
-from shardfold.runtime import union_all
 from shardfold.sources.database import FolderDatabase, read_table
 
 # A sketch of 2 ** 14 registers takes 16 KB and estimates distinct counts to within about 1%.
@@ -66,21 +66,21 @@ def rehearsal_sample(
     Names are drawn, not characters, so namesakes come all together and clash as they really would.
     The draw is a hash of the name and so is the same in every run.
     """
-    players, wealth, guilds = read_tables(spark, source, ["player", "wealth", "tong"]).values()
+    tables = read_tables(spark, source, ["player", "wealth", "tong"])
     ticket = F.when(F.isnull("name"), F.xxhash64(F.lit(seed), SHARD, "id")).otherwise(F.xxhash64(F.lit(seed), "name"))
+    # The top 53 bits of the hash make a double that is uniform between 0 and 1.
+    is_drawn = F.shiftrightunsigned(ticket, 11) / 2**53 < fraction
     database = FolderDatabase.at_or_fresh(spark, target, "rehearsal")
-    chosen = database.write("player", players.where(F.shiftrightunsigned(ticket, 11) < fraction * 2**53))
-    dependents = database.write_all(
-        {
-            "wealth": drop_orphans(wealth.where("player_id IS NOT NULL"), "player_id", chosen, "id"),
-            "tong": drop_orphans(guilds.where("owner_id IS NOT NULL"), "owner_id", chosen, "id"),
-        }
-    )
-    owned = [
-        dependents["wealth"].select(SHARD, F.col("player_id").alias("id"), F.lit(1).alias("wealth_rows")),
-        dependents["tong"].select(SHARD, F.col("owner_id").alias("id"), F.lit(1).alias("guilds")),
-    ]
-    counts = union_all(owned, fill_missing=True).groupBy(SHARD, "id").agg(
-        F.count("wealth_rows").alias("wealth_rows"), F.count("guilds").alias("guilds")
+    chosen = database.write("player", tables["player"].where(is_drawn))
+
+    def owned_by_chosen(name: str, owner: str) -> DataFrame:
+        return drop_orphans(tables[name].where(F.isnotnull(owner)), owner, chosen, "id")
+
+    owners = {"wealth": "player_id", "tong": "owner_id"}
+    owned = database.write_all({name: owned_by_chosen(name, owner) for name, owner in owners.items()})
+    counts = sum_together(
+        [SHARD, "id"],
+        owned["wealth"].select(SHARD, F.col("player_id").alias("id"), F.lit(1).alias("wealth_rows")),
+        owned["tong"].select(SHARD, F.col("owner_id").alias("id"), F.lit(1).alias("guilds")),
     )
     return chosen.select(SHARD, "id", "name").join(counts, [SHARD, "id"], "left").fillna(0)

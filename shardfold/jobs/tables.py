@@ -7,15 +7,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfold.merge import SHARD, TABLE
+from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.runtime import concurrently, union_all
 from shardfold.sources.database import FolderDatabase
 
 SOURCE_COLUMN = "source_column"
 
 
-def read_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return concurrently(spark, FolderDatabase(spark, source).read, dict.fromkeys(names))
+def read_tables(
+    spark: SparkSession, source: str, names: Iterable[str], merge: Merge | None = None
+) -> dict[str, DataFrame]:
+    """Several stacked tables by name; with a `merge`, only the rows of the shards that take part."""
+    tables = concurrently(spark, FolderDatabase(spark, source).read, names)
+    return tables if merge is None else {name: merge.select(rows) for name, rows in tables.items()}
 
 
 def shard_first(rows: DataFrame) -> DataFrame:

@@ -10,36 +10,32 @@ from shardfold.game import FLEET_MERGE
 from shardfold.jobs.tables import read_tables, shard_first
 from shardfold.merge import SHARD, Merge
 from shardfold.operators.checks import count_rows
-from shardfold.operators.keys import OLD_ID, ROW_POSITION, rekey_sequential
+from shardfold.operators.combine import sum_together
+from shardfold.operators.keys import OLD_ID, ROW_POSITION, colliding_new_keys, rekey_sequential
 from shardfold.plans.publish import stage_and_publish
-from shardfold.runtime import union_all
 from shardfold.sources.database import FolderDatabase, read_table
 from shardfold.sources.releases import LiveDatabase, StoredTable
 
 WEALTH = "wealth"
 
 
-def rekey_wealth_and_swap(
-    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
-) -> DataFrame:
+def rekey_wealth_and_swap(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Rebuild the gold records with server-prefixed sequential ids, and swap the table in if no row was lost.
 
     The working copy at `target` starts out as a pointer to the source's files, which never change.
     """
     live = LiveDatabase.at_or_fresh(spark, target, "wealth")
-    working_copy = live.publish(live.current().replacing({WEALTH: StoredTable.of(FolderDatabase(spark, source), WEALTH)}))
-    wealth = merge.scope(working_copy.read(WEALTH))
+    original = StoredTable.of(FolderDatabase(spark, source), WEALTH)
+    wealth = live.publish(live.current().replacing({WEALTH: original})).read(WEALTH)
     renumbered = rekey_sequential(wealth, "id").drop(ROW_POSITION)
-    stage_and_publish(live, {WEALTH: renumbered}, expected=count_rows({WEALTH: wealth}), keys={}, merge=merge)
+    stage_and_publish(live, {WEALTH: renumbered}, expected=count_rows({WEALTH: wealth}))
     return shard_first(live.current().read(WEALTH))
 
 
 def rekey_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Find records that renumbering would give one id, as it does row 101 of server 1 and row 1 of server 101."""
-    renumbered = rekey_sequential(read_table(spark, source, WEALTH).select(SHARD, "id"), "id")
-    # New ids are unique within a shard, so a window over one holds a row per shard at most.
-    copies = F.count("*").over(Window.partitionBy("id")).alias("copies")
-    return renumbered.select(SHARD, OLD_ID, F.col("id").alias("new_id"), ROW_POSITION, copies).where("copies > 1")
+    collisions = colliding_new_keys(read_table(spark, source, WEALTH).select(SHARD, "id"), "id")
+    return collisions.select(SHARD, OLD_ID, F.col("id").alias("new_id"), ROW_POSITION, "copies")
 
 
 def screen_key_conflicts(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
@@ -48,10 +44,11 @@ def screen_key_conflicts(spark: SparkSession, source: str, *, merge: Merge = FLE
     The primary takes part with eight bytes of hash per row. Unlike a Bloom filter, that need not fit
     into one machine, and false alarms are as rare as collisions of a 64-bit hash.
     """
-    wealth = merge.scope(read_table(spark, source, WEALTH)).select(SHARD, "id", "player_id")
+    wealth = merge.select(read_table(spark, source, WEALTH)).select(SHARD, "id", "player_id")
     id_hash = F.xxhash64(merge.collation.key("id")).alias("id_hash")
     taken = wealth.where(merge.from_primary()).select(id_hash)
-    return wealth.where(~merge.from_primary()).select("*", id_hash).join(taken, "id_hash", "left_semi").drop("id_hash")
+    others = wealth.where(~merge.from_primary()).select("*", id_hash)
+    return others.join(taken, "id_hash", "left_semi").drop("id_hash")
 
 
 def wealth_fingerprints(spark: SparkSession, source: str) -> DataFrame:
@@ -62,22 +59,17 @@ def wealth_fingerprints(spark: SparkSession, source: str) -> DataFrame:
 
 
 def player_balance_check(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
-    """Show whether combining the servers would hand a character another server's gold or mail.
-
-    The three tables are reduced together to one row per player id and shard, with no join, so a
-    player who owns much of a table costs no more than any other.
-    """
-    players, wealth, deliveries = map(merge.scope, read_tables(spark, source, ["player", WEALTH, "letters_player"]).values())
+    """Show whether combining the servers would hand a character another server's gold or mail."""
+    tables = read_tables(spark, source, ["player", WEALTH, "letters_player"], merge)
     owner = F.col("player_id").alias("id")
-    entries = [
-        players.select(SHARD, "id", F.lit(1).alias("players")),
-        wealth.select(SHARD, owner, "gold"),
-        deliveries.select(SHARD, owner, F.lit(1).alias("deliveries")),
-    ]
-    own_shard = union_all(entries, fill_missing=True).fillna(0).groupBy(SHARD, "id")
-    totals = own_shard.agg(*(F.sum(measure).alias(measure) for measure in ("players", "gold", "deliveries")))
+    own_shard = sum_together(
+        [SHARD, "id"],
+        tables["player"].select(SHARD, "id", F.lit(1).alias("players")),
+        tables[WEALTH].select(SHARD, owner, "gold"),
+        tables["letters_player"].select(SHARD, owner, F.lit(1).alias("deliveries")),
+    )
     all_shards = Window.partitionBy("id")
-    compared = totals.select(
+    compared = own_shard.select(
         SHARD,
         "id",
         "players",

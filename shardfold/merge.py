@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -23,52 +24,51 @@ def shards_in(rows: DataFrame) -> list[int]:
     return sorted(row[SHARD] for row in rows.select(SHARD).distinct().collect())
 
 
-def position_in(shards: tuple[int, ...] | list[int]) -> Column:
+def position_in(shards: Sequence[int]) -> Column:
     """The position of each row's shard in `shards`, counted from 0."""
     return (F.array_position(F.lit(list(shards)).cast("array<int>"), F.col(SHARD)) - 1).cast("int")
 
 
 @dataclass(frozen=True)
 class Merge:
-    """`primary` absorbs the shards in `absorbed`, one after another.
+    """`primary` absorbs the shards in `absorbed` one after another; `None` means all others, ascending.
 
     `at` is the servers' wall-clock time of the merge. Generated rows take their ids and dates from
     it and never from a clock, so a retried task or a restarted job produces the same rows.
     """
 
     primary: int
-    absorbed: tuple[int, ...]
+    absorbed: tuple[int, ...] | None
     at: datetime
     collation: Collation = Collation.EXACT
 
     def __post_init__(self) -> None:
-        if len(set(self.shards)) != len(self.shards):
+        if self.absorbed is not None and len(set(self.shards)) != len(self.shards):
             raise ValueError(f"a shard can take part in a merge only once: {self.shards}")
         if self.at.tzinfo is not None:
             raise ValueError("the merge time is a wall-clock time and must not have a time zone")
 
+    def resolved(self, rows: DataFrame) -> Merge:
+        """This merge with its shards spelled out. If it absorbs all others, they are those found in `rows`."""
+        if self.absorbed is not None:
+            return self
+        return replace(self, absorbed=tuple(shard for shard in shards_in(rows) if shard != self.primary))
+
     @property
     def shards(self) -> tuple[int, ...]:
+        """The primary, then the absorbed shards in order."""
+        if self.absorbed is None:
+            raise ValueError("name the shards to absorb, or find them with Merge.resolved")
         return (self.primary, *self.absorbed)
 
     @property
     def steps(self) -> list[tuple[int, int]]:
         """Pairs of step number and the shard absorbed in that step."""
-        return list(enumerate(self.absorbed, start=1))
-
-    def covering(self, rows: DataFrame) -> Merge:
-        """Absorb every other shard found in `rows`, ascending, unless this merge names its own."""
-        if self.absorbed:
-            return self
-        return replace(self, absorbed=tuple(shard for shard in shards_in(rows) if shard != self.primary))
+        return list(enumerate(self.shards))[1:]
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows of the shards that take part."""
-        return rows.where(F.col(SHARD).isin(*self.shards))
-
-    def scope(self, rows: DataFrame) -> DataFrame:
-        """The rows that `covering(rows)` would select, for work that needn't know which shards there are."""
-        return self.select(rows) if self.absorbed else rows
+        return rows if self.absorbed is None else rows.where(F.col(SHARD).isin(*self.shards))
 
     def from_primary(self) -> Column:
         return F.col(SHARD) == self.primary
@@ -88,7 +88,7 @@ class Merge:
     def to_json(self) -> dict:
         return {
             "primary": self.primary,
-            "absorbed": list(self.absorbed),
+            "absorbed": self.shards[1:],
             "at": self.at.isoformat(),
             "collation": self.collation.value,
         }

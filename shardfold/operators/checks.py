@@ -7,12 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardfold.merge import TABLE, Merge
+from shardfold.functions.collation import Collation
+from shardfold.merge import SHARD, TABLE, Merge
+from shardfold.operators.combine import sum_together
 from shardfold.runtime import union_all
 from shardfold.sources.database import ROW_COUNT
 
 COPIES = "copies"
 
+# The columns that have to be unique together, by table name.
+Keys = Mapping[str, Sequence[str]]
+
 
 class CountMismatch(RuntimeError):
     """A written table doesn't have the number of rows that it should."""
@@ -34,21 +39,26 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
         raise DuplicateKeys(f"the key {tuple(key)} is not unique, for example: {example.asDict()}")
 
 
-def key_conflicts(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], merge: Merge) -> DataFrame:
-    """The keys that several rows share: `table_name`, `key_value`, `primary_rows` and `other_rows`.
+def key_values(tables: Mapping[str, DataFrame], keys: Keys, collation: Collation = Collation.EXACT) -> DataFrame:
+    """The `table_name`, `shard` and `key_value` of every row whose key is not null.
 
-    A composite key is shown as a JSON array. All tables share one aggregation, in which each task
-    reduces its copies of a key to a single row before the shuffle.
+    Keys are given as text, and composite ones as JSON arrays, so that one aggregation can check all tables.
     """
 
-    def key_values(name: str) -> DataFrame:
-        parts = [merge.collation.key(F.col(column).cast("string")) for column in keys[name]]
+    def of_table(name: str) -> DataFrame:
+        complete = collation.select_keys(tables[name].dropna(subset=list(keys[name])), SHARD, *keys[name])
+        parts = [F.col(column).cast("string") for column in keys[name]]
         text = parts[0] if len(parts) == 1 else F.to_json(F.array(*parts))
-        complete = tables[name].dropna(subset=list(keys[name]))
-        return complete.select(F.lit(name).alias(TABLE), text.alias("key_value"), merge.from_primary().alias("own"))
+        return complete.select(F.lit(name).alias(TABLE), SHARD, text.alias("key_value"))
+
+    return union_all(map(of_table, keys))
+
 
-    sides = F.count_if("own").alias("primary_rows"), F.count_if(~F.col("own")).alias("other_rows")
-    return duplicate_values(union_all(map(key_values, keys)), [TABLE, "key_value"], *sides).drop(COPIES)
+def key_conflicts(tables: Mapping[str, DataFrame], keys: Keys, merge: Merge) -> DataFrame:
+    """The keys that several rows share: `table_name`, `key_value`, `primary_rows` and `other_rows`."""
+    primary_rows = F.count_if(merge.from_primary()).alias("primary_rows")
+    shared = duplicate_values(key_values(tables, keys, merge.collation), [TABLE, "key_value"], primary_rows)
+    return shared.withColumn("other_rows", F.col(COPIES) - F.col("primary_rows")).drop(COPIES)
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,9 +68,11 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reconcile_counts(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare two lists of row counts: `table_name`, `expected_rows`, `stored_rows` and `counts_match`."""
-    sides = {"expected_rows": expected, "stored_rows": stored}
-    both = union_all((counts.withColumnRenamed(ROW_COUNT, side) for side, counts in sides.items()), fill_missing=True)
-    totals = both.fillna(0).groupBy(TABLE).agg(*(F.sum(side).alias(side) for side in sides))
+    totals = sum_together(
+        [TABLE],
+        expected.withColumnRenamed(ROW_COUNT, "expected_rows"),
+        stored.withColumnRenamed(ROW_COUNT, "stored_rows"),
+    )
     return totals.withColumn("counts_match", F.col("expected_rows") == F.col("stored_rows"))
 
 

@@ -1,13 +1,17 @@
-"""Appending tables without the silent type coercion of a plain union, which can turn `'007'` into 7."""
+"""Tables as bags of rows: appending, summing, subtracting and comparing them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfold.runtime import has_small_inputs, union_all
 
+_COPIES_PER_CHUNK = 10_000
+
 
 class SchemaMismatch(ValueError):
     """Two tables can't be appended as they are. The message names the offending columns."""
@@ -20,36 +24,69 @@ def schema_differences(target: StructType, offered: StructType, by_position: boo
         return {index if by_position else field.name: field for index, field in enumerate(schema)}
 
     wanted, given = slots(target), slots(offered)
-    differences = []
+    problems = []
     for slot, field in wanted.items():
         if slot not in given:
-            differences.append(f"{field.name} is missing")
+            problems.append(f"{field.name} is missing")
         elif (found := given[slot].dataType.simpleString()) != field.dataType.simpleString():
-            differences.append(f"{field.name} is {found} instead of {field.dataType.simpleString()}")
-    return differences + [f"{field.name} is unexpected" for slot, field in given.items() if slot not in wanted]
+            problems.append(f"{field.name} is {found} instead of {field.dataType.simpleString()}")
+    return problems + [f"{field.name} is unexpected" for slot, field in given.items() if slot not in wanted]
 
 
 def append_rows(target: DataFrame, *others: DataFrame, by_position: bool = False) -> DataFrame:
     """All rows of all tables, repeats included, under the target's column names.
 
-    The schemas alone decide, before any row is read, whether `SchemaMismatch` is raised.
+    A plain union coerces types and can turn `'007'` into 7. This raises `SchemaMismatch` instead,
+    from the schemas alone and before any row is read.
     """
     for other in others:
-        if differences := schema_differences(target.schema, other.schema, by_position):
-            raise SchemaMismatch("; ".join(differences))
+        if problems := schema_differences(target.schema, other.schema, by_position):
+            raise SchemaMismatch("; ".join(problems))
     return union_all([target, *(other.toDF(*target.columns) if by_position else other for other in others)])
 
 
+def sum_together(key: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """Sum all other columns of several tables by their common key; a table that lacks the key adds 0.
+
+    This stands in for joining the tables' aggregates. It takes one shuffle, into which each task
+    sends a single row for a key however many it has read.
+    """
+    entries = union_all(tables, fill_missing=True)
+    measures = [name for name in entries.columns if name not in key]
+    return entries.groupBy(*key).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
+
+
+def differences(old: DataFrame, new: DataFrame, retracted: str) -> DataFrame:
+    """The rows to add to `old`, and with `retracted` true those to take out of it, to arrive at `new`.
+
+    `exceptAll` recreates all copies of a row in one task's memory. Here they are dealt out in chunks.
+    """
+    columns = new.columns
+    surplus = sum_together(columns, new.withColumn("_surplus", F.lit(1)), old.withColumn("_surplus", F.lit(-1)))
+    copies = F.abs("_surplus")
+    chunks = (
+        surplus.where("_surplus <> 0")
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(*columns, "_first")
+    )
+    chunk_size = F.least(copies - F.col("_first"), F.lit(_COPIES_PER_CHUNK)).cast("int")
+    return chunks.select(*columns, F.explode(F.array_repeat(F.col("_surplus") < 0, chunk_size)).alias(retracted))
+
+
 def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
-    """`exceptAll`, without shuffling a large table for the sake of a few removed rows."""
+    """`rows` less one copy for each `removed` row. A large table isn't shuffled for the sake of a few."""
+
+    def without_removed(some: DataFrame) -> DataFrame:
+        return differences(removed, some, "_lacking").where("NOT _lacking").drop("_lacking")
+
     if has_small_inputs(rows) or not has_small_inputs(removed):
-        return rows.exceptAll(removed)
+        return without_removed(rows)
     digest = F.xxhash64(*rows.columns).alias("_digest")
-    clear, suspect = (
+    unaffected, suspect = (
         rows.select("*", digest).join(removed.select(digest), "_digest", how).drop("_digest")
         for how in ("left_anti", "left_semi")
     )
-    return clear.union(suspect.exceptAll(removed))
+    return unaffected.union(without_removed(suspect))
 
 
 def conform(generated: DataFrame, schema: StructType) -> DataFrame:

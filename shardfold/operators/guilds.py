@@ -6,9 +6,9 @@ also the suffix that the side's names gain.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfold.functions.collation import Collation
@@ -24,14 +24,16 @@ _TIMES = "_times"
 
 def find_conflicts(rows: DataFrame, name: str, side: str = SHARD, collation: Collation = Collation.EXACT) -> DataFrame:
     """The rows whose name also occurs on another side. Repeats within one side don't count."""
-    return attach(rows, _contested(rows, name, side, collation)).where(F.isnotnull(_TIMES)).drop(_TIMES)
+    marked = attach(rows, _contested_names(rows, name, side, collation))
+    return marked.where(F.isnotnull(_TIMES)).drop(_TIMES)
 
 
 def count_rivals(rows: DataFrame, name: str, side: str = SHARD, collation: Collation = Collation.EXACT) -> DataFrame:
     """The rows that `find_conflicts` gives, each with its number of `rivals` on the other sides."""
-    per_side = rows.select(collation.key(name).alias(name), side).dropna().groupBy(name, side).count()
-    rivals = per_side.select(name, side, (F.sum("count").over(Window.partitionBy(name)) - F.col("count")).alias("rivals"))
-    return attach(rows, Lookup(rivals.where("rivals > 0"), {name: collation.key(name), side: side})).where("rivals > 0")
+    per_side = collation.select_keys(rows, name, side).dropna().groupBy(name, side).count()
+    on_other_sides = F.sum("count").over(Window.partitionBy(name)) - F.col("count")
+    rivals = per_side.select(name, side, on_other_sides.alias("rivals")).where("rivals > 0")
+    return attach(rows, Lookup(rivals, {name: name, side: side}, collation)).where("rivals IS NOT NULL")
 
 
 def rename_both_sides(
@@ -42,93 +44,112 @@ def rename_both_sides(
     If an `owner` has n clashing rows, all of that owner's rows on that side gain n suffixes. With
     `owner=None`, just the clashing rows gain one.
     """
-    return _add_suffixes(rows, side, {name: _clashes(rows, name, owner, side, collation)})
+    return _add_suffixes(rows, side, [_for_clashes(rows, name, owner, side, collation)])
 
 
 def rename_secondary_matches(
     rows: DataFrame, column: str, primary: int, side: str = SHARD, collation: Collation = Collation.EXACT
 ) -> DataFrame:
     """Suffix a column on the other sides wherever the primary has the same value."""
-    return _add_suffixes(rows, side, {column: _taken_by_primary(rows, column, primary, side, collation)})
+    return _add_suffixes(rows, side, [_for_matches(rows, column, primary, side, collation)])
 
 
 @dataclass(frozen=True)
-class GuildMerge:
-    """The merged `guilds`, and the `clashes` of every step: the rows as they were, with `step` and `side`."""
-
-    guilds: DataFrame
-    clashes: DataFrame
-
-
-def merge_guilds(
-    rows: DataFrame,
-    merge: Merge,
-    name: str | None = "name",
-    owner: str | None = "owner_id",
-    leader: str | None = "owner_name",
-    suffix_primary_once: bool = False,
-) -> GuildMerge:
-    """Absorb the shards in turn, renaming clashing guilds on both sides and the absorbed side's leaders.
-
-    A guild that clashes in several steps gains the primary's suffix each time. `suffix_primary_once`
-    prevents that by leaving the primary's side alone after the first step. Passing `None` for `name`
-    or `leader` skips that part of the work.
+class GuildRenaming:
+    """Which columns hold a guild's name, its leader's id and its leader's name, and how names change.
+
+    `None` for `name` or `leader` leaves that column alone. Without `by_owner`, only the clashing
+    guilds are suffixed and not everything that their leader owns. A guild that clashes in several
+    steps gains the primary's suffix each time, unless `suffix_primary_once` spares the primary's
+    side after the first step.
     """
-    merged = rows.where(merge.from_primary())
-    clashes = [merged.limit(0).withColumns({SIDE: F.lit(0), STEP: F.lit(0)})]
+
+    name: str | None = "name"
+    owner: str = "owner_id"
+    leader: str | None = "owner_name"
+    by_owner: bool = True
+    suffix_primary_once: bool = False
+
+
+def merge_guilds(rows: DataFrame, merge: Merge, renaming: GuildRenaming = GuildRenaming()) -> DataFrame:
+    """Absorb the shards in turn, renaming clashing guilds on both sides and the absorbed side's leaders."""
+    merge = merge.resolved(rows)
+    starts = _starts_of_steps(rows, merge, renaming)
+    return _after_step(starts[-1], len(starts), merge, renaming) if starts else merge.select(rows)
+
+
+def guild_clashes(rows: DataFrame, merge: Merge, renaming: GuildRenaming = GuildRenaming()) -> DataFrame:
+    """The guilds that clash in each `step` of `merge_guilds`, as they are when it begins, with their `side`."""
+    merge = merge.resolved(rows)
+    none = rows.limit(0).withColumns({SIDE: F.lit(0), STEP: F.lit(0)})
+    clashes = [
+        find_conflicts(start, renaming.name, SIDE, merge.collation).withColumn(STEP, F.lit(step))
+        for step, start in enumerate(_starts_of_steps(rows, merge, replace(renaming, leader=None)), start=1)
+    ]
+    return union_all([none, *clashes])
+
+
+def _starts_of_steps(rows: DataFrame, merge: Merge, renaming: GuildRenaming) -> list[DataFrame]:
+    """Both sides' guilds as each step begins. A step reads its input several times, so that is written first."""
+    starts = []
     for step, shard in merge.steps:
         absorbed = F.col(SHARD) == shard
-        if step == 1:
-            both = rows.where(merge.arrived_by(step))
+        if starts:
+            merged = materialize(_after_step(starts[-1], step - 1, merge, renaming), "guilds")
+            both = merged.unionByName(rows.where(absorbed))
         else:
-            both = materialize(merged, "guilds").unionByName(rows.where(absorbed))
-        both = both.withColumn(SIDE, F.when(absorbed, shard).otherwise(merge.primary))
-        suffixes = {}
-        if name is not None:
-            clashing = find_conflicts(both, name, SIDE, merge.collation)
-            clashes.append(clashing.withColumn(STEP, F.lit(step)))
-            suffixes[name] = _clashes(both, name, owner, SIDE, merge.collation, clashing)
-        if leader is not None:
-            suffixes[leader] = _taken_by_primary(both, leader, merge.primary, SIDE, merge.collation)
-        if suffix_primary_once and step > 1:
-            merged = both.where(~absorbed).unionByName(_add_suffixes(both.where(absorbed), SIDE, suffixes)).drop(SIDE)
-        else:
-            merged = _add_suffixes(both, SIDE, suffixes).drop(SIDE)
-    return GuildMerge(merged, union_all(clashes))
+            both = rows.where(merge.arrived_by(step))
+        starts.append(both.withColumn(SIDE, F.when(absorbed, shard).otherwise(merge.primary)))
+    return starts
+
+
+def _after_step(both: DataFrame, step: int, merge: Merge, renaming: GuildRenaming) -> DataFrame:
+    suffixes = []
+    if renaming.name is not None:
+        owner = renaming.owner if renaming.by_owner else None
+        suffixes.append(_for_clashes(both, renaming.name, owner, SIDE, merge.collation))
+    if renaming.leader is not None:
+        suffixes.append(_for_matches(both, renaming.leader, merge.primary, SIDE, merge.collation))
+    if renaming.suffix_primary_once and step > 1:
+        spared = F.col(SIDE) == merge.primary
+        return both.where(spared).unionByName(_add_suffixes(both.where(~spared), SIDE, suffixes)).drop(SIDE)
+    return _add_suffixes(both, SIDE, suffixes).drop(SIDE)
+
+
+@dataclass(frozen=True)
+class _Suffixes:
+    """The rows for which `applies` holds gain as many suffixes on `column` as `times` looks up."""
+
+    column: str
+    times: Lookup
+    applies: Column
 
 
-def _contested(rows: DataFrame, name: str, side: str, collation: Collation) -> Lookup:
-    """One suffix for each name that occurs on several sides."""
-    names = rows.select(collation.key(name).alias(name), side).dropna()
-    contested = names.groupBy(name).agg((F.min(side) < F.max(side)).cast("int").alias(_TIMES)).where(F.col(_TIMES) > 0)
-    return Lookup(contested, {name: collation.key(name)})
+def _contested_names(rows: DataFrame, name: str, side: str, collation: Collation) -> Lookup:
+    sides = collation.select_keys(rows, name, side).dropna().groupBy(name)
+    contested = sides.agg((F.min(side) < F.max(side)).alias("contested")).where("contested")
+    return Lookup(contested.select(name, F.lit(1).alias(_TIMES)), {name: name}, collation)
 
 
-def _clashes(
-    rows: DataFrame, name: str, owner: str | None, side: str, collation: Collation, clashing: DataFrame | None = None
-) -> Lookup:
-    """The number of suffixes that each row's name gains. `clashing` saves finding the conflicts again."""
+def _for_clashes(rows: DataFrame, name: str, owner: str | None, side: str, collation: Collation) -> _Suffixes:
     if owner is None:
-        return _contested(rows, name, side, collation)
-    if clashing is None:
-        clashing = find_conflicts(rows, name, side, collation)
-    owners = clashing.select(collation.key(owner).alias(owner), side)
-    per_owner = owners.groupBy(owner, side).agg(F.count("*").alias(_TIMES))
-    return Lookup(per_owner, {owner: collation.key(owner), side: side})
-
-
-def _taken_by_primary(rows: DataFrame, column: str, primary: int, side: str, collation: Collation) -> Lookup:
-    """One suffix for each row of another side whose value the primary has."""
-    taken = rows.where(F.col(side) == primary).select(collation.key(column).alias(column)).distinct()
-    return Lookup(taken.withColumn(_TIMES, F.lit(1)), {column: F.when(F.col(side) != primary, collation.key(column))})
-
-
-def _add_suffixes(rows: DataFrame, side: str, suffixes: dict[str, Lookup]) -> DataFrame:
-    """Suffix each column as often as its lookup says."""
-    times = {column: f"{_TIMES}_{column}" for column in suffixes}
-    lookups = [Lookup(each.table.withColumnRenamed(_TIMES, times[column]), each.on) for column, each in suffixes.items()]
-    renamed = {
-        column: F.when(F.isnotnull(count), suffixed(column, F.col(side), F.col(count))).otherwise(F.col(column))
-        for column, count in times.items()
-    }
-    return attach(rows, *lookups).withColumns(renamed).drop(*times.values())
+        return _Suffixes(name, _contested_names(rows, name, side, collation), F.lit(True))
+    clashing = find_conflicts(rows.select(name, owner, side), name, side, collation)
+    per_owner = collation.select_keys(clashing, owner, side).groupBy(owner, side).agg(F.count("*").alias(_TIMES))
+    return _Suffixes(name, Lookup(per_owner, {owner: owner, side: side}, collation), F.lit(True))
+
+
+def _for_matches(rows: DataFrame, column: str, primary: int, side: str, collation: Collation) -> _Suffixes:
+    taken = collation.select_keys(rows.where(F.col(side) == primary), column).distinct()
+    times = Lookup(taken.withColumn(_TIMES, F.lit(1)), {column: column}, collation)
+    return _Suffixes(column, times, F.col(side) != primary)
+
+
+def _add_suffixes(rows: DataFrame, side: str, suffixes: list[_Suffixes]) -> DataFrame:
+    lookups, renamed = [], {}
+    for each in suffixes:
+        times = f"{_TIMES}_{each.column}"
+        lookups.append(replace(each.times, table=each.times.table.withColumnRenamed(_TIMES, times)))
+        new_name = suffixed(each.column, F.col(side), F.col(times))
+        renamed[each.column] = F.when(each.applies & F.isnotnull(times), new_name).otherwise(F.col(each.column))
+    return attach(rows, *lookups).withColumns(renamed).select(*rows.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from shardfold.operators.numbering import number_rows
 
 OLD_ID = "old_id"
 ROW_POSITION = "row_position"
+_KEY_SEPARATOR = "0"
 
 
 def offset_keys(rows: DataFrame, columns: Sequence[str], offset: Column) -> DataFrame:
@@ -36,10 +38,30 @@ def rekey_sequential(rows: DataFrame, key: str) -> DataFrame:
     Positions follow the numeric order of the old keys. The result also has `old_id` and `row_position`.
     """
     numbered = number_rows(rows, [SHARD], numeric_order(key), ROW_POSITION)
-    new_key = F.concat(F.col(SHARD).cast("string"), F.lit("0"), F.col(ROW_POSITION).cast("string"))
+    new_key = F.concat_ws(_KEY_SEPARATOR, SHARD, ROW_POSITION)
     return numbered.withColumns({OLD_ID: F.col(key), key: new_key})
 
 
+def colliding_new_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of `rekey_sequential` whose new key another shard gives out too, with its number of `copies`.
+
+    Two shards can collide only if one's key prefix starts with the other's, so no other shard is
+    numbered. And a shard's size tells which keys it gives out, so they needn't be grouped.
+    """
+    sizes = dict(rows.groupBy(SHARD).count().collect())
+    prefixes = {shard: f"{shard}{_KEY_SEPARATOR}" for shard in sizes}
+    at_risk = {shard for a, b in permutations(sizes, 2) if prefixes[a].startswith(prefixes[b]) for shard in (a, b)}
+
+    def gives_it_out(shard: int) -> Column:
+        has_prefix = F.col(key).rlike(f"^{prefixes[shard]}[1-9]")
+        position = F.substr(key, F.lit(len(prefixes[shard]) + 1)).try_cast("bigint")
+        return F.when(has_prefix & (position <= sizes[shard]), shard)
+
+    copies = F.size(F.array_compact(F.array(*map(gives_it_out, at_risk)))).cast("bigint")
+    rekeyed = rekey_sequential(rows.where(F.col(SHARD).isin(at_risk)), key)
+    return rekeyed.withColumn("copies", copies).where("copies > 1")
+
+
 def disjoint_offsets(rows: DataFrame, key: str, by: str, primary: int, unit: int) -> DataFrame:
     """`min_id`, `max_id` and `id_offset` for each `by` group and shard, such that no shifted ranges overlap.
 

@@ -15,70 +15,90 @@ No broadcast is forced; Spark picks one when it measures the lookup table to be
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from shardfold.functions.collation import Collation
 from shardfold.operators.sketches import heavy_hitters
 from shardfold.runtime import has_small_inputs, union_all
 
 # A key is hot from this share of the rows on, so a join has at most 2 / HOT_SHARE hot keys.
 HOT_SHARE = 0.01
 _SALTS_PER_PARTITION = 16
-_SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key. `on` maps each key column to its value in the other rows."""
+    """A table with at most one row per key.
+
+    `on` maps each of its key columns to the matching column of the other rows. Those are compared
+    under `collation`, whose keys the table must already hold.
+    """
 
     table: DataFrame
-    on: Mapping[str, Column | str]
+    on: Mapping[str, str]
+    collation: Collation = Collation.EXACT
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add the non-key columns of every lookup to `rows`; they are null where nothing matches."""
-    large = [] if has_small_inputs(rows) else [i for i, each in enumerate(lookups) if not has_small_inputs(each.table)]
-    hot = _hot_keys(rows, {index: lookups[index] for index in large})
+    hot_keys = _hot_keys(rows, lookups)
     for index, lookup in enumerate(lookups):
-        keys = [f"_key{position}" for position in range(len(lookup.on))]
-        left = rows.withColumns(dict(zip(keys, map(_column, lookup.on.values()))))
-        right = lookup.table.withColumnsRenamed(dict(zip(lookup.on, keys)))
-        if index in hot:
-            left, right = _salted(left, right, keys, hot[index])
-            keys.append(_SALT)
-        rows = left.join(right, keys, "left").drop(*keys)
+        rows = _join(rows, lookup, hot_keys.get(index))
     return rows
 
 
-def _hot_keys(rows: DataFrame, lookups: Mapping[int, Lookup]) -> dict[int, list[int]]:
-    """The hashes of each lookup's hot keys."""
-    if not lookups:
+def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by index, for the lookups whose join is large enough to need a salt."""
+    if has_small_inputs(rows):
         return {}
-    hashes = union_all(
-        rows.select(F.lit(index).alias("lookup"), _hash(lookup.on.values()).alias("hash"))
-        for index, lookup in lookups.items()
-    )
-    found = heavy_hitters(hashes, "hash", by="lookup", share=HOT_SHARE).collect()
-    return {index: [row["hash"] for row in found if row["lookup"] == index] for index in lookups}
-
-
-def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
-    salts = _SALTS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot, usual_salt = _hash(keys).isin(hot), F.pmod(_hash(keys), F.lit(salts))
-    content = [f.name for f in left.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
-    one_salt = F.when(is_hot, F.pmod(F.xxhash64(*content), F.lit(salts))).otherwise(usual_salt)
-    all_salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(usual_salt))
-    return left.withColumn(_SALT, one_salt), right.withColumn(_SALT, F.explode(all_salts))
-
-
-def _hash(keys: Iterable[Column | str]) -> Column:
+    hashes = {}
+    for index, lookup in enumerate(lookups):
+        if not has_small_inputs(lookup.table):
+            keys = lookup.collation.select_keys(rows, *lookup.on.values())
+            hashes[index] = keys.select(F.lit(index).alias("lookup"), _hash(keys.columns).alias("hash"))
+    if not hashes:
+        return {}
+    found = heavy_hitters(union_all(hashes.values()), "hash", by="lookup", share=HOT_SHARE).collect()
+    return {index: [row["hash"] for row in found if row["lookup"] == index] for index in hashes}
+
+
+def _join(rows: DataFrame, lookup: Lookup, hot: list[int] | None) -> DataFrame:
+    left, left_keys = rows, []
+    for column in lookup.on.values():
+        if lookup.collation.affects(rows, column):
+            left, column = left.withColumn(f"_key_of_{column}", lookup.collation.key(column)), f"_key_of_{column}"
+        left_keys.append(column)
+    right_keys = [f"_lookup_{column}" for column in lookup.on]
+    right = lookup.table.withColumnsRenamed(dict(zip(lookup.on, right_keys)))
+    matches = [F.col(ours) == F.col(theirs) for ours, theirs in zip(left_keys, right_keys)]
+    if hot is not None:
+        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = left.withColumn("_salt", _salt_of_row(rows, _hash(left_keys), hot, salts))
+        right = right.withColumn("_lookup_salt", F.explode(_salts_of_key(_hash(right_keys), hot, salts)))
+        matches.append(F.col("_salt") == F.col("_lookup_salt"))
+    attached = [column for column in lookup.table.columns if column not in lookup.on]
+    return left.join(right, matches, "left").select(*rows.columns, *attached)
+
+
+def _salt_of_row(rows: DataFrame, key_hash: Column, hot: list[int], salts: int) -> Column:
+    content = [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    return F.pmod(F.when(key_hash.isin(hot), F.xxhash64(*content)).otherwise(key_hash), F.lit(salts))
+
+
+def _salts_of_key(key_hash: Column, hot: list[int], salts: int) -> Column:
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    return F.when(key_hash.isin(hot), every_salt).otherwise(F.array(F.pmod(key_hash, F.lit(salts))))
+
+
+def _hash(keys: Sequence[str]) -> Column:
     # Hashing the text makes an int key and the equal bigint key land together.
-    return F.xxhash64(*(_column(key).cast("string") for key in keys))
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -26,11 +26,6 @@ def suffix_where(rows: DataFrame, column: str, suffix: Column, condition: Column
     return rows.withColumn(column, F.when(condition, suffixed(column, suffix)).otherwise(F.col(column)))
 
 
-def not_renamed(rows: DataFrame) -> DataFrame:
-    """The rows as they are, with an empty audit trail."""
-    return rows.withColumn(RENAME, F.lit(None).cast(_RENAME_TYPE))
-
-
 def rename_duplicates(
     candidates: DataFrame,
     among: DataFrame,
@@ -44,9 +39,9 @@ def rename_duplicates(
     Names count as duplicates only if the `within` columns agree too. The rows of `among` are merely
     counted, so only the candidates are ever moved whole. The result has the audit column `rename`.
     """
-    duplicates = duplicate_values(among.select(*within, collation.key(name).alias(name)), [*within, name])
-    keys = {column: column for column in within} | {name: collation.key(name)}
-    counted = attach(candidates, Lookup(duplicates.withColumnRenamed(COPIES, "_copies"), keys))
+    key = [*within, name]
+    duplicates = duplicate_values(collation.select_keys(among, *key), key).withColumnRenamed(COPIES, "_copies")
+    counted = attach(candidates, Lookup(duplicates, dict(zip(key, key)), collation))
     is_duplicate = F.isnotnull("_copies")
     audited = counted.withColumn(RENAME, F.when(is_duplicate, F.struct(name, "_copies", suffix).cast(_RENAME_TYPE)))
     return suffix_where(audited, name, suffix, is_duplicate).drop("_copies")
@@ -59,6 +54,7 @@ def merge_players(rows: DataFrame, merge: Merge, name: str = "name", home: str =
     steps see the names that earlier ones made. A row is a candidate in one step at most, so it is
     joined and written once however many shards are absorbed.
     """
+    merge = merge.resolved(rows)
     waiting, settled = merge.select(rows), []
     for step, shard in merge.steps:
         due = merge.arrived_by(step) & F.col(home).eqNullSafe(shard)
@@ -66,7 +62,7 @@ def merge_players(rows: DataFrame, merge: Merge, name: str = "name", home: str =
         renamed = rename_duplicates(waiting.where(due), present, name, F.lit(shard), collation=merge.collation)
         settled.append(materialize(renamed, "players") if step < len(merge.absorbed) else renamed)
         waiting = waiting.where(~due)
-    return union_all([not_renamed(waiting), *settled])
+    return union_all([waiting.withColumn(RENAME, F.lit(None).cast(_RENAME_TYPE)), *settled])
 
 
 def rename_until_unique(rows: DataFrame, key: str = "id", name: str = "name") -> DataFrame:
@@ -101,7 +97,7 @@ def _later_losers(movers: DataFrame, taken: DataFrame) -> DataFrame:
     A name that anyone has held stays with a row of fewer renames, so only movers can lose. A new
     name splits into old name, shard and position in at most two ways, so windows over it are tiny.
     """
-    occupied = taken.join(movers, "name", "left_semi").distinct().withColumn("occupied", F.lit(True))
+    occupied = taken.distinct().join(movers, "name", "left_semi").withColumn("occupied", F.lit(True))
     in_line = F.row_number().over(Window.partitionBy("name").orderBy(SHARD, "key"))
     losers = movers.join(occupied, "name", "left").withColumn("in_line", in_line).where("occupied OR in_line > 1")
     return losers.withColumn("position", F.row_number().over(Window.partitionBy("name", SHARD).orderBy("key")))

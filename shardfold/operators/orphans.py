@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfold.functions.collation import Collation
@@ -26,6 +26,8 @@ PARENT_REMOVED = "parent_removed"
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """`table.column` points at `parent.parent_key`."""
+
     table: str
     column: str
     parent: str
@@ -36,8 +38,8 @@ def parent_lookup(
     parent: DataFrame, parent_key: str, column: str, found: str, collation: Collation = Collation.EXACT
 ) -> Lookup:
     """A lookup that sets the column `found` in the rows whose `column` has a parent in their shard."""
-    keys = parent.select(SHARD, collation.key(parent_key).alias(parent_key)).distinct()
-    return Lookup(keys.withColumn(found, F.lit(True)), {SHARD: SHARD, parent_key: collation.key(column)})
+    keys = collation.select_keys(parent, SHARD, parent_key).distinct()
+    return Lookup(keys.withColumn(found, F.lit(True)), {SHARD: SHARD, parent_key: column}, collation)
 
 
 def is_orphan(column: str, found: str) -> Column:
@@ -100,24 +102,43 @@ def audit_foreign_keys(tables: Mapping[str, DataFrame], foreign_keys: Sequence[F
     """For each shard and `child_column`, count the rows by where their parent is.
 
     `null_rows` point at nothing, `matched_rows` at a parent of their own shard, `foreign_rows` only
-    at other shards' parents, and `missing_rows` at no parent at all. Children are counted by value
-    before the join, so a hot key reaches it as one row per shard, and each parent is read once.
+    at other shards' parents, and `missing_rows` at no parent at all.
     """
     by_parent = defaultdict(list)
     for key in foreign_keys:
-        label = F.lit(f"{key.table}.{key.column}").alias("child_column")
-        by_parent[key.parent, key.parent_key].append(tables[key.table].select(SHARD, label, F.col(key.column).alias("value")))
-    located = []
-    for (parent, parent_key), children in by_parent.items():
-        values = union_all(children).groupBy(SHARD, "child_column", "value").count()
-        homes = tables[parent].groupBy(F.col(parent_key).alias("value")).agg(F.collect_set(SHARD).alias("homes"))
-        outcome = (
-            F.when(F.isnull("value"), "null_rows")
-            .when(F.isnull("homes"), "missing_rows")
-            .when(F.array_contains("homes", F.col(SHARD)), "matched_rows")
-            .otherwise("foreign_rows")
-        )
-        located.append(values.join(homes, "value", "left").select(SHARD, "child_column", "count", outcome.alias("outcome")))
-    outcomes = ("null_rows", "matched_rows", "foreign_rows", "missing_rows")
-    totals = (F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name) for name in outcomes)
-    return union_all(located).groupBy(SHARD, "child_column").agg(*totals)
+        by_parent[key.parent, key.parent_key].append(key)
+    located = union_all(_locate_parents(tables, keys) for keys in by_parent.values())
+    totals = [
+        F.sum(F.when(F.col("outcome") == outcome, F.col("rows")).otherwise(0)).alias(f"{outcome}_rows")
+        for outcome in ("null", "matched", "foreign", "missing")
+    ]
+    return located.where("rows > 0").groupBy(SHARD, "child_column").agg(*totals)
+
+
+def _locate_parents(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
+    """The `outcome` of each value of some foreign keys to one parent, with the number of `rows` that have it.
+
+    The parent and all its children are reduced together to one row per shard and value. There is no
+    join, and a hot key weighs no more than any other.
+    """
+    labels = [f"{key.table}.{key.column}" for key in keys]
+    entries = [tables[keys[0].parent].select(SHARD, F.col(keys[0].parent_key).alias("value"))]
+    for index, key in enumerate(keys):
+        entries.append(tables[key.table].select(SHARD, F.col(key.column).alias("value"), F.lit(index).alias("child")))
+    counts = F.array(*(F.count_if(F.col("child") == index) for index in range(len(keys))))
+    values = (
+        union_all(entries, fill_missing=True)
+        .groupBy(SHARD, "value")
+        .agg(F.bool_or(F.isnull("child")).alias("has_parent"), counts.alias("counts"))
+    )
+    outcome = (
+        F.when(F.isnull("value"), "null")
+        .when(F.col("has_parent"), "matched")
+        .when(F.bool_or("has_parent").over(Window.partitionBy("value")), "foreign")
+        .otherwise("missing")
+    )
+    return (
+        values.withColumn("outcome", outcome)
+        .select(SHARD, "outcome", F.posexplode("counts").alias("child", "rows"))
+        .withColumn("child_column", F.get(F.lit(labels), "child"))
+    )

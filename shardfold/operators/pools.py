@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,62 +14,76 @@ from shardfold.functions.text import numeric_order
 from shardfold.merge import SHARD, STEP, Merge
 
 
+@dataclass(frozen=True)
+class PoolColumns:
+    """Which columns hold a pool's key, which is unique per shard, its amount and its JSON list."""
+
+    key: str = "id"
+    amount: str = "pool"
+    payload: str = "info"
+
+
 def latest_row(rows: DataFrame, key: str = "id") -> DataFrame:
     """Each shard's row with the numerically greatest text key. A task sends on one row per shard."""
     latest = F.max_by(F.struct(*rows.columns), F.struct(*numeric_order(key)))
     return rows.groupBy(SHARD).agg(latest.alias("_latest")).select("_latest.*")
 
 
-def folded(own: Column, other: Column, amount: str, payload: str) -> Column:
-    """The struct `own` after it has taken in `other`.
-
-    Both amounts lose their fractions first. An `other` that is then 0, or missing, changes nothing.
-    If `own` is 0, its payload is replaced instead of extended.
-    """
-    ours, theirs = whole_part(own[amount]), whole_part(other[amount])
-    spliced = concat_json_arrays(F.when(ours != 0, own[payload]), other[payload])
-    return F.when(theirs == 0, own).otherwise(own.withField(amount, ours + theirs).withField(payload, spliced))
-
-
-def running_pools(
-    rows: DataFrame, merge: Merge, key: str = "id", amount: str = "pool", payload: str = "info"
-) -> DataFrame:
-    """The primary's latest pool after each absorbed `shard` has been folded into it."""
-    return _fold_history(rows, merge, key, amount, payload).select(F.inline("history")).where(F.col(STEP) > 0)
-
-
-def fold_latest(rows: DataFrame, merge: Merge, key: str = "id", amount: str = "pool", payload: str = "info") -> DataFrame:
+def fold_latest(rows: DataFrame, merge: Merge, columns: PoolColumns = PoolColumns()) -> DataFrame:
     """Fold the absorbed shards' latest pools into the primary's latest row. No other row changes."""
-    history = _fold_history(rows, merge, key, amount, payload)
-    outcome = history.select(F.try_element_at("history", F.lit(-1)).alias("_folded"))
+    outcome = _history(rows, merge, columns).select(F.try_element_at("history", F.lit(-1)).alias("_folded"))
+    folded = F.col("_folded")
+    is_latest = merge.from_primary() & (F.col(columns.key) == folded[columns.key])
     # The outcome comes from a global aggregate, so at most one row is broadcast.
-    joined = rows.join(F.broadcast(outcome), merge.from_primary() & (F.col(key) == F.col("_folded")[key]), "left")
+    joined = rows.join(F.broadcast(outcome), is_latest, "left")
     updates = {
-        column: F.when(F.isnotnull("_folded"), F.col("_folded")[column].cast(rows.schema[column].dataType))
-        .otherwise(F.col(column))
-        for column in (amount, payload)
+        name: F.when(folded.isNotNull(), folded[name].cast(rows.schema[name].dataType)).otherwise(F.col(name))
+        for name in (columns.amount, columns.payload)
     }
     return joined.withColumns(updates).drop("_folded")
 
 
-def fold_by_key(rows: DataFrame, merge: Merge, key: str = "id", amount: str = "pool", payload: str = "info") -> DataFrame:
-    """Fold into each of the primary's rows the absorbed rows with the same key, which is unique per shard."""
-    pools = _pools(merge.select(rows), merge, key, amount, payload, key)
-    first, rest = F.col("pools")[0], F.slice("pools", 2, F.size("pools"))
-    outcome = F.aggregate(rest, first, lambda own, other: folded(own, other, amount, payload))
-    return pools.select(F.inline(F.array(outcome))).select(key, amount, payload)
+def running_pools(rows: DataFrame, merge: Merge, columns: PoolColumns = PoolColumns()) -> DataFrame:
+    """The primary's latest pool after each `step`, in which the latest pool of `shard` is folded into it."""
+    return _history(rows, merge, columns).select(F.inline("history")).where(F.col(STEP) > 0)
+
+
+def fold_by_key(rows: DataFrame, merge: Merge, columns: PoolColumns = PoolColumns()) -> DataFrame:
+    """Each of the primary's pools, with the absorbed shards' pools of the same key folded into it."""
+    histories = _fold_groups(merge.select(rows), merge.resolved(rows), columns, columns.key)
+    outcome = histories.select(F.try_element_at("history", F.lit(-1)).alias("_folded")).select("_folded.*")
+    return outcome.drop(STEP, SHARD)
+
 
+def _history(rows: DataFrame, merge: Merge, columns: PoolColumns) -> DataFrame:
+    pools = merge.select(rows).select(SHARD, columns.key, columns.amount, columns.payload)
+    return _fold_groups(latest_row(pools, columns.key), merge.resolved(rows), columns)
 
-def _fold_history(rows: DataFrame, merge: Merge, key: str, amount: str, payload: str) -> DataFrame:
-    def absorb(own: Column, other: Column) -> Column:
-        return folded(own, other, amount, payload).withField(STEP, other[STEP]).withField(SHARD, other[SHARD])
 
-    latest = latest_row(merge.select(rows).select(SHARD, key, amount, payload), key)
-    return _pools(latest, merge, key, amount, payload).select(running_fold(F.col("pools"), absorb).alias("history"))
+def _fold_groups(rows: DataFrame, merge: Merge, columns: PoolColumns, *group: str) -> DataFrame:
+    """For each group that has a row of the primary, the `history` of that row from step to step.
+
+    A group must have one row per shard at most, which bounds the array that holds it.
+    """
+    amount = F.col(columns.amount).cast("double").alias(columns.amount)
+    pool = F.struct(merge.step().alias(STEP), SHARD, columns.key, amount, columns.payload)
+    in_order = rows.groupBy(*group).agg(F.sort_array(F.collect_list(pool)).alias("pools"))
+    history = running_fold(F.col("pools"), lambda own, other: _absorb(own, other, columns))
+    return in_order.where(F.get("pools", 0)[STEP] == 0).select(history.alias("history"))
 
 
-def _pools(rows: DataFrame, merge: Merge, key: str, amount: str, payload: str, *group: str) -> DataFrame:
-    """Each group's rows, one per shard, as an array in merge order. Groups without the primary's are left out."""
-    pool = F.struct(merge.step().alias(STEP), SHARD, key, F.col(amount).cast("double").alias(amount), payload)
-    pools = rows.groupBy(*group).agg(F.sort_array(F.collect_list(pool)).alias("pools"))
-    return pools.where(F.get("pools", 0)[STEP] == 0)
+def _absorb(own: Column, other: Column, columns: PoolColumns) -> Column:
+    """The pool `own` after the step that takes in `other`.
+
+    Both amounts lose their fractions first. An `other` that is then 0 changes nothing. If `own` is
+    0, its payload is replaced instead of extended.
+    """
+    ours, theirs = whole_part(own[columns.amount]), whole_part(other[columns.amount])
+    spliced = concat_json_arrays(F.when(ours != 0, own[columns.payload]), other[columns.payload])
+    return F.struct(
+        other[STEP].alias(STEP),
+        other[SHARD].alias(SHARD),
+        own[columns.key].alias(columns.key),
+        F.when(theirs == 0, own[columns.amount]).otherwise(ours + theirs).alias(columns.amount),
+        F.when(theirs == 0, own[columns.payload]).otherwise(spliced).alias(columns.payload),
+    )

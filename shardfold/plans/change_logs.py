@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardfold.merge import SHARD
 from shardfold.operators.changes import BEFORE, apply_changes, inverted, real_changes
+from shardfold.operators.checks import Keys
 from shardfold.plans.engine import MergePlan
 from shardfold.runtime import concurrently
 from shardfold.sources.database import Database
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.shards import Fleet
 
-Keys = Mapping[str, Sequence[str]]
-
 
 def primary_changes(plan: MergePlan, name: str) -> DataFrame:
     """What has to happen to the primary's table for it to become the merged one."""

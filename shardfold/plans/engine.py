@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shardfold.merge import STEP, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE
-from shardfold.operators.checks import require_matching_counts
 from shardfold.operators.combine import conform
 from shardfold.plans.policy import Policy, PolicyError
 from shardfold.plans.rules import Rule, Skip
-from shardfold.runtime import concurrently, literal_table, union_all
-from shardfold.sources.database import ROW_COUNT, Database
+from shardfold.runtime import together
+from shardfold.sources.database import Database
 from shardfold.sources.shards import Fleet
-from shardfold.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +39,8 @@ def plan_merge(spark: SparkSession, fleet: Fleet, merge: Merge, policy: Policy)
     return plan
 
 
-def _problems(plan: MergePlan, name: str) -> Iterable[str]:
-    rule, schema = plan.rules[name], plan.schema(name)
+def _problems(plan: MergePlan, name: str) -> Iterator[str]:
+    rule, schema = plan.rules[name], plan.fleet.schema(name)
     for column, family in rule.needs().items():
         if column not in schema.names:
             yield f"there is no column {column}"
@@ -53,164 +52,102 @@ def _problems(plan: MergePlan, name: str) -> Iterable[str]:
 
 
 class MergePlan:
-    """The merged tables of one merge, for any number of absorbed shards. The sources are only read."""
+    """The merged tables of one merge, for any number of absorbed shards. The sources are only read.
+
+    `packed_tables` are those that lie in the fleet's packed table and whose rules look at one row at
+    a time. They are merged together, in a single scan. All others are `separate_tables`.
+    """
 
     def __init__(self, spark: SparkSession, fleet: Fleet, merge: Merge, rules: Mapping[str, Rule]) -> None:
-        self.spark, self.fleet, self.merge, self.rules = spark, fleet, merge, rules
+        self.spark = spark
+        self.fleet = fleet
+        self.merge = merge
+        self.rules = rules
+        self.skipped = [name for name, rule in rules.items() if isinstance(rule, Skip)]
+        self.outputs = [name for name, rule in rules.items() if not isinstance(rule, Skip)]
+        self.separate_tables = [
+            name for name, rule in rules.items() if name in fleet.tables or rule.rewrites or rule.adds_rows
+        ]
+        self.packed_tables = [name for name in rules if name not in self.separate_tables]
+        # Working out a rule's additions can take Spark jobs, and both writing and accounting need them.
         self._additions: dict[str, DataFrame] = {}
-        # Packed tables whose rules look at one row at a time stay packed, and share their scans.
-        row_wise = (name for name, rule in rules.items() if not (rule.rewrites or rule.adds_rows))
-        self.packed_tables = [name for name in row_wise if name not in fleet.tables]
-        self._separate = [name for name in rules if name not in self.packed_tables]
+        self._additions_lock = Lock()
 
     def over(self, fleet: Fleet) -> MergePlan:
         """The same merge and rules, applied to other rows of the same tables."""
         return MergePlan(self.spark, fleet, self.merge, self.rules)
 
-    @property
-    def skipped(self) -> list[str]:
-        """The tables that are reported but not merged."""
-        return [name for name, rule in self.rules.items() if isinstance(rule, Skip)]
-
-    @property
-    def outputs(self) -> list[str]:
-        """The tables of the merged database, emptied ones included."""
-        return [name for name, rule in self.rules.items() if not isinstance(rule, Skip)]
-
-    def schema(self, name: str) -> StructType:
-        if name in self.fleet.tables:
-            return self.fleet.tables[name].schema
-        return StructType([field for field in self.fleet.packed.schema if field.name != TABLE])
-
     def source(self, name: str) -> DataFrame:
         """The table's rows in the shards that take part."""
         return self.merge.select(self.fleet.table(name))
 
     def carried(self, name: str) -> DataFrame:
         """The rows of the merged table that come from the shards."""
-        rule, rows = self.rules[name], self.source(name)
-        return self._changed(rows.withColumn("_kept", rule.keeps(self.merge)), rule).where("_kept").drop("_kept")
+        return self._judged_and_changed(self.source(name), self.rules[name]).where("_kept").drop("_kept")
 
     def added(self, name: str) -> DataFrame:
         """The rows that the table's rule generates, with the `step` of each."""
-        if name not in self._additions:
-            rule = self.rules[name]
-            layout = StructType(list(self.schema(name))).add(STEP, IntegerType())
-            self._additions[name] = conform(rule.additions(self), layout).where(rule.keeps(self.merge))
+        rule = self.rules[name]
+        with self._additions_lock:
+            if name not in self._additions:
+                layout = StructType([*self.fleet.schema(name), StructField(STEP, IntegerType())])
+                self._additions[name] = conform(rule.additions(self), layout).where(rule.keeps(self.merge))
         return self._additions[name]
 
     def merged(self, name: str) -> DataFrame:
+        """One whole merged table."""
         carried = self.carried(name)
         return carried.unionByName(self.added(name).drop(STEP)) if self.rules[name].adds_rows else carried
 
-    def merged_packed(self) -> DataFrame:
-        """All merged packed tables, from one scan and without a shuffle."""
-        schema = self.fleet.packed.schema
-        values = {}
-        for rule, applies in self._packed_rules().items():
-            for column, value in rule.changes(self.merge, schema).items():
-                values[column] = F.when(applies, value).otherwise(values.get(column, F.col(column)))
-        return self._packed_source().where(self._packed_keeps()).withColumns(values)
-
     def trace(self, name: str) -> DataFrame:
         """Every row's image `before` and `after` the merge. The old image travels along, so no join is needed."""
         rule, rows = self.rules[name], self.source(name)
         image = F.struct(*rows.columns)
-        tracked = self._changed(rows.withColumns({"_before": image, "_kept": rule.keeps(self.merge)}), rule)
-        images = [tracked.select(F.col("_before").alias(BEFORE), F.when(F.col("_kept"), image).alias(AFTER))]
+        tracked = self._judged_and_changed(rows.withColumn("_before", image), rule)
+        images = tracked.select(F.col("_before").alias(BEFORE), F.when(F.col("_kept"), image).alias(AFTER))
         if rule.adds_rows:
-            images.append(self.added(name).select(image.alias(AFTER)))
-        return union_all(images, fill_missing=True)
+            return images.unionByName(self.added(name).select(image.alias(AFTER)), allowMissingColumns=True)
+        return images
+
+    def packed_source(self) -> DataFrame:
+        """The rows of all `packed_tables` in the shards that take part."""
+        return self.merge.select(self.fleet.packed).where(F.col(TABLE).isin(self.packed_tables))
+
+    def packed_keeps(self) -> Column:
+        """Whether the rule of its table keeps a row of `packed_source`."""
+        keeps = F.lit(False)
+        for rule, applies in self._packed_rules().items():
+            keeps |= applies & rule.keeps(self.merge)
+        return keeps
+
+    def merged_packed(self) -> DataFrame:
+        """All merged `packed_tables`, from one scan and without a shuffle."""
+        values = {}
+        for rule, applies in self._packed_rules().items():
+            for column, value in rule.changes(self.merge, self.fleet.packed.schema).items():
+                values[column] = F.when(applies, value).otherwise(values.get(column, F.col(column)))
+        return self.packed_source().where(self.packed_keeps()).withColumns(values)
 
     def write(self, database: Database) -> None:
-        """Store every merged table."""
+        """Store every merged table, emptied ones included."""
         if taken := set(self.outputs) & set(database.names()):
             raise FileExistsError(f"the target already has the tables {sorted(taken)}")
-        jobs: list[Callable[[], object]] = []
+        writes = [partial(self._write_table, database, name) for name in self.separate_tables if name in self.outputs]
         if packed := [name for name in self.packed_tables if name in self.outputs]:
-            jobs.append(lambda: database.write_packed(packed, self.merged_packed()))
-        jobs += [partial(self._write_table, database, name) for name in self._separate if name in self.outputs]
-        concurrently(self.spark, lambda job: job(), jobs)
-
-    def expected_counts(self) -> DataFrame:
-        """The `row_count` that each merged table should have, worked out from the sources."""
-        ledger = self._ledger().where(F.col(TABLE).isin(self.outputs))
-        return ledger.groupBy(TABLE).agg(F.sum("kept").alias(ROW_COUNT))
-
-    def run(self, database: Database) -> DataFrame:
-        """Write the merged tables, check their sizes, and report on every `step` and `table_name`.
-
-        The report has `rule_name`, `absorbed_shard`, `primary_rows` before the step, `secondary_rows`
-        of the absorbed shard, and `merged_rows`: the written rows, less those that later steps brought.
-        Raises `CountMismatch` if a written table has more or fewer rows than its rule should leave.
-        """
-        self.write(database)
-        stored = database.row_counts(self.outputs).select(TABLE, F.lit(0).alias(STEP), F.col(ROW_COUNT).alias("stored"))
-        tally = union_all([self._ledger(), stored], fill_missing=True).fillna(0).groupBy(TABLE, STEP)
-        whole = Window.partitionBy(TABLE)
-        so_far = whole.orderBy(STEP)
-        report = materialize(
-            tally.agg(*(F.sum(count).alias(count) for count in ("read", "kept", "stored")))
-            .withColumns({"expected_rows": F.sum("kept").over(whole), "stored_rows": F.sum("stored").over(whole)})
-            .withColumn("merged_rows", F.col("stored_rows") - (F.col("expected_rows") - F.sum("kept").over(so_far)))
-            .withColumn("primary_rows", F.lag(F.expr(f"IF({STEP} = 0, read, merged_rows)")).over(so_far)),
-            "report",
-        )
-        require_matching_counts(report)
-        labels = self._by_rule({rule: F.lit(rule.label) for rule in self.rules.values()}, self.rules)
-        return report.where(F.col(STEP) > 0).select(
-            STEP,
-            TABLE,
-            labels.cast("string").alias("rule_name"),
-            F.get(F.lit(list(self.merge.shards)), F.col(STEP)).alias("absorbed_shard"),
-            "primary_rows",
-            F.col("read").alias("secondary_rows"),
-            "merged_rows",
-        )
+            writes.insert(0, lambda: database.write_packed(packed, self.merged_packed()))
+        together(self.spark, *writes)
 
     def _write_table(self, database: Database, name: str) -> None:
         database.write(name, self.merged(name))
 
-    def _changed(self, rows: DataFrame, rule: Rule) -> DataFrame:
-        return rule.rewrite(rows, self.merge).withColumns(rule.changes(self.merge, rows.schema))
-
-    def _ledger(self) -> DataFrame:
-        """Counts, to be summed by table and step, of the rows `read` from shards and of the rows `kept`."""
-        layout = f"{TABLE} string, {STEP} int, read int, kept int"
-        steps = range(len(self.merge.shards))
-        parts = [literal_table(self.spark, [(name, step, 0, 0) for name in self.rules for step in steps], layout)]
-        step = self.merge.step()
-
-        def enter(rows: DataFrame, table: Column, step: Column, read: int, kept: Column) -> None:
-            parts.append(rows.select(table, step, F.lit(read), kept.cast("int")).toDF(*parts[0].columns))
-
-        if self.packed_tables:
-            enter(self._packed_source(), F.col(TABLE), step, 1, self._packed_keeps())
-        for name in self._separate:
-            enter(self.source(name), F.lit(name), step, 1, self.rules[name].keeps(self.merge))
-            if self.rules[name].adds_rows:
-                enter(self.added(name), F.lit(name), F.col(STEP), 0, F.lit(True))
-        return union_all(parts)
-
-    def _packed_source(self) -> DataFrame:
-        return self.merge.select(self.fleet.packed).where(F.col(TABLE).isin(self.packed_tables))
+    def _judged_and_changed(self, rows: DataFrame, rule: Rule) -> DataFrame:
+        """All rows with their new values and with `_kept`. A rewrite needs to see those that won't be kept, too."""
+        judged = rows.withColumn("_kept", rule.keeps(self.merge))
+        return rule.rewrite(judged, self.merge).withColumns(rule.changes(self.merge, rows.schema))
 
     def _packed_rules(self) -> dict[Rule, Column]:
-        return self._conditions(self.packed_tables)
-
-    def _packed_keeps(self) -> Column:
-        return self._by_rule({rule: rule.keeps(self.merge) for rule in self._packed_rules()}, self.packed_tables)
-
-    def _conditions(self, names: Iterable[str]) -> dict[Rule, Column]:
-        """For each rule of these tables, whether it applies to a row's `table_name`."""
+        """The distinct rules of the packed tables, each with the test of whether it applies to a row."""
         tables = defaultdict(list)
-        for name in names:
+        for name in self.packed_tables:
             tables[self.rules[name]].append(name)
-        return {rule: F.col(TABLE).isin(having) for rule, having in tables.items()}
-
-    def _by_rule(self, values: Mapping[Rule, Column], names: Iterable[str]) -> Column:
-        """The value that belongs to the rule of a row's `table_name`."""
-        chosen = F.lit(None)
-        for rule, applies in self._conditions(names).items():
-            chosen = F.when(applies, values[rule]).otherwise(chosen)
-        return chosen
+        return {rule: F.col(TABLE).isin(names) for rule, names in tables.items()}

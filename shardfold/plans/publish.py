@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardfold.merge import TABLE, Merge
-from shardfold.operators.checks import key_conflicts, reconcile_counts, require_matching_counts
+from shardfold.functions.collation import Collation
+from shardfold.merge import TABLE
+from shardfold.operators.checks import Keys, duplicate_values, key_values, reconcile_counts, require_matching_counts
+from shardfold.operators.combine import sum_together
+from shardfold.plans.accounting import expected_counts
 from shardfold.plans.engine import MergePlan
+from shardfold.runtime import together
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.releases import LiveDatabase, Release, StoredTable
-from shardfold.sources.workspace import save
-
-Keys = Mapping[str, Sequence[str]]
+from shardfold.sources.workspace import materialize, save
 
 
 def stage_and_publish(
-    live: LiveDatabase, tables: Mapping[str, DataFrame], expected: DataFrame, keys: Keys, merge: Merge
+    live: LiveDatabase,
+    tables: Mapping[str, DataFrame],
+    expected: DataFrame,
+    keys: Keys | None = None,
+    collation: Collation = Collation.EXACT,
 ) -> DataFrame:
     """Replace some live tables, all of them or none, and return the report of the checks.
 
@@ -29,15 +35,19 @@ def stage_and_publish(
     """
     base, staging = live.current(), live.staging()
     schemas = {name: rows.schema for name, rows in staging.write_all(tables).items()}
-    return _publish_if_sound(live, base, staging, schemas, expected, keys, merge)
+    return _publish_if_sound(live, base, staging, schemas, expected, keys or {}, collation)
 
 
 def publish_merge(live: LiveDatabase, plan: MergePlan, keys: Keys) -> DataFrame:
     """`stage_and_publish` for all tables of a merge."""
     base, staging = live.current(), live.staging()
-    plan.write(staging)
-    schemas = {name: plan.schema(name) for name in plan.outputs}
-    return _publish_if_sound(live, base, staging, schemas, plan.expected_counts(), keys, plan.merge)
+    _, expected = together(
+        plan.spark,
+        lambda: plan.write(staging),
+        lambda: materialize(expected_counts(plan), "expected"),
+    )
+    schemas = {name: plan.fleet.schema(name) for name in plan.outputs}
+    return _publish_if_sound(live, base, staging, schemas, expected, keys, plan.merge.collation)
 
 
 def _publish_if_sound(
@@ -47,16 +57,16 @@ def _publish_if_sound(
     schemas: Mapping[str, StructType],
     expected: DataFrame,
     keys: Keys,
-    merge: Merge,
+    collation: Collation,
 ) -> DataFrame:
     draft = base.replacing({name: StoredTable(schema, (staging.folder(name),)) for name, schema in schemas.items()})
-    checks = reconcile_counts(expected, staging.row_counts(schemas))
+    counts = reconcile_counts(expected, staging.row_counts(schemas)).drop("counts_match")
+    findings = [counts.withColumn("duplicate_keys", F.lit(0))]
     if keys:
-        conflicts = key_conflicts({name: draft.read(name) for name in keys}, keys, merge)
-        checks = checks.join(conflicts.groupBy(TABLE).agg(F.count("*").alias("duplicate_keys")), TABLE, "left").fillna(0)
-    else:
-        checks = checks.withColumn("duplicate_keys", F.lit(0).cast("bigint"))
-    report = save(checks, f"{staging.location}/checks")
+        staged_keys = key_values({name: draft.read(name) for name in keys}, keys, collation)
+        duplicates = duplicate_values(staged_keys, [TABLE, "key_value"])
+        findings.append(duplicates.select(TABLE, F.lit(1).alias("duplicate_keys")))
+    report = save(sum_together([TABLE], *findings), f"{staging.location}/checks")
     require_matching_counts(report)
     sound = report.where("duplicate_keys > 0").isEmpty()
     if sound:

@@ -7,6 +7,8 @@ from collections.abc import Collection, Iterator
 from pyspark.sql import SparkSession
 
 from shardfold.merge import Merge
+from shardfold.operators.checks import reconcile_counts, require_matching_counts
+from shardfold.plans.accounting import expected_counts
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Policy
 from shardfold.sources import files
@@ -27,6 +29,9 @@ class ResumableMerge:
         self.target = LiveDatabase(spark, target)
         self.journal = LiveDatabase(spark, f"{target}/journal")
 
+    def has_begun(self) -> bool:
+        return self.journal.current().number > 0
+
     def begin(self, source: str, merge: Merge, policy: Policy, tables: Collection[str] | None = None) -> None:
         """Record what is to be merged. Raises `FileExistsError` if the target already has a journal."""
         arguments = {
@@ -39,11 +44,11 @@ class ResumableMerge:
 
     def steps(self) -> Iterator[str]:
         """Do the work that is left, describing each durable step as it is completed."""
-        record = self.journal.current()
-        if not record.notes:
+        if not self.has_begun():
             raise FileNotFoundError(f"no merge has been begun at {self.target.location}")
         if self.target.current().notes.get("merged_by") == self.journal.location:
             return
+        record = self.journal.current()
         merge = Merge.from_json(record.notes["merge"])
         fleet = open_fleet(self.spark, record.notes["source"], merge.shards, record.notes["tables"])
         plan = plan_merge(self.spark, fleet, merge, Policy.from_json(record.notes["policy"]))
@@ -53,6 +58,7 @@ class ResumableMerge:
                 yield f"wrote {name}"
                 record = self.journal.publish(record.replacing(written))
                 yield f"finished {name}"
+        require_matching_counts(reconcile_counts(expected_counts(plan), record.row_counts()))
         self.target.publish(self.target.current().replacing(record.tables).noting(merged_by=self.journal.location))
         yield "published"
 

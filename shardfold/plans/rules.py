@@ -10,7 +10,7 @@ To add a rule of your own, subclass `Rule` as a frozen dataclass.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import TYPE_CHECKING, ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
 
 from shardfold.functions.numbers import shifted
-from shardfold.functions.text import has_prefix, is_blank
+from shardfold.functions.text import SUFFIX_SEPARATOR, has_prefix, is_blank
 from shardfold.merge import SHARD, Merge
-from shardfold.operators.guilds import GuildMerge, merge_guilds
+from shardfold.operators.guilds import GuildRenaming, guild_clashes, merge_guilds
 from shardfold.operators.names import RENAME, merge_players
 from shardfold.operators.notices import Notice, clash_deliveries, merge_notices
-from shardfold.operators.pools import fold_latest
+from shardfold.operators.pools import PoolColumns, fold_latest
 
 if TYPE_CHECKING:
     from shardfold.plans.engine import MergePlan
@@ -54,6 +54,10 @@ class Rule:
         """Change rows in the light of other rows, neither adding nor removing any."""
         return rows
 
+    def independent_groups(self, merge: Merge) -> Column | None:
+        """A value that `rewrite` preserves, and that two rows must share to affect each other, if there is one."""
+        return None
+
     def additions(self, plan: MergePlan) -> DataFrame | None:
         """New rows, each with its `shard` and the `step` that adds it."""
         return None
@@ -165,7 +169,7 @@ class FoldLatest(KeepPrimary):
         return {self.key: DataType, self.amount: NumericType, self.payload: StringType}
 
     def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
-        return fold_latest(rows, merge, self.key, self.amount, self.payload)
+        return fold_latest(rows, merge, PoolColumns(self.key, self.amount, self.payload))
 
 
 @dataclass(frozen=True)
@@ -182,6 +186,9 @@ class RenamePlayers(Rule):
     def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
         return merge_players(rows, merge, self.name, self.home).drop(RENAME)
 
+    def independent_groups(self, merge: Merge) -> Column:
+        return merge.collation.key(F.substring_index(self.name, SUFFIX_SEPARATOR, 1))
+
 
 @dataclass(frozen=True)
 class RenameGuilds(Rule):
@@ -198,14 +205,10 @@ class RenameGuilds(Rule):
         return {self.name: StringType, self.owner: DataType, self.leader: StringType}
 
     def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
-        return self._merge(rows, merge, self.leader).guilds
+        return merge_guilds(rows, merge, GuildRenaming(**asdict(self)))
 
     def clashes(self, rows: DataFrame, merge: Merge) -> DataFrame:
-        return self._merge(rows.select(SHARD, self.name, self.owner), merge, None).clashes
-
-    def _merge(self, rows: DataFrame, merge: Merge, leader: str | None) -> GuildMerge:
-        owner = self.owner if self.by_owner else None
-        return merge_guilds(rows, merge, self.name, owner, leader, self.suffix_primary_once)
+        return guild_clashes(rows.select(SHARD, self.name, self.owner), merge, GuildRenaming(**asdict(self)))
 
 
 @dataclass(frozen=True)

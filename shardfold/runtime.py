@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,15 +19,21 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 12
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run `action` on every item at once, so that small tables don't leave the cluster idle.
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions at once, so that small tables don't leave the cluster idle, and return their results.
 
-    Each call inherits the caller's job group, tags and scheduler pool. A failure is raised only after
-    the other calls have ended, so nothing is still writing when the caller sees it.
+    Each inherits the caller's job group, tags and scheduler pool. A failure is raised only after the
+    others have ended, so nothing is still writing when the caller sees it.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-    return {item: future.result() for item, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run one action on every distinct item `together`, and return the results by item."""
+    distinct = list(dict.fromkeys(items))
+    return dict(zip(distinct, together(spark, *(partial(action, item) for item in distinct))))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -15,13 +15,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Every job also runs on a session of your own."""
@@ -31,13 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A twin of the session whose streams keep their state in RocksDB, since it may outgrow the heap.
-
-    Whatever the session sets itself wins, and the session is not changed.
-    """
+def twin_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, so that one stream's needs don't affect the caller's work."""
     twin = spark.newSession()
-    for key, value in {**STATE_ON_DISK, **spark.conf.getAll}.items():
-        if spark.conf.isModifiable(key):
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        belongs_to_session = key.startswith("spark.sql.") or not key.startswith("spark.")
+        if belongs_to_session and twin.conf.get(key, None) != value:
             twin.conf.set(key, value)
     return twin

@@ -51,7 +51,8 @@ class Database(ABC):
 
     def _row_labels(self, names: Collection[str]) -> list[DataFrame]:
         """Scans that together give the table name of every stored row."""
-        return [rows.select(F.lit(name).alias(TABLE)) for name, rows in concurrently(self.spark, self.read, names).items()]
+        tables = concurrently(self.spark, self.read, names)
+        return [rows.select(F.lit(name).alias(TABLE)) for name, rows in tables.items()]
 
 
 def unpack(packed: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _DELIMITER = "\t"
 _NULL = r"\N"
@@ -31,8 +31,12 @@ class Dump:
 
 def write_dump(rows: DataFrame, location: str) -> None:
     """Dump a table whose columns are texts, numbers, booleans, dates and times."""
-    fields = [F.coalesce(_escaped(F.col(name).cast("string")), F.lit(_NULL)) for name in rows.columns]
-    rows.select(F.concat_ws(_DELIMITER, *fields)).write.text(location, lineSep="\n")
+    texts = (
+        _escaped(F.col(column.name)) if isinstance(column.dataType, StringType) else F.col(column.name).cast("string")
+        for column in rows.schema
+    )
+    line = F.concat_ws(_DELIMITER, *(F.coalesce(text, F.lit(_NULL)) for text in texts))
+    rows.select(line).write.text(location, lineSep="\n")
 
 
 def read_dump(spark: SparkSession, location: str, schema: StructType) -> Dump:
@@ -40,25 +44,35 @@ def read_dump(spark: SparkSession, location: str, schema: StructType) -> Dump:
     lines = spark.read.text(location, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("value").alias("line"),
-        F.split("value", _DELIMITER, -1).alias("fields"),
+        # Behind a generator, the split runs once per line instead of being copied into every test of a field.
+        F.explode(F.array(F.split("value", _DELIMITER, -1))).alias("fields"),
+    )
+    checked = lines.withColumn("problem", _problem(schema))
+    values = (_value(index, column).alias(column.name) for index, column in enumerate(schema))
+    return Dump(
+        rows=checked.where("problem IS NULL").select(*values),
+        rejected=checked.where("problem IS NOT NULL").select("file", F.col("line").cast("binary"), "problem"),
     )
+
+
+def _problem(schema: StructType) -> Column:
+    """The first reason why a line doesn't fit the schema, or null."""
     problem = F.when(~F.is_valid_utf8("line"), "not UTF-8")
     problem = problem.when(F.size("fields") != len(schema), f"not {len(schema)} fields")
-    values = []
     for index, column in enumerate(schema):
-        field = F.nullif(F.get("fields", index), F.lit(_NULL))
-        if column.dataType.typeName() == "string":
-            values.append(_unescaped(field).alias(column.name))
-        else:
-            value = field.try_cast(column.dataType)
-            values.append(value.alias(column.name))
-            misfit = field.isNotNull() & value.isNull()
-            problem = problem.when(misfit, f"{column.name} is not of type {column.dataType.simpleString()}")
+        is_null = F.get("fields", index) == _NULL
         if not column.nullable:
-            problem = problem.when(field.isNull(), f"{column.name} is null")
-    checked = lines.withColumn("problem", problem)
-    rejected = checked.where("problem IS NOT NULL").select("file", F.col("line").cast("binary"), "problem")
-    return Dump(checked.where("problem IS NULL").select(*values), rejected)
+            problem = problem.when(is_null, f"{column.name} is null")
+        if not isinstance(column.dataType, StringType):
+            unreadable = ~is_null & _value(index, column).isNull()
+            problem = problem.when(unreadable, f"{column.name} is not of type {column.dataType.simpleString()}")
+    return problem
+
+
+def _value(index: int, column: StructField) -> Column:
+    field = F.get("fields", index)
+    value = _unescaped(field) if isinstance(column.dataType, StringType) else field.try_cast(column.dataType)
+    return F.when(field != _NULL, value)
 
 
 def _escaped(text: Column) -> Column:

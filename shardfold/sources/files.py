@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The location's file system and path."""
+    path = _hadoop_class(spark, "Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -23,12 +29,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def children(spark: SparkSession, location: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones. A missing folder has none."""
+def children(spark: SparkSession, location: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with `prefix`, without hidden ones. A missing folder has none."""
     system, path = _locate(spark, location)
     if not system.exists(path):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(path))
+    matching = system.listStatus(path, _hadoop_class(spark, "GlobFilter")(f"{prefix}*"))
+    names = (status.getPath().getName() for status in matching)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from shardfold.sources import files
 from shardfold.sources.database import ROW_COUNT, FolderDatabase
 from shardfold.sources.workspace import fresh_folder
 
-_SIGN = "is_retracted"
+RETRACTED = "is_retracted"
 
 
 @dataclass(frozen=True)
@@ -53,18 +53,20 @@ class Release:
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """One table. `restrict` filters its rows early, before retracted ones are taken out."""
         table = self.tables[name]
-        rows = self._scan(table, table.folders)
-        return subtract_rows(rows, self._scan(table, table.retracted)) if table.retracted else rows
+        rows = restrict(self._scan(table, table.folders))
+        return subtract_rows(rows, restrict(self._scan(table, table.retracted))) if table.retracted else rows
 
     def row_counts(self) -> DataFrame:
-        """`table_name` and `row_count` of every table, from Parquet footers alone."""
-        counts = [literal_table(self.spark, [(name, 0) for name in self.tables], f"{TABLE} string, weight int")]
+        """`table_name` and `row_count` of every table, without reading any column."""
+        weights = [literal_table(self.spark, [(name, 0) for name in self.tables], f"{TABLE} string, weight int")]
         for name, table in self.tables.items():
             for weight, folders in ((1, table.folders), (-1, table.retracted)):
-                counts.append(self._scan(table, folders).select(F.lit(name).alias(TABLE), F.lit(weight).alias("weight")))
-        return union_all(counts).groupBy(TABLE).agg(F.sum("weight").alias(ROW_COUNT))
+                if folders:
+                    weights.append(self._scan(table, folders).select(F.lit(name), F.lit(weight)).toDF(TABLE, "weight"))
+        return union_all(weights).groupBy(TABLE).agg(F.sum("weight").alias(ROW_COUNT))
 
     def _scan(self, table: StoredTable, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
@@ -118,17 +120,20 @@ class LiveDatabase:
         written = staging.write_all(tables)
         return {name: StoredTable(rows.schema, (staging.folder(name),)) for name, rows in written.items()}
 
-    def stage_packed(self, packed: DataFrame, retracted: str | None = None) -> dict[str, StoredTable]:
-        """Write each row, in one pass, to the table that its `table_name` names.
+    def stage_packed(self, packed: DataFrame) -> dict[str, StoredTable]:
+        """Write each row, in one pass, to the table that its `table_name` names."""
+        return self.stage_changes(packed.withColumn(RETRACTED, F.lit(False)))
 
-        `retracted` names a boolean column, true in the rows that are to be taken out of their table.
-        """
+    def stage_changes(self, packed: DataFrame) -> dict[str, StoredTable]:
+        """Like `stage_packed`, but the rows whose `is_retracted` is true are to be taken out of their table."""
         location = self.staging().location
-        rows = packed.withColumn(_SIGN, F.lit(False)) if retracted is None else packed.withColumnRenamed(retracted, _SIGN)
-        rows.write.partitionBy(_SIGN, TABLE).parquet(location)
-        schema = rows.drop(_SIGN, TABLE).schema
-        sides = (FolderDatabase(self.spark, f"{location}/{_SIGN}={sign}") for sign in ("false", "true"))
-        added, taken = ({name: (side.folder(name),) for name in side.names()} for side in sides)
+        packed.write.partitionBy(RETRACTED, TABLE).parquet(location)
+
+        def folders(retracted: str) -> dict[str, tuple[str]]:
+            side = FolderDatabase(self.spark, f"{location}/{RETRACTED}={retracted}")
+            return {name: (side.folder(name),) for name in side.names()}
+
+        schema, added, taken = packed.drop(RETRACTED, TABLE).schema, folders("false"), folders("true")
         return {name: StoredTable(schema, added.get(name, ()), taken.get(name, ())) for name in added | taken}
 
     def ensure(self, tables: Mapping[str, DataFrame | StructType]) -> Release:

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shardfold.merge import SHARD, TABLE
 from shardfold.operators.combine import SchemaMismatch, append_rows
@@ -77,6 +78,11 @@ class Fleet:
                 raise SchemaMismatch(f"table {name} differs between shards: {mismatch}") from None
         return replace(cls.of(stacked), holders={name: set(by_shard) for name, by_shard in sides.items()})
 
+    @property
+    def stored(self) -> dict[str, DataFrame]:
+        """The tables as `of` takes them, with the packed table under its own name."""
+        return dict(self.tables) if self.packed is None else {**self.tables, PACKED: self.packed}
+
     @cached_property
     def _packed_holders(self) -> dict[str, list[int]]:
         if self.packed is None:
@@ -93,6 +99,11 @@ class Fleet:
             return self.tables[name]
         return unpack(self.packed, name)
 
+    def schema(self, name: str) -> StructType:
+        if name in self.tables or self.packed is None:
+            return self.tables[name].schema
+        return StructType([column for column in self.packed.schema if column.name != TABLE])
+
     def shard(self, number: int) -> Shard:
         """One shard's database as its server stores it, without the `shard` column."""
         own = F.col(SHARD) == number
@@ -120,28 +131,41 @@ def open_fleet(
             raise FileNotFoundError(f"{location} has no database for the shards {sorted(missing)}")
         return Fleet.stack([read_shard(databases[number], number, tables) for number in shards or databases])
     database = FolderDatabase(spark, location)
-    found = concurrently(spark, database.read, _narrowed(database.names(), tables))
+    found = concurrently(spark, lambda name: _read_stacked(database, name, shards), _narrowed(database.names(), tables))
     stacked = {name: rows for name, rows in found.items() if SHARD in rows.columns}
     if not stacked:
         raise FileNotFoundError(f"{location} holds neither shard databases nor stacked tables")
     return Fleet.of(stacked)
 
 
+def _read_stacked(database: FolderDatabase, name: str, shards: Sequence[int] | None) -> DataFrame:
+    """A stacked table. One that is partitioned by shard has its sides compared, as Spark would look at just one."""
+    spark, location = database.spark, database.locate(name)
+    folders = _shard_folders(spark, location)
+    sides = [Shard(n, {name: spark.read.parquet(folders[n])}) for n in shards or folders if n in folders]
+    if not sides:
+        return database.read(name)
+    return spark.read.schema(Fleet.stack(sides).stored[name].schema).parquet(location)
+
+
+def _shard_folders(spark: SparkSession, location: str) -> dict[int, str]:
+    names = files.children(spark, location, prefix=f"{SHARD}=")
+    return dict(sorted((int(name.partition("=")[2]), f"{location}/{name}") for name in names))
+
+
 def shard_databases(spark: SparkSession, root: str) -> dict[int, FolderDatabase]:
     """The databases in the `shard=<number>` folders of `root`, ascending."""
-    folders = [child for child in files.children(spark, root) if child.startswith(f"{SHARD}=")]
-    numbers = sorted(int(folder.partition("=")[2]) for folder in folders)
-    return {number: FolderDatabase(spark, f"{root}/{SHARD}={number}") for number in numbers}
+    return {number: FolderDatabase(spark, folder) for number, folder in _shard_folders(spark, root).items()}
 
 
 def export_shards(spark: SparkSession, fleet: Fleet, root: str) -> dict[int, FolderDatabase]:
     """Store each shard as a database of its own under `root`, scanning every table only once."""
     if files.children(spark, root):
         raise FileExistsError(f"{root} is not empty")
-    labelled = [rows.withColumn(TABLE, F.lit(name)) for name, rows in fleet.tables.items()]
     # Jobs that write under one root share its commit folder, so they have to take turns.
-    for rows in labelled if fleet.packed is None else [*labelled, fleet.packed]:
-        rows.write.mode("append").partitionBy(SHARD, TABLE).parquet(root)
+    for name, rows in fleet.stored.items():
+        labelled = rows if name == PACKED else rows.withColumn(TABLE, F.lit(name))
+        labelled.write.mode("append").partitionBy(SHARD, TABLE).parquet(root)
     databases = shard_databases(spark, root)
     for number, database in databases.items():
         without_rows = set(replace(fleet, packed=None).names([number])) - set(database.names())

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A location that nothing has used yet and that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/shardfold/{purpose}-{uuid.uuid4().hex}"
+    """A location that nothing has used yet and that every executor can reach.
+
+    Results are read lazily from these folders, so they stay. All of an application's lie under its
+    id, which makes them easy to clear away once it has ended.
+    """
+    application = f"{_shared_folder(spark).rstrip('/')}/shardfold/{spark.sparkContext.applicationId}"
+    return f"{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,4 +1,4 @@
-"""Keeping a merged database current while its servers run, so that the switch to it takes seconds.
+"""Keeping a merged database current while its servers run, so that switching to it takes almost no time.
 
 The servers publish change events with the row's JSON image `before` and `after`; an insert has no
 `before` and a delete no `after`. Every event is treated as the retraction of one whole row and the
@@ -8,40 +8,38 @@ in whatever order the events arrive. Each event must be delivered once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shardfold.merge import SHARD, STEP, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE
+from shardfold.operators.combine import differences
+from shardfold.operators.lookup import Lookup, attach
 from shardfold.plans.engine import MergePlan
 from shardfold.plans.policy import rule_from_json, rule_to_json
 from shardfold.plans.rules import Rule
 from shardfold.runtime import concurrently
-from shardfold.sources.releases import LiveDatabase, Release, StoredTable
-from shardfold.sources.shards import Fleet
+from shardfold.sources.releases import RETRACTED, LiveDatabase, Release, StoredTable
+from shardfold.sources.shards import PACKED, Fleet
 from shardfold.streaming.inbox import drain, read_inbox
 from shardfold.streaming.sink import exactly_once
 
 EVENT_SCHEMA = f"{TABLE} string, {SHARD} int, {BEFORE} string, {AFTER} string"
 
-_RETRACTED = "_retracted"
-# Beside each merged table's own rows, the state holds a copy of its unmerged rows if its rule needs
-# to see them all, and the rows that its rule generates.
-_UNMERGED = "unmerged.{}"
-_GENERATED = "generated.{}"
-
 
 class LiveMerge:
     """A merge that follows the change events in `inbox`, with its state at `location`.
 
     For most tables, the large ones among them, a batch costs in proportion to its events: each
-    changed row goes through the table's rule and is appended. A table whose rule compares rows is
-    merged again from its unmerged copy when that has changed, so that a suffix comes and goes with
-    the clash that causes it.
+    changed row goes through the table's rule and is appended. Rules that compare rows work from an
+    unmerged copy of their table, so that a suffix comes and goes with the clash that causes it.
+    They redo only the affected groups of rows if they have independent groups, as the renaming of
+    characters does, and otherwise the whole table.
     """
 
     def __init__(self, spark: SparkSession, location: str, inbox: str) -> None:
@@ -53,16 +51,15 @@ class LiveMerge:
         """Merge the servers' snapshots, taken at the moment from which the events run. This fixes the tables."""
         rules = {name: plan.rules[name] for name in plan.outputs}
         packed = [name for name in plan.packed_tables if name in rules]
-        tables = {name: StoredTable(plan.schema(name)) for name in rules}
-        tables |= {_UNMERGED.format(name): tables[name] for name, rule in rules.items() if rule.rewrites}
-        notes = {
-            "merge": plan.merge.to_json(),
-            "rules": {name: rule_to_json(rule) for name, rule in rules.items()},
-            "packed": packed,
-        }
-        snapshot = Fleet({name: plan.source(name) for name in rules if name not in packed}, plan.fleet.packed)
-        additions = snapshot.transformed(lambda rows: rows.withColumn(_RETRACTED, F.lit(False)))
-        self.state.publish(self._absorb(Release(self.spark, tables=tables, notes=notes), additions, packed))
+        tables = {name: StoredTable(plan.fleet.schema(name)) for name in rules}
+        tables |= {_unmerged(name): tables[name] for name, rule in rules.items() if rule.rewrites}
+        empty = Release(self.spark, tables=tables).noting(
+            merge=plan.merge.to_json(), rules={name: rule_to_json(rule) for name, rule in rules.items()}, packed=packed
+        )
+        separate = {name: plan.source(name) for name in rules if name not in packed}
+        snapshot = Fleet(separate, plan.fleet.packed if packed else None)
+        additions = snapshot.transformed(lambda rows: rows.withColumn(RETRACTED, F.lit(False)))
+        self.state.publish(self._absorb(empty, additions))
 
     def follow(self) -> DataStreamWriter:
         """The stream that applies arriving events. Those of tables or shards outside the merge are ignored."""
@@ -71,9 +68,9 @@ class LiveMerge:
     def merged(self) -> Release:
         """The merged tables as they stand now."""
         state = self.state.current()
-        tables = {name: state.tables[name] for name in state.notes["rules"]}
-        generated = {name: state.tables[_GENERATED.format(name)] for name, rule in _rules(state).items() if rule.adds_rows}
-        return replace(state, tables=tables).appending(generated)
+        rules = _rules(state)
+        carried = replace(state, tables={name: state.tables[name] for name in rules})
+        return carried.appending({name: state.tables[_generated(name)] for name in rules if rules[name].adds_rows})
 
     def cut_over(self, target: LiveDatabase) -> Release:
         """Once the servers and the stream have stopped, apply the last events and publish. No table is copied."""
@@ -83,56 +80,93 @@ class LiveMerge:
     def _apply(self, events: DataFrame, state: Release) -> Release:
         events.persist()
         try:
-            changed = {row[TABLE] for row in events.select(TABLE).distinct().collect()} & state.notes["rules"].keys()
+            changed = {row[TABLE] for row in events.select(TABLE).distinct().collect()} & _rules(state).keys()
             packed = sorted(changed.intersection(state.notes["packed"]))
             separate = {name: _images(events, [name], state).drop(TABLE) for name in changed.difference(packed)}
-            return self._absorb(state, Fleet(separate, _images(events, packed, state) if packed else None), packed)
+            return self._absorb(state, Fleet(separate, _images(events, packed, state) if packed else None))
         finally:
             events.unpersist()
 
-    def _absorb(self, state: Release, changes: Fleet, packed: list[str]) -> Release:
-        """Take in added and retracted rows of the tables in `changes`, and of the `packed` ones."""
-        merge, rules = Merge.from_json(state.notes["merge"]), _rules(state)
-        plan = MergePlan(self.spark, changes, merge, {name: rules[name] for name in (*changes.tables, *packed)})
+    def _absorb(self, state: Release, changes: Fleet) -> Release:
+        """Store the added and retracted rows in `changes`, then redo what depends on more than one row."""
+        plan = MergePlan(self.spark, changes, Merge.from_json(state.notes["merge"]), _rules(state))
+        for staged in concurrently(self.spark, lambda name: self._store(name, plan, state), changes.stored).values():
+            state = state.appending(staged)
 
-        def stage(name: str | None) -> dict[str, StoredTable]:
-            if name is None:
-                rows = plan.merged_packed()
-            elif rules[name].rewrites:
-                rows = plan.source(name).withColumn(TABLE, F.lit(_UNMERGED.format(name)))
+        compared = [name for name, rule in plan.rules.items() if rule.rewrites or rule.adds_rows]
+        for redone in concurrently(self.spark, lambda name: self._redo(name, plan, state), compared).values():
+            state = state.replacing(redone)
+        return state
+
+    def _store(self, name: str, changes: MergePlan, state: Release) -> dict[str, StoredTable]:
+        if name == PACKED:
+            rules = {table: changes.rules[table] for table in state.notes["packed"]}
+            rows = MergePlan(self.spark, changes.fleet, changes.merge, rules).merged_packed()
+        elif changes.rules[name].rewrites:
+            rows = changes.source(name).withColumn(TABLE, F.lit(_unmerged(name)))
+        else:
+            rows = changes.carried(name).withColumn(TABLE, F.lit(name))
+        return self.state.stage_changes(rows)
+
+    def _redo(self, name: str, changes: MergePlan, state: Release) -> dict[str, StoredTable]:
+        """New versions of a table's rewritten and generated rows, as far as the changes call for them."""
+        rule, changed = changes.rules[name], changes.fleet.tables
+        stale, patched = {}, {}
+        if rule.rewrites and name in changed:
+            group = rule.independent_groups(changes.merge)
+            if group is not None and state.tables[name].folders:
+                patch = self.state.stage_changes(_patch(name, group, changes, state))
+                patched[name] = state.appending(patch).tables[name]
             else:
-                rows = plan.carried(name).withColumn(TABLE, F.lit(name))
-            return self.state.stage_packed(rows, _RETRACTED)
+                stale[name] = _over_state(changes, state, name).carried(name)
+        if rule.adds_rows and (_generated(name) not in state.tables or changed.keys() & rule.reads().keys()):
+            stale[_generated(name)] = _over_state(changes, state, name, *rule.reads()).added(name).drop(STEP)
+        return patched | self.state.stage(stale)
 
-        for staged in concurrently(self.spark, stage, [*changes.tables, None] if packed else changes.tables).values():
-            state = state.appending(staged)
-        return self._refresh(state, merge, rules, set(changes.tables))
-
-    def _refresh(self, state: Release, merge: Merge, rules: dict[str, Rule], changed: set[str]) -> Release:
-        """Work out again whatever depends on the whole of a changed table."""
-        rules = {name: rule for name, rule in rules.items() if rule.rewrites or rule.adds_rows}
-        sources = {name: state.read(_UNMERGED.format(name) if rule.rewrites else name) for name, rule in rules.items()}
-        plan = MergePlan(self.spark, Fleet(sources), merge, rules)
-        stale = {}
-        for name, rule in rules.items():
-            if rule.rewrites and name in changed:
-                stale[name] = plan.carried(name)
-            generated = _GENERATED.format(name)
-            if rule.adds_rows and (generated not in state.tables or changed & rule.reads().keys()):
-                stale[generated] = plan.added(name).drop(STEP)
-        return state.replacing(self.state.stage(stale))
-
-
-def _rules(state: Release) -> dict[str, Rule]:
+
+def _unmerged(name: str) -> str:
+    """The state's copy of a table as the servers have it."""
+    return f"unmerged.{name}"
+
+
+def _generated(name: str) -> str:
+    """The state's table of the rows that a table's rule adds."""
+    return f"generated.{name}"
+
+
+def _rules(state: Release) -> Mapping[str, Rule]:
     return {name: rule_from_json(rule) for name, rule in state.notes["rules"].items()}
 
 
+def _over_state(plan: MergePlan, state: Release, *names: str) -> MergePlan:
+    """The plan, applied to the whole of some tables."""
+    sources = {name: state.read(_unmerged(name) if plan.rules[name].rewrites else name) for name in names}
+    return plan.over(Fleet(sources))
+
+
+def _patch(name: str, group: Column, changes: MergePlan, state: Release) -> DataFrame:
+    """The rows to add to and retract from a merged table, found by merging the changed groups again."""
+    group_hash = F.xxhash64(group).alias("_group")
+    changed_groups = changes.source(name).select(group_hash).distinct().withColumn("_changed", F.lit(True))
+
+    def in_changed_groups(rows: DataFrame) -> DataFrame:
+        marked = attach(rows.select("*", group_hash), Lookup(changed_groups, {"_group": "_group"}))
+        return marked.where("_changed").select(*rows.columns)
+
+    new = changes.over(Fleet({name: state.read(_unmerged(name), in_changed_groups)})).carried(name)
+    return differences(state.read(name, in_changed_groups), new, RETRACTED).withColumn(TABLE, F.lit(name))
+
+
 def _images(events: DataFrame, tables: list[str], state: Release) -> DataFrame:
     """The rows that the events add to or retract from some tables of one layout."""
     schema = state.tables[tables[0]].schema
-    stored = StructType([field for field in schema if field.name != SHARD])
-    images = events.where(F.col(TABLE).isin(tables)).select(TABLE, SHARD, F.posexplode(F.array(BEFORE, AFTER)))
+    on_server = StructType([field for field in schema if field.name != SHARD])
     # An unreadable image stops the stream: skipping it would leave the merged table wrong for good.
-    row = F.from_json("col", stored, {"mode": "FAILFAST"})
-    parsed = images.where("col IS NOT NULL").select(TABLE, SHARD, (F.col("pos") == 0).alias(_RETRACTED), F.inline(F.array(row)))
-    return parsed.select(TABLE, *schema.names, _RETRACTED)
+    row = F.from_json("image", on_server, {"mode": "FAILFAST"})
+    return (
+        events.where(F.col(TABLE).isin(tables))
+        .select(TABLE, SHARD, F.posexplode(F.array(BEFORE, AFTER)).alias("position", "image"))
+        .where("image IS NOT NULL")
+        .select(TABLE, SHARD, (F.col("position") == 0).alias(RETRACTED), F.inline(F.array(row)))
+        .select(TABLE, *schema.names, RETRACTED)
+    )

@@ -16,7 +16,7 @@ from shardfold.sources.quarantine import KEPT
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
 from shardfold.streaming.inbox import read_inbox, replay
-from shardfold.streaming.sink import QUARANTINE, exactly_once, related_to
+from shardfold.streaming.sink import QUARANTINE, exactly_once, narrowed_for
 
 DELIVERIES = "letters_player"
 ROUTE = "route"
@@ -37,7 +37,7 @@ def follow_deliveries(inbox: str, live: LiveDatabase, players: DataFrame, letter
 
     def step(batch: DataFrame, release: Release) -> Release:
         lookups = [
-            parent_lookup(related_to(batch, parent, {SHARD: SHARD, "id": column}), "id", column, f"found_{column}")
+            parent_lookup(narrowed_for(batch, parent, {SHARD: SHARD, "id": column}), "id", column, f"found_{column}")
             for column, parent in parents.items()
         ]
         routed = attach(batch, *lookups).select(*batch.columns, route.alias(ROUTE))
@@ -48,8 +48,8 @@ def follow_deliveries(inbox: str, live: LiveDatabase, players: DataFrame, letter
 
 def stream_route_deliveries(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Stream all servers' deliveries past their players and letters, and list each with its `route`."""
-    deliveries, players, letters = read_tables(spark, source, [DELIVERIES, "player", "letters"]).values()
+    tables = read_tables(spark, source, [DELIVERIES, "player", "letters"])
     inbox, live = fresh_folder(spark, "inbox"), LiveDatabase.at_or_fresh(spark, target, "deliveries")
-    replay(follow_deliveries(inbox, live, players, letters), {inbox: deliveries})
+    replay(follow_deliveries(inbox, live, tables["player"], tables["letters"]), {inbox: tables[DELIVERIES]})
     release = live.current()
     return shard_first(release.read(DELIVERIES).withColumn(ROUTE, F.lit(KEPT)).unionByName(release.read(QUARANTINE)))

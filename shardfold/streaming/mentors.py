@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.game import KEY_OFFSET, PAIR_MERGE, SCHEMAS
-from shardfold.jobs.tables import read_tables, shard_first
+from shardfold.jobs.tables import shard_first
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.keys import offset_keys
 from shardfold.operators.lookup import Lookup, attach
@@ -15,7 +15,7 @@ from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release, StoredTable
 from shardfold.sources.workspace import fresh_folder
 from shardfold.streaming.inbox import read_inbox, replay
-from shardfold.streaming.sink import QUARANTINE, KeyedTable, exactly_once, related_to
+from shardfold.streaming.sink import QUARANTINE, KeyedTable, exactly_once, narrowed_for
 
 TASKS = "master_daily_target"
 RELATIONS = "master_relation"
@@ -57,7 +57,9 @@ def follow_task_links(task_inbox: str, relation_inbox: str, live: LiveDatabase)
     tasks = read_inbox(live.spark, task_inbox, SCHEMAS[TASKS])
     relations = read_inbox(live.spark, relation_inbox, SCHEMAS[RELATIONS]).select(SHARD, "id", "master_id", "pupil_id")
     is_task = F.col("is_task")
-    stream = tasks.withColumn("is_task", F.lit(True)).unionByName(relations.withColumn("is_task", F.lit(False)), True)
+    stream = tasks.withColumn("is_task", F.lit(True)).unionByName(
+        relations.withColumn("is_task", F.lit(False)), allowMissingColumns=True
+    )
     linked = stream.select(*tasks.columns, "master_id", "pupil_id").schema
     live.ensure({RELATIONS: relations.schema, WAITING: tasks.schema, QUARANTINE: tasks.schema, RELEASED: linked})
 
@@ -65,7 +67,7 @@ def follow_task_links(task_inbox: str, relation_inbox: str, live: LiveDatabase)
         release = release.appending(live.stage({RELATIONS: batch.where(~is_task).select(*relations.columns)}))
         pending = release.read(WAITING).unionByName(batch.where(is_task).select(*tasks.columns))
         key = {SHARD: SHARD, "id": "rid"}
-        arrived = related_to(pending, release.read(RELATIONS), key).withColumn("arrived", F.lit(True))
+        arrived = narrowed_for(pending, release.read(RELATIONS), key).withColumn("arrived", F.lit(True))
         destination = F.when(F.col("arrived"), RELEASED).when(F.isnull("rid"), QUARANTINE).otherwise(WAITING)
         routed = attach(pending, Lookup(arrived, key)).withColumn(TABLE, destination).drop("arrived")
         return release.replacing({WAITING: StoredTable(tasks.schema)}).appending(live.stage_packed(routed))
@@ -75,7 +77,7 @@ def follow_task_links(task_inbox: str, relation_inbox: str, live: LiveDatabase)
 
 def stream_link_targets(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Stream all servers' tasks and relations, and list the tasks that found their relation."""
-    tasks, relations = read_tables(spark, source, [TASKS, RELATIONS]).values()
+    tasks, relations = read_table(spark, source, TASKS), read_table(spark, source, RELATIONS)
     task_inbox, relation_inbox = fresh_folder(spark, "inbox"), fresh_folder(spark, "inbox")
     live = LiveDatabase.at_or_fresh(spark, target, "links")
     replay(follow_task_links(task_inbox, relation_inbox, live), {task_inbox: tasks, relation_inbox: relations})

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.game import SCHEMAS
 from shardfold.merge import SHARD
-from shardfold.session import with_state_on_disk
+from shardfold.session import twin_session
 from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
@@ -18,13 +18,22 @@ from shardfold.streaming.sink import KeyedTable, exactly_once
 # A name's number of copies only grows, so it tells which version of the name's row is the newest.
 NAME_CLASHES = KeyedTable("name_clashes", key=("name",), newest_by=("copies",))
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def follow_name_clashes(inbox: str, live: LiveDatabase) -> DataStreamWriter:
     """Keep in `name_clashes` the names that are taken on several servers, each with its earliest holder.
 
-    The state holds one small row for every name ever seen. A batch touches only its own names.
+    The state holds one small row for every name ever seen, and a batch touches only its own names.
+    As that can outgrow the heap, it is kept in RocksDB unless the session names another store.
     """
-    stream = read_inbox(with_state_on_disk(live.spark), inbox, SCHEMAS["player"]).where("name IS NOT NULL")
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if live.spark.conf.get(key, None) is None}
+    stream = read_inbox(twin_session(live.spark, unset), inbox, SCHEMAS["player"]).where("name IS NOT NULL")
     holder = F.struct(F.isnull("created_at").alias("undated"), "created_at", SHARD, "id")
     names = stream.groupBy("name").agg(
         F.count("*").alias("copies"),

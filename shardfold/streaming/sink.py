@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shardfold.runtime import has_small_inputs
 from shardfold.sources.releases import LiveDatabase, Release
 
 QUARANTINE = "quarantine"
@@ -17,7 +18,9 @@ QUARANTINE = "quarantine"
 BatchStep = Callable[[DataFrame, Release], Release]
 
 
-def exactly_once(stream: DataFrame, live: LiveDatabase, step: BatchStep, output_mode: str = "append") -> DataStreamWriter:
+def exactly_once(
+    stream: DataFrame, live: LiveDatabase, step: BatchStep, output_mode: str = "append"
+) -> DataStreamWriter:
     """A writer that publishes one release per batch. Its checkpoint lives with the database that it fills."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{live.location}/checkpoint")
     return writer.foreachBatch(lambda batch, batch_id: commit_batch(live, step, batch, batch_id))
@@ -36,12 +39,15 @@ def commit_batch(live: LiveDatabase, step: BatchStep, batch: DataFrame, batch_id
         batch.write.format("noop").mode("append").save()
 
 
-def related_to(batch: DataFrame, table: DataFrame, on: dict[str, str]) -> DataFrame:
-    """The rows of a standing table that a batch points at; `on` maps the table's columns to the batch's.
+def narrowed_for(batch: DataFrame, table: DataFrame, on: dict[str, str]) -> DataFrame:
+    """A standing table, ready to be joined with a batch; `on` maps the table's columns to the batch's.
 
-    Spark broadcasts the keys of a small batch, so that the large table is scanned but not shuffled.
+    For a small batch, a large table is cut down to the rows that the batch points at. Spark then
+    broadcasts the batch's keys, and the table is scanned but not shuffled.
     """
-    return table.join(batch.select(*on.values()).toDF(*on).distinct(), list(on), "left_semi")
+    if has_small_inputs(table) or not has_small_inputs(batch):
+        return table
+    return table.join(batch.select(*on.values()).toDF(*on), list(on), "left_semi")
 
 
 @dataclass(frozen=True)

@@ -10,11 +10,12 @@ from shardfold.game import PAIR_MERGE, SCHEMAS
 from shardfold.jobs.tables import shard_first
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.filters import keep_primary
+from shardfold.session import twin_session
 from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
 from shardfold.streaming.inbox import read_inbox, replay
-from shardfold.streaming.sink import QUARANTINE, exactly_once, related_to
+from shardfold.streaming.sink import QUARANTINE, exactly_once, narrowed_for
 
 WEALTH = "wealth"
 DAILY_TOTALS = "daily_totals"
@@ -26,7 +27,7 @@ def follow_wealth(inbox: str, live: LiveDatabase, primary_rows: DataFrame) -> Da
     live.ensure({WEALTH: primary_rows, QUARANTINE: stream.schema})
 
     def step(batch: DataFrame, release: Release) -> Release:
-        taken = related_to(batch, primary_rows, {"id": "id"}).select("id", F.lit(QUARANTINE).alias(TABLE))
+        taken = narrowed_for(batch, primary_rows, {"id": "id"}).select("id", F.lit(QUARANTINE).alias(TABLE))
         return release.appending(live.stage_packed(batch.join(taken, "id", "left").fillna(WEALTH, TABLE)))
 
     return exactly_once(stream, live, step)
@@ -45,8 +46,12 @@ def stream_append_wealth(
 
 
 def follow_daily_totals(inbox: str, live: LiveDatabase) -> DataStreamWriter:
-    """Keep `daily_totals` current. The state is one row per server and day, so it is stored whole each time."""
-    stream = read_inbox(live.spark, inbox, SCHEMAS[WEALTH])
+    """Keep `daily_totals` current.
+
+    The state is one row per server and day, however many records arrive. So it is stored whole each
+    time, and a few partitions hold it where a cluster's usual thousands would each cost a checkpoint file.
+    """
+    stream = read_inbox(twin_session(live.spark, {"spark.sql.shuffle.partitions": "8"}), inbox, SCHEMAS[WEALTH])
     totals = stream.groupBy(SHARD, F.col("create_time").cast("date").alias("event_day")).agg(
         F.count("*").alias("row_count"), F.sum("gold").alias("gold_sum"), F.max("create_time").alias("last_time")
     )

@@ -77,9 +77,10 @@ def absorb_guilds(ours: Rows, theirs: Rows, shard: int, rename_ours: bool = True
 
 def new_deliveries(ours: Rows, theirs: Rows, step: int) -> Rows:
     common = {"step": step, "status": 0, "expire": datetime(2024, 2, 29, 12)}
+    sides = clashing(ours, theirs), clashing(theirs, ours)
     return [
         common | {"shard": guild["shard"], "guild_id": guild["id"], "player_id": guild["owner_id"], "letter_id": letter}
-        for letter, guilds in enumerate((clashing(ours, theirs), clashing(theirs, ours)), FIRST_LETTER_ID + 2 * step - 2)
+        for letter, guilds in enumerate(sides, FIRST_LETTER_ID + 2 * step - 2)
         for guild in guilds
         if guild["owner_id"] != ""
     ]
@@ -158,10 +159,15 @@ def merge_many_shards(tables: Tables) -> Iterator[tuple]:
     for step, shard in enumerate(other_shards(tables["player"]), 1):
         theirs = database(tables, shard)
         after = absorb_database(before, theirs, shard, step)
-        yield from ((step, name, shard, len(before[name]), len(theirs.get(name, [])), len(after[name])) for name in after)
+        for name in after:
+            yield step, name, shard, len(before[name]), len(theirs.get(name, [])), len(after[name])
         before = after
 
 
+def resumable_merge(tables: Tables) -> list[tuple]:
+    return [(name, len(rows)) for name, rows in merged_database(tables, [3]).items()]
+
+
 def merge_many_players(tables: Tables) -> Rows:
     players = [row | {"renamed_for": None} for row in tables["player"]]
     merged = of_shard(players, 1)

@@ -38,29 +38,45 @@ def garble(text: str, layers: int = 1) -> str:
     return garble(text.encode().decode("latin-1"), layers - 1) if layers else text
 
 
-PLAYER_IDS = [str(number) for number in range(1, 50)] + ["007", "", " ", "r-1", "rob", "R-2", " r3", "\uffee", "😀"]
-NAMES = [
-    *("Ann", "Ann", "Ann", "Ann", "ann", "Ánn", "A\u0301nn", "Ann ", " Ann", "", "_3", "云", "云", "😀" * 19, "x" * 18),
-    *("Ann_3", "Ann_3_3", "Ann_3_2", "Ann_3_5", "Ann_1", "Ann_1_1_1", "Ann_5", "Ann_0", "Ann_13_3", "Ann_3_3\n", "1", "3"),
-]
+# The last two of these are in one order by code point and in the other in UTF-16.
+PLAYER_IDS = [*map(str, range(1, 50)), "007", "", " ", "r-1", "rob", "R-2", " r3", "￮", "😀"]
+SPELLINGS = ["Ann"] * 4 + ["ann", "Ánn", "Ánn", "Ann ", " Ann", "", "_3", "云", "云", "😀" * 19, "x" * 18]
+SUFFIXES = ["_3", "_3_3", "_3_2", "_3_5", "_1", "_1_1_1", "_5", "_0", "_13_3", "_3_3\n"]
+NAMES = [*SPELLINGS, *(f"Ann{suffix}" for suffix in SUFFIXES), "1", "3"]
 USERNAMES = ["amy", "Amy", "amý", "amy ", "bo", "", "cy", "di", "云"]
-TEXTS = [
-    *("", " padded ", "NULL", r"\N", "\\\\N", "\\n", "tab\tline\nreturn\r\nnul\0", "\"quoted\", 'too'\\", "????", "\ufeff云"),
-    *("Café", "驿站😀", "\u2028\x85", "long " * 3000, garble("Café"), garble("驿站", 2), garble("é", 6), garble("云")[:-1]),
-    *("\xed\xa0\x80", "\xc0\x80", garble("é") + "云"),
-]
-JSON_TEXTS = [
-    *('[{"am":2,"spId":7}]', ' [{"spId": 7, "am": 1}, {"am": 2147483647, "spId": 7}] ', "[]", "[ ]", '\t[1]\r\n', "", " \n"),
-    *('[{"am":1,"am":3,"spId":8}]', '[{"am":1,"am":"3","spId":8},{"am":-0,"spId":-1}]', '[{"\\u0061m":4,"spId":9,"s":"]:\\""}]'),
-    *('[{"am":1.0,"spId":7},{"am":1e2,"spId":7},{"am":2147483648,"spId":7},{"AM":1,"spId":7},{"am":true,"spId":7}]',),
-    *('[null,3,"{\\"am\\":1,\\"spId\\":7}",[{"am":1,"spId":7}],{"x":{"am":1,"spId":7}},{"am":5,"spId":6}]',),
-    *('{"am":1,"spId":7}', "null", '"[]"', "7", '[{"am":1,"spId":7}];', "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", "[01]"),
-    *('[{"am":1', "[", "]", '["a\tb"]', "\ufeff[]", "[]\x0c"),
+
+ESCAPED_TEXTS = ["", " padded ", "NULL", r"\N", "\\\\N", "\\n", "tab\tline\nreturn\r\nnul\0", "\"quoted\", 'too'\\"]
+UNICODE_TEXTS = ["????", "﻿云", "Café", "驿站😀", " \x85", "long " * 3000]
+GARBLED_TEXTS = [garble("Café"), garble("驿站", 2), garble("é", 6)]
+NEARLY_GARBLED_TEXTS = [garble("云")[:-1], "\xed\xa0\x80", "\xc0\x80", garble("é") + "云"]
+TEXTS = ESCAPED_TEXTS + UNICODE_TEXTS + GARBLED_TEXTS + NEARLY_GARBLED_TEXTS
+
+JSON_LISTS = [
+    '[{"am":2,"spId":7}]',
+    ' [{"spId": 7, "am": 1}, {"am": 2147483647, "spId": 7}] ',
+    "[]",
+    "[ ]",
+    "\t[1]\r\n",
+    "",
+    " \n",
+    '[{"am":1,"am":3,"spId":8}]',
+    '[{"am":1,"am":"3","spId":8},{"am":-0,"spId":-1}]',
+    '[{"\\u0061m":4,"spId":9,"s":"]:\\""}]',
+    '[{"am":1.0,"spId":7},{"am":1e2,"spId":7},{"am":2147483648,"spId":7},{"AM":1,"spId":7},{"am":true,"spId":7}]',
+    '[null,3,"{\\"am\\":1,\\"spId\\":7}",[{"am":1,"spId":7}],{"x":{"am":1,"spId":7}},{"am":5,"spId":6}]',
 ]
-TEXT_IDS = ["1", "2", "9", "10", "12", "12b", "0012", "test99", "fix-3", "", "-5", "٣", "9" * 45, "1" + "0" * 45, "12😀", "12\uffee"]
+OTHER_JSON = ['{"am":1,"spId":7}', "null", '"[]"', "7"]
+SLOPPY_JSON = ['[{"am":1,"spId":7}];', "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", "[01]"]
+BROKEN_JSON = ['[{"am":1', "[", "]", '["a\tb"]', "﻿[]", "[]\x0c"]
+JSON_TEXTS = JSON_LISTS + OTHER_JSON + SLOPPY_JSON + BROKEN_JSON
+
+SHORT_IDS = ["1", "2", "9", "10", "12", "12b", "0012", "test99", "fix-3", "", "-5", "٣"]
+TEXT_IDS = [*SHORT_IDS, "9" * 45, "1" + "0" * 45, "12😀", "12￮"]
 COUNTER_IDS = [*range(1, 9), -30_000_000, 20_000_001, 20_000_002, 40_000_001, 2**53 + 1]
 LETTER_IDS = [*range(1, 40), 1706702400000, 1706702400001]
 POOLS = [0.0, 0.9, -0.5, 5.9, 7.9, 12.0, 100.5, -5.2, 1e300, float("nan"), float("inf")]
+SMALL = [-1, 0, 1, 2]
+# Among these are an hour that the tests' time zone repeats, and one that it skips.
 TIMES = [
     datetime(2023, 8, 1),
     datetime(2023, 11, 5, 1, 30),
@@ -68,58 +84,55 @@ TIMES = [
     datetime(2024, 1, 31, 23, 59, 59, 999999),
     datetime(2024, 3, 10, 2, 30),
 ]
+
 COUNTED_TABLES = ["auction_item", "auction_item_log", "yunying_time"]
-PACKED_TABLES = [
-    *COUNTED_TABLES * 3,
-    *("sequence", "player_newbie", "guaji", "letters_last_check", "master_graduate_target") * 3,
-    *("money_tree", "prank_log", "Rank_archive", "old_tong_battle", "arena", "arena_log", "player_rename"),
-    *("a b/c=%41*", "_hidden", "007"),
-]
+RULED_TABLES = ["sequence", "player_newbie", "guaji", "letters_last_check", "master_graduate_target"]
+OTHER_TABLES = ["money_tree", "prank_log", "Rank_archive", "old_tong_battle", "arena", "arena_log", "player_rename"]
+PACKED_TABLES = COUNTED_TABLES * 3 + RULED_TABLES * 3 + OTHER_TABLES + ["a b/c=%41*", "_hidden", "007"]
 
 
 def awkward_tables(shards: Sequence[int], seed: int = 7) -> dict[str, list[dict]]:
     """Small tables drawn from few values, so that nearly everything clashes, and with nulls wherever allowed."""
     draw = random.Random(seed)
-    pick = draw.choice
+    tables = {name: [] for name in LAYOUTS}
+    for shard in shards:
+        for name, rows in _awkward_shard(shard, draw).items():
+            tables[name] += [dict(zip(arrow_schema(name).names, (*row, shard), strict=True)) for row in rows]
+    return tables
+
 
-    def maybe(values: Sequence):
-        return None if draw.random() < 0.12 else pick(values)
+def _awkward_shard(shard: int, draw: random.Random) -> dict[str, list[tuple]]:
+    def row(*columns: Sequence) -> tuple:
+        return tuple(None if draw.random() < 0.12 else draw.choice(values) for values in columns)
 
     def most(values: Sequence) -> list:
         return draw.sample(values, len(values) * 3 // 4)
 
-    def player_id() -> str | None:
-        return maybe(PLAYER_IDS + ["", "1"] * 12)
-
-    small, tables = [-1, 0, 1, 2], {name: [] for name in LAYOUTS}
-    for shard in shards:
-        homes, packed = [shard] * 6 + [1, 3, 4, 5], [*PACKED_TABLES, f"only_{shard}", f"auction_{shard}"]
-        rows = {
-            "player": [(i, maybe(NAMES), maybe(homes), maybe(USERNAMES), maybe(small), maybe(TIMES)) for i in most(PLAYER_IDS)],
-            "user_account": [(name, maybe(TEXTS), maybe(TIMES)) for name in most(USERNAMES)],
-            "tong": [(i, maybe(NAMES), player_id(), maybe(NAMES), maybe(TEXTS), maybe(TIMES)) for i in most(range(24))],
-            "letters": [
-                (i, 2, maybe(TIMES), maybe(TEXTS), maybe(TEXTS), 0, maybe(JSON_TEXTS), None, *TIMES[3:], maybe(TEXTS), 0)
-                for i in most(LETTER_IDS)
-            ],
-            "letters_player": [(player_id(), maybe(LETTER_IDS), maybe(small[1:]), maybe(TIMES[2:])) for _ in range(80)] * 2,
-            "money_tree_reward": [(i, maybe(POOLS), maybe(JSON_TEXTS)) for i in most(TEXT_IDS)],
-            "wealth": [
-                (i, player_id() or "1", pick(small), pick([-5, 0, 2**31 - 1]), pick(small), pick(TIMES))
-                for i in most([*TEXT_IDS, *map(str, range(100, 240))])
-            ],
-            "master_relation": [(i, player_id(), player_id(), maybe(small), maybe(TIMES)) for i in most(COUNTER_IDS)],
-            "master_daily_target": [(maybe(COUNTER_IDS), maybe([1, 2]), maybe(small), maybe(TIMES)) for _ in range(50)] * 2,
-            "title_fight": [(i, maybe(small), maybe([0, 2**63 - 1]), maybe(small), maybe(small)) for i in most(PLAYER_IDS)],
-            "player_fashion": [(player_id(), maybe(TEXTS), maybe(TIMES)) for _ in range(20)] * 2,
-            "minor_rows": [
-                (name, maybe(COUNTER_IDS), maybe(COUNTER_IDS), player_id(), maybe(COUNTED_TABLES), maybe(TIMES))
-                for name in most(packed * 2)
-            ] * 2,
-        }
-        for name, made in rows.items():
-            tables[name] += [dict(zip(arrow_schema(name).names, (*row, shard), strict=True)) for row in made]
-    return tables
+    def keyed(keys: Sequence, *columns: Sequence) -> list[tuple]:
+        return [(key, *row(*columns)) for key in most(keys)]
+
+    def repeated(count: int, *columns: Sequence) -> list[tuple]:
+        return [row(*columns) for _ in range(count)] * 2
+
+    players, homes = PLAYER_IDS + ["", "1"] * 12, [shard] * 6 + [1, 3, 4, 5]
+    packed = [*PACKED_TABLES, f"only_{shard}", f"auction_{shard}"]
+    return {
+        "player": keyed(PLAYER_IDS, NAMES, homes, USERNAMES, SMALL, TIMES),
+        "user_account": keyed(USERNAMES, TEXTS, TIMES),
+        "tong": keyed(range(24), NAMES, players, NAMES, TEXTS, TIMES),
+        "letters": keyed(LETTER_IDS, SMALL, TIMES, TEXTS, TEXTS, SMALL, JSON_TEXTS, SMALL, TIMES, TIMES, TEXTS, SMALL),
+        "letters_player": repeated(80, players, LETTER_IDS, SMALL[1:], TIMES[2:]),
+        "money_tree_reward": keyed(TEXT_IDS, POOLS, JSON_TEXTS),
+        "wealth": [
+            (key, *map(draw.choice, (players, SMALL, [-5, 0, 2**31 - 1], SMALL, TIMES)))
+            for key in most([*TEXT_IDS, *map(str, range(100, 240))])
+        ],
+        "master_relation": keyed(COUNTER_IDS, players, players, SMALL, TIMES),
+        "master_daily_target": repeated(50, COUNTER_IDS, [1, 2], SMALL, TIMES),
+        "title_fight": keyed(PLAYER_IDS, SMALL, [0, 2**63 - 1], SMALL, SMALL),
+        "player_fashion": repeated(20, players, TEXTS, TIMES),
+        "minor_rows": keyed(packed * 2, COUNTER_IDS, COUNTER_IDS, players, COUNTED_TABLES, TIMES) * 2,
+    }
 
 
 def arrow_schema(name: str) -> pa.Schema:

@@ -35,9 +35,10 @@ def damaged_json() -> list[str]:
 
 def test_loose_collation_decomposes_lowers_and_trims(table):
     def fold(text: str) -> str:
-        return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn").lower().rstrip(" ")
+        decomposed = unicodedata.normalize("NFD", text)
+        return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").lower().rstrip(" ")
 
-    texts = ["Nôvix", "NOVIX", "novix  ", " novix", "a\t", "ồ", "İ", "ß", "Ł", "ΟΔΟΣ", "한", "が", "Ａ", "ﬁ", "a \u0301", "Å", ""]
+    texts = ["Nôvix", "NOVIX", "novix  ", " novix", "a\t", "ΟΔΟΣ", "a \u0301", "", *"ồİßŁ한がＡﬁ\u212b"]
     keys = table("text string", None, *texts).select("text", Collation.LOOSE.key(F.col("text")))
     assert_rows(keys, [(None, None), *((text, fold(text)) for text in texts)])
 
@@ -86,14 +87,14 @@ def test_json_check_agrees_with_a_strict_parser(table, damaged_json):
 
 def test_integer_records_agree_with_a_strict_parser(table, damaged_json):
     long_list = json.dumps([{"am": 1, "spId": 2, "note": '"\\' * 20_000}] + [{"am": n, "spId": 3} for n in range(5000)])
-    parsed = table("text string", long_list, *damaged_json).select("text", integer_records(F.col("text"), ["am", "spId"]))
-    for text, items in parsed.collect():
+    texts = table("text string", long_list, *damaged_json)
+    for text, items in texts.select("text", integer_records(F.col("text"), ["am", "spId"])).collect():
         assert [tuple(item) for item in items or []] == brute_force.attached_items(text), text
 
 
 def test_repair_takes_off_every_layer_and_no_more(table):
-    draw = random.Random(2)
-    noise = ["".join(draw.choices("a\x80\xa9\xbf\xc2\xc3\xe0\xed\xf0\xf4\x90", k=draw.randint(1, 5))) for _ in range(3000)]
+    draw, alphabet = random.Random(2), "a\x80\xa9\xbf\xc2\xc3\xe0\xed\xf0\xf4\x90"
+    noise = ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(3000)]
     texts = [None, garble("é", 14), *TEXTS, *noise]
-    result = table("text string", *texts).select(F.col("text").alias("input"), F.inline(F.array(repaired(F.col("text")))))
+    result = table("input string", *texts).select("input", F.inline(F.array(repaired(F.col("input")))))
     assert_rows(result, [(text, *brute_force.ungarbled(text)) for text in texts])

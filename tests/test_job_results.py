@@ -18,7 +18,13 @@ from tests.support import bag
 JOBS = find_jobs()
 WITH_SQL = [name for name in JOBS if has_sql(name)]
 WITH_BRUTE_FORCE = [name for name in JOBS if hasattr(brute_force, name)]
-WITH_BOUNDS = ["estimate_name_overlap", "estimate_hot_keys", "estimate_copy_ranges", "rehearsal_sample", "learn_robot_rows"]
+WITH_BOUNDS = [
+    "estimate_name_overlap",
+    "estimate_hot_keys",
+    "estimate_copy_ranges",
+    "rehearsal_sample",
+    "learn_robot_rows",
+]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "awkward", "no_primary", "only_primary", "empty"])
@@ -33,7 +39,8 @@ def result_of(request, dataset, awkward, spark, large_spark):
     The awkward tables go through the session that treats them as large, so both kinds of join are covered.
     """
     session = large_spark if dataset is awkward else spark
-    selected = dict.fromkeys(item.callspec.params.get("job") for item in request.session.items if hasattr(item, "callspec"))
+    parametrized = (item for item in request.session.items if hasattr(item, "callspec"))
+    selected = dict.fromkeys(item.callspec.params.get("job") for item in parametrized)
 
     def run(job: str):
         return JOBS[job](session, dataset.folder).toArrow()
@@ -79,7 +86,8 @@ def test_hot_keys_are_all_found_and_cold_ones_left_out(dataset, result_of):
     estimates = result_of("estimate_hot_keys").to_pylist()
     for name, column in (("wealth", "player_id"), ("letters_player", "letter_id"), ("player", "name")):
         exact = Counter(str(row[column]) for row in dataset.tables[name] if row[column] is not None)
-        found = {row["key_value"]: row["estimated_rows"] for row in estimates if row["source_column"] == f"{name}.{column}"}
+        of_column = (row for row in estimates if row["source_column"] == f"{name}.{column}")
+        found = {row["key_value"]: row["estimated_rows"] for row in of_column}
         assert {value for value, count in exact.items() if count >= 0.005 * exact.total()} <= found.keys()
         for value, estimate in found.items():
             assert exact[value] >= 0.0025 * exact.total()
@@ -89,12 +97,14 @@ def test_hot_keys_are_all_found_and_cold_ones_left_out(dataset, result_of):
 def test_copy_ranges_cut_near_the_quantiles(dataset, result_of):
     values = defaultdict(list)
     for name, column in (("master_relation", "id"), ("master_daily_target", "rid"), ("letters_player", "letter_id")):
-        for row in sorted((row for row in dataset.tables[name] if row[column] is not None), key=lambda row: row[column]):
-            values[f"{name}.{column}", row["shard"]].append(row[column])
+        for row in dataset.tables[name]:
+            if row[column] is not None:
+                values[f"{name}.{column}", row["shard"]].append(row[column])
     cuts = result_of("estimate_copy_ranges").to_pylist()
-    assert bag(cuts, ["source_column", "shard", "cut"]) == bag((*group, cut) for group in values for cut in range(1, 16))
+    every_cut = ((*group, cut) for group in values for cut in range(1, 16))
+    assert bag(cuts, ["source_column", "shard", "cut"]) == bag(every_cut)
     for row in cuts:
-        ordered, quantile = values[row["source_column"], row["shard"]], row["cut"] / 16
+        ordered, quantile = sorted(values[row["source_column"], row["shard"]]), row["cut"] / 16
         below, up_to = bisect_left(ordered, row["boundary"]), bisect_right(ordered, row["boundary"])
         assert below < up_to
         assert below <= (quantile + 0.01) * len(ordered) + 1
@@ -108,7 +118,8 @@ def test_rehearsal_sample_takes_a_tenth_of_the_names_whole(dataset, result_of):
     sample, players = result_of("rehearsal_sample").to_pylist(), dataset.tables["player"]
     chosen, groups = set(map(group, sample)), len(set(map(group, players)))
     assert abs(len(chosen) - 0.1 * groups) <= 1.5 * math.sqrt(groups) + 1
-    wealth, guilds = bag(dataset.tables["wealth"], ["shard", "player_id"]), bag(dataset.tables["tong"], ["shard", "owner_id"])
+    wealth = bag(dataset.tables["wealth"], ["shard", "player_id"])
+    guilds = bag(dataset.tables["tong"], ["shard", "owner_id"])
     names = {(row["shard"], row["id"]): row["name"] for row in players if group(row) in chosen}
     assert bag(sample) == bag((*key, name, wealth[key], guilds[key]) for key, name in names.items())
 

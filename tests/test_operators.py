@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shardfold.functions.collation import Collation
 from shardfold.game import LOOSE_PAIR_MERGE, PAIR_MERGE, RENAME_NOTICE
 from shardfold.operators import changes, checks, combine, filters, guilds, keys, names, notices, orphans, pools
+from shardfold.operators.orphans import ForeignKey
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.quarantine import SiftedTables
 from tests.support import assert_rows
@@ -34,9 +35,10 @@ def test_blank_keys_go_and_null_keys_stay(table, collation, left):
     assert_rows(filters.drop_blank_keys(table("key string", "", None, " ", "7"), "key", collation), left)
 
 
-@pytest.mark.parametrize(("collation", "left"), [(Collation.EXACT, ["R-2", None, "17"]), (Collation.LOOSE, [None, "17"])])
+@pytest.mark.parametrize(("collation", "left"), [(Collation.EXACT, ["R-2", "17"]), (Collation.LOOSE, ["17"])])
 def test_prefixed_keys_go_and_null_keys_stay(table, collation, left):
-    assert_rows(filters.drop_key_prefix(table("key string", "r-1", "rob", "R-2", None, "17"), "key", "r", collation), left)
+    rows = table("key string", "r-1", "rob", "R-2", None, "17")
+    assert_rows(filters.drop_key_prefix(rows, "key", "r", collation), [None, *left])
 
 
 def test_append_keeps_repeats_and_matches_by_name_or_position(table):
@@ -99,8 +101,9 @@ def test_only_the_absorbed_servers_duplicates_are_renamed(table):
 
 def test_later_steps_see_the_names_that_earlier_ones_made(table):
     players = table(PLAYERS, (1, "A", 1), (5, "A", 5), (3, "A_5", 3))
-    assert_rows(names.merge_players(players, replace(PAIR_MERGE, absorbed=(5, 3))).select("name"), ["A", "A_5", "A_5_3"])
-    assert_rows(names.merge_players(players, replace(PAIR_MERGE, absorbed=(3, 5))).select("name"), ["A", "A_5", "A_5"])
+    for absorbed, last_name in (((5, 3), "A_5_3"), ((3, 5), "A_5")):
+        merged = names.merge_players(players, replace(PAIR_MERGE, absorbed=absorbed))
+        assert_rows(merged.select("name"), ["A", "A_5", last_name])
 
 
 def test_renaming_goes_on_past_a_chain_of_taken_names(table):
@@ -123,8 +126,9 @@ def test_an_owner_with_two_clashes_gets_two_suffixes_on_every_guild(table):
 
 
 def test_guilds_merge_under_the_loose_collation(table):
-    rows = table(f"{GUILDS}, owner_name string", (1, "Élan", "1", "ANN"), (3, "elan ", "2", "ann"), (3, "Other", "3", "Bo"))
-    merged = guilds.merge_guilds(rows, LOOSE_PAIR_MERGE).guilds
+    layout = f"{GUILDS}, owner_name string"
+    rows = table(layout, (1, "Élan", "1", "ANN"), (3, "elan ", "2", "ann"), (3, "Other", "3", "Bo"))
+    merged = guilds.merge_guilds(rows, LOOSE_PAIR_MERGE)
     assert_rows(merged.select("name", "owner_name"), [("Élan_1", "ANN"), ("elan _3", "ann_3"), ("Other", "Bo")])
 
 
@@ -175,14 +179,14 @@ def test_a_purge_keeps_removed_rows_whole_with_their_reason(spark, table, tmp_pa
         "middle": table(layout, (1, 10, 1), (1, 11, 2)),
         "bottom": table(layout, (1, 21, 11), (1, 22, 12)),
     }
-    links = [orphans.ForeignKey("bottom", "parent", "middle", "id"), orphans.ForeignKey("middle", "parent", "top", "id")]
+    links = [ForeignKey("bottom", "parent", "middle", "id"), ForeignKey("middle", "parent", "top", "id")]
     sifted = SiftedTables.create(FolderDatabase(spark, str(tmp_path)))
     orphans.purge_orphans(tables, links, sifted)
     assert_rows(sifted.clean("middle"), [(1, 10, 1)])
     assert_rows(sifted.clean("bottom"), [])
     assert_rows(sifted.quarantine("bottom"), [(1, 21, 11, "parent_removed"), (1, 22, 12, "orphan")])
     with pytest.raises(CycleError):
-        orphans.purge_orphans(tables, [*links, orphans.ForeignKey("top", "parent", "bottom", "id")], sifted)
+        orphans.purge_orphans(tables, [*links, ForeignKey("top", "parent", "bottom", "id")], sifted)
 
 
 def test_key_conflicts_cover_composite_keys_and_ignore_nulls(table):

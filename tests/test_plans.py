@@ -16,6 +16,7 @@ from shardfold.game import KEYS, PAIR_MERGE, POLICY
 from shardfold.jobs import databases, ids, pools, runbook
 from shardfold.merge import Merge
 from shardfold.operators.checks import CountMismatch
+from shardfold.plans.accounting import write_and_report
 from shardfold.plans.change_logs import apply_logs
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Entry, Policy, PolicyError
@@ -156,7 +157,7 @@ def test_a_rule_that_loses_rows_is_caught_and_nothing_is_published(spark, table,
         publish_merge(live, plan, keys={})
     assert live.current().tables == {}
     with pytest.raises(CountMismatch, match="t has 1 rows instead of 2"):
-        plan.run(FolderDatabase(spark, str(tmp_path / "merged")))
+        write_and_report(plan, FolderDatabase(spark, str(tmp_path / "merged")))
 
 
 @pytest.mark.parametrize("stop_after", range(8))
@@ -196,7 +197,8 @@ def test_a_rollback_restores_every_column(spark, awkward, tmp_path):
 
 def test_the_command_line_passes_the_merge_and_the_jobs_own_options(spark, repairable, tmp_path):
     merge = ["--primary", "3", "--absorb", "1", "--at", "1970-01-01T00:00:01"]
-    assert main(["merge_letters", "--source", repairable.folder, "--target", str(tmp_path), "--title", "Sorry", *merge]) == 0
+    places = ["--source", repairable.folder, "--target", str(tmp_path)]
+    assert main(["merge_letters", *places, *merge, "--title", "Sorry"]) == 0
     letters = FolderDatabase(spark, str(tmp_path)).read("letters")
     assert_rows(letters.select("shard", "id", "title"), [(3, 1000, "Sorry"), (1, 1001, "Sorry")])
 

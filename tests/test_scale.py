@@ -16,7 +16,7 @@ from shardfold.operators.numbering import number_rows
 from shardfold.operators.sketches import heavy_hitters
 from shardfold.plans.engine import plan_merge
 from shardfold.sources.shards import open_fleet
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, bag, final_plan
 
 ROWS = 90_000
 
@@ -33,11 +33,12 @@ def cluster(spark) -> SparkSession:
 
 def skewed(session: SparkSession, hot_key: int | None = 0) -> DataFrame:
     """Rows of which a third have one key; the others' keys are unique."""
-    return session.range(ROWS, numPartitions=12).withColumn("key", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+    return session.range(ROWS, numPartitions=12).withColumn("key", key)
 
 
 def largest_task(rows: DataFrame) -> int:
-    return rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count("count")).agg(F.max("n")).first()[0]
+    return max(bag(rows.withColumn("task", F.spark_partition_id()), ["task"]).values())
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
@@ -54,7 +55,7 @@ def test_a_hot_key_is_spread_over_all_tasks(cluster, hot_key):
 def test_a_mass_of_identical_rows_is_split_at_run_time(cluster):
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = cluster.range(ROWS, numPartitions=12).select(F.when(F.col("id") < 100, F.col("id")).otherwise(0).alias("key"))
+    rows = cluster.range(ROWS, numPartitions=12).selectExpr("IF(id < 100, id, 0) AS key")
     assert "skew=true" in final_plan(attach(rows, Lookup(rows.groupBy("key").count(), {"key": "key"})))
 
 
@@ -67,8 +68,8 @@ def test_numbering_a_group_that_spans_many_tasks_equals_a_window(cluster):
 
 
 def test_heavy_hitters_stand_out_among_far_more_values_than_a_sketch_holds(cluster):
-    value = F.when(F.col("id") % 50 == 0, -1).when(F.col("id") % 101 == 1, -2).when(F.col("id") < 2000, -3)
-    rows = cluster.range(ROWS, numPartitions=3).select(F.lit(0).alias("group"), value.otherwise(F.col("id")).alias("value"))
+    value = "CASE WHEN id % 50 = 0 THEN -1 WHEN id % 101 = 1 THEN -2 WHEN id < 2000 THEN -3 ELSE id END"
+    rows = cluster.range(ROWS, numPartitions=3).selectExpr("0 AS group", f"{value} AS value")
     assert_rows(heavy_hitters(rows, "value", by="group", share=0.02).select("value"), [-1, -3])
 
 
@@ -80,9 +81,16 @@ def test_removing_a_few_rows_does_not_shuffle_the_table(spark):
     assert remaining.count() == ROWS - 3
 
 
+def test_many_copies_of_one_row_are_recreated_in_several_tasks(cluster):
+    copies = cluster.range(ROWS).selectExpr("id - id AS key")
+    remaining = subtract_rows(copies, cluster.range(1).toDF("key"))
+    assert remaining.count() == ROWS - 1
+    assert largest_task(remaining) < ROWS / 2
+
+
 def test_row_wise_rules_scan_once_and_never_shuffle_however_many_shards_merge(spark, awkward):
     fleet = open_fleet(spark, awkward.folder)
-    plan = plan_merge(spark, fleet, FLEET_MERGE.covering(fleet.table("player")), POLICY)
+    plan = plan_merge(spark, fleet, FLEET_MERGE.resolved(fleet.table("player")), POLICY)
     for rows in (plan.merged_packed(), *map(plan.merged, ("wealth", "master_daily_target", "title_fight", "letters"))):
         physical = final_plan(rows)
         assert (physical.count("FileScan"), physical.count("Exchange")) == (1, 0)

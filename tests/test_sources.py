@@ -71,7 +71,7 @@ def test_packed_tables_keep_their_exact_names(spark, table, tmp_path):
     database.write_packed(filled + emptied, packed)
     assert database.names() == sorted(filled + emptied)
     assert_rows(database.read_packed(database.names(), like=packed), [(name, 1) for name in filled])
-    assert {name: database.read(name).count() for name in filled + emptied} == {n: n in filled for n in filled + emptied}
+    assert [database.read(name).count() for name in filled + emptied] == [1] * len(filled) + [0] * len(emptied)
 
 
 def test_sql_tables_are_read_over_several_connections(connection, table):
@@ -112,9 +112,18 @@ def test_stacking_names_the_table_whose_schema_has_drifted(table):
     assert_rows(Fleet.stack(shards, by_position=True).table("wealth"), [(1, 1), (2, 3)])
 
 
+def test_drift_between_the_partitions_of_a_stacked_table_is_noticed(spark, table, tmp_path):
+    for shard, layout in {1: "gold int", 3: "gold int", 0: "coins int"}.items():
+        table(layout, shard).write.parquet(str(tmp_path / f"wealth.parquet/shard={shard}"))
+    assert_rows(PAIR_MERGE.select(open_fleet(spark, str(tmp_path), [1, 3]).table("wealth")), [(1, 1), (3, 3)])
+    with pytest.raises(SchemaMismatch, match="coins is unexpected"):
+        open_fleet(spark, str(tmp_path), [1, 0])
+
+
 def test_a_dump_gives_back_every_value(spark, table, tmp_path):
     layout = "text string, flag boolean, price decimal(9,2), ratio double, day date"
-    rows = [(text, True, Decimal("1.50"), 1e-300, date(2024, 2, 29)) for text in ["\ufefffirst", *TEXTS]] + [(None,) * 5]
+    others = True, Decimal("1.50"), 1e-300, date(2024, 2, 29)
+    rows = [(text, *others) for text in ["\ufefffirst", *TEXTS]] + [(None,) * 5]
     write_dump(table(layout, *rows), str(tmp_path / "dump"))
     dump = read_dump(spark, str(tmp_path / "dump"), StructType.fromDDL(layout))
     assert_rows(dump.rows, rows)
@@ -154,7 +163,7 @@ def test_readers_see_whole_releases_only(spark, table, tmp_path):
 def test_a_retraction_takes_out_one_copy_and_compaction_changes_nothing(spark, table, tmp_path):
     live = LiveDatabase(spark, str(tmp_path))
     signed = [("t", 1, False), ("t", 1, False), ("t", 1, True), ("t", None, False), ("t", None, True), ("t", 2, False)]
-    staged = live.stage_packed(table("table_name string, n int, gone boolean", *signed), retracted="gone")
+    staged = live.stage_changes(table("table_name string, n int, is_retracted boolean", *signed))
     for release in (live.publish(live.current().appending(staged)), live.compact(["t"])):
         assert_rows(release.read("t"), [1, 2])
         assert_rows(release.row_counts(), [("t", 2)])
@@ -162,14 +171,14 @@ def test_a_retraction_takes_out_one_copy_and_compaction_changes_nothing(spark, t
 
 
 def session_with(master: str, shared_folder: str | None) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, folder=None)
+    context = SimpleNamespace(master=master, applicationId="app-1", folder=None)
     context.getCheckpointDir = lambda: context.folder
     context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": shared_folder})
 
 
 def test_the_workspace_is_local_only_on_a_single_machine():
-    assert fresh_folder(session_with("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/shardfold/x-")
-    assert Path(fresh_folder(session_with("local[2]", None), "x")).parents[1].is_dir()
+    assert fresh_folder(session_with("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/shardfold/app-1/x-")
+    assert Path(fresh_folder(session_with("local[2]", None), "x")).parents[2].is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         fresh_folder(session_with("yarn", None), "x")

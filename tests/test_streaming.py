@@ -7,6 +7,7 @@ import random
 import uuid
 from collections import Counter
 from datetime import datetime
+from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -70,7 +71,8 @@ def test_a_crash_neither_loses_nor_doubles_appended_rows(spark, table, tmp_path,
 def test_names_are_remembered_across_a_crash_and_a_late_row_can_come_first(spark, tmp_path, crash):
     live, inbox = CrashingDatabase(spark, str(tmp_path / "live")), tmp_path / "inbox"
     writer = names.follow_name_clashes(str(inbox), live)
-    deliver(inbox, "player", {"id": "1", "name": "Ann", "shard": 1, "created_at": LATE}, {"id": "0", "name": "Ann", "shard": 1})
+    undated = {"id": "0", "name": "Ann", "shard": 1}
+    deliver(inbox, "player", undated | {"id": "1", "created_at": LATE}, undated)
     drain_with_a_crash(writer, live, crash)
     assert_rows(names.NAME_CLASHES.read(live.current()), [])
     deliver(inbox, "player", {"id": "9", "name": "Ann", "shard": 3, "created_at": EARLY})
@@ -115,14 +117,14 @@ def test_a_task_waits_across_restarts_for_its_own_shards_relation(spark, tmp_pat
 
 def change_events(old: brute_force.Tables, new: brute_force.Tables, shard: int) -> list[dict]:
     """Events that turn one made-up state of a shard into another. A removed and an added row make an update."""
+
+    def as_json(rows: brute_force.Rows) -> Counter:
+        return Counter(json.dumps(row, default=datetime.isoformat) for row in rows)
+
     events = []
     for name in sorted(old.keys() | new.keys()):
-        before, after = (
-            Counter(json.dumps(row, default=datetime.isoformat) for row in tables.get(name, [])) for tables in (old, new)
-        )
-        removed, added = [None, *(before - after).elements()], [*(after - before).elements(), None]
-        length = max(len(removed), len(added))
-        images = zip(removed + [None] * (length - len(removed)), added + [None] * (length - len(added)))
+        before, after = as_json(old.get(name, [])), as_json(new.get(name, []))
+        images = zip_longest([None, *(before - after).elements()], (after - before).elements())
         events += [{"table_name": name, "shard": shard, "before": gone, "after": come} for gone, come in images]
     return events
 
