@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shardfold.functions.collation import Collation
+from shardfold.jobs.databases import choose_policy
+from shardfold.jobs.transfer import merge_sql_schemas
 from shardfold.merge import Merge
 from shardfold.registry import find_jobs
 from shardfold.session import build_session
+from shardfold.sources import files
+from shardfold.sources.catalog import SqlConnection
 
 # The options of jobs whose default doesn't reveal how to parse them.
 _OPTIONS = {
@@ -21,53 +29,97 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shardfold", description="Merge and audit sharded databases.")
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if it reports that it refused to publish."""
+    given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    result = given.run(build_session(), given)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(100, truncate=60)
+    refused = "published" in result.columns and not result.where("NOT published").isEmpty()
+    return int(refused)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="shardfold", description="Merge and audit sharded databases.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
-        about = inspect.getdoc(job)
+
+    def add_command(name: str, about: str, run: Callable[[SparkSession, Namespace], DataFrame]) -> ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="the folder of the source tables")
         command.add_argument("--output", help="store the result here as Parquet instead of showing its first rows")
-        for option, default in _options_of(job).items():
-            if option == "merge":
-                _add_merge_options(command, default)
-            else:
-                settings = _OPTIONS.get(option, {"type": type(default), "help": "default: %(default)s"})
-                command.add_argument(f"--{option.replace('_', '-')}", default=default, **settings)
+        command.set_defaults(run=run)
+        return command
+
+    _add_sql_options(add_command("merge_sql", inspect.getdoc(_merge_sql), _merge_sql))
+    for name, job in sorted(find_jobs().items()):
+        _add_job_options(add_command(name, inspect.getdoc(job), partial(_run_job, job)), job)
     return parser
 
 
-def _options_of(job: Callable) -> dict[str, object]:
+def _defaults_of(job: Callable) -> dict[str, object]:
     return inspect.getfullargspec(job).kwonlydefaults or {}
 
 
-def _add_merge_options(command: argparse.ArgumentParser, default: Merge) -> None:
-    absorbed = "all others" if default.absorbed is None else " ".join(map(str, default.absorbed))
-    command.add_argument(
-        "--primary", type=int, default=default.primary, help="the surviving shard (default: %(default)s)"
-    )
-    command.add_argument(
-        "--absorb", type=int, nargs="+", default=default.absorbed, help=f"the shards to absorb (default: {absorbed})"
-    )
+def _add_job_options(command: ArgumentParser, job: Callable) -> None:
+    """One option for each of the job's keyword arguments, and several for a merge."""
+    command.add_argument("--source", required=True, help="the folder of the source tables")
+    for option, default in _defaults_of(job).items():
+        if option == "merge":
+            absorbed = "all others" if default.absorbed is None else " ".join(map(str, default.absorbed))
+            command.add_argument("--primary", type=int, help=f"the surviving shard (default: {default.primary})")
+            command.add_argument("--absorb", type=int, nargs="+", help=f"the shards to absorb (default: {absorbed})")
+            _add_merge_options(command)
+            command.set_defaults(primary=default.primary, absorb=default.absorbed, collation=default.collation.value)
+        else:
+            settings = _OPTIONS.get(option, {"type": type(default), "help": "default: %(default)s"})
+            command.add_argument(f"--{option.replace('_', '-')}", default=default, **settings)
+
+
+def _run_job(job: Callable[..., DataFrame], spark: SparkSession, given: Namespace) -> DataFrame:
+    options = {option: getattr(given, option, None) for option in _defaults_of(job)}
+    if "merge" in options:
+        options["merge"] = _merge(given, given.primary, given.absorb)
+    return job(spark, given.source, **options)
+
+
+def _add_sql_options(command: ArgumentParser) -> None:
+    def shard_and_schema(text: str) -> tuple[int, str]:
+        shard, schema = text.split("=", 1)
+        return int(shard), schema
+
+    shard = {"type": shard_and_schema, "required": True, "metavar": "SHARD=SCHEMA"}
+    command.add_argument("--url", required=True, help="the server's JDBC URL")
+    command.add_argument("--options-file", help="a JSON file of further JDBC options, such as user and password")
+    command.add_argument("--parallelism", type=int, default=8, help="connections per table (default: %(default)s)")
+    command.add_argument("--primary", **shard, help="the surviving shard")
+    command.add_argument("--absorb", **shard, nargs="+", help="the shards to absorb, in order")
+    command.add_argument("--target-schema", required=True, help="the schema for the merged tables")
+    command.add_argument("--policy-file", **_OPTIONS["policy_file"])
+    _add_merge_options(command)
+
+
+def _merge_sql(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Merge shards that are schemas of a SQL server into a further schema."""
+    options = json.loads(files.read_text(spark, given.options_file)) if given.options_file else {}
+    connection = SqlConnection(spark, given.url, options, given.parallelism)
+    schemas = dict([given.primary, *given.absorb])
+    merge = _merge(given, given.primary[0], [shard for shard, _ in given.absorb])
+    return merge_sql_schemas(connection, schemas, given.target_schema, merge, choose_policy(spark, given.policy_file))
+
+
+def _add_merge_options(command: ArgumentParser) -> None:
     command.add_argument("--at", type=datetime.fromisoformat, help="the wall-clock time of the merge (default: now)")
-    command.add_argument("--collation", choices=[each.value for each in Collation], default=default.collation.value)
+    command.add_argument("--collation", choices=[each.value for each in Collation], default=Collation.EXACT.value)
+    command.add_argument("--absorbed-before", type=int, default=0, help="how many shards the primary already holds")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it reports that it refused to publish."""
-    given = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("shardfold").setLevel(logging.INFO)
-    if "merge" in _options_of(given.job):
-        at = given.at or datetime.now().replace(microsecond=0)
-        absorbed = None if given.absorb is None else tuple(given.absorb)
-        given.merge = Merge(given.primary, absorbed, at, Collation(given.collation))
-    options = {option: getattr(given, option) for option in _options_of(given.job)}
-    result = given.job(build_session(), given.source, **options)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(100, truncate=60)
-    return int("published" in result.columns and not result.where("NOT published").isEmpty())
+def _merge(given: Namespace, primary: int, absorbed: Sequence[int] | None) -> Merge:
+    return Merge(
+        primary=primary,
+        absorbed=None if absorbed is None else tuple(absorbed),
+        at=given.at or datetime.now().replace(microsecond=0),
+        collation=Collation(given.collation),
+        absorbed_before=given.absorbed_before,
+    )

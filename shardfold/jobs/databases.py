@@ -38,7 +38,7 @@ def merge_shards(
     """
     if len(merge.steps) != 1:
         raise ValueError("merge_shards absorbs exactly one shard; merge_many_shards absorbs any number")
-    plan = plan_merge(spark, open_fleet(spark, source, merge.shards), merge, _policy(spark, policy_file))
+    plan = plan_merge(spark, open_fleet(spark, source, merge.shards), merge, choose_policy(spark, policy_file))
     report = write_and_report(plan, FolderDatabase.at_or_fresh(spark, target, "merged"))
     return report.drop(STEP, "absorbed_shard")
 
@@ -59,7 +59,7 @@ def merge_many_shards(
     fleet = open_fleet(spark, source, None if merge.absorbed is None else merge.shards)
     if merge.absorbed is None:
         merge = merge.resolved(fleet.table("player"))
-    plan = plan_merge(spark, fleet, merge, _policy(spark, policy_file))
+    plan = plan_merge(spark, fleet, merge, choose_policy(spark, policy_file))
     database = FolderDatabase.at_or_fresh(spark, target, "merged")
     report = write_and_report(plan, database)
     if keys := {name: key for name, key in KEYS.items() if name in plan.outputs}:
@@ -92,7 +92,8 @@ def merge_by_policy_file(
     return _merge_packed(spark, fleet, target, merge.resolved(fleet.packed), policy)
 
 
-def _policy(spark: SparkSession, policy_file: str | None) -> Policy:
+def choose_policy(spark: SparkSession, policy_file: str | None) -> Policy:
+    """The policy in the file, or the game's own without one."""
     return POLICY if policy_file is None else read_policy(spark, policy_file)
 
 

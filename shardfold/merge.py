@@ -35,12 +35,16 @@ class Merge:
 
     `at` is the servers' wall-clock time of the merge. Generated rows take their ids and dates from
     it and never from a clock, so a retried task or a restarted job produces the same rows.
+
+    `absorbed_before` is the number of shards that the primary took in during earlier merges. Their
+    id ranges are in use, so this merge's keys move past them.
     """
 
     primary: int
     absorbed: tuple[int, ...] | None
     at: datetime
     collation: Collation = Collation.EXACT
+    absorbed_before: int = 0
 
     def __post_init__(self) -> None:
         if self.absorbed is not None and len(set(self.shards)) != len(self.shards):
@@ -79,7 +83,8 @@ class Merge:
 
     def offset(self, per_step: int) -> Column:
         """How far each row's keys move if every step gets a range of `per_step` ids."""
-        return F.try_multiply(self.step().cast("bigint"), F.lit(per_step))
+        ranges_below = F.when(self.from_primary(), 0).otherwise(self.step() + self.absorbed_before)
+        return F.try_multiply(ranges_below.cast("bigint"), F.lit(per_step))
 
     def arrived_by(self, step: int) -> Column:
         """Whether a row is in the merged database once `step` is done."""
@@ -91,9 +96,10 @@ class Merge:
             "absorbed": self.shards[1:],
             "at": self.at.isoformat(),
             "collation": self.collation.value,
+            "absorbed_before": self.absorbed_before,
         }
 
     @classmethod
     def from_json(cls, data: dict) -> Merge:
-        at = datetime.fromisoformat(data["at"])
-        return cls(data["primary"], tuple(data["absorbed"]), at, Collation(data["collation"]))
+        at, collation = datetime.fromisoformat(data["at"]), Collation(data["collation"])
+        return cls(data["primary"], tuple(data["absorbed"]), at, collation, data["absorbed_before"])

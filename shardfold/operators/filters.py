@@ -1,8 +1,11 @@
-"""Rows that a merge leaves behind. As with a SQL `DELETE`, a row whose key is null always stays."""
+"""Rows that a merge leaves behind. As with a SQL `DELETE`, no test on a key removes a null key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardfold.functions.collation import Collation
 from shardfold.functions.text import has_prefix, is_blank
@@ -27,3 +30,10 @@ def drop_blank_keys(rows: DataFrame, key: str, collation: Collation = Collation.
 def drop_key_prefix(rows: DataFrame, key: str, prefix: str, collation: Collation = Collation.EXACT) -> DataFrame:
     """Remove the rows whose key starts with `prefix`, such as those of robots."""
     return rows.where(~has_prefix(key, prefix, collation))
+
+
+def keep_newest(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """Each key's row that is greatest in `newest_by`, with null lowest; the other columns break ties."""
+    others = [column for column in rows.columns if column not in (*key, *newest_by)]
+    newest = rows.groupBy(*key).agg(F.max(F.struct(*newest_by, *others)).alias("_newest"))
+    return newest.select(*key, "_newest.*").select(*rows.columns)

@@ -61,7 +61,7 @@ class GuildRenaming:
     `None` for `name` or `leader` leaves that column alone. Without `by_owner`, only the clashing
     guilds are suffixed and not everything that their leader owns. A guild that clashes in several
     steps gains the primary's suffix each time, unless `suffix_primary_once` spares the primary's
-    side after the first step.
+    side once it has absorbed a shard.
     """
 
     name: str | None = "name"
@@ -110,7 +110,7 @@ def _after_step(both: DataFrame, step: int, merge: Merge, renaming: GuildRenamin
         suffixes.append(_for_clashes(both, renaming.name, owner, SIDE, merge.collation))
     if renaming.leader is not None:
         suffixes.append(_for_matches(both, renaming.leader, merge.primary, SIDE, merge.collation))
-    if renaming.suffix_primary_once and step > 1:
+    if renaming.suffix_primary_once and merge.absorbed_before + step > 1:
         spared = F.col(SIDE) == merge.primary
         return both.where(spared).unionByName(_add_suffixes(both.where(~spared), SIDE, suffixes)).drop(SIDE)
     return _add_suffixes(both, SIDE, suffixes).drop(SIDE)

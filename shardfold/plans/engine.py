@@ -130,8 +130,7 @@ class MergePlan:
 
     def write(self, database: Database) -> None:
         """Store every merged table, emptied ones included."""
-        if taken := set(self.outputs) & set(database.names()):
-            raise FileExistsError(f"the target already has the tables {sorted(taken)}")
+        database.require_free(self.outputs)
         writes = [partial(self._write_table, database, name) for name in self.separate_tables if name in self.outputs]
         if packed := [name for name in self.packed_tables if name in self.outputs]:
             writes.insert(0, lambda: database.write_packed(packed, self.merged_packed()))

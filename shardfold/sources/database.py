@@ -36,6 +36,14 @@ class Database(ABC):
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Create one table and return it as stored."""
 
+    def require_free(self, names: Collection[str]) -> None:
+        """Raise `FileExistsError` if any of these tables can't be written, so that a job fails before it starts."""
+        if taken := sorted(name for name in self.names() if name in names and self._blocks_writing(name)):
+            raise FileExistsError(f"the target already has the tables {taken}")
+
+    def _blocks_writing(self, existing: str) -> bool:
+        return True
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
@@ -118,8 +126,7 @@ class FolderDatabase(Database):
         return save(rows, self.folder(name))
 
     def write_packed(self, names: Collection[str], packed: DataFrame) -> None:
-        if taken := set(names) & set(self.names()):
-            raise FileExistsError(f"{self.location} already has the tables {sorted(taken)}")
+        self.require_free(names)
         packed.write.mode("append").partitionBy(TABLE).parquet(self.location)
         without_rows = set(names) - set(self.names())
         self.write_all(dict.fromkeys(without_rows, packed.drop(TABLE).limit(0)))

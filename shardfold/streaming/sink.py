@@ -6,9 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shardfold.operators.filters import keep_newest
 from shardfold.runtime import has_small_inputs
 from shardfold.sources.releases import LiveDatabase, Release
 
@@ -73,6 +73,4 @@ class KeyedTable:
         return release.replacing(live.stage({self.name: self._winners(release.read(self.name).unionByName(rows))}))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        others = [column for column in rows.columns if column not in (*self.key, *self.newest_by)]
-        winners = rows.groupBy(*self.key).agg(F.max(F.struct(*self.newest_by, *others)).alias("_winner"))
-        return winners.select(*self.key, "_winner.*").select(*rows.columns)
+        return keep_newest(rows, self.key, self.newest_by)

@@ -115,7 +115,7 @@ def _awkward_shard(shard: int, draw: random.Random) -> dict[str, list[tuple]]:
         return [row(*columns) for _ in range(count)] * 2
 
     players, homes = PLAYER_IDS + ["", "1"] * 12, [shard] * 6 + [1, 3, 4, 5]
-    packed = [*PACKED_TABLES, f"only_{shard}", f"auction_{shard}"]
+    packed = [*most(PACKED_TABLES * 2), f"only_{shard}", f"auction_{shard}"]
     return {
         "player": keyed(PLAYER_IDS, NAMES, homes, USERNAMES, SMALL, TIMES),
         "user_account": keyed(USERNAMES, TEXTS, TIMES),
@@ -131,7 +131,7 @@ def _awkward_shard(shard: int, draw: random.Random) -> dict[str, list[tuple]]:
         "master_daily_target": repeated(50, COUNTER_IDS, [1, 2], SMALL, TIMES),
         "title_fight": keyed(PLAYER_IDS, SMALL, [0, 2**63 - 1], SMALL, SMALL),
         "player_fashion": repeated(20, players, TEXTS, TIMES),
-        "minor_rows": keyed(packed * 2, COUNTER_IDS, COUNTER_IDS, players, COUNTED_TABLES, TIMES) * 2,
+        "minor_rows": [(name, *row(COUNTER_IDS, COUNTER_IDS, players, COUNTED_TABLES, TIMES)) for name in packed] * 2,
     }
 
 

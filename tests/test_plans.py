@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from shardfold.cli import main
 from shardfold.game import KEYS, PAIR_MERGE, POLICY
-from shardfold.jobs import databases, ids, pools, runbook
+from shardfold.jobs import databases, ids, pools, repairs, runbook
 from shardfold.merge import Merge
 from shardfold.operators.checks import CountMismatch
 from shardfold.plans.accounting import write_and_report
@@ -25,7 +25,7 @@ from shardfold.plans.resume import ResumableMerge
 from shardfold.plans.rules import Rule
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.releases import LiveDatabase
-from shardfold.sources.shards import Fleet, export_shards, open_fleet, read_shard
+from shardfold.sources.shards import Fleet, export_shards, open_fleet, read_shard, write_shard
 from tests import brute_force
 from tests.fleets import Dataset
 from tests.support import assert_rows
@@ -79,6 +79,19 @@ def test_separate_databases_merge_in_the_callers_order_like_repeated_merges(spar
     assert not spark.read.parquet(str(tmp_path / "merged/key_conflicts")).where("table_name = 'player'").isEmpty()
 
 
+def test_a_merged_database_can_be_the_primary_of_a_later_merge(spark, awkward, tmp_path):
+    names = ["master_relation", "master_daily_target", "player", "tong"]
+    fleet, root = open_fleet(spark, awkward.folder, tables=names), tmp_path / "shards"
+    plan_merge(spark, fleet, PAIR_MERGE, POLICY).write(FolderDatabase(spark, str(root / "shard=1")))
+    write_shard(fleet.shard(5), FolderDatabase(spark, str(root / "shard=5")))
+    later = replace(PAIR_MERGE, absorbed=(5,), absorbed_before=1)
+    databases.merge_shards(spark, str(root), target=str(tmp_path / "merged"), merge=later)
+    merged = FolderDatabase(spark, str(tmp_path / "merged"))
+    expected = brute_force.merged_database(awkward.tables, [3, 5])
+    for name in names:
+        assert_rows(merged.read(name).drop("shard"), expected[name])
+
+
 def test_the_games_policy_survives_being_stored():
     assert Policy.from_json(json.loads(json.dumps(POLICY.to_json()))) == POLICY
 
@@ -122,6 +135,22 @@ def test_jobs_store_their_warnings_beside_their_tables(spark, tmp_path):
     assert json.loads((tmp_path / "target/skipped_tables.json").read_text()) == ["fair"]
 
 
+def test_reassigned_ids_are_followed_everywhere_within_their_own_shard(spark, tmp_path):
+    each_shard = {
+        "player": [{"id": "7"}],
+        "letters": [{"id": 50, "player_ids": "7,,17,7"}],
+        "letters_player": [{"player_id": "7", "letter_id": 50}, {"player_id": None, "letter_id": 4}],
+        "minor_rows": [{"table_name": "guaji", "player_id": "7"}],
+    }
+    tables = {name: [row | {"shard": n} for n in (0, 1) for row in rows] for name, rows in each_shard.items()}
+    target = FolderDatabase(spark, str(tmp_path / "target"))
+    repairs.reassign_colliding_ids(spark, Dataset.write(tmp_path / "source", tables).folder, target=target.location)
+    assert_rows(target.read("letters").select("shard", "id", "player_ids"), [(1, 50, "7,,17,7"), (0, 51, "8,,17,8")])
+    deliveries = target.read("letters_player").select("shard", "player_id", "letter_id")
+    assert_rows(deliveries, [(1, "7", 50), (0, "8", 51), (1, None, 4), (0, None, 4)])
+    assert_rows(target.read("minor_rows").select("shard", "player_id"), [(1, "7"), (0, "8")])
+
+
 def test_a_prepared_merge_is_published_whole(spark, repairable, tmp_path):
     report = runbook.prepare_merge_publish(spark, repairable.folder, target=str(tmp_path))
     assert_rows(report.select("duplicate_keys", "published"), [(0, True)] * 8)

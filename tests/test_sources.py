@@ -9,11 +9,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from shardfold.cli import main
 from shardfold.game import PAIR_MERGE
-from shardfold.jobs.transfer import load_dump, merge_sql_schemas
+from shardfold.jobs.transfer import load_dump
 from shardfold.operators.combine import SchemaMismatch
 from shardfold.sources.catalog import CatalogDatabase, SqlConnection
 from shardfold.sources.database import FolderDatabase
@@ -27,9 +29,14 @@ from tests.support import assert_rows
 
 
 @pytest.fixture
-def connection(spark) -> SqlConnection:
+def url() -> str:
     """An in-memory SQL database inside this process."""
-    return SqlConnection(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", parallelism=3)
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def connection(spark, url) -> SqlConnection:
+    return SqlConnection(spark, url, parallelism=3)
 
 
 @pytest.fixture(params=["folder", "catalog", "sql"])
@@ -80,13 +87,26 @@ def test_sql_tables_are_read_over_several_connections(connection, table):
     assert database.write("numbers", table("n bigint", *range(100))).rdd.getNumPartitions() == 3
 
 
-def test_whole_databases_merge_inside_a_sql_server(spark, connection, datasets):
+def test_a_table_created_beforehand_is_filled_and_its_key_enforced(spark, url, connection, table):
+    session = spark._jvm.java.sql.DriverManager.getConnection(url)
+    for name in ("sound", "clashing"):
+        session.createStatement().execute(f'CREATE TABLE "server"."{name}" ("n" BIGINT PRIMARY KEY)')
+    session.close()
+    database = connection.database("server")
+    assert_rows(database.write("sound", table("n bigint", 1, 2)), [1, 2])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.write("clashing", table("n bigint", 1, 1).coalesce(1))
+
+
+def test_the_command_line_merges_whole_databases_inside_a_sql_server(spark, url, connection, datasets):
     dataset = datasets("sf0.001")
-    fleet, schemas = open_fleet(spark, dataset.folder), {1: "one", 3: "three"}
-    for number, schema in schemas.items():
+    fleet = open_fleet(spark, dataset.folder)
+    for number, schema in {1: "one", 3: "three"}.items():
         connection.database(schema).create()
         write_shard(fleet.shard(number), connection.database(schema))
-    merged = read_shard(merge_sql_schemas(connection, schemas, "merged", PAIR_MERGE), 1).tables
+    schemas = ["--primary", "1=one", "--absorb", "3=three", "--target-schema", "merged"]
+    assert main(["merge_sql", "--url", url, *schemas, "--at", "2024-01-31T12:00"]) == 0
+    merged = read_shard(connection.database("merged"), 1).tables
     expected = brute_force.merged_database(dataset.tables, [3])
     assert merged.keys() == expected.keys()
     for name, rows in expected.items():
