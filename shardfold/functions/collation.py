@@ -20,7 +20,7 @@ class Collation(Enum):
     LOOSE = "loose"
 
     def key(self, text: Column | str) -> Column:
-        """The value to compare, group or join a text on."""
+        """The value to compare or group a text by. For a join, put it in a column first."""
         text = F.col(text) if isinstance(text, str) else text
         if self is Collation.EXACT:
             return text
@@ -37,6 +37,8 @@ class Collation(Enum):
 
 def _without_accents(text: Column) -> Column:
     # Spark has no function for canonical decomposition, but it ships the ICU library, which has.
-    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    # Spark may hoist such a call out of the `when` below, so it must not be handed a null.
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    decomposed = F.java_method(normalizer, F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(False))
     beyond_ascii = F.octet_length(text) > F.length(text)
     return F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{Mn}", "")).otherwise(text)

@@ -50,8 +50,8 @@ def renamed_name_overflow(spark: SparkSession, source: str, *, merge: Merge = PA
 def collation_only_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find logins and names that differ only in case, accents or trailing spaces, as many databases can't tell."""
     values = column_values(spark, source, ["user_account.username", "player.name", "tong.name"], "string")
-    groups = values.where("value IS NOT NULL").groupBy(TABLE, Collation.LOOSE.key("value").alias("folded"))
-    counted = groups.agg(
+    folded = values.where("value IS NOT NULL").withColumn("folded", Collation.LOOSE.key("value"))
+    counted = folded.groupBy(TABLE, "folded").agg(
         F.min("value").alias("first_spelling"),
         F.count_distinct("value").alias("spellings"),
         F.count("*").alias("row_count"),

@@ -10,12 +10,9 @@ from shardfold.merge import SHARD
 from shardfold.operators.combine import sum_together
 from shardfold.operators.orphans import drop_orphans
 from shardfold.operators.pairs import PAIR, pair_up, shared_values
-from shardfold.operators.sketches import heavy_hitters, quantile_cuts
+from shardfold.operators.sketches import distinct_sketches, heavy_hitters, quantile_cuts
 from shardfold.sources.database import FolderDatabase, read_table
 
-# A sketch of 2 ** 14 registers takes 16 KB and estimates distinct counts to within about 1%.
-_NAME_SKETCH_BITS = 14
-
 
 def shard_pair_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Compare every two servers by their combined size and by the names and logins that they share."""
@@ -33,10 +30,7 @@ def shard_pair_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 def estimate_name_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many character names every two servers share, from one small sketch per server."""
-    # The sketch ignores empty texts, so it is fed hashes.
-    name_hash = F.when(F.isnotnull("name"), F.xxhash64("name"))
-    players = read_table(spark, source, "player")
-    sketches = players.groupBy(SHARD).agg(F.hll_sketch_agg(name_hash, _NAME_SKETCH_BITS).alias("sketch"))
+    sketches = distinct_sketches(read_table(spark, source, "player"), "name", by=SHARD)
     sizes = pair_up(sketches, "sketch").select(
         *PAIR,
         F.hll_sketch_estimate("low_sketch").alias("low_names"),

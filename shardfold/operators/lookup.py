@@ -95,8 +95,9 @@ def _salt_of_row(rows: DataFrame, key_hash: Column, hot: list[int], salts: int)
 
 
 def _salts_of_key(key_hash: Column, hot: list[int], salts: int) -> Column:
-    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-    return F.when(key_hash.isin(hot), every_salt).otherwise(F.array(F.pmod(key_hash, F.lit(salts))))
+    """All salts for a hot key, and the one that its rows have for any other."""
+    is_hot, usual = key_hash.isin(hot), F.pmod(key_hash, F.lit(salts))
+    return F.sequence(F.when(is_hot, 0).otherwise(usual), F.when(is_hot, salts - 1).otherwise(usual))
 
 
 def _hash(keys: Sequence[str]) -> Column:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-# The tasks' sketches are merged in this many lanes, so that no single task has to merge them all.
 _LANES = 64
 # Gives quantiles whose rank is off by about 0.1%.
 _QUANTILE_SKETCH_SIZE = 4096
+# A sketch of 2 ** 14 registers takes 16 KB and estimates distinct counts to within about 1%.
+_DISTINCT_SKETCH_BITS = 14
 
 
 def heavy_hitters(rows: DataFrame, value: str, by: str, share: float) -> DataFrame:
@@ -20,10 +21,10 @@ def heavy_hitters(rows: DataFrame, value: str, by: str, share: float) -> DataFra
     Every value with at least `share` of the group's non-null rows is returned, and none with less
     than half of that. Estimates are off by less than a quarter of `share`.
     """
+    # A sketch that tracks k values miscounts or overlooks one by less than 6 / k of the rows.
     tracked = F.lit(math.ceil(24 / share))
     lanes = (
-        rows.where(F.isnotnull(value))
-        .groupBy(by, (F.spark_partition_id() % _LANES).alias("lane"))
+        _in_lanes(rows.where(F.isnotnull(value)), by)
         .agg(F.count("*").alias("seen"), F.call_function("approx_top_k", value, tracked, tracked).alias("top"))
         .withColumn("total", F.sum("seen").over(Window.partitionBy(by)))
     )
@@ -39,14 +40,27 @@ def heavy_hitters(rows: DataFrame, value: str, by: str, share: float) -> DataFra
 def quantile_cuts(rows: DataFrame, value: str, by: Sequence[str], chunks: int) -> DataFrame:
     """The `boundary` of each `cut` that splits a group's integers into chunks of about equal size.
 
-    The sketch holds 64-bit values. `percentile_approx` works on doubles and would round large ids.
+    The sketch holds 64-bit values. `percentile_approx` works on doubles and would distort large ids.
     """
-    sketch = F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE)
     boundaries = F.kll_sketch_get_quantile_bigint("sketch", F.lit([cut / chunks for cut in range(1, chunks)]))
     return (
-        rows.where(F.isnotnull(value))
+        _in_lanes(rows.where(F.isnotnull(value)), *by)
+        .agg(F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy(*by)
-        .agg(sketch.alias("sketch"))
+        .agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .select(*by, F.posexplode(boundaries).alias("cut", "boundary"))
         .withColumn("cut", F.col("cut") + 1)
     )
+
+
+def distinct_sketches(rows: DataFrame, value: str, by: str) -> DataFrame:
+    """For each `by` group, a HyperLogLog `sketch` of its non-null values."""
+    # The sketch ignores empty texts, so it is fed hashes.
+    hashed = F.when(F.isnotnull(value), F.xxhash64(value))
+    lanes = _in_lanes(rows, by).agg(F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS).alias("sketch"))
+    return lanes.groupBy(by).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def _in_lanes(rows: DataFrame, *by: str) -> GroupedData:
+    """Split each group by the task that read it, so that no single task has to merge all of a group's sketches."""
+    return rows.groupBy(*by, (F.spark_partition_id() % _LANES).alias("lane"))

@@ -5,7 +5,8 @@ the rules of many packed tables can share a single scan. `rewrite` may look at t
 must keep its rows, and `additions` generates new ones. Because only `keeps` and `additions` affect
 the number of rows, the expected size of a merged table is known without running its joins.
 
-To add a rule of your own, subclass `Rule` as a frozen dataclass.
+To add a rule of your own, subclass `Rule` as a frozen dataclass; to use it in policy files, also
+enter it in `policy.RULE_KINDS`.
 """
 
 from __future__ import annotations
@@ -211,18 +212,31 @@ class RenameGuilds(Rule):
         return guild_clashes(rows.select(SHARD, self.name, self.owner), merge, GuildRenaming(**asdict(self)))
 
 
+@dataclass(frozen=True)
+class Default:
+    """The value, as text, for a column of generated mail that would otherwise be null."""
+
+    column: str
+    value: str
+
+
+def _with_defaults(generated: DataFrame, defaults: tuple[Default, ...]) -> DataFrame:
+    return generated.withColumns({default.column: F.lit(default.value) for default in defaults})
+
+
 @dataclass(frozen=True)
 class AddLetters(Rule):
     """Add a compensation letter for each side of each step."""
 
     label = "mail"
     notice: Notice
+    defaults: tuple[Default, ...] = ()
 
     def needs(self) -> dict[str, type[DataType]]:
-        return {"id": DataType}
+        return {"id": DataType} | {default.column: DataType for default in self.defaults}
 
     def additions(self, plan: MergePlan) -> DataFrame:
-        return merge_notices(plan.spark, plan.merge, self.notice)
+        return _with_defaults(merge_notices(plan.spark, plan.merge, self.notice), self.defaults)
 
 
 @dataclass(frozen=True)
@@ -232,9 +246,11 @@ class AddDeliveries(Rule):
     label = "mail"
     notice: Notice
     guild_table: str
+    defaults: tuple[Default, ...] = ()
 
     def needs(self) -> dict[str, type[DataType]]:
-        return {"player_id": StringType, "letter_id": DataType}
+        filled = {default.column: DataType for default in self.defaults}
+        return {"player_id": StringType, "letter_id": DataType} | filled
 
     def reads(self) -> dict[str, type[Rule]]:
         return {self.guild_table: RenameGuilds}
@@ -245,4 +261,4 @@ class AddDeliveries(Rule):
     def additions(self, plan: MergePlan) -> DataFrame:
         guild_rule = plan.rules[self.guild_table]
         clashes = guild_rule.clashes(plan.source(self.guild_table), plan.merge)
-        return clash_deliveries(clashes, guild_rule.owner, plan.merge, self.notice)
+        return _with_defaults(clash_deliveries(clashes, guild_rule.owner, plan.merge, self.notice), self.defaults)

@@ -55,11 +55,12 @@ def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFra
     return left.unionByName(right, allowMissingColumns=fill_missing)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` reads, by Spark's statistics. An unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether everything that `rows` reads, taken together, is within Spark's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    size = 0
-    while size <= limit and inputs.hasNext():
-        size += inputs.next().stats().sizeInBytes()
-    return size <= limit
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

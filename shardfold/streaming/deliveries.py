@@ -15,7 +15,7 @@ from shardfold.operators.orphans import is_orphan, parent_lookup
 from shardfold.sources.quarantine import KEPT
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
-from shardfold.streaming.inbox import read_inbox, replay
+from shardfold.streaming.inbox import read_inbox, replay, replay_target
 from shardfold.streaming.sink import QUARANTINE, exactly_once, narrowed_for
 
 DELIVERIES = "letters_player"
@@ -49,7 +49,7 @@ def follow_deliveries(inbox: str, live: LiveDatabase, players: DataFrame, letter
 def stream_route_deliveries(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Stream all servers' deliveries past their players and letters, and list each with its `route`."""
     tables = read_tables(spark, source, [DELIVERIES, "player", "letters"])
-    inbox, live = fresh_folder(spark, "inbox"), LiveDatabase.at_or_fresh(spark, target, "deliveries")
+    inbox, live = fresh_folder(spark, "inbox"), replay_target(spark, target)
     replay(follow_deliveries(inbox, live, tables["player"], tables["letters"]), {inbox: tables[DELIVERIES]})
     release = live.current()
     return shard_first(release.read(DELIVERIES).withColumn(ROUTE, F.lit(KEPT)).unionByName(release.read(QUARANTINE)))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.runtime import concurrently
 from shardfold.sources import files
+from shardfold.sources.releases import LiveDatabase
 from shardfold.sources.workspace import fresh_folder
 
 REPLAY_BATCHES = 3
@@ -26,6 +27,14 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def replay_target(spark: SparkSession, location: str | None) -> LiveDatabase:
+    """The database for a replay. It must be new, as rows that it has already would be counted again."""
+    live = LiveDatabase.at_or_fresh(spark, location, "replay")
+    if live.current().tables:
+        raise FileExistsError(f"{live.location} already has tables")
+    return live
+
+
 def replay(writer: DataStreamWriter, feeds: Mapping[str, DataFrame], batches: int = REPLAY_BATCHES) -> None:
     """Deliver all rows of each feed to its inbox in several batches, starting the stream anew for each.
 

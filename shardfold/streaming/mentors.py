@@ -14,7 +14,7 @@ from shardfold.operators.lookup import Lookup, attach
 from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release, StoredTable
 from shardfold.sources.workspace import fresh_folder
-from shardfold.streaming.inbox import read_inbox, replay
+from shardfold.streaming.inbox import read_inbox, replay, replay_target
 from shardfold.streaming.sink import QUARANTINE, KeyedTable, exactly_once, narrowed_for
 
 TASKS = "master_daily_target"
@@ -30,9 +30,10 @@ def follow_task_progress(inbox: str, live: LiveDatabase, merge: Merge) -> DataSt
     stream = merge.select(read_inbox(live.spark, inbox, SCHEMAS[TASKS]))
     live.ensure({PROGRESS.name: stream.drop(SHARD).schema, QUARANTINE: stream.schema})
     has_key = F.isnotnull("rid") & F.isnotnull("target_id")
+    offset = merge.offset(KEY_OFFSET)
 
     def step(batch: DataFrame, release: Release) -> Release:
-        saves = offset_keys(batch.where(has_key), ["rid"], merge.offset(KEY_OFFSET)).drop(SHARD)
+        saves = offset_keys(batch.where(has_key), ["rid"], offset).drop(SHARD)
         return PROGRESS.upsert(live, release, saves).appending(live.stage({QUARANTINE: batch.where(~has_key)}))
 
     return exactly_once(stream, live, step)
@@ -42,7 +43,7 @@ def stream_upsert_mentor_targets(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
 ) -> DataFrame:
     """Stream both servers' saves into one merged table of current task progress."""
-    inbox, live = fresh_folder(spark, "inbox"), LiveDatabase.at_or_fresh(spark, target, "progress")
+    inbox, live = fresh_folder(spark, "inbox"), replay_target(spark, target)
     replay(follow_task_progress(inbox, live, merge), {inbox: merge.select(read_table(spark, source, TASKS))})
     return PROGRESS.read(live.current())
 
@@ -79,6 +80,6 @@ def stream_link_targets(spark: SparkSession, source: str, *, target: str | None
     """Stream all servers' tasks and relations, and list the tasks that found their relation."""
     tasks, relations = read_table(spark, source, TASKS), read_table(spark, source, RELATIONS)
     task_inbox, relation_inbox = fresh_folder(spark, "inbox"), fresh_folder(spark, "inbox")
-    live = LiveDatabase.at_or_fresh(spark, target, "links")
+    live = replay_target(spark, target)
     replay(follow_task_links(task_inbox, relation_inbox, live), {task_inbox: tasks, relation_inbox: relations})
     return shard_first(live.current().read(RELEASED))

@@ -8,16 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.game import SCHEMAS
 from shardfold.merge import SHARD
+from shardfold.runtime import input_bytes
 from shardfold.session import twin_session
 from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
-from shardfold.streaming.inbox import read_inbox, replay
+from shardfold.streaming.inbox import read_inbox, replay, replay_target
 from shardfold.streaming.sink import KeyedTable, exactly_once
 
 # A name's number of copies only grows, so it tells which version of the name's row is the newest.
 NAME_CLASHES = KeyedTable("name_clashes", key=("name",), newest_by=("copies",))
 
+_INPUT_BYTES_PER_PARTITION = 256 * 2**20
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,14 +28,17 @@ _STATE_ON_DISK = {
 }
 
 
-def follow_name_clashes(inbox: str, live: LiveDatabase) -> DataStreamWriter:
+def follow_name_clashes(inbox: str, live: LiveDatabase, state_partitions: int | None = None) -> DataStreamWriter:
     """Keep in `name_clashes` the names that are taken on several servers, each with its earliest holder.
 
     The state holds one small row for every name ever seen, and a batch touches only its own names.
     As that can outgrow the heap, it is kept in RocksDB unless the session names another store.
+    `state_partitions` defaults to the session's shuffle partitions, and is fixed by the first start.
     """
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if live.spark.conf.get(key, None) is None}
-    stream = read_inbox(twin_session(live.spark, unset), inbox, SCHEMAS["player"]).where("name IS NOT NULL")
+    settings = {key: live.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    stream = read_inbox(twin_session(live.spark, settings), inbox, SCHEMAS["player"]).where("name IS NOT NULL")
     holder = F.struct(F.isnull("created_at").alias("undated"), "created_at", SHARD, "id")
     names = stream.groupBy("name").agg(
         F.count("*").alias("copies"),
@@ -51,6 +56,8 @@ def follow_name_clashes(inbox: str, live: LiveDatabase) -> DataStreamWriter:
 
 def stream_name_clashes(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Stream all servers' characters, and list the names that more than one server has."""
-    inbox, live = fresh_folder(spark, "inbox"), LiveDatabase.at_or_fresh(spark, target, "names")
-    replay(follow_name_clashes(inbox, live), {inbox: read_table(spark, source, "player")})
+    inbox, live = fresh_folder(spark, "inbox"), replay_target(spark, target)
+    players = read_table(spark, source, "player")
+    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(players) // _INPUT_BYTES_PER_PARTITION)
+    replay(follow_name_clashes(inbox, live, partitions), {inbox: players})
     return NAME_CLASHES.read(live.current())

@@ -14,7 +14,7 @@ from shardfold.session import twin_session
 from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
-from shardfold.streaming.inbox import read_inbox, replay
+from shardfold.streaming.inbox import read_inbox, replay, replay_target
 from shardfold.streaming.sink import QUARANTINE, exactly_once, narrowed_for
 
 WEALTH = "wealth"
@@ -38,7 +38,7 @@ def stream_append_wealth(
 ) -> DataFrame:
     """Stream the absorbed server's records into the primary's, and list every record with its `outcome`."""
     wealth = merge.select(read_table(spark, source, WEALTH))
-    inbox, live = fresh_folder(spark, "inbox"), LiveDatabase.at_or_fresh(spark, target, "wealth")
+    inbox, live = fresh_folder(spark, "inbox"), replay_target(spark, target)
     replay(follow_wealth(inbox, live, keep_primary(wealth, merge)), {inbox: wealth.where(~merge.from_primary())})
     release = live.current()
     merged = release.read(WEALTH).withColumn("outcome", F.when(merge.from_primary(), "primary").otherwise("appended"))
@@ -65,6 +65,6 @@ def follow_daily_totals(inbox: str, live: LiveDatabase) -> DataStreamWriter:
 
 def stream_daily_control_totals(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Stream all servers' records, and give the daily row counts and gold totals to reconcile a migration with."""
-    inbox, live = fresh_folder(spark, "inbox"), LiveDatabase.at_or_fresh(spark, target, "totals")
+    inbox, live = fresh_folder(spark, "inbox"), replay_target(spark, target)
     replay(follow_daily_totals(inbox, live), {inbox: read_table(spark, source, WEALTH)})
     return live.current().read(DAILY_TOTALS)

@@ -43,6 +43,11 @@ def test_loose_collation_decomposes_lowers_and_trims(table):
     assert_rows(keys, [(None, None), *((text, fold(text)) for text in texts)])
 
 
+def test_rows_can_be_grouped_by_the_loose_key_directly(table):
+    counts = table("text string", None, "É", "e ").groupBy(Collation.LOOSE.key("text")).count()
+    assert_rows(counts, [(None, 1), ("e", 2)])
+
+
 def test_text_ids_sort_by_their_leading_number(table):
     ascending = ["", "abc", "2", "9", "10", "0012", "12", "12a", "9" * 50, "1" + "0" * 50]
     ordered = table("text string", *reversed(ascending)).orderBy(*numeric_order("text"))

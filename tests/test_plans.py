@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shardfold.cli import main
-from shardfold.game import KEYS, PAIR_MERGE, POLICY
+from shardfold.game import KEYS, PAIR_MERGE, POLICY, RENAME_NOTICE
 from shardfold.jobs import databases, ids, pools, repairs, runbook
 from shardfold.merge import Merge
 from shardfold.operators.checks import CountMismatch
@@ -22,7 +22,7 @@ from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Entry, Policy, PolicyError
 from shardfold.plans.publish import publish_merge
 from shardfold.plans.resume import ResumableMerge
-from shardfold.plans.rules import Rule
+from shardfold.plans.rules import AddLetters, Default, Rule
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.releases import LiveDatabase
 from shardfold.sources.shards import Fleet, export_shards, open_fleet, read_shard, write_shard
@@ -116,6 +116,14 @@ def test_a_faulty_policy_is_rejected_before_anything_is_written(spark, awkward,
     assert not (tmp_path / "merged").exists()
 
 
+def test_generated_letters_take_the_policys_defaults_for_unknown_columns(spark, table):
+    rule = AddLetters(RENAME_NOTICE, defaults=(Default("priority", "5"),))
+    policy = Policy.from_json(Policy((Entry(("letters",), rule),)).to_json())
+    fleet = Fleet({"letters": table("shard int, id string, priority int, note string")})
+    letters = plan_merge(spark, fleet, PAIR_MERGE, policy).merged("letters")
+    assert_rows(letters, [(1, "1706702400000", 5, None), (3, "1706702400001", 5, None)])
+
+
 def test_deliveries_cannot_be_merged_without_the_guilds(spark, awkward):
     with pytest.raises(PolicyError, match="tong must be merged too"):
         plan_merge(spark, open_fleet(spark, awkward.folder, tables=["letters_player"]), PAIR_MERGE, POLICY)

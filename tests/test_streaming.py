@@ -90,6 +90,12 @@ def test_a_late_save_does_not_replace_a_newer_one(spark, tmp_path):
     assert live.current().read(QUARANTINE).count() == 3
 
 
+def test_a_replay_refuses_a_database_that_is_in_use(spark, table, awkward, tmp_path):
+    LiveDatabase(spark, str(tmp_path)).ensure({"wealth": table("n int", 1)})
+    with pytest.raises(FileExistsError):
+        wealth.stream_append_wealth(spark, awkward.folder, target=str(tmp_path))
+
+
 def test_upserts_are_compacted(spark, table, tmp_path):
     live, keyed = LiveDatabase(spark, str(tmp_path)), KeyedTable("t", ("key",), ("version",), compact_at=2)
     release = live.ensure({"t": table("key int, version int").schema})
