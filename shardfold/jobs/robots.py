@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shardfold.functions.text import has_prefix
 from shardfold.game import FLEET_MERGE, ROBOT_PREFIX
 from shardfold.merge import SHARD, Merge
+from shardfold.runtime import partitions_for
 from shardfold.sources.database import read_table
 
 # Stands for a null statistic. It lies below the logarithm of any 64-bit value, so a tree can split it off.
@@ -28,7 +29,9 @@ def learn_robot_rows(spark: SparkSession, source: str, *, merge: Merge = FLEET_M
     others = standings.where(~merge.from_primary())
     if training.select("label").distinct().count() < 2:
         return others.select(SHARD, "player_id", "is_robot", F.lit(0.5).alias("robot_score"))
-    forest = RandomForestClassifier(numTrees=30, maxDepth=5, seed=1).fit(training)
+    # The primary's rows may lie in few files. A fixed order also makes each tree draw the same rows on a retry.
+    spread = training.repartition(partitions_for(training), "player_id").sortWithinPartitions("player_id")
+    forest = RandomForestClassifier(numTrees=30, maxDepth=5, seed=1).fit(spread)
     score = F.least(vector_to_array(F.col("probability"))[1], F.lit(1.0))
     return forest.transform(others).select(SHARD, "player_id", "is_robot", score.alias("robot_score"))
 

@@ -39,6 +39,8 @@ def prepare(fleet: Fleet, merge: Merge) -> Fleet:
 
     These repairs work shard by shard, so they come before a merge and are not for its result.
     """
+    if merge.absorbed_before:
+        raise ValueError("preparing would renumber and tag again the rows that the primary has absorbed before")
     tables = fleet.transformed(merge.select).tables
     owned = drop_orphans(tables["player_fashion"], "player_id", tables["player"], "id", merge.collation)
     wardrobes, wealth = together(

@@ -17,7 +17,7 @@ from shardfold.operators.changes import AFTER, BEFORE
 from shardfold.operators.combine import conform
 from shardfold.plans.policy import Policy, PolicyError
 from shardfold.plans.rules import Rule, Skip
-from shardfold.runtime import together
+from shardfold.runtime import concurrently
 from shardfold.sources.database import Database
 from shardfold.sources.shards import Fleet
 
@@ -131,13 +131,19 @@ class MergePlan:
     def write(self, database: Database) -> None:
         """Store every merged table, emptied ones included."""
         database.require_free(self.outputs)
-        writes = [partial(self._write_table, database, name) for name in self.separate_tables if name in self.outputs]
-        if packed := [name for name in self.packed_tables if name in self.outputs]:
-            writes.insert(0, lambda: database.write_packed(packed, self.merged_packed()))
-        together(self.spark, *writes)
-
-    def _write_table(self, database: Database, name: str) -> None:
-        database.write(name, self.merged(name))
+        concurrently(self.spark, partial(self.write_unit, database), self.units())
+
+    def units(self) -> list[tuple[str, ...]]:
+        """The merged tables, grouped by the Spark job that writes them: the packed ones together, the others alone."""
+        packed = tuple(name for name in self.packed_tables if name in self.outputs)
+        separate = [(name,) for name in self.separate_tables if name in self.outputs]
+        return [packed, *separate] if packed else separate
+
+    def write_unit(self, database: Database, unit: tuple[str, ...]) -> None:
+        if unit[0] in self.packed_tables:
+            database.write_packed(unit, self.merged_packed())
+        else:
+            database.write(unit[0], self.merged(unit[0]))
 
     def _judged_and_changed(self, rows: DataFrame, rule: Rule) -> DataFrame:
         """All rows with their new values and with `_kept`. A rewrite needs to see those that won't be kept, too."""

@@ -12,7 +12,7 @@ from shardfold.plans.accounting import expected_counts
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Policy
 from shardfold.sources import files
-from shardfold.sources.releases import LiveDatabase, Release
+from shardfold.sources.releases import LiveDatabase, Release, StoredTable
 from shardfold.sources.shards import open_fleet
 
 
@@ -52,12 +52,14 @@ class ResumableMerge:
         merge = Merge.from_json(record.notes["merge"])
         fleet = open_fleet(self.spark, record.notes["source"], merge.shards, record.notes["tables"])
         plan = plan_merge(self.spark, fleet, merge, Policy.from_json(record.notes["policy"]))
-        for name in plan.outputs:
-            if name not in record.tables:
-                written = self.journal.stage({name: plan.merged(name)})
-                yield f"wrote {name}"
+        for unit in plan.units():
+            if not record.tables.keys() >= set(unit):
+                staging = self.journal.staging()
+                plan.write_unit(staging, unit)
+                yield f"wrote {', '.join(unit)}"
+                written = {name: StoredTable(plan.fleet.schema(name), (staging.folder(name),)) for name in unit}
                 record = self.journal.publish(record.replacing(written))
-                yield f"finished {name}"
+                yield f"finished {', '.join(unit)}"
         require_matching_counts(reconcile_counts(expected_counts(plan), record.row_counts()))
         self.target.publish(self.target.current().replacing(record.tables).noting(merged_by=self.journal.location))
         yield "published"

@@ -17,6 +17,7 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 12
+_BYTES_PER_PARTITION = 128 * 2**20
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
@@ -64,3 +65,8 @@ def input_bytes(rows: DataFrame) -> int:
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether everything that `rows` reads, taken together, is within Spark's broadcast threshold."""
     return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count that uses every core and grows with a stored table, for work that Spark can't resize."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // _BYTES_PER_PARTITION)

@@ -11,6 +11,7 @@ from shardfold.jobs.tables import shard_first
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.keys import offset_keys
 from shardfold.operators.lookup import Lookup, attach
+from shardfold.runtime import together
 from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release, StoredTable
 from shardfold.sources.workspace import fresh_folder
@@ -34,7 +35,12 @@ def follow_task_progress(inbox: str, live: LiveDatabase, merge: Merge) -> DataSt
 
     def step(batch: DataFrame, release: Release) -> Release:
         saves = offset_keys(batch.where(has_key), ["rid"], offset).drop(SHARD)
-        return PROGRESS.upsert(live, release, saves).appending(live.stage({QUARANTINE: batch.where(~has_key)}))
+        upserted, set_aside = together(
+            live.spark,
+            lambda: PROGRESS.upsert(live, release, saves),
+            lambda: live.stage({QUARANTINE: batch.where(~has_key)}),
+        )
+        return upserted.appending(set_aside)
 
     return exactly_once(stream, live, step)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.game import SCHEMAS
 from shardfold.merge import SHARD
-from shardfold.runtime import input_bytes
+from shardfold.runtime import partitions_for
 from shardfold.session import twin_session
 from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release
@@ -19,12 +19,13 @@ from shardfold.streaming.sink import KeyedTable, exactly_once
 # A name's number of copies only grows, so it tells which version of the name's row is the newest.
 NAME_CLASHES = KeyedTable("name_clashes", key=("name",), newest_by=("copies",))
 
-_INPUT_BYTES_PER_PARTITION = 256 * 2**20
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for a metric costs an extra read on every update.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,6 +59,5 @@ def stream_name_clashes(spark: SparkSession, source: str, *, target: str | None
     """Stream all servers' characters, and list the names that more than one server has."""
     inbox, live = fresh_folder(spark, "inbox"), replay_target(spark, target)
     players = read_table(spark, source, "player")
-    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(players) // _INPUT_BYTES_PER_PARTITION)
-    replay(follow_name_clashes(inbox, live, partitions), {inbox: players})
+    replay(follow_name_clashes(inbox, live, partitions_for(players)), {inbox: players})
     return NAME_CLASHES.read(live.current())

@@ -287,7 +287,7 @@ def repair_garbled_mail(tables: Tables) -> Iterator[tuple]:
 def wealth_fingerprints(tables: Tables) -> list[tuple]:
     checksums = defaultdict(list)
     for row in tables["wealth"]:
-        text = "{player_id}|{wealth_id}|{gold}|{time_id}|{create_time:%Y-%m-%d %H:%M:%S}".format(**row)
+        text = "{player_id}|{wealth_id}|{gold}|{time_id}|".format(**row) + row["create_time"].isoformat(" ", "seconds")
         checksums[row["shard"], row["create_time"].date()].append(zlib.crc32(text.encode()))
     return [(*key, len(values), sum(values)) for key, values in checksums.items()]
 

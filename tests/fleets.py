@@ -78,6 +78,7 @@ POOLS = [0.0, 0.9, -0.5, 5.9, 7.9, 12.0, 100.5, -5.2, 1e300, float("nan"), float
 SMALL = [-1, 0, 1, 2]
 # Among these are an hour that the tests' time zone repeats, and one that it skips.
 TIMES = [
+    datetime(1, 1, 1),
     datetime(2023, 8, 1),
     datetime(2023, 11, 5, 1, 30),
     datetime(2024, 1, 31, 12),
@@ -121,7 +122,7 @@ def _awkward_shard(shard: int, draw: random.Random) -> dict[str, list[tuple]]:
         "user_account": keyed(USERNAMES, TEXTS, TIMES),
         "tong": keyed(range(24), NAMES, players, NAMES, TEXTS, TIMES),
         "letters": keyed(LETTER_IDS, SMALL, TIMES, TEXTS, TEXTS, SMALL, JSON_TEXTS, SMALL, TIMES, TIMES, TEXTS, SMALL),
-        "letters_player": repeated(80, players, LETTER_IDS, SMALL[1:], TIMES[2:]),
+        "letters_player": repeated(80, players, LETTER_IDS, SMALL[1:], TIMES[3:]),
         "money_tree_reward": keyed(TEXT_IDS, POOLS, JSON_TEXTS),
         "wealth": [
             (key, *map(draw.choice, (players, SMALL, [-5, 0, 2**31 - 1], SMALL, TIMES)))

@@ -59,6 +59,17 @@ def test_a_mass_of_identical_rows_is_split_at_run_time(cluster):
     assert "skew=true" in final_plan(attach(rows, Lookup(rows.groupBy("key").count(), {"key": "key"})))
 
 
+def test_a_salted_join_gives_the_same_rows_after_shuffle_output_is_lost(cluster):
+    rows = skewed(cluster).repartition(7, "id")
+    joined = attach(rows, Lookup(rows.groupBy("key").count(), {"key": "key"}))
+    before = sorted(joined.collect())
+    environment = cluster._jvm.org.apache.spark.SparkEnv.get()
+    outputs = environment.mapOutputTracker()
+    for shuffle in sorted(map(int, outputs.shuffleStatuses().keys().mkString(",").split(",")))[-4:]:
+        outputs.unregisterMapOutput(shuffle, 0, environment.blockManager().blockManagerId())
+    assert sorted(joined.collect()) == before
+
+
 def test_numbering_a_group_that_spans_many_tasks_equals_a_window(cluster):
     rows, order = skewed(cluster), F.xxhash64("id")
     expected = rows.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy(order)).cast("bigint"))
