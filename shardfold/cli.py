@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -21,6 +22,10 @@ from shardfold.session import build_session
 from shardfold.sources import files
 from shardfold.sources.catalog import SqlConnection
 
+# Exit statuses, beside 0 for success and 1 for a crash.
+BAD_REQUEST = 2
+NOT_PUBLISHED = 3
+
 # The options of jobs whose default doesn't reveal how to parse them.
 _OPTIONS = {
     "target": {"help": "where to store the job's tables (default: a fresh folder under spark.checkpoint.dir)"},
@@ -30,16 +35,20 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it reports that it refused to publish."""
+    """Run one job and return the exit status."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = given.run(build_session(), given)
+    try:
+        result = given.run(build_session(), given)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
+        print(f"shardfold: {type(error).__name__}: {error}", file=sys.stderr)
+        return BAD_REQUEST
     if given.output:
         result.write.parquet(given.output)
     else:
         result.show(100, truncate=60)
     refused = "published" in result.columns and not result.where("NOT published").isEmpty()
-    return int(refused)
+    return NOT_PUBLISHED if refused else 0
 
 
 def build_parser() -> ArgumentParser:

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's JSON reader accepts more than RFC 8259 does unless it is told not to.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
+# Left to itself, Spark's JSON reader accepts more than RFC 8259 does, and sets limits of its own.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
+}
 _SPACE = r"[ \t\r\n]*+"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
@@ -44,11 +49,12 @@ def json_array_problem(text: Column) -> Column:
 
 
 def _is_json(text: Column) -> Column:
-    # The reader stops after one value and overlooks trailing junk. So the text goes into an array
-    # in front of its own digest, which comes out second only if the text is exactly one value.
-    seal = F.md5(text)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
-    return F.get(parsed, 1).eqNullSafe(seal)
+    # The reader stops after one value and overlooks trailing junk. So the text is set into an object,
+    # as a field and as an array element, ahead of its own digest. Only a single, complete value is
+    # valid in both places and lets the reader get through to the digest.
+    digest = F.md5(text)
+    framed = F.concat(F.lit('{"a":'), text, F.lit(',"b":['), text, F.lit('],"digest":"'), digest, F.lit('"}'))
+    return F.from_json(framed, "digest string", _STRICT)["digest"].eqNullSafe(digest)
 
 
 def integer_records(text: Column, fields: Sequence[str]) -> Column:

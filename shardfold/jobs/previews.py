@@ -6,52 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.functions.json_text import concat_json_arrays
-from shardfold.game import (
-    FLEET_MERGE,
-    KEY_OFFSET,
-    KEYS,
-    LOOSE_PAIR_MERGE,
-    PAIR_MERGE,
-    POLICY,
-    RENAME_NOTICE,
-    ROBOT_PREFIX,
-)
+from shardfold.game import FLEET_MERGE, KEY_OFFSET, LOOSE_PAIR_MERGE, PAIR_MERGE, POLICY, RENAME_NOTICE, ROBOT_PREFIX
 from shardfold.jobs.tables import read_tables
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators import checks, combine, filters, guilds, keys, names, notices, orphans, pools
 from shardfold.plans.accounting import expected_counts
 from shardfold.plans.engine import plan_merge
-from shardfold.plans.publish import stage_and_publish
 from shardfold.plans.rules import Reset
-from shardfold.sources.database import ROW_COUNT, FolderDatabase, read_table, unpack
-from shardfold.sources.releases import LiveDatabase
-from shardfold.sources.shards import PACKED, Fleet, open_fleet, read_shard, write_shard
-
-
-def primary_table_sizes(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
-    """Discover the keyed tables and count the primary's rows in each."""
-    shard = read_shard(FolderDatabase(spark, source), merge.primary, KEYS)
-    return checks.count_rows({name: filters.keep_primary(rows, merge) for name, rows in shard.tables.items()})
-
-
-def back_up_primary(
-    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
-) -> DataFrame:
-    """Store the primary's keyed tables as a database of its own, and count what was stored."""
-    database = FolderDatabase.at_or_fresh(spark, target, "backup")
-    stored = write_shard(open_fleet(spark, source, [merge.primary], KEYS).shard(merge.primary), database)
-    return database.row_counts(stored.tables)
-
-
-def publish_mentor_tables(
-    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
-) -> DataFrame:
-    """Stage the merged mentor relations and tasks, and publish the two together if counts and keys are sound."""
-    tables = read_tables(spark, source, ["master_relation", "master_daily_target"])
-    plan = plan_merge(spark, Fleet(tables), merge, POLICY)
-    merged, unique = {name: plan.merged(name) for name in tables}, {"master_relation": KEYS["master_relation"]}
-    live = LiveDatabase.at_or_fresh(spark, target, "live")
-    return stage_and_publish(live, merged, expected_counts(plan), unique, merge.collation)
+from shardfold.sources.database import ROW_COUNT, read_table, unpack
+from shardfold.sources.shards import PACKED, Fleet
 
 
 def kept_counters(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:

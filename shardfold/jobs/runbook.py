@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.game import KEYS, PAIR_MERGE, POLICY, PREPARED_KEYS
+from shardfold.jobs.databases import choose_policy
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE, change_kind
 from shardfold.operators.checks import count_rows
 from shardfold.operators.filters import keep_primary
 from shardfold.operators.keys import OLD_ID, ROW_POSITION, rekey_sequential, tag_shard
 from shardfold.operators.orphans import drop_orphans
+from shardfold.plans.accounting import expected_counts
 from shardfold.plans.change_logs import apply_logs, primary_changes, restore, undo_log
 from shardfold.plans.engine import MergePlan, plan_merge
-from shardfold.plans.publish import publish_merge
+from shardfold.plans.publish import publish_merge, stage_and_publish
 from shardfold.plans.resume import ResumableMerge
 from shardfold.runtime import concurrently, together, union_all
 from shardfold.sources.database import ROW_COUNT, FolderDatabase
@@ -26,12 +28,19 @@ from shardfold.sources.workspace import fresh_folder, materialize
 
 
 def prepare_merge_publish(
-    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    merge: Merge = PAIR_MERGE,
+    policy_file: str | None = None,
 ) -> DataFrame:
     """Run the whole runbook: repair each server, merge into staging, check, and publish only a sound database."""
-    plan = plan_merge(spark, prepare(open_fleet(spark, source, merge.shards), merge), merge, POLICY)
-    report = publish_merge(LiveDatabase.at_or_fresh(spark, target, "live"), plan, PREPARED_KEYS)
-    return report.where(F.col(TABLE).isin(*PREPARED_KEYS))
+    policy = choose_policy(spark, policy_file)
+    plan = plan_merge(spark, prepare(open_fleet(spark, source, merge.shards), merge), merge, policy)
+    keys = {name: key for name, key in PREPARED_KEYS.items() if name in plan.outputs}
+    report = publish_merge(LiveDatabase.at_or_fresh(spark, target, "live"), plan, keys)
+    return report.where(F.col(TABLE).isin(list(keys)))
 
 
 def prepare(fleet: Fleet, merge: Merge) -> Fleet:
@@ -52,6 +61,17 @@ def prepare(fleet: Fleet, merge: Merge) -> Fleet:
     return fleet.replacing({"player_fashion": wardrobes, "wealth": wealth, "user_account": accounts})
 
 
+def publish_mentor_tables(
+    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
+) -> DataFrame:
+    """Stage the merged mentor relations and tasks, and publish the two together if counts and keys are sound."""
+    plan = _plan(spark, source, merge, ["master_relation", "master_daily_target"])
+    merged = {name: plan.merged(name) for name in plan.outputs}
+    keys = {name: KEYS[name] for name in plan.outputs if name in KEYS}
+    live = LiveDatabase.at_or_fresh(spark, target, "live")
+    return stage_and_publish(live, merged, expected_counts(plan), keys, merge.collation)
+
+
 def refuse_conflicting_merge(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
 ) -> DataFrame:
@@ -65,7 +85,12 @@ def refuse_conflicting_merge(
 
 
 def resumable_merge(
-    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    merge: Merge = PAIR_MERGE,
+    policy_file: str | None = None,
 ) -> DataFrame:
     """Merge all tables into a live database under a journal, and give their sizes. After a failure, run it again.
 
@@ -73,7 +98,7 @@ def resumable_merge(
     """
     run = ResumableMerge(spark, target or fresh_folder(spark, "live"))
     if not run.has_begun():
-        run.begin(source, merge, POLICY)
+        run.begin(source, merge, choose_policy(spark, policy_file))
     run.finish()
     return run.target.current().row_counts()
 

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.jobs.tables import SOURCE_COLUMN, column_values, read_tables
-from shardfold.merge import SHARD
+from shardfold.merge import SHARD, TABLE
 from shardfold.operators.combine import sum_together
 from shardfold.operators.orphans import drop_orphans
 from shardfold.operators.pairs import PAIR, pair_up, shared_values
 from shardfold.operators.sketches import distinct_sketches, heavy_hitters, quantile_cuts
-from shardfold.sources.database import FolderDatabase, read_table
+from shardfold.runtime import union_all
+from shardfold.sources.database import ROW_COUNT, FolderDatabase, read_table
+from shardfold.sources.shards import open_fleet
+
+
+def table_sizes(spark: SparkSession, source: str) -> DataFrame:
+    """Discover the source's tables, and count each server's rows in those where it has any."""
+    labelled = open_fleet(spark, source).labelled()
+    rows = union_all(table.select(SHARD, TABLE) for table in labelled)
+    return rows.groupBy(SHARD, TABLE).agg(F.count("*").alias(ROW_COUNT))
 
 
 def shard_pair_overlap(spark: SparkSession, source: str) -> DataFrame:

@@ -16,8 +16,6 @@ def number_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Colum
     The rows are sorted into ranges, so a large group spans many tasks, and each task counts its own
     rows. Adding the size of the group's earlier slices turns those counts into positions. The sorted
     rows are written before they are used twice, so positions stay put if an executor is lost.
-
-    The `within` columns must not be null.
     """
     sort_keys = {f"_order{index}": key for index, key in enumerate(order_by)}
     ranked = materialize(
@@ -27,10 +25,10 @@ def number_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Colum
         .withColumns({"_slice": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()})
         .drop(*sort_keys),
         "ranked",
-    )
-    slices = ranked.groupBy(*within, "_slice").agg(F.min("_counter").alias("_first"), F.count("*").alias("_size"))
-    earlier_rows = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice")) - F.col("_size")
+    ).withColumn("_group", F.struct(*within))
+    slices = ranked.groupBy("_group", "_slice").agg(F.min("_counter").alias("_first"), F.count("*").alias("_size"))
+    earlier_rows = F.sum("_size").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("_size")
     # Once written, this table has a known size, and Spark broadcasts it when the groups are few.
-    shifts = materialize(slices.select(*within, "_slice", (earlier_rows - F.col("_first")).alias("_shift")), "shifts")
+    shifts = materialize(slices.select("_group", "_slice", (earlier_rows - F.col("_first")).alias("_shift")), "shifts")
     position = F.col("_counter") + F.col("_shift") + 1
-    return ranked.join(shifts, [*within, "_slice"]).select(*rows.columns, position.alias(name))
+    return ranked.join(shifts, ["_group", "_slice"]).select(*rows.columns, position.alias(name))

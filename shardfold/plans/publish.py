@@ -12,12 +12,11 @@ from shardfold.functions.collation import Collation
 from shardfold.merge import TABLE
 from shardfold.operators.checks import Keys, duplicate_values, key_values, reconcile_counts, require_matching_counts
 from shardfold.operators.combine import sum_together
-from shardfold.plans.accounting import expected_counts
+from shardfold.plans.accounting import write_and_count
 from shardfold.plans.engine import MergePlan
-from shardfold.runtime import together
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.releases import LiveDatabase, Release, StoredTable
-from shardfold.sources.workspace import materialize, save
+from shardfold.sources.workspace import save
 
 
 def stage_and_publish(
@@ -41,11 +40,7 @@ def stage_and_publish(
 def publish_merge(live: LiveDatabase, plan: MergePlan, keys: Keys) -> DataFrame:
     """`stage_and_publish` for all tables of a merge."""
     base, staging = live.current(), live.staging()
-    _, expected = together(
-        plan.spark,
-        lambda: plan.write(staging),
-        lambda: materialize(expected_counts(plan), "expected"),
-    )
+    expected = write_and_count(plan, staging)
     schemas = {name: plan.fleet.schema(name) for name in plan.outputs}
     return _publish_if_sound(live, base, staging, schemas, expected, keys, plan.merge.collation)
 

@@ -109,8 +109,10 @@ class FolderDatabase(Database):
 
     def locate(self, name: str) -> str:
         """Where the table of this name is stored."""
-        folder = self.folder(name)
-        return folder if files.exists(self.spark, folder) else f"{self.location}/{name}.parquet"
+        for location in (self.folder(name), f"{self.location}/{name}.parquet"):
+            if files.exists(self.spark, location):
+                return location
+        raise FileNotFoundError(f"{self.location} has no table {name}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.locate(name))
@@ -123,6 +125,7 @@ class FolderDatabase(Database):
         return reader.parquet(*map(self.folder, names)).fillna("", TABLE).select(*like.columns)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
+        self.require_free([name])
         return save(rows, self.folder(name))
 
     def write_packed(self, names: Collection[str], packed: DataFrame) -> None:

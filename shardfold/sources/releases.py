@@ -71,8 +71,7 @@ class Release:
     def _scan(self, table: StoredTable, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], table.schema)
-        # Listing recursively stops Spark from reading the folder names as partition columns.
-        return self.spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(table.schema).parquet(*folders)
 
     def replacing(self, tables: Mapping[str, StoredTable]) -> Release:
         return replace(self, tables={**self.tables, **tables})

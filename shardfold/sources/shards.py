@@ -83,6 +83,10 @@ class Fleet:
         """The tables as `of` takes them, with the packed table under its own name."""
         return dict(self.tables) if self.packed is None else {**self.tables, PACKED: self.packed}
 
+    def labelled(self) -> list[DataFrame]:
+        """The stored tables, each with a `table_name` column as the packed one has."""
+        return [rows if name == PACKED else rows.withColumn(TABLE, F.lit(name)) for name, rows in self.stored.items()]
+
     @cached_property
     def _packed_holders(self) -> dict[str, list[int]]:
         if self.packed is None:
@@ -163,9 +167,8 @@ def export_shards(spark: SparkSession, fleet: Fleet, root: str) -> dict[int, Fol
     if files.children(spark, root):
         raise FileExistsError(f"{root} is not empty")
     # Jobs that write under one root share its commit folder, so they have to take turns.
-    for name, rows in fleet.stored.items():
-        labelled = rows if name == PACKED else rows.withColumn(TABLE, F.lit(name))
-        labelled.write.mode("append").partitionBy(SHARD, TABLE).parquet(root)
+    for rows in fleet.labelled():
+        rows.write.mode("append").partitionBy(SHARD, TABLE).parquet(root)
     databases = shard_databases(spark, root)
     for number, database in databases.items():
         without_rows = set(replace(fleet, packed=None).names([number])) - set(database.names())

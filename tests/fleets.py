@@ -155,6 +155,14 @@ class Dataset:
             pq.write_table(pa.Table.from_pylist(tables.get(name, []), arrow_schema(name)), folder / f"{name}.parquet")
         return cls(folder)
 
+    def partitioned_copy(self, folder: Path) -> str:
+        """The same rows backwards, in a folder per shard and in several files, as a cluster would hold them."""
+        for name, rows in self.tables.items():
+            for part in (rows[::-2], rows[-2::-2]):
+                table = pa.Table.from_pylist(part, arrow_schema(name))
+                pq.write_to_dataset(table, folder / f"{name}.parquet", partition_cols=["shard"])
+        return str(folder)
+
     @cached_property
     def tables(self) -> dict[str, list[dict]]:
         return {name: pq.read_table(f"{self.folder}/{name}.parquet").to_pylist() for name in LAYOUTS}

@@ -90,6 +90,13 @@ def test_json_check_agrees_with_a_strict_parser(table, damaged_json):
     assert_rows(checked, [(text, brute_force.json_problem(text)) for text in damaged_json])
 
 
+def test_json_check_is_not_fooled_by_fragments_or_put_off_by_size(table):
+    fragments = ['[1],"k":[2]', '1],"k":[2', "[1]}", '{"k":[1]', '"open', '[1],"digest":"0"}']
+    huge = ["[" * 5000 + "]" * 5000, f"[{'9' * 5000}]"]
+    problems = table("text string", *fragments, *huge).select(json_array_problem(F.col("text")))
+    assert_rows(problems, ["malformed"] * len(fragments) + [None] * len(huge))
+
+
 def test_integer_records_agree_with_a_strict_parser(table, damaged_json):
     long_list = json.dumps([{"am": 1, "spId": 2, "note": '"\\' * 20_000}] + [{"am": n, "spId": 3} for n in range(5000)])
     texts = table("text string", long_list, *damaged_json)

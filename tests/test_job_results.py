@@ -33,17 +33,19 @@ def dataset(request, datasets):
 
 
 @pytest.fixture(scope="module")
-def result_of(request, dataset, awkward, spark, large_spark):
+def result_of(request, dataset, awkward, spark, large_spark, tmp_path_factory):
     """Runs the selected jobs a few at a time, as they are too small to keep a machine busy one by one.
 
-    The awkward tables go through the session that treats them as large, so both kinds of join are covered.
+    The awkward tables are treated as large: they are partitioned by shard, and their joins are salted.
     """
-    session = large_spark if dataset is awkward else spark
+    session, source = spark, dataset.folder
+    if dataset is awkward:
+        session, source = large_spark, dataset.partitioned_copy(tmp_path_factory.mktemp("partitioned"))
     parametrized = (item for item in request.session.items if hasattr(item, "callspec"))
     selected = dict.fromkeys(item.callspec.params.get("job") for item in parametrized)
 
     def run(job: str):
-        return JOBS[job](session, dataset.folder).toArrow()
+        return JOBS[job](session, source).toArrow()
 
     pool = ThreadPoolExecutor(4)
     started = {job: pool.submit(run, job) for job in selected if job in JOBS}

@@ -14,6 +14,7 @@ from shardfold.functions.collation import Collation
 from shardfold.game import LOOSE_PAIR_MERGE, PAIR_MERGE, RENAME_NOTICE
 from shardfold.operators import changes, checks, combine, filters, guilds, keys, names, notices, orphans, pools
 from shardfold.operators.orphans import ForeignKey
+from shardfold.operators.sketches import distinct_sketches
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.quarantine import SiftedTables
 from tests.support import assert_rows
@@ -203,6 +204,11 @@ def test_a_table_on_one_side_only_does_not_reconcile(table):
         checks.require_matching_counts(reconciled)
 
 
+def test_a_shard_without_names_has_an_empty_sketch(table):
+    sketches = distinct_sketches(table("shard int, name string", (1, None), (3, ""), (3, "")), "name", by="shard")
+    assert_rows(sketches.select("shard", F.hll_sketch_estimate("sketch")), [(1, 0), (3, 1)])
+
+
 def test_a_change_log_is_idempotent_and_reversible(table):
     original = [(1, "same"), (2, "old"), (3, "doomed")]
     image = "struct<id: int, name: string>"

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from shardfold.cli import main
+from shardfold.cli import BAD_REQUEST, NOT_PUBLISHED, main
 from shardfold.game import KEYS, PAIR_MERGE, POLICY, RENAME_NOTICE
 from shardfold.jobs import databases, ids, pools, repairs, runbook
 from shardfold.merge import Merge
@@ -240,6 +240,15 @@ def test_the_command_line_passes_the_merge_and_the_jobs_own_options(spark, repai
     assert_rows(letters.select("shard", "id", "title"), [(3, 1000, "Sorry"), (1, 1001, "Sorry")])
 
 
-def test_the_command_line_reports_a_refusal_in_its_exit_status(spark, repairable, tmp_path):
-    assert main(["refuse_conflicting_merge", "--source", repairable.folder, "--output", str(tmp_path / "report")]) == 1
-    assert spark.read.parquet(str(tmp_path / "report")).count() == 3
+def test_the_command_line_tells_a_refusal_from_a_mistake(spark, repairable, tmp_path, capsys):
+    report = str(tmp_path / "report")
+    assert main(["refuse_conflicting_merge", "--source", repairable.folder, "--output", report]) == NOT_PUBLISHED
+    assert spark.read.parquet(report).count() == 3
+    assert main(["merge_players", "--source", str(tmp_path)]) == BAD_REQUEST
+    assert "has no table player" in capsys.readouterr().err
+
+
+def test_a_shard_without_any_rows_draws_a_warning(spark, table, tmp_path, caplog):
+    plan = plan_merge(spark, Fleet({"t": table("shard int", 1, 3)}), replace(PAIR_MERGE, absorbed=(33,)), POLICY)
+    write_and_report(plan, FolderDatabase(spark, str(tmp_path)))
+    assert "[33] have no rows" in caplog.text

@@ -70,8 +70,9 @@ def test_a_salted_join_gives_the_same_rows_after_shuffle_output_is_lost(cluster)
     assert sorted(joined.collect()) == before
 
 
-def test_numbering_a_group_that_spans_many_tasks_equals_a_window(cluster):
-    rows, order = skewed(cluster), F.xxhash64("id")
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_numbering_a_group_that_spans_many_tasks_equals_a_window(cluster, hot_key):
+    rows, order = skewed(cluster, hot_key), F.xxhash64("id")
     expected = rows.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy(order)).cast("bigint"))
     numbered = number_rows(rows, ["key"], [order], "position")
     assert numbered.count() == ROWS

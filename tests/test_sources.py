@@ -64,13 +64,19 @@ def test_a_shard_survives_being_stored(database, table):
 
 def test_a_stored_table_is_never_replaced(database, table):
     database.write("counts", table("n int", 1))
-    with pytest.raises(AnalysisException):
+    with pytest.raises((AnalysisException, FileExistsError)):
         database.write("counts", table("n int", 2))
     with pytest.raises((AnalysisException, FileExistsError)):
         database.write_packed(["counts"], table("table_name string, n int", ("counts", 3)))
     assert_rows(database.read("counts"), [1])
 
 
+def test_a_new_table_cannot_hide_a_source_file_of_its_name(spark, table, tmp_path):
+    table("n int", 1).write.parquet(str(tmp_path / "player.parquet"))
+    with pytest.raises(FileExistsError):
+        FolderDatabase(spark, str(tmp_path)).write("player", table("n int", 2))
+
+
 def test_packed_tables_keep_their_exact_names(spark, table, tmp_path):
     filled, emptied = ["Rank", "rank", "007", "_x", "a/b=%41 *", "驿站", "", "a}b,c"], ["e:m?p[ty]", "..", "null"]
     packed = table("table_name string, n int", *((name, 1) for name in filled))
