@@ -24,9 +24,9 @@ def shards_in(rows: DataFrame) -> list[int]:
     return sorted(row[SHARD] for row in rows.select(SHARD).distinct().collect())
 
 
-def position_in(shards: Sequence[int]) -> Column:
-    """The position of each row's shard in `shards`, counted from 0."""
-    return (F.array_position(F.lit(list(shards)).cast("array<int>"), F.col(SHARD)) - 1).cast("int")
+def position_in(shards: Sequence[int], column: str = SHARD) -> Column:
+    """The position in `shards` of the shard number in a column, counted from 0; -1 if it is not among them."""
+    return (F.array_position(F.lit(list(shards)).cast("array<int>"), F.col(column)) - 1).cast("int")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfold.functions.collation import Collation
@@ -44,14 +44,15 @@ def rename_both_sides(
     If an `owner` has n clashing rows, all of that owner's rows on that side gain n suffixes. With
     `owner=None`, just the clashing rows gain one.
     """
-    return _add_suffixes(rows, side, [_for_clashes(rows, name, owner, side, collation)])
+    return _add_suffixes(rows, side, {name: _clash_counts(rows, name, owner, side, collation)})
 
 
 def rename_secondary_matches(
     rows: DataFrame, column: str, primary: int, side: str = SHARD, collation: Collation = Collation.EXACT
 ) -> DataFrame:
     """Suffix a column on the other sides wherever the primary has the same value."""
-    return _add_suffixes(rows, side, [_for_matches(rows, column, primary, side, collation)])
+    ours, theirs = rows.where(F.col(side) == primary), rows.where(F.col(side) != primary)
+    return ours.unionByName(_add_suffixes(theirs, side, {column: _values_in(ours, column, collation)}))
 
 
 @dataclass(frozen=True)
@@ -104,52 +105,47 @@ def _starts_of_steps(rows: DataFrame, merge: Merge, renaming: GuildRenaming) ->
 
 
 def _after_step(both: DataFrame, step: int, merge: Merge, renaming: GuildRenaming) -> DataFrame:
-    suffixes = []
+    """The guilds with one step's new names. Each side is joined only with the lookups that can change it."""
+    ours, theirs = both.where(F.col(SIDE) == merge.primary), both.where(F.col(SIDE) != merge.primary)
+    names, leaders = {}, {}
     if renaming.name is not None:
         owner = renaming.owner if renaming.by_owner else None
-        suffixes.append(_for_clashes(both, renaming.name, owner, SIDE, merge.collation))
+        names[renaming.name] = _clash_counts(both, renaming.name, owner, SIDE, merge.collation)
     if renaming.leader is not None:
-        suffixes.append(_for_matches(both, renaming.leader, merge.primary, SIDE, merge.collation))
-    if renaming.suffix_primary_once and merge.absorbed_before + step > 1:
-        spared = F.col(SIDE) == merge.primary
-        return both.where(spared).unionByName(_add_suffixes(both.where(~spared), SIDE, suffixes)).drop(SIDE)
-    return _add_suffixes(both, SIDE, suffixes).drop(SIDE)
-
-
-@dataclass(frozen=True)
-class _Suffixes:
-    """The rows for which `applies` holds gain as many suffixes on `column` as `times` looks up."""
-
-    column: str
-    times: Lookup
-    applies: Column
+        leaders[renaming.leader] = _values_in(ours, renaming.leader, merge.collation)
+    if not (renaming.suffix_primary_once and merge.absorbed_before + step > 1):
+        ours = _add_suffixes(ours, SIDE, names)
+    return ours.unionByName(_add_suffixes(theirs, SIDE, names | leaders)).drop(SIDE)
 
 
 def _contested_names(rows: DataFrame, name: str, side: str, collation: Collation) -> Lookup:
+    """One suffix for each name that several sides have."""
     sides = collation.select_keys(rows, name, side).dropna().groupBy(name)
     contested = sides.agg((F.min(side) < F.max(side)).alias("contested")).where("contested")
     return Lookup(contested.select(name, F.lit(1).alias(_TIMES)), {name: name}, collation)
 
 
-def _for_clashes(rows: DataFrame, name: str, owner: str | None, side: str, collation: Collation) -> _Suffixes:
+def _clash_counts(rows: DataFrame, name: str, owner: str | None, side: str, collation: Collation) -> Lookup:
+    """The number of suffixes that a row's name gains."""
     if owner is None:
-        return _Suffixes(name, _contested_names(rows, name, side, collation), F.lit(True))
+        return _contested_names(rows, name, side, collation)
     clashing = find_conflicts(rows.select(name, owner, side), name, side, collation)
     per_owner = collation.select_keys(clashing, owner, side).groupBy(owner, side).agg(F.count("*").alias(_TIMES))
-    return _Suffixes(name, Lookup(per_owner, {owner: owner, side: side}, collation), F.lit(True))
+    return Lookup(per_owner, {owner: owner, side: side}, collation)
 
 
-def _for_matches(rows: DataFrame, column: str, primary: int, side: str, collation: Collation) -> _Suffixes:
-    taken = collation.select_keys(rows.where(F.col(side) == primary), column).distinct()
-    times = Lookup(taken.withColumn(_TIMES, F.lit(1)), {column: column}, collation)
-    return _Suffixes(column, times, F.col(side) != primary)
+def _values_in(rows: DataFrame, column: str, collation: Collation) -> Lookup:
+    """One suffix for each value that these rows have."""
+    taken = collation.select_keys(rows, column).distinct()
+    return Lookup(taken.withColumn(_TIMES, F.lit(1)), {column: column}, collation)
 
 
-def _add_suffixes(rows: DataFrame, side: str, suffixes: list[_Suffixes]) -> DataFrame:
+def _add_suffixes(rows: DataFrame, side: str, suffixes: dict[str, Lookup]) -> DataFrame:
+    """Suffix each column as many times as its lookup says."""
     lookups, renamed = [], {}
-    for each in suffixes:
-        times = f"{_TIMES}_{each.column}"
-        lookups.append(replace(each.times, table=each.times.table.withColumnRenamed(_TIMES, times)))
-        new_name = suffixed(each.column, F.col(side), F.col(times))
-        renamed[each.column] = F.when(each.applies & F.isnotnull(times), new_name).otherwise(F.col(each.column))
+    for column, lookup in suffixes.items():
+        times = f"{_TIMES}_{column}"
+        lookups.append(replace(lookup, table=lookup.table.withColumnRenamed(_TIMES, times)))
+        new_name = suffixed(column, F.col(side), F.col(times))
+        renamed[column] = F.when(F.isnotnull(times), new_name).otherwise(F.col(column))
     return attach(rows, *lookups).withColumns(renamed).select(*rows.columns)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shardfold.functions.collation import Collation
 from shardfold.functions.text import suffixed
-from shardfold.merge import SHARD, Merge
+from shardfold.merge import SHARD, Merge, position_in
 from shardfold.operators.checks import COPIES, duplicate_values
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.numbering import number_rows
 from shardfold.runtime import union_all
-from shardfold.sources.workspace import materialize
+from shardfold.sources.workspace import fresh_folder, materialize
 
 # The audit trail of a renamed row; null in all other rows.
 RENAME = "rename"
@@ -55,14 +55,28 @@ def merge_players(rows: DataFrame, merge: Merge, name: str = "name", home: str =
     joined and written once however many shards are absorbed.
     """
     merge = merge.resolved(rows)
-    waiting, settled = merge.select(rows), []
+    players, due = merge.select(rows), _due_step(merge, home)
+    folders, settled = [], []
     for step, shard in merge.steps:
-        due = merge.arrived_by(step) & F.col(home).eqNullSafe(shard)
-        present = union_all(part.select(name) for part in (waiting.where(merge.arrived_by(step)), *settled))
-        renamed = rename_duplicates(waiting.where(due), present, name, F.lit(shard), collation=merge.collation)
-        settled.append(materialize(renamed, "players") if step < len(merge.absorbed) else renamed)
-        waiting = waiting.where(~due)
-    return union_all([waiting.withColumn(RENAME, F.lit(None).cast(_RENAME_TYPE)), *settled])
+        arrived = players.where(merge.arrived_by(step))
+        unsettled = arrived.where(~due.between(1, step - 1)) if settled else arrived
+        present = union_all(part.select(name) for part in (unsettled, *settled))
+        candidates = arrived.where(F.col(home) == shard)
+        renamed = rename_duplicates(candidates, present, name, F.lit(shard), collation=merge.collation)
+        if step < len(merge.steps):
+            folders.append(fresh_folder(rows.sparkSession, "players"))
+            renamed.write.parquet(folders[-1])
+            settled = [rows.sparkSession.read.schema(renamed.schema).parquet(*folders)]
+        else:
+            settled.append(renamed)
+    never_due = players.where(due == 0).withColumn(RENAME, F.lit(None).cast(_RENAME_TYPE))
+    return union_all([never_due, *settled])
+
+
+def _due_step(merge: Merge, home: str) -> Column:
+    """The step that absorbs a row's home server, if the row has arrived by then; otherwise 0."""
+    home_step = position_in(merge.shards, home)
+    return F.when(home_step >= merge.step(), home_step).otherwise(0)
 
 
 def rename_until_unique(rows: DataFrame, key: str = "id", name: str = "name") -> DataFrame:

@@ -88,12 +88,13 @@ def test_hot_keys_are_all_found_and_cold_ones_left_out(dataset, result_of):
     estimates = result_of("estimate_hot_keys").to_pylist()
     for name, column in (("wealth", "player_id"), ("letters_player", "letter_id"), ("player", "name")):
         exact = Counter(str(row[column]) for row in dataset.tables[name] if row[column] is not None)
+        total = exact.total()
         of_column = (row for row in estimates if row["source_column"] == f"{name}.{column}")
         found = {row["key_value"]: row["estimated_rows"] for row in of_column}
-        assert {value for value, count in exact.items() if count >= 0.005 * exact.total()} <= found.keys()
+        assert {value for value, count in exact.items() if count >= 0.005 * total} <= found.keys()
         for value, estimate in found.items():
-            assert exact[value] >= 0.0025 * exact.total()
-            assert abs(estimate - exact[value]) <= 0.0025 * exact.total() + 1
+            assert exact[value] >= 0.0025 * total
+            assert abs(estimate - exact[value]) <= 0.0025 * total + 1
 
 
 def test_copy_ranges_cut_near_the_quantiles(dataset, result_of):
@@ -105,8 +106,10 @@ def test_copy_ranges_cut_near_the_quantiles(dataset, result_of):
     cuts = result_of("estimate_copy_ranges").to_pylist()
     every_cut = ((*group, cut) for group in values for cut in range(1, 16))
     assert bag(cuts, ["source_column", "shard", "cut"]) == bag(every_cut)
+    for group in values.values():
+        group.sort()
     for row in cuts:
-        ordered, quantile = sorted(values[row["source_column"], row["shard"]]), row["cut"] / 16
+        ordered, quantile = values[row["source_column"], row["shard"]], row["cut"] / 16
         below, up_to = bisect_left(ordered, row["boundary"]), bisect_right(ordered, row["boundary"])
         assert below < up_to
         assert below <= (quantile + 0.01) * len(ordered) + 1
