@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shardfold.functions.collation import Collation
 from shardfold.jobs.databases import choose_policy
-from shardfold.jobs.transfer import merge_sql_schemas
+from shardfold.jobs.transfer import load_release, merge_sql_schemas, snapshot_sql_schemas
 from shardfold.merge import Merge
 from shardfold.registry import find_jobs
 from shardfold.session import build_session
 from shardfold.sources import files
 from shardfold.sources.catalog import SqlConnection
+from shardfold.sources.releases import LiveDatabase
 
 # Exit statuses, beside 0 for success and 1 for a crash.
 BAD_REQUEST = 2
@@ -61,7 +62,9 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    _add_sql_options(add_command("merge_sql", inspect.getdoc(_merge_sql), _merge_sql))
+    _add_snapshot_options(add_command("snapshot_sql", inspect.getdoc(_snapshot_sql), _snapshot_sql))
+    _add_load_options(add_command("load_sql", inspect.getdoc(_load_sql), _load_sql))
+    _add_sql_merge_options(add_command("merge_sql", inspect.getdoc(_merge_sql), _merge_sql))
     for name, job in sorted(find_jobs().items()):
         _add_job_options(add_command(name, inspect.getdoc(job), partial(_run_job, job)), job)
     return parser
@@ -93,15 +96,52 @@ def _run_job(job: Callable[..., DataFrame], spark: SparkSession, given: Namespac
     return job(spark, given.source, **options)
 
 
-def _add_sql_options(command: ArgumentParser) -> None:
-    def shard_and_schema(text: str) -> tuple[int, str]:
-        shard, schema = text.split("=", 1)
-        return int(shard), schema
+def _shard_and_schema(text: str) -> tuple[int, str]:
+    shard, schema = text.split("=", 1)
+    return int(shard), schema
 
-    shard = {"type": shard_and_schema, "required": True, "metavar": "SHARD=SCHEMA"}
+
+def _add_connection_options(command: ArgumentParser) -> None:
     command.add_argument("--url", required=True, help="the server's JDBC URL")
     command.add_argument("--options-file", help="a JSON file of further JDBC options, such as user and password")
     command.add_argument("--parallelism", type=int, default=8, help="connections per table (default: %(default)s)")
+
+
+def _connect(spark: SparkSession, given: Namespace) -> SqlConnection:
+    options = json.loads(files.read_text(spark, given.options_file)) if given.options_file else {}
+    return SqlConnection(spark, given.url, options, given.parallelism)
+
+
+def _add_snapshot_options(command: ArgumentParser) -> None:
+    _add_connection_options(command)
+    command.add_argument("--shards", type=_shard_and_schema, required=True, nargs="+", metavar="SHARD=SCHEMA")
+    command.add_argument("--target", required=True, help="the folder for the copies")
+
+
+def _snapshot_sql(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Copy shards from schemas of a SQL server to a folder that every job accepts as its source."""
+    return snapshot_sql_schemas(_connect(spark, given), dict(given.shards), given.target)
+
+
+def _add_load_options(command: ArgumentParser) -> None:
+    _add_connection_options(command)
+    command.add_argument("--source", required=True, help="the live database")
+    command.add_argument("--target-schema", required=True, help="the schema for its tables")
+
+
+def _load_sql(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Copy the published tables of a live database to a schema of a SQL server."""
+    release = LiveDatabase(spark, given.source).current()
+    if not release.tables:
+        raise FileNotFoundError(f"nothing has been published at {given.source}")
+    target = _connect(spark, given).database(given.target_schema)
+    target.create()
+    return load_release(release, target)
+
+
+def _add_sql_merge_options(command: ArgumentParser) -> None:
+    _add_connection_options(command)
+    shard = {"type": _shard_and_schema, "required": True, "metavar": "SHARD=SCHEMA"}
     command.add_argument("--primary", **shard, help="the surviving shard")
     command.add_argument("--absorb", **shard, nargs="+", help="the shards to absorb, in order")
     command.add_argument("--target-schema", required=True, help="the schema for the merged tables")
@@ -111,8 +151,7 @@ def _add_sql_options(command: ArgumentParser) -> None:
 
 def _merge_sql(spark: SparkSession, given: Namespace) -> DataFrame:
     """Merge shards that are schemas of a SQL server into a further schema."""
-    options = json.loads(files.read_text(spark, given.options_file)) if given.options_file else {}
-    connection = SqlConnection(spark, given.url, options, given.parallelism)
+    connection = _connect(spark, given)
     schemas = dict([given.primary, *given.absorb])
     merge = _merge(given, given.primary[0], [shard for shard, _ in given.absorb])
     return merge_sql_schemas(connection, schemas, given.target_schema, merge, choose_policy(spark, given.policy_file))

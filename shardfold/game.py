@@ -98,6 +98,12 @@ FOREIGN_KEYS = (
     ForeignKey("master_daily_target", "rid", "master_relation", "id"),
 )
 
+# The tables with a layout of their own. Jobs that read the others see them packed into one, of this layout.
+FULL_TABLES = (*KEYS, "letters_player", "master_daily_target")
+PACKED_SCHEMA = (
+    "table_name string, id bigint, rid bigint, player_id string, payload string, updated_at timestamp_ntz, shard int"
+)
+
 # Declared layouts of the tables that arrive as streams or text dumps, which carry no schema to trust.
 SCHEMAS = {
     "player": "id string, name string, server_id int, username string, level int, created_at timestamp_ntz, shard int",

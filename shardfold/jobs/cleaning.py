@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.game import FLEET_MERGE, FOREIGN_KEYS, POLICY, ROBOT_PREFIX
-from shardfold.jobs.tables import read_tables, shard_first
+from shardfold.jobs.tables import read_table, read_tables, shard_first
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.combine import sum_together
 from shardfold.operators.filters import drop_key_prefix
@@ -22,7 +22,7 @@ from shardfold.operators.orphans import (
     purge_orphans,
 )
 from shardfold.runtime import together
-from shardfold.sources.database import FolderDatabase, read_table
+from shardfold.sources.database import FolderDatabase
 from shardfold.sources.quarantine import KEPT, VERDICT, SiftedTables
 from shardfold.sources.shards import PACKED
 

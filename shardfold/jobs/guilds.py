@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.game import FLEET_MERGE, PAIR_MERGE
-from shardfold.jobs.tables import read_tables, shard_first
+from shardfold.jobs.tables import read_table, read_tables, shard_first
 from shardfold.merge import SHARD, Merge
 from shardfold.operators import guilds
 from shardfold.operators.guilds import GuildRenaming
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.names import RENAME, merge_players
-from shardfold.sources.database import FolderDatabase, read_table
+from shardfold.sources.database import FolderDatabase
 
 
 def merge_guilds(

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from shardfold.functions.numbers import shifted
 from shardfold.game import COUNTER_TABLES, FLEET_MERGE, KEY_OFFSET, KEYS, PAIR_MERGE
-from shardfold.jobs.tables import read_tables, shard_first
+from shardfold.jobs.tables import read_table, read_tables, shard_first
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators import checks
 from shardfold.operators.filters import keep_primary
 from shardfold.operators.keys import disjoint_offsets, offset_keys
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.runtime import union_all
-from shardfold.sources.database import FolderDatabase, read_table, unpack
+from shardfold.sources.database import FolderDatabase, unpack
 from shardfold.sources.shards import PACKED
 
 RELATIONS = "master_relation"

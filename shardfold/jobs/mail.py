@@ -11,14 +11,14 @@ from shardfold.functions.encoding import is_garbled, repaired
 from shardfold.functions.json_text import integer_records, json_array_problem
 from shardfold.functions.times import wall_clock
 from shardfold.game import FLEET_MERGE, OPEN_STATUSES, PAIR_MERGE, POLICY, RENAME_NOTICE, merge_policy
-from shardfold.jobs.tables import read_tables, shard_first
+from shardfold.jobs.tables import read_table, read_tables, shard_first
 from shardfold.merge import SHARD, STEP, TABLE, Merge, position_in, shards_in
 from shardfold.operators.filters import drop_blank_keys
 from shardfold.operators.guilds import guild_clashes
 from shardfold.operators.notices import clash_deliveries, fan_out_notice, make_notice, merge_notices, notice_id
 from shardfold.plans.engine import plan_merge
 from shardfold.runtime import literal_table, union_all
-from shardfold.sources.database import FolderDatabase, read_table
+from shardfold.sources.database import FolderDatabase
 from shardfold.sources.shards import Fleet
 
 

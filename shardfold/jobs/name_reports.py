@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardfold.functions.collation import Collation
 from shardfold.functions.text import suffixed, without_stacked_suffix
 from shardfold.game import FLEET_MERGE, PAIR_MERGE
-from shardfold.jobs.tables import column_values, read_tables
+from shardfold.jobs.tables import column_values, read_table, read_tables
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.checks import duplicate_values
 from shardfold.operators.combine import sum_together
@@ -16,7 +16,6 @@ from shardfold.operators.guilds import find_conflicts
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.names import RENAME, merge_players
 from shardfold.runtime import union_all
-from shardfold.sources.database import read_table
 
 
 def duplicate_player_names(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:

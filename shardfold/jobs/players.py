@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.game import FLEET_MERGE, LOOSE_PAIR_MERGE, PAIR_MERGE
-from shardfold.jobs.tables import shard_first
+from shardfold.jobs.tables import read_table, shard_first
 from shardfold.merge import SHARD, TABLE, Merge, position_in, shards_in
 from shardfold.operators import names
 from shardfold.operators.checks import require_unique
 from shardfold.operators.keys import tag_shard
 from shardfold.operators.names import RENAME
-from shardfold.sources.database import FolderDatabase, read_table
+from shardfold.sources.database import FolderDatabase
 from shardfold.sources.workspace import fresh_folder
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shardfold.functions.json_text import is_bracketed
 from shardfold.game import FLEET_MERGE, PAIR_MERGE
-from shardfold.jobs.tables import shard_first
+from shardfold.jobs.tables import read_table, shard_first
 from shardfold.merge import SHARD, Merge
 from shardfold.operators.filters import keep_primary
 from shardfold.operators.pools import fold_by_key, fold_latest, latest_row, running_pools
-from shardfold.sources.database import FolderDatabase, read_table
+from shardfold.sources.database import FolderDatabase
 
 POOLS = "money_tree_reward"
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from shardfold.functions.json_text import concat_json_arrays
 from shardfold.game import FLEET_MERGE, KEY_OFFSET, LOOSE_PAIR_MERGE, PAIR_MERGE, POLICY, RENAME_NOTICE, ROBOT_PREFIX
-from shardfold.jobs.tables import read_tables
+from shardfold.jobs.tables import read_table, read_tables
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators import checks, combine, filters, guilds, keys, names, notices, orphans, pools
 from shardfold.plans.accounting import expected_counts
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.rules import Reset
-from shardfold.sources.database import ROW_COUNT, read_table, unpack
+from shardfold.sources.database import ROW_COUNT, unpack
 from shardfold.sources.shards import PACKED, Fleet
 
 

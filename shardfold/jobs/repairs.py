@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.game import FLEET_MERGE
-from shardfold.jobs.tables import read_tables, shard_first
+from shardfold.jobs.tables import read_table, read_tables, shard_first
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.filters import keep_newest
 from shardfold.operators.keys import OLD_ID
 from shardfold.operators.reassign import NEW_ID, follow_ids, follow_listed_ids, fresh_ids
 from shardfold.runtime import concurrently, union_all
-from shardfold.sources.database import FolderDatabase, read_table
+from shardfold.sources.database import FolderDatabase
 from shardfold.sources.shards import PACKED
 
 # Every column that holds the id of a `player` or of one of the `letters`.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shardfold.functions.text import has_prefix
 from shardfold.game import FLEET_MERGE, ROBOT_PREFIX
+from shardfold.jobs.tables import read_table
 from shardfold.merge import SHARD, Merge
 from shardfold.runtime import partitions_for
-from shardfold.sources.database import read_table
 
 # Stands for a null statistic. It lies below the logarithm of any 64-bit value, so a tree can split it off.
 _MISSING = -100.0

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfold.jobs.tables import SOURCE_COLUMN, column_values, read_tables
+from shardfold.jobs.tables import SOURCE_COLUMN, column_values, read_table, read_tables
 from shardfold.merge import SHARD, TABLE
 from shardfold.operators.combine import sum_together
 from shardfold.operators.orphans import drop_orphans
 from shardfold.operators.pairs import PAIR, pair_up, shared_values
 from shardfold.operators.sketches import distinct_sketches, heavy_hitters, quantile_cuts
 from shardfold.runtime import union_all
-from shardfold.sources.database import ROW_COUNT, FolderDatabase, read_table
+from shardfold.sources.database import ROW_COUNT, FolderDatabase
 from shardfold.sources.shards import open_fleet
 
 

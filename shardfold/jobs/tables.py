@@ -1,27 +1,63 @@
-"""Views of the game's tables that several jobs share."""
+"""The game's stacked tables as jobs read them, from either kind of source folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shardfold.game import FULL_TABLES, PACKED_SCHEMA
 from shardfold.merge import SHARD, TABLE, Merge
-from shardfold.runtime import concurrently, union_all
+from shardfold.operators.combine import conform
+from shardfold.runtime import concurrently, literal_table, union_all
 from shardfold.sources.database import FolderDatabase
+from shardfold.sources.shards import PACKED, Fleet, open_fleet, shard_databases
 
 SOURCE_COLUMN = "source_column"
 
 
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One stacked table."""
+    return read_tables(spark, source, [name])[name]
+
+
 def read_tables(
     spark: SparkSession, source: str, names: Iterable[str], merge: Merge | None = None
 ) -> dict[str, DataFrame]:
-    """Several stacked tables by name; with a `merge`, only the rows of the shards that take part."""
-    tables = concurrently(spark, FolderDatabase(spark, source).read, names)
+    """Several stacked tables by name; with a `merge`, only the rows of the shards that take part.
+
+    `source` holds stacked tables, or one database per server, whose tables are stacked as they are read.
+    """
+    if shard_databases(spark, source):
+        tables = _stack_databases(spark, source, list(names))
+    else:
+        tables = concurrently(spark, FolderDatabase(spark, source).read, names)
     return tables if merge is None else {name: merge.select(rows) for name, rows in tables.items()}
 
 
+def _stack_databases(spark: SparkSession, source: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    fleet = open_fleet(spark, source, tables=None if PACKED in names else names)
+    if missing := sorted(set(names) - {PACKED, *fleet.tables}):
+        raise FileNotFoundError(f"{source} has no table {', '.join(missing)}")
+    return {name: _pack_minor_tables(spark, fleet) if name == PACKED else fleet.tables[name] for name in names}
+
+
+def _pack_minor_tables(spark: SparkSession, fleet: Fleet) -> DataFrame:
+    """All but the full tables, in the packed layout. Columns that it has no place for go to `payload` as JSON."""
+    schema = StructType.fromDDL(PACKED_SCHEMA)
+    packed = [literal_table(spark, [], schema) if fleet.packed is None else fleet.packed]
+    places = {(field.name, field.dataType.simpleString()) for field in schema} | {("id", "int"), ("rid", "int")}
+    for name in sorted(fleet.tables.keys() - set(FULL_TABLES)):
+        rows = fleet.tables[name]
+        if others := [column for column, kind in rows.dtypes if (column, kind) not in places]:
+            payload = F.to_json(F.struct(*(column for column in rows.columns if column in (*others, "payload"))))
+            rows = rows.select(*rows.drop(*others, "payload").columns, payload.alias("payload"))
+        packed.append(conform(rows.withColumn(TABLE, F.lit(name)), schema))
+    return union_all(packed)
+
+
 def shard_first(rows: DataFrame) -> DataFrame:
     return rows.select(SHARD, *(column for column in rows.columns if column != SHARD))
 

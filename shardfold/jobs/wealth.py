@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from shardfold.functions.times import seconds_text
 from shardfold.game import FLEET_MERGE
-from shardfold.jobs.tables import read_tables, shard_first
+from shardfold.jobs.tables import read_table, read_tables, shard_first
 from shardfold.merge import SHARD, Merge
 from shardfold.operators.checks import count_rows
 from shardfold.operators.combine import sum_together
 from shardfold.operators.keys import OLD_ID, ROW_POSITION, colliding_new_keys, rekey_sequential
 from shardfold.plans.publish import stage_and_publish
-from shardfold.sources.database import FolderDatabase, read_table
+from shardfold.sources.database import FolderDatabase
 from shardfold.sources.releases import LiveDatabase, StoredTable
+from shardfold.sources.shards import shard_databases
 
 WEALTH = "wealth"
 
@@ -22,11 +23,15 @@ WEALTH = "wealth"
 def rekey_wealth_and_swap(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Rebuild the gold records with server-prefixed sequential ids, and swap the table in if no row was lost.
 
-    The working copy at `target` starts out as a pointer to the source's files, which never change.
+    The working copy at `target` starts out as a pointer to the source's stacked table, which never
+    changes. Only the records of separate databases have to be copied first.
     """
     live = LiveDatabase.at_or_fresh(spark, target, "wealth")
-    original = StoredTable.of(FolderDatabase(spark, source), WEALTH)
-    wealth = live.publish(live.current().replacing({WEALTH: original})).read(WEALTH)
+    if shard_databases(spark, source):
+        original = live.stage(read_tables(spark, source, [WEALTH]))
+    else:
+        original = {WEALTH: StoredTable.of(FolderDatabase(spark, source), WEALTH)}
+    wealth = live.publish(live.current().replacing(original)).read(WEALTH)
     renumbered = rekey_sequential(wealth, "id").drop(ROW_POSITION)
     stage_and_publish(live, {WEALTH: renumbered}, expected=count_rows({WEALTH: wealth}))
     return shard_first(live.current().read(WEALTH))

@@ -139,8 +139,3 @@ class FolderDatabase(Database):
         in_folders = {name for name in names if stored.get(name) == self.folder(name)}
         labels = self.read_packed(in_folders, literal_table(self.spark, [], f"{TABLE} string"))
         return [labels, *super()._row_labels(set(names) - in_folders)]
-
-
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One table of the folder database at `location`."""
-    return FolderDatabase(spark, location).read(name)

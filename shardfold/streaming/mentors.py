@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.game import KEY_OFFSET, PAIR_MERGE, SCHEMAS
-from shardfold.jobs.tables import shard_first
+from shardfold.jobs.tables import read_table, shard_first
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.keys import offset_keys
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.runtime import together
-from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release, StoredTable
 from shardfold.sources.workspace import fresh_folder
 from shardfold.streaming.inbox import read_inbox, replay, replay_target

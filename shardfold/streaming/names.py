@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.game import SCHEMAS
+from shardfold.jobs.tables import read_table
 from shardfold.merge import SHARD
 from shardfold.runtime import partitions_for
 from shardfold.session import twin_session
-from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
 from shardfold.streaming.inbox import read_inbox, replay, replay_target

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.game import PAIR_MERGE, SCHEMAS
-from shardfold.jobs.tables import shard_first
+from shardfold.jobs.tables import read_table, shard_first
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.filters import keep_primary
 from shardfold.session import twin_session
-from shardfold.sources.database import read_table
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
 from shardfold.streaming.inbox import read_inbox, replay, replay_target

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shardfold.runtime import literal_table
 from shardfold.session import build_session
+from shardfold.sources.shards import export_shards, open_fleet
 from tests.fleets import SHARD_SETS, Dataset, awkward_tables
 
 
@@ -54,6 +55,14 @@ def awkward(datasets) -> Dataset:
     return datasets("awkward")
 
 
+@pytest.fixture(scope="session")
+def awkward_databases(spark, awkward, tmp_path_factory) -> str:
+    """A folder with the awkward tables as one database per server."""
+    folder = str(tmp_path_factory.mktemp("databases"))
+    export_shards(spark, open_fleet(spark, awkward.folder), folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def large_spark(spark) -> SparkSession:
     """A session that broadcasts nothing by itself, and so treats every table as large. ANSI mode is off."""

@@ -11,21 +11,25 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardfold.cli import main
+from shardfold.cli import BAD_REQUEST, main
 from shardfold.game import PAIR_MERGE
+from shardfold.jobs.tables import read_table
 from shardfold.jobs.transfer import load_dump
 from shardfold.operators.combine import SchemaMismatch
+from shardfold.registry import find_jobs
 from shardfold.sources.catalog import CatalogDatabase, SqlConnection
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.dump import read_dump, write_dump
 from shardfold.sources.releases import LiveDatabase
 from shardfold.sources.shards import Fleet, Shard, export_shards, list_tables, open_fleet, read_shard, write_shard
 from shardfold.sources.workspace import fresh_folder
+from shardfold.sql import expected_sql
 from tests import brute_force
 from tests.fleets import TEXTS
-from tests.support import assert_rows
+from tests.support import assert_rows, bag
 
 
 @pytest.fixture
@@ -93,13 +97,38 @@ def test_sql_tables_are_read_over_several_connections(connection, table):
     assert database.write("numbers", table("n bigint", *range(100))).rdd.getNumPartitions() == 3
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [
+        pytest.param(["IF(id % 10 = 0, id + 20000000, id) AS id"], id="gap"),
+        pytest.param(["IF(id = 0, -9223372036854775807, id) AS id"], id="outlier"),
+        pytest.param(["IF(id % 3 > 0, 7, id * 1000) AS letter_id", "id % 100 AS status"], id="hot value"),
+        pytest.param(["IF(id % 3 > 0, NULL, id * 1000) AS `odd name`", "id % 100 AS status"], id="nulls"),
+        pytest.param(["TIMESTAMP_NTZ '2024-03-09' + make_dt_interval(0, 0, int(id)) AS saved"], id="times only"),
+    ],
+)
+def test_connections_share_a_lopsided_table_evenly_and_read_every_row_once(spark, connection, columns):
+    database, rows = connection.database("server"), spark.range(36_000).selectExpr(*columns)
+    database.create()
+    stored = database.write("lopsided", rows)
+    assert_rows(stored, rows)
+    assert max(bag(stored.select(F.spark_partition_id())).values()) <= 1.3 * 36_000 / connection.parallelism
+
+
+def test_a_table_of_equal_rows_is_read_whole(spark, connection):
+    database = connection.database("server")
+    database.create()
+    assert database.write("copies", spark.range(15_000).selectExpr("1 AS n", "int(NULL) AS m")).count() == 15_000
+
+
 def test_a_table_created_beforehand_is_filled_and_its_key_enforced(spark, url, connection, table):
     session = spark._jvm.java.sql.DriverManager.getConnection(url)
-    for name in ("sound", "clashing"):
+    for name in ("sound", "merged", "clashing"):
         session.createStatement().execute(f'CREATE TABLE "server"."{name}" ("n" BIGINT PRIMARY KEY)')
     session.close()
     database = connection.database("server")
     assert_rows(database.write("sound", table("n bigint", 1, 2)), [1, 2])
+    assert_rows(database.write("merged", table("n bigint, shard int", (1, 1), (2, 3))), [1, 2])
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.write("clashing", table("n bigint", 1, 1).coalesce(1))
 
@@ -119,6 +148,38 @@ def test_the_command_line_merges_whole_databases_inside_a_sql_server(spark, url,
         assert_rows(merged[name], rows)
 
 
+def test_the_command_line_takes_shards_out_of_a_sql_server_and_loads_their_merge(url, connection, table, tmp_path):
+    for schema in ("one", "three"):
+        connection.database(schema).create()
+        connection.database(schema).write("master_relation", table("id bigint, master_id string", (1, "驿站")))
+        connection.database(schema).write("master_daily_target", table("rid bigint", 1, None))
+    snapshot, live = str(tmp_path / "snapshot"), str(tmp_path / "live")
+    load = ["load_sql", "--url", url, "--source", live, "--target-schema", "merged"]
+    assert main(["snapshot_sql", "--url", url, "--shards", "1=one", "3=three", "--target", snapshot]) == 0
+    assert main(["snapshot_sql", "--url", url, "--shards", "5=absent", "--target", snapshot]) == BAD_REQUEST
+    assert main(load) == BAD_REQUEST
+    assert main(["publish_mentor_tables", "--source", snapshot, "--target", live]) == 0
+    assert main(load) == 0
+    merged = connection.database("merged")
+    assert_rows(merged.read("master_relation"), [(1, "驿站", 1), (20_000_001, "驿站", 3)])
+    assert_rows(merged.read("master_daily_target"), [(1, 1), (None, 1), (20_000_001, 3), (None, 3)])
+    assert main(load) == BAD_REQUEST
+
+
+@pytest.mark.parametrize("job", ["merge_players", "key_conflicts", "merge_minor_tables", "rekey_wealth_and_swap"])
+def test_jobs_give_the_same_result_from_one_database_per_server(spark, awkward, awkward_databases, job):
+    assert_rows(find_jobs()[job](spark, awkward_databases), awkward.query(expected_sql(job)).to_pylist())
+
+
+def test_packing_keeps_the_columns_that_the_packed_layout_has_no_place_for(spark, table, tmp_path):
+    tables = {"auction_item": table("id int, price int", (7, 30)), "guaji": table("id string", "007")}
+    write_shard(Shard(3, tables), FolderDatabase(spark, str(tmp_path / "shard=3")))
+    packed = read_table(spark, str(tmp_path), "minor_rows").select("table_name", "shard", "id", "payload")
+    assert_rows(packed, [("auction_item", 3, 7, '{"price":30}'), ("guaji", 3, None, '{"id":"007"}')])
+    with pytest.raises(FileNotFoundError, match="has no table player"):
+        read_table(spark, str(tmp_path), "player")
+
+
 def test_exported_shards_stack_up_to_the_same_fleet(spark, awkward, tmp_path):
     databases = export_shards(spark, open_fleet(spark, awkward.folder), str(tmp_path))
     assert "shard" not in databases[3].read("letters").columns
