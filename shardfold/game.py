@@ -44,15 +44,17 @@ COUNTER_TABLES = ("auction_item", "auction_item_log", "master_relation", "yunyin
 TASK_TABLES = ("master_daily_target", "master_graduate_target")
 
 
-def merge_policy(notice: Notice = RENAME_NOTICE) -> Policy:
+def merge_policy(
+    notice: Notice = RENAME_NOTICE, offset: int = KEY_OFFSET, counters: rules.Rule = rules.KeepPrimary()
+) -> Policy:
     """The rule for each of the game's tables. `tong` holds guilds, and `guaji` idle play."""
     return Policy(
         (
-            Entry(("sequence",), rules.KeepPrimary()),
+            Entry(("sequence",), counters),
             Entry(("money_tree_reward",), rules.FoldLatest("id", "pool", "info")),
             Entry(RESET_TABLES, rules.Reset()),
-            Entry(COUNTER_TABLES, rules.ShiftKeys(("id",), KEY_OFFSET)),
-            Entry(TASK_TABLES, rules.ShiftKeys(("rid",), KEY_OFFSET)),
+            Entry(COUNTER_TABLES, rules.ShiftKeys(("id",), offset)),
+            Entry(TASK_TABLES, rules.ShiftKeys(("rid",), offset)),
             Entry(("player",), rules.RenamePlayers("name", "server_id")),
             Entry(("tong",), rules.RenameGuilds("name", "owner_id", "owner_name")),
             Entry(("title_fight",), rules.DropRobots("player_id", ROBOT_PREFIX)),

@@ -13,6 +13,7 @@ from shardfold.jobs.tables import read_tables
 from shardfold.merge import SHARD, STEP, TABLE, Merge
 from shardfold.operators.checks import key_conflicts
 from shardfold.plans.accounting import write_and_report
+from shardfold.plans.dry_run import count_fates
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Policy, read_policy
 from shardfold.plans.rules import Skip
@@ -56,9 +57,7 @@ def merge_many_shards(
     The result equals that of repeated merges, but each table is written only once. Keys that still
     collide are listed in the target's folder `key_conflicts`.
     """
-    fleet = open_fleet(spark, source, None if merge.absorbed is None else merge.shards)
-    if merge.absorbed is None:
-        merge = merge.resolved(fleet.table("player"))
+    fleet, merge = open_servers(spark, source, merge)
     plan = plan_merge(spark, fleet, merge, choose_policy(spark, policy_file))
     database = FolderDatabase.at_or_fresh(spark, target, "merged")
     report = write_and_report(plan, database)
@@ -68,6 +67,14 @@ def merge_many_shards(
     return report.where(F.col("rule_name") != Skip.label).drop("rule_name")
 
 
+def merge_dry_run(
+    spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE, policy_file: str | None = None
+) -> DataFrame:
+    """Count, for each table and server, the rows that a merge would leave unchanged, change, drop and add."""
+    fleet, merge = open_servers(spark, source, merge)
+    return count_fates(plan_merge(spark, fleet, merge, choose_policy(spark, policy_file)))
+
+
 def merge_minor_tables(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
 ) -> DataFrame:
@@ -92,6 +99,14 @@ def merge_by_policy_file(
     return _merge_packed(spark, fleet, target, merge.resolved(fleet.packed), policy)
 
 
+def open_servers(spark: SparkSession, source: str, merge: Merge) -> tuple[Fleet, Merge]:
+    """The source's tables, and the merge with its shards spelled out. "All others" are those that have characters."""
+    if merge.absorbed is not None:
+        return open_fleet(spark, source, merge.shards), merge
+    fleet = open_fleet(spark, source)
+    return fleet, merge.resolved(fleet.table("player"))
+
+
 def choose_policy(spark: SparkSession, policy_file: str | None) -> Policy:
     """The policy in the file, or the game's own without one."""
     return POLICY if policy_file is None else read_policy(spark, policy_file)

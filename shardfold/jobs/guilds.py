@@ -66,3 +66,19 @@ def leader_name_mismatches(spark: SparkSession, source: str, *, merge: Merge = P
     cause = F.when(F.col("old_owner_name").eqNullSafe(F.col("old_player_name")), "merge").otherwise("stale")
     mismatched = led.where("has_leader AND owner_name IS DISTINCT FROM player_name")
     return mismatched.select(SHARD, "id", "owner_id", "owner_name", "player_name", cause.alias("cause"))
+
+
+def align_leader_names(
+    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
+) -> DataFrame:
+    """Write the merged guilds with each leader's own final name, which leaves no mismatch, and list the leaders.
+
+    A guild whose leader no longer exists keeps the leader name that `merge_guilds` gives it.
+    """
+    tables = read_tables(spark, source, ["tong", "player"])
+    characters = merge_players(tables["player"].select(SHARD, "id", "name", "server_id"), merge)
+    leaders = Lookup(characters.select(SHARD, "id", F.struct("name").alias("leader")), {SHARD: SHARD, "id": "owner_id"})
+    name = F.when(F.isnull("leader"), F.col("owner_name")).otherwise(F.col("leader.name"))
+    aligned = attach(guilds.merge_guilds(tables["tong"], merge), leaders).withColumn("owner_name", name).drop("leader")
+    written = FolderDatabase.at_or_fresh(spark, target, "guilds").write("tong", aligned)
+    return written.select(SHARD, "id", "owner_id", "owner_name")

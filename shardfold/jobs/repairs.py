@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfold.game import FLEET_MERGE
+from shardfold.game import COUNTER_TABLES, FLEET_MERGE, KEY_OFFSET, ROBOT_PREFIX, TASK_TABLES, merge_policy
 from shardfold.jobs.tables import read_table, read_tables, shard_first
 from shardfold.merge import SHARD, TABLE, Merge
-from shardfold.operators.filters import keep_newest
-from shardfold.operators.keys import OLD_ID
-from shardfold.operators.reassign import NEW_ID, follow_ids, follow_listed_ids, fresh_ids
+from shardfold.operators.filters import drop_key_prefix, keep_newest
+from shardfold.operators.keys import OLD_ID, qualify_key, tag_shard
+from shardfold.operators.notices import merge_notice_ids
+from shardfold.operators.orphans import drop_orphans
+from shardfold.operators.reassign import NEW_ID, follow_ids, follow_listed_ids, fresh_ids, listed_ids
+from shardfold.plans.policy import Entry, Policy
+from shardfold.plans.rules import Floor, KeepPrimary, RaiseCounters
 from shardfold.runtime import concurrently, union_all
 from shardfold.sources.database import FolderDatabase
-from shardfold.sources.shards import PACKED
+from shardfold.sources.shards import PACKED, Fleet
 
-# Every column that holds the id of a `player` or of one of the `letters`.
+# Every column that holds the id of a `player`, of one of the `letters` or of a `tong`.
 ID_COLUMNS = {
     "player": {"id": "player"},
     "letters": {"id": "letters"},
     "letters_player": {"player_id": "player", "letter_id": "letters"},
-    "tong": {"owner_id": "player"},
+    "tong": {"id": "tong", "owner_id": "player"},
     "master_relation": {"master_id": "player", "pupil_id": "player"},
     **dict.fromkeys(["wealth", "player_fashion", "title_fight", PACKED], {"player_id": "player"}),
 }
+ID_TABLES = ("player", "letters", "tong")
 
 
 def reassign_colliding_ids(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
 ) -> DataFrame:
-    """Give new ids to the few characters and letters whose id another server has too, and list them.
+    """Give new ids to the few characters, letters and guilds whose id another server has too, and list them.
 
     These ids are meant to be unique over all servers, so a merge doesn't shift them. Where they aren't,
     one character would come to own another's gold and mail. Every table that mentions such ids is
@@ -37,19 +45,8 @@ def reassign_colliding_ids(
     """
     tables = read_tables(spark, source, ID_COLUMNS, merge)
     database = FolderDatabase.at_or_fresh(spark, target, "reassigned")
-
-    def reassign(name: str) -> DataFrame:
-        return database.write(f"new_{name}_ids", fresh_ids(tables[name], "id", merge))
-
-    new_ids = concurrently(spark, reassign, ["player", "letters"])
-
-    def follow(name: str) -> None:
-        rows = follow_ids(tables[name], {column: new_ids[parent] for column, parent in ID_COLUMNS[name].items()})
-        if name == "letters":
-            rows = follow_listed_ids(rows, ["id"], "player_ids", new_ids["player"])
-        database.write(name, rows)
-
-    concurrently(spark, follow, tables)
+    new_ids = _write_new_ids(tables, merge, database)
+    concurrently(spark, lambda name: database.write(name, _with_new_ids(name, tables[name], new_ids)), tables)
     return union_all(
         ids.select(F.lit(name).alias(TABLE), SHARD, F.col(OLD_ID).cast("string"), F.col(NEW_ID).cast("string"))
         for name, ids in new_ids.items()
@@ -58,7 +55,94 @@ def reassign_colliding_ids(
 
 def keep_newest_wardrobes(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Reduce each player's wardrobes on a server to the newest. Rows without a player all stay."""
-    wardrobes = read_table(spark, source, "player_fashion")
-    newest = keep_newest(wardrobes.where("player_id IS NOT NULL"), [SHARD, "player_id"], ["updated_at"])
-    kept = newest.unionByName(wardrobes.where("player_id IS NULL"))
+    kept = _newest_wardrobes(read_table(spark, source, "player_fashion"))
     return shard_first(FolderDatabase.at_or_fresh(spark, target, "wardrobes").write("player_fashion", kept))
+
+
+def repair_keys(fleet: Fleet, merge: Merge, id_maps: FolderDatabase) -> Fleet:
+    """The shards of a merge, repaired so that only counter ids can still collide. New ids are recorded in `id_maps`.
+
+    Robots go, as do wardrobes and standings without a character on their own server, and all but a
+    character's newest wardrobe. Gold records and logins are told apart by their server. Contested ids
+    are reassigned, and so are those of letters that stand in the way of the merge's own.
+    """
+    if merge.absorbed_before:
+        raise ValueError("repairing would tag again the rows that the primary has absorbed before")
+    tables = fleet.transformed(merge.select).stored
+    new_ids = _write_new_ids(tables, merge, id_maps, reserved_letters=merge_notice_ids(merge))
+
+    def owned(rows: DataFrame) -> DataFrame:
+        return drop_orphans(rows, "player_id", tables["player"], "id", merge.collation)
+
+    repairs = {
+        "player_fashion": lambda rows: _newest_wardrobes(owned(rows)),
+        "title_fight": lambda rows: owned(drop_key_prefix(rows, "player_id", ROBOT_PREFIX, merge.collation)),
+        "wealth": lambda rows: qualify_key(rows, "id"),
+        "user_account": lambda rows: tag_shard(rows, "server_id", after="username"),
+    }
+
+    def repair(name: str) -> DataFrame:
+        return _with_new_ids(name, repairs[name](tables[name]) if name in repairs else tables[name], new_ids)
+
+    return replace(Fleet.of(concurrently(id_maps.spark, repair, tables)), holders=fleet.holders)
+
+
+def roomy_policy(fleet: Fleet, merge: Merge) -> Policy:
+    """The game's policy, fitted to the data so that no counter id collides, now or when the counters carry on.
+
+    The offset per step is the least multiple of the usual one that exceeds the span of all ids in use.
+    Ids that only a task still mentions count as in use, so that it can't gain another server's relation.
+    With no shard to absorb, no rule applies, and the primary keeps even its rankings.
+    """
+    if not merge.steps:
+        return Policy((Entry(("*",), KeepPrimary()),))
+    counted = {name: (name, "id") for name in COUNTER_TABLES} | dict.fromkeys(TASK_TABLES, ("master_relation", "rid"))
+    present, steps_up = fleet.names(merge.shards), merge.offset(1).alias("steps_up")
+    ids = union_all(
+        merge.select(fleet.table(name)).select(F.lit(counter).alias("counter"), steps_up, F.col(column).alias("id"))
+        for name, (counter, column) in counted.items()
+        if name in present
+    )
+    # There is one range for each counter and shard.
+    ranges = ids.dropna().groupBy("counter", "steps_up").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    used = ranges.collect()
+    span = max(row.high for row in used) - min(row.low for row in used) if used else 0
+    offset = (span // KEY_OFFSET + 1) * KEY_OFFSET
+    floors = tuple(
+        Floor(counter, 1 + max(row.high + row.steps_up * offset for row in used if row.counter == counter))
+        for counter in sorted({row.counter for row in used})
+    )
+    return merge_policy(offset=offset, counters=RaiseCounters("payload", "id", floors))
+
+
+def _newest_wardrobes(wardrobes: DataFrame) -> DataFrame:
+    newest = keep_newest(wardrobes.where("player_id IS NOT NULL"), [SHARD, "player_id"], ["updated_at"])
+    return newest.unionByName(wardrobes.where("player_id IS NULL"))
+
+
+def _id_columns(name: str, rows: DataFrame) -> Mapping[str, str]:
+    """A table's `ID_COLUMNS`. A minor table that isn't packed has at most its `player_id`."""
+    return ID_COLUMNS.get(name, ID_COLUMNS[PACKED] if "player_id" in rows.columns else {})
+
+
+def _write_new_ids(
+    tables: Mapping[str, DataFrame], merge: Merge, database: FolderDatabase, reserved_letters: range = range(0)
+) -> dict[str, DataFrame]:
+    """Choose and store the `fresh_ids` of all `ID_TABLES`."""
+    mentions = {name: [] for name in ID_TABLES}
+    mentions["player"].append(tables["letters"].select(F.explode(listed_ids("player_ids"))))
+    for name, rows in tables.items():
+        for column, parent in _id_columns(name, rows).items():
+            if parent != name:
+                mentions[parent].append(rows.select(column))
+
+    def reassign(name: str) -> DataFrame:
+        reserved = reserved_letters if name == "letters" else ()
+        return database.write(f"new_{name}_ids", fresh_ids(tables[name], "id", merge, mentions[name], reserved))
+
+    return concurrently(database.spark, reassign, ID_TABLES)
+
+
+def _with_new_ids(name: str, rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:
+    rows = follow_ids(rows, {column: new_ids[parent] for column, parent in _id_columns(name, rows).items()})
+    return follow_listed_ids(rows, ["id"], "player_ids", new_ids["player"]) if name == "letters" else rows

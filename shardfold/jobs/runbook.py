@@ -7,11 +7,12 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfold.game import KEYS, PAIR_MERGE, POLICY, PREPARED_KEYS
-from shardfold.jobs.databases import choose_policy
+from shardfold.game import FLEET_MERGE, KEYS, PAIR_MERGE, POLICY, PREPARED_KEYS
+from shardfold.jobs.databases import choose_policy, open_servers
+from shardfold.jobs.repairs import repair_keys, roomy_policy
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE, change_kind
-from shardfold.operators.checks import count_rows
+from shardfold.operators.checks import Keys, count_rows
 from shardfold.operators.filters import keep_primary
 from shardfold.operators.keys import OLD_ID, ROW_POSITION, rekey_sequential, tag_shard
 from shardfold.operators.orphans import drop_orphans
@@ -38,7 +39,7 @@ def prepare_merge_publish(
     """Run the whole runbook: repair each server, merge into staging, check, and publish only a sound database."""
     policy = choose_policy(spark, policy_file)
     plan = plan_merge(spark, prepare(open_fleet(spark, source, merge.shards), merge), merge, policy)
-    keys = {name: key for name, key in PREPARED_KEYS.items() if name in plan.outputs}
+    keys = _prepared_keys(plan)
     report = publish_merge(LiveDatabase.at_or_fresh(spark, target, "live"), plan, keys)
     return report.where(F.col(TABLE).isin(list(keys)))
 
@@ -61,6 +62,22 @@ def prepare(fleet: Fleet, merge: Merge) -> Fleet:
     return fleet.replacing({"player_fashion": wardrobes, "wealth": wealth, "user_account": accounts})
 
 
+def repair_and_publish(
+    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
+) -> DataFrame:
+    """Merge any number of servers into a sound live database, repairing every key that would get it refused.
+
+    Where `prepare_merge_publish` keeps to fixed offsets and ids, this fits them to the data; see
+    `repair_keys` and `roomy_policy`. The release's note `id_maps` names the folder that maps old ids to new.
+    """
+    fleet, merge = open_servers(spark, source, merge)
+    live = LiveDatabase.at_or_fresh(spark, target, "live")
+    id_maps = live.staging()
+    repaired, policy = together(spark, lambda: repair_keys(fleet, merge, id_maps), lambda: roomy_policy(fleet, merge))
+    plan = plan_merge(spark, repaired, merge, policy)
+    return publish_merge(live, plan, _prepared_keys(plan), id_maps=id_maps.location)
+
+
 def publish_mentor_tables(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
 ) -> DataFrame:
@@ -166,6 +183,10 @@ def _plan(spark: SparkSession, source: str, merge: Merge, tables: list[str]) ->
     return plan_merge(spark, open_fleet(spark, source, merge.shards, tables), merge, POLICY)
 
 
+def _prepared_keys(plan: MergePlan) -> Keys:
+    return {name: key for name, key in PREPARED_KEYS.items() if name in plan.outputs}
+
+
 def _live_primary(spark: SparkSession, target: str | None, plan: MergePlan) -> LiveDatabase:
     """The live database at `target`. Tables that it doesn't have yet start as the primary's."""
     live = LiveDatabase.at_or_fresh(spark, target, "live")

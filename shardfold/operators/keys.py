@@ -32,6 +32,11 @@ def tag_shard(rows: DataFrame, column: str, after: str) -> DataFrame:
     return rows.select(*rows.columns[:split], F.col(SHARD).alias(column), *rows.columns[split:])
 
 
+def qualify_key(rows: DataFrame, key: str) -> DataFrame:
+    """Put `<shard>_` before a text key. Unlike `rekey_sequential`, this needs no shuffle and is never ambiguous."""
+    return rows.withColumn(key, F.concat(F.col(SHARD).cast("string"), F.lit("_"), key))
+
+
 def rekey_sequential(rows: DataFrame, key: str) -> DataFrame:
     """Replace a text key by the shard number, a `0`, and the row's position within its shard.
 

@@ -71,6 +71,11 @@ def notice_id(at: datetime, index: Column) -> Column:
     return index.cast("bigint") + epoch_millis(at)
 
 
+def merge_notice_ids(merge: Merge) -> range:
+    """The ids that the letters of `merge_notices` take."""
+    return range(epoch_millis(merge.at), epoch_millis(merge.at) + 2 * len(merge.steps))
+
+
 def merge_notices(spark: SparkSession, merge: Merge, notice: Notice) -> DataFrame:
     """The two letters of each `step` of a merge, one per side. They exist even if no names clash."""
     sides = [(step, side) for step, shard in merge.steps for side in (merge.primary, shard)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfold.functions.numbers import shifted
@@ -12,21 +12,28 @@ from shardfold.merge import SHARD, Merge
 from shardfold.operators.keys import OLD_ID
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.numbering import number_rows
+from shardfold.runtime import union_all
 
 NEW_ID = "new_id"
 
 
-def fresh_ids(rows: DataFrame, key: str, merge: Merge) -> DataFrame:
+def fresh_ids(
+    rows: DataFrame, key: str, merge: Merge, mentions: Sequence[DataFrame] = (), reserved: Sequence[int] = ()
+) -> DataFrame:
     """The `shard`, `old_id` and `new_id` of each row that has to give up its key, which is unique per shard.
 
-    The shard that comes first in the merge keeps a contested key. New keys count up from the greatest
-    number in use, in the order of shard and old key, and have the key's own type.
+    The shard that comes first in the merge keeps a contested key, and none keeps a `reserved` one. New
+    keys count up from the greatest number in use, in the order of shard and old key, and have the key's
+    own type. The numbers in the one-column tables `mentions` are in use too: a row that got a deleted
+    row's key would inherit everything that still points at it.
     """
     keys = merge.select(rows).select(SHARD, F.col(key).alias(OLD_ID))
+    number = F.col(OLD_ID).try_cast("bigint")
     holders = Window.partitionBy(OLD_ID).orderBy(merge.resolved(rows).step())
-    losers = keys.withColumn("_loses", F.row_number().over(holders) > 1).where("_loses")
+    losers = keys.withColumn("_loses", (F.row_number().over(holders) > 1) | number.isin(*reserved)).where("_loses")
     numbered = number_rows(losers, ["_loses"], [F.col(SHARD), F.col(OLD_ID)], "_position")
-    greatest = keys.agg(F.max(F.col(OLD_ID).try_cast("bigint"))).first()[0] or 0
+    in_use = union_all(ids.toDF(OLD_ID).select(number.alias(OLD_ID)) for ids in (keys.select(OLD_ID), *mentions))
+    greatest = max([in_use.agg(F.max(OLD_ID)).first()[0] or 0, *reserved])
     new_id = shifted(F.col("_position"), F.lit(greatest), rows.schema[key].dataType)
     return numbered.select(SHARD, OLD_ID, new_id.alias(NEW_ID))
 
@@ -41,9 +48,14 @@ def follow_ids(rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:
     return attach(rows, *lookups).withColumns(followed).select(*rows.columns)
 
 
+def listed_ids(column: str) -> Column:
+    """The ids in a comma-separated list, as an array."""
+    return F.split(column, ",", -1)
+
+
 def follow_listed_ids(rows: DataFrame, key: Sequence[str], column: str, new_ids: DataFrame) -> DataFrame:
     """`follow_ids` for a column of comma-separated ids. `key` identifies a row within its shard."""
-    listed = F.split(column, ",", -1)
+    listed = listed_ids(column)
     mentions = rows.select(SHARD, *key, F.explode(F.array_distinct(listed)).alias(OLD_ID))
     changed = attach(mentions, Lookup(new_ids, {SHARD: SHARD, OLD_ID: OLD_ID})).where(F.isnotnull(NEW_ID))
     # A row's map is no longer than its own list.

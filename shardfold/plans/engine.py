@@ -120,13 +120,17 @@ class MergePlan:
             keeps |= applies & rule.keeps(self.merge)
         return keeps
 
-    def merged_packed(self) -> DataFrame:
-        """All merged `packed_tables`, from one scan and without a shuffle."""
+    def packed_changes(self) -> dict[str, Column]:
+        """The values that the rule of its table gives a row of `packed_source`, for the columns that can change."""
         values = {}
         for rule, applies in self._packed_rules().items():
             for column, value in rule.changes(self.merge, self.fleet.packed.schema).items():
                 values[column] = F.when(applies, value).otherwise(values.get(column, F.col(column)))
-        return self.packed_source().where(self.packed_keeps()).withColumns(values)
+        return values
+
+    def merged_packed(self) -> DataFrame:
+        """All merged `packed_tables`, from one scan and without a shuffle."""
+        return self.packed_source().where(self.packed_keeps()).withColumns(self.packed_changes())
 
     def write(self, database: Database) -> None:
         """Store every merged table, emptied ones included."""

@@ -27,6 +27,7 @@ from shardfold.sources import files
 RULE_KINDS: dict[str, type[Rule]] = {
     "append": rules.Append,
     "keep": rules.KeepPrimary,
+    "raise_counters": rules.RaiseCounters,
     "reset": rules.Reset,
     "skip": rules.Skip,
     "shift": rules.ShiftKeys,

@@ -37,9 +37,9 @@ def stage_and_publish(
     return _publish_if_sound(live, base, staging, schemas, expected, keys or {}, collation)
 
 
-def publish_merge(live: LiveDatabase, plan: MergePlan, keys: Keys) -> DataFrame:
-    """`stage_and_publish` for all tables of a merge."""
-    base, staging = live.current(), live.staging()
+def publish_merge(live: LiveDatabase, plan: MergePlan, keys: Keys, **notes: object) -> DataFrame:
+    """`stage_and_publish` for all tables of a merge. The `notes` go into the release."""
+    base, staging = live.current().noting(**notes), live.staging()
     expected = write_and_count(plan, staging)
     schemas = {name: plan.fleet.schema(name) for name in plan.outputs}
     return _publish_if_sound(live, base, staging, schemas, expected, keys, plan.merge.collation)

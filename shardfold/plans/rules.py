@@ -89,6 +89,34 @@ class KeepPrimary(Rule):
         return merge.from_primary()
 
 
+@dataclass(frozen=True)
+class Floor:
+    """The least id that a counter may issue next."""
+
+    counter: str
+    next_id: int
+
+
+@dataclass(frozen=True)
+class RaiseCounters(KeepPrimary):
+    """Keep the primary's id counters, but raise the `value` of each that stands below the floor for its `name`."""
+
+    label = "counters"
+    name: str
+    value: str
+    floors: tuple[Floor, ...]
+
+    def needs(self) -> dict[str, type[DataType]]:
+        return {self.name: StringType, self.value: IntegralType}
+
+    def changes(self, merge: Merge, schema: StructType) -> dict[str, Column]:
+        raised = F.col(self.value)
+        for floor in self.floors:
+            least = shifted(F.lit(floor.next_id), F.lit(0), schema[self.value].dataType)
+            raised = F.when(F.col(self.name) == floor.counter, F.greatest(self.value, least)).otherwise(raised)
+        return {self.value: raised}
+
+
 @dataclass(frozen=True)
 class Reset(Rule):
     """Empty the table."""

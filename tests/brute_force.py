@@ -168,6 +168,46 @@ def resumable_merge(tables: Tables) -> list[tuple]:
     return [(name, len(rows)) for name, rows in merged_database(tables, [3]).items()]
 
 
+def merge_dry_run(tables: Tables) -> list[tuple]:
+    marked = {name: [row | {"mark": mark} for mark, row in enumerate(rows)] for name, rows in tables.items()}
+    merged, fates = merged_database(marked, [3]), defaultdict(Counter)
+    for shard in (1, 3):
+        for name, rows in database(marked, shard).items():
+            after = {row.get("mark"): row for row in merged.get(name, [])}
+            for row in rows:
+                kept = after.get(row["mark"])
+                fate = "dropped" if kept is None else "unchanged" if row.items() <= kept.items() else "changed"
+                fates[name, shard][fate] += 1
+    for name, rows in merged.items():
+        for row in rows:
+            fates[name, row["shard"]]["added"] += "mark" not in row
+    return [(*key, n["unchanged"], n["changed"], n["dropped"], n["added"]) for key, n in fates.items()]
+
+
+def repair_and_publish(tables: Tables) -> list[tuple]:
+    order = [1, *other_shards(tables["player"])]
+    players = {(row["shard"], row["id"]) for row in tables["player"]}
+
+    def followed(name: str, column: str = "player_id") -> Iterator[dict]:
+        for row in tables[name]:
+            holders = [shard for shard in order if (shard, row[column]) in players]
+            yield row | {column: f"{row['shard']}:{row[column]}"} if row["shard"] in holders[1:] else row
+
+    def owned(name: str) -> Rows:
+        by_player = {(row["shard"], row["player_id"]): row for row in tables[name]}
+        ownerless = [row for row in tables[name] if row["player_id"] is None]
+        return ownerless + [row for player, row in by_player.items() if player in players]
+
+    repaired = {
+        "player_fashion": owned("player_fashion"),
+        "title_fight": [row for row in owned("title_fight") if not row["player_id"].startswith("r")],
+        "letters_player": list(followed("letters_player")),
+        "minor_rows": list(followed("minor_rows")),
+        "tong": list(followed("tong", "owner_id")),
+    }
+    return [(name, len(rows), 0, True) for name, rows in merged_database(tables | repaired, order[1:]).items()]
+
+
 def merge_many_players(tables: Tables) -> Rows:
     players = [row | {"renamed_for": None} for row in tables["player"]]
     merged = of_shard(players, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import islice
@@ -12,23 +13,24 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shardfold.cli import BAD_REQUEST, NOT_PUBLISHED, main
-from shardfold.game import KEYS, PAIR_MERGE, POLICY, RENAME_NOTICE
+from shardfold.game import FOREIGN_KEYS, KEYS, PAIR_MERGE, POLICY, PREPARED_KEYS, RENAME_NOTICE
 from shardfold.jobs import databases, ids, pools, repairs, runbook
 from shardfold.merge import Merge
 from shardfold.operators.checks import CountMismatch
+from shardfold.operators.orphans import ForeignKey
 from shardfold.plans.accounting import write_and_report
 from shardfold.plans.change_logs import apply_logs
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Entry, Policy, PolicyError
 from shardfold.plans.publish import publish_merge
 from shardfold.plans.resume import ResumableMerge
-from shardfold.plans.rules import AddLetters, Default, Rule
+from shardfold.plans.rules import AddLetters, Default, Floor, RaiseCounters, Rule
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.releases import LiveDatabase
 from shardfold.sources.shards import Fleet, export_shards, open_fleet, read_shard, write_shard
 from tests import brute_force
 from tests.fleets import Dataset
-from tests.support import assert_rows
+from tests.support import assert_rows, bag, records
 
 
 def assert_database(spark, location: Path, expected: brute_force.Tables) -> None:
@@ -153,10 +155,57 @@ def test_reassigned_ids_are_followed_everywhere_within_their_own_shard(spark, tm
     tables = {name: [row | {"shard": n} for n in (0, 1) for row in rows] for name, rows in each_shard.items()}
     target = FolderDatabase(spark, str(tmp_path / "target"))
     repairs.reassign_colliding_ids(spark, Dataset.write(tmp_path / "source", tables).folder, target=target.location)
-    assert_rows(target.read("letters").select("shard", "id", "player_ids"), [(1, 50, "7,,17,7"), (0, 51, "8,,17,8")])
+    assert_rows(target.read("letters").select("shard", "id", "player_ids"), [(1, 50, "7,,17,7"), (0, 51, "18,,17,18")])
     deliveries = target.read("letters_player").select("shard", "player_id", "letter_id")
-    assert_rows(deliveries, [(1, "7", 50), (0, "8", 51), (1, None, 4), (0, None, 4)])
-    assert_rows(target.read("minor_rows").select("shard", "player_id"), [(1, "7"), (0, "8")])
+    assert_rows(deliveries, [(1, "7", 50), (0, "18", 51), (1, None, 4), (0, None, 4)])
+    assert_rows(target.read("minor_rows").select("shard", "player_id"), [(1, "7"), (0, "18")])
+
+
+def test_a_new_id_never_inherits_what_a_deleted_row_left_behind(spark, tmp_path):
+    tables = {
+        "player": [{"shard": 1, "id": "7"}, {"shard": 3, "id": "7"}],
+        "letters": [{"shard": 1, "id": 50, "player_ids": "7,9"}, {"shard": 3, "id": 50}],
+        "letters_player": [{"shard": 3, "player_id": "8", "letter_id": 51}],
+    }
+    new_ids = repairs.reassign_colliding_ids(spark, Dataset.write(tmp_path, tables).folder)
+    assert_rows(new_ids, [("player", 3, "7", "10"), ("letters", 3, "50", "52")])
+
+
+def links(tables: brute_force.Tables, key: ForeignKey) -> Counter:
+    """How many of each shard's parents have how many children in that shard."""
+    children = Counter((row["shard"], row[key.column]) for row in tables[key.table])
+    return Counter((row["shard"], children[row["shard"], row[key.parent_key]]) for row in tables[key.parent])
+
+
+@pytest.mark.parametrize("stacked", [True, False])
+def test_a_repaired_merge_keeps_its_links_and_has_unique_keys(spark, awkward, awkward_databases, tmp_path, stacked):
+    runbook.repair_and_publish(spark, awkward.folder if stacked else awkward_databases, target=str(tmp_path))
+    release = LiveDatabase(spark, str(tmp_path)).current()
+    merged = {name: records(release.read(name)) for name in release.tables}
+    for name, key in PREPARED_KEYS.items():
+        assert {copies for value, copies in bag(merged[name], key).items() if None not in value} == {1}
+    for key in FOREIGN_KEYS:
+        if key.table not in ("player_fashion", "letters_player"):
+            assert links(merged, key) == links(awkward.tables, key)
+    counters = [row for row in merged["sequence"] if row["payload"] in merged]
+    assert counters
+    for counter in counters:
+        assert all(counter["id"] > row["id"] for row in merged[counter["payload"]] if row["id"] is not None)
+    homes = {row["id"]: row["shard"] for row in merged["master_relation"]}
+    assert all(homes.get(task["rid"], task["shard"]) == task["shard"] for task in merged["master_daily_target"])
+    new_ids = records(FolderDatabase(spark, release.notes["id_maps"]).read("new_player_ids"))
+    old_ids = {row["new_id"]: row["old_id"] for row in new_ids}
+    restored = ((row["shard"], old_ids.get(row["id"], row["id"])) for row in merged["player"])
+    assert bag(restored) == bag(awkward.tables["player"], ["shard", "id"])
+
+
+def test_counters_are_raised_to_their_floor_and_never_lowered(spark, table):
+    rule = RaiseCounters("counter", "next", (Floor("a", 10), Floor("b", 10), Floor("c", 10)))
+    policy = Policy.from_json(Policy((Entry(("sequence",), rule),)).to_json())
+    counters = [(1, "a", 3), (1, "b", 30), (1, "c", None), (1, None, 1), (3, "a", 99)]
+    fleet = Fleet({"sequence": table("shard int, counter string, next int", *counters)})
+    merged = plan_merge(spark, fleet, PAIR_MERGE, policy).merged("sequence")
+    assert_rows(merged, [(1, "a", 10), (1, "b", 30), (1, "c", 10), (1, None, 1)])
 
 
 def test_a_prepared_merge_is_published_whole(spark, repairable, tmp_path):

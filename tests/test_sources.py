@@ -110,7 +110,8 @@ def test_sql_tables_are_read_over_several_connections(connection, table):
 def test_connections_share_a_lopsided_table_evenly_and_read_every_row_once(spark, connection, columns):
     database, rows = connection.database("server"), spark.range(36_000).selectExpr(*columns)
     database.create()
-    stored = database.write("lopsided", rows)
+    assert_rows(database.write("lopsided", rows), rows)
+    stored = database.read("lopsided")
     assert_rows(stored, rows)
     assert max(bag(stored.select(F.spark_partition_id())).values()) <= 1.3 * 36_000 / connection.parallelism
 
@@ -118,7 +119,8 @@ def test_connections_share_a_lopsided_table_evenly_and_read_every_row_once(spark
 def test_a_table_of_equal_rows_is_read_whole(spark, connection):
     database = connection.database("server")
     database.create()
-    assert database.write("copies", spark.range(15_000).selectExpr("1 AS n", "int(NULL) AS m")).count() == 15_000
+    database.write("copies", spark.range(15_000).selectExpr("1 AS n", "int(NULL) AS m"))
+    assert database.read("copies").count() == 15_000
 
 
 def test_a_table_created_beforehand_is_filled_and_its_key_enforced(spark, url, connection, table):
