@@ -21,6 +21,7 @@ from shardfold.plans.rules import Floor, KeepPrimary, RaiseCounters
 from shardfold.runtime import concurrently, union_all
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.shards import PACKED, Fleet
+from shardfold.sources.workspace import materialize
 
 # Every column that holds the id of a `player`, of one of the `letters` or of a `tong`.
 ID_COLUMNS = {
@@ -72,10 +73,11 @@ def repair_keys(fleet: Fleet, merge: Merge, id_maps: FolderDatabase) -> Fleet:
     new_ids = _write_new_ids(tables, merge, id_maps, reserved_letters=merge_notice_ids(merge))
 
     def owned(rows: DataFrame) -> DataFrame:
-        return drop_orphans(rows, "player_id", tables["player"], "id", merge.collation)
+        """Stored, because the merge both writes and counts these rows."""
+        return materialize(drop_orphans(rows, "player_id", tables["player"], "id", merge.collation), "owned")
 
     repairs = {
-        "player_fashion": lambda rows: _newest_wardrobes(owned(rows)),
+        "player_fashion": lambda rows: owned(_newest_wardrobes(rows)),
         "title_fight": lambda rows: owned(drop_key_prefix(rows, "player_id", ROBOT_PREFIX, merge.collation)),
         "wealth": lambda rows: qualify_key(rows, "id"),
         "user_account": lambda rows: tag_shard(rows, "server_id", after="username"),

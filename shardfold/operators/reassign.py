@@ -40,12 +40,14 @@ def fresh_ids(
 
 def follow_ids(rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the values of each named column by its table of `fresh_ids`, shard by shard."""
-    lookups = [
-        Lookup(ids.withColumnRenamed(NEW_ID, f"_new_{column}"), {SHARD: SHARD, OLD_ID: column})
-        for column, ids in new_ids.items()
-    ]
+
+    def lookup(column: str) -> Lookup:
+        # Grouping proves to Spark that old ids are unique, so it skips the join for readers of other columns.
+        unique = new_ids[column].groupBy(SHARD, OLD_ID).agg(F.max(NEW_ID).alias(f"_new_{column}"))
+        return Lookup(unique, {SHARD: SHARD, OLD_ID: column})
+
     followed = {column: F.coalesce(f"_new_{column}", column) for column in new_ids}
-    return attach(rows, *lookups).withColumns(followed).select(*rows.columns)
+    return attach(rows, *map(lookup, new_ids)).withColumns(followed).select(*rows.columns)
 
 
 def listed_ids(column: str) -> Column:

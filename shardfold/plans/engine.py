@@ -71,7 +71,7 @@ class MergePlan:
         self.packed_tables = [name for name in rules if name not in self.separate_tables]
         # Working out a rule's additions can take Spark jobs, and both writing and accounting need them.
         self._additions: dict[str, DataFrame] = {}
-        self._additions_lock = Lock()
+        self._additions_locks = {name: Lock() for name in rules}
 
     def over(self, fleet: Fleet) -> MergePlan:
         """The same merge and rules, applied to other rows of the same tables."""
@@ -88,7 +88,7 @@ class MergePlan:
     def added(self, name: str) -> DataFrame:
         """The rows that the table's rule generates, with the `step` of each."""
         rule = self.rules[name]
-        with self._additions_lock:
+        with self._additions_locks[name]:
             if name not in self._additions:
                 layout = StructType([*self.fleet.schema(name), StructField(STEP, IntegerType())])
                 self._additions[name] = conform(rule.additions(self), layout).where(rule.keeps(self.merge))

@@ -13,6 +13,7 @@ from shardfold.jobs import guilds, mail, name_reports, players, sizing, wealth
 from shardfold.operators.combine import subtract_rows
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.numbering import number_rows
+from shardfold.operators.reassign import follow_ids
 from shardfold.operators.sketches import heavy_hitters
 from shardfold.plans.engine import plan_merge
 from shardfold.sources.shards import open_fleet
@@ -100,6 +101,13 @@ def test_many_copies_of_one_row_are_recreated_in_several_tasks(cluster):
     assert largest_task(remaining) < ROWS / 2
 
 
+def test_following_new_ids_costs_no_join_for_readers_of_other_columns(spark, table):
+    rows = spark.range(9).selectExpr("1 AS shard", "id AS owner", "id AS gold")
+    followed = follow_ids(rows, {"owner": table("shard int, old_id bigint, new_id bigint", (1, 8, 80))})
+    assert_rows(followed.where("owner <> gold"), [(1, 80, 8)])
+    assert "Join" not in final_plan(followed.select("gold"))
+
+
 def test_row_wise_rules_scan_once_and_never_shuffle_however_many_shards_merge(spark, awkward):
     fleet = open_fleet(spark, awkward.folder)
     plan = plan_merge(spark, fleet, FLEET_MERGE.resolved(fleet.table("player")), POLICY)
