@@ -43,10 +43,11 @@ def follow_ids(rows: DataFrame, new_ids: Mapping[str, DataFrame]) -> DataFrame:
 
     def lookup(column: str) -> Lookup:
         # Grouping proves to Spark that old ids are unique, so it skips the join for readers of other columns.
-        unique = new_ids[column].groupBy(SHARD, OLD_ID).agg(F.max(NEW_ID).alias(f"_new_{column}"))
-        return Lookup(unique, {SHARD: SHARD, OLD_ID: column})
+        # An old id's map has one entry per shard at most.
+        by_shard = F.map_from_entries(F.collect_list(F.struct(SHARD, NEW_ID)))
+        return Lookup(new_ids[column].groupBy(OLD_ID).agg(by_shard.alias(f"_new_{column}")), {OLD_ID: column})
 
-    followed = {column: F.coalesce(f"_new_{column}", column) for column in new_ids}
+    followed = {column: F.coalesce(F.try_element_at(f"_new_{column}", SHARD), column) for column in new_ids}
     return attach(rows, *map(lookup, new_ids)).withColumns(followed).select(*rows.columns)
 
 
