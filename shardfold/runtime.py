@@ -1,4 +1,4 @@
-"""Small helpers for driving Spark: concurrent jobs, literal tables, unions and input sizes."""
+"""Small helpers for driving Spark: concurrent jobs, literal tables, unions, column names and input sizes."""
 
 from __future__ import annotations
 
@@ -56,6 +56,23 @@ def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFra
     return left.unionByName(right, allowMissingColumns=fill_missing)
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, even if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def spare_name(wish: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any letter case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` reads, by Spark's statistics. An unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

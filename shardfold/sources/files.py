@@ -66,12 +66,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    create_file(spark, location, text.encode("utf-8"))
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. It is an error if the file exists."""
     draft = f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     system, path = _locate(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, location)
