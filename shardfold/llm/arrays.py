@@ -1,4 +1,4 @@
-"""Ragged arrays in NumPy and Arrow. Item `i` of a ragged array is `values[bounds[i]:bounds[i + 1]]`."""
+"""Helpers for NumPy and Arrow arrays. Item `i` of a ragged array is `values[bounds[i]:bounds[i + 1]]`."""
 
 from __future__ import annotations
 
@@ -48,6 +48,13 @@ def binary_items(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    squashed = np.tanh(0.5 * values)
+    squashed += 1
+    squashed *= 0.5
+    return squashed
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers. The shifts and factors are those of SplitMix64."""
     numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -6,15 +6,33 @@ Where an operator's output is as large as the corpus, the query reports sizes an
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfold.llm import decontamination, exact_dedup, packing, simhash, token_shards, warc
+from shardfold.llm import (
+    decontamination,
+    exact_dedup,
+    packing,
+    pseudonyms,
+    quality,
+    simhash,
+    token_shards,
+    toxicity,
+    warc,
+)
 from shardfold.llm.tokens import default_tokenizer
+from shardfold.llm.training import held_out
 from shardfold.sources.workspace import fresh_folder
 
+logger = logging.getLogger(__name__)
+
+# Spark hides the values of settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.shardfold.pseudonym.secret"
+TRIAL_KEY = "public key for trials"
+
 # The ids that end a document in packed sequences and in token shards.
 PACKING_END_ID = 1
 SHARD_END_ID = 0
@@ -24,6 +42,33 @@ def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn from the labels that are not held out, and score every document for toxicity."""
+    docs = read(spark, source, "documents")
+    score = toxicity.toxicity_score(spark, toxicity.train_toxicity(docs, read(spark, source, "labels")))
+    return _predictions(docs.select("doc_id", score.alias("score")), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn from the labels that are not held out, and score every document for quality."""
+    docs = read(spark, source, "documents")
+    model = quality.train_quality(docs, read(spark, source, "labels"))
+    return _predictions(quality.score_quality(docs, model), quality.THRESHOLD)
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def pseudonymised_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data, under the key in `PSEUDONYM_KEY_SETTING`."""
+    if (key := spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)) == TRIAL_KEY:
+        logger.warning("%s is not set, so anyone can reverse these pseudonyms", PSEUDONYM_KEY_SETTING)
+    replaced = pseudonyms.pseudonymise(read(spark, source, "documents"), key.encode())
+    return replaced.select("doc_id", "text", F.size("findings").alias("replacements"), "findings")
+
+
 def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     """Every document's SimHash fingerprint in hex, and the smallest id among its near copies."""
     groups = simhash.group_near_copies(read(spark, source, "documents"))
