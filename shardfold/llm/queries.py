@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import UTC, datetime
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
+def expected_sql(query: str) -> str:
+    """A DuckDB statement that restates the result of `exact_copy_groups` or of `archived_pages`."""
+    return (files("shardfold.llm") / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Learn from the labels that are not held out, and score every document for toxicity."""
     docs = read(spark, source, "documents")
@@ -86,9 +92,7 @@ def archived_pages(spark: SparkSession, source: str, *, target: str | None = Non
     target = target or fresh_folder(spark, "warc")
     warc.write_archives(read(spark, source, "pages"), target, datetime.now(UTC))
     records = warc.resolve_revisits(warc.read_archives(spark, target).drop("payload"))
-    return records.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "segments", "problem"
-    )
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:

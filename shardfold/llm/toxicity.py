@@ -25,7 +25,7 @@ from shardfold.llm.arrays import sigmoid, spread, text_runs
 from shardfold.llm.corpus import whole_text
 from shardfold.llm.gru import PADDING, Adam, AttentiveGru, SparseAdagrad
 from shardfold.llm.training import labelled_sample
-from shardfold.llm.word_vectors import Lexicon, WordVectors
+from shardfold.llm.word_vectors import Lexicon, WordVectors, association
 from shardfold.llm.workers import ship_package
 from shardfold.runtime import literal_table
 from shardfold.sources.workspace import materialize
@@ -40,12 +40,16 @@ _WINDOWS_AT_ONCE = 384
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has at most `per_class` whole texts and at most `bytes_per_class` bytes of each class."""
+    """The sample has at most `per_class` whole texts and at most `bytes_per_class` bytes of each class.
+
+    Only words and character grams with at least `least_association` with the label get a vector. A sample
+    is read many times over, and the network would otherwise memorise its texts by their harmless words.
+    """
 
     per_class: int = 2000
     bytes_per_class: int = 12 * 2**20
     vocabulary: int = 50_000
-    least_texts_per_word: int = 3
+    least_association: float = 15.0
     vector_size: int = 8
     state_size: int = 12
     passes: int = 4
@@ -120,7 +124,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
     windows = _Windows(Lexicon.of(texts))
-    trainer = _Trainer(windows, labels[windows.texts], training)
+    trainer = _Trainer(windows, labels, training)
     if len(np.unique(labels[windows.texts])) < 2:
         trainer.model.network.heads[:] = 0
         return trainer.model
@@ -149,12 +153,14 @@ class _Windows:
 
 
 class _Trainer:
-    def __init__(self, windows: _Windows, window_labels: np.ndarray, training: Training) -> None:
-        self._windows, self._labels, self._training = windows, window_labels.astype(np.int8), training
+    def __init__(self, windows: _Windows, labels: np.ndarray, training: Training) -> None:
+        self._windows, self._labels, self._training = windows, labels[windows.texts].astype(np.int8), training
         self._random = np.random.default_rng(training.seed)
-        lexicon, counts = windows.lexicon, windows.lexicon.text_counts()
-        frequent = np.argsort(-counts, kind="stable")[: training.vocabulary]
-        vocabulary = lexicon.hashes[frequent[counts[frequent] >= training.least_texts_per_word]]
+        lexicon, counts = windows.lexicon, windows.lexicon.word_counts(labels)
+        strength = association(counts)
+        strongest = np.argsort(-strength, kind="stable")[: training.vocabulary]
+        vocabulary = lexicon.hashes[strongest[strength[strongest] >= training.least_association]]
+        self._is_telling_gram = association(lexicon.gram_counts(counts)) >= training.least_association
         vectors = WordVectors.initial(vocabulary, training.vector_size)
         network = AttentiveGru.initial(2 * training.vector_size, training.state_size, self._random)
         self.model = ToxicityModel(vectors, network)
@@ -186,7 +192,9 @@ class _Trainer:
         d_words, d_spelled = np.hsplit(np.delete(d_inputs, PADDING, axis=0), 2)
         self._network_optimiser.step(d_network, pace * self._training.network_rate)
         self._word_optimiser.step(word_rows, d_words)
-        self._gram_optimiser.step(np.concatenate(grams), np.concatenate([d_spelled[: len(gram)] for gram in grams]))
+        buckets, owners = np.concatenate(grams), np.concatenate([np.arange(len(gram)) for gram in grams])
+        telling = self._is_telling_gram[buckets]
+        self._gram_optimiser.step(buckets[telling], d_spelled[owners[telling]])
 
 
 def _rows_of(words: np.ndarray, lexicon: Lexicon) -> np.ndarray:

@@ -15,8 +15,7 @@ _LONGEST_LINE = 2**20
 _READ_BYTES = 2**24
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
-_CHUNK_START = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
-_CHUNK_END = re.compile(rb"\r?\n")
+_CHUNK_START = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 
 
 class DamagedRecord(ValueError):
@@ -100,10 +99,11 @@ def http_payload(message: bytes) -> bytes:
     while start := _CHUNK_START.match(message, position):
         if not (size := int(start[1], 16)):
             return b"".join(chunks)
-        if not (end := _CHUNK_END.match(message, start.end() + size)):
+        end, line_break = start.end() + size, start[2]
+        if not message.startswith(line_break, end):
             break
-        chunks.append(message[start.end() : end.start()])
-        position = end.end()
+        chunks.append(message[start.end() : end])
+        position = end + len(line_break)
     raise DamagedRecord("the chunked framing is broken")
 
 

@@ -39,11 +39,19 @@ class Lexicon:
         examples[sequence] = np.arange(len(sequence))
         return cls(words, sequence, encoded.dictionary.to_numpy(), examples)
 
-    def text_counts(self) -> np.ndarray:
-        """In how many of the texts each distinct word occurs."""
-        text, _ = spread(np.diff(self.words.bounds))
-        pairs = pc.unique(pa.array(text * len(self.hashes) + self.sequence)).to_numpy()
-        return np.bincount(pairs % max(1, len(self.hashes)), minlength=len(self.hashes))
+    def word_counts(self, labels: np.ndarray) -> np.ndarray:
+        """In how many texts each distinct word occurs, in one row for label 0 and one for label 1."""
+        size, (text, _) = len(self.hashes), spread(np.diff(self.words.bounds))
+        text, word = np.divmod(pc.unique(pa.array(text * size + self.sequence)).to_numpy(), max(size, 1))
+        return np.stack([np.bincount(word[labels[text] == label], minlength=size) for label in (0, 1)])
+
+    def gram_counts(self, word_counts: np.ndarray) -> np.ndarray:
+        """For each gram bucket, the sum of the counts of the words that have it."""
+        words, counts = self.longest_first(np.arange(len(self.hashes))), np.zeros((2, 2**_GRAM_BITS), np.int64)
+        for buckets in self.grams(words):
+            for label in (0, 1):
+                np.add.at(counts[label], buckets, word_counts[label, words[: len(buckets)]])
+        return counts
 
     def longest_first(self, distinct: np.ndarray) -> np.ndarray:
         return distinct[np.argsort(-self.words.lengths[self.examples[distinct]].astype(np.int8), kind="stable")]
@@ -83,3 +91,10 @@ class WordVectors:
         for buckets in grams:
             spelled[: len(buckets)] += self.of_grams.take(buckets, axis=0)
         return np.insert(np.hstack([self.of_words.take(word_rows, axis=0), spelled]), PADDING, 0, axis=0)
+
+
+def association(counts: np.ndarray) -> np.ndarray:
+    """How surely each column's counts differ between the two rows: Dunning's log-likelihood ratio."""
+    expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
+    ratio = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
+    return 2 * (counts * np.log(ratio)).sum(axis=0)
