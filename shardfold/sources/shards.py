@@ -23,6 +23,8 @@ from shardfold.sources.database import ROW_COUNT, Database, FolderDatabase, unpa
 
 # The name of the packed table, which holds the rows of all tables that have no layout of their own.
 PACKED = "minor_rows"
+# What the shards committed after their dump. It lies beside the stacked tables, but is no part of any database.
+CHANGE_LOG = "change_log"
 
 
 @dataclass(frozen=True)
@@ -128,14 +130,15 @@ def open_fleet(
     """Discover the tables under `location`.
 
     It holds either one database per shard, in folders `shard=<number>`, of which `shards` are
-    opened; or stacked tables, beside which tables without a `shard` column are ignored.
+    opened; or stacked tables, beside which the change log and tables without a `shard` column are ignored.
     """
     if databases := shard_databases(spark, location):
         if missing := set(shards or ()) - set(databases):
             raise FileNotFoundError(f"{location} has no database for the shards {sorted(missing)}")
         return Fleet.stack([read_shard(databases[number], number, tables) for number in shards or databases])
     database = FolderDatabase(spark, location)
-    found = concurrently(spark, lambda name: _read_stacked(database, name, shards), _narrowed(database.names(), tables))
+    names = [name for name in _narrowed(database.names(), tables) if name != CHANGE_LOG]
+    found = concurrently(spark, lambda name: _read_stacked(database, name, shards), names)
     stacked = {name: rows for name, rows in found.items() if SHARD in rows.columns}
     if not stacked:
         raise FileNotFoundError(f"{location} holds neither shard databases nor stacked tables")
