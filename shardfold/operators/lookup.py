@@ -10,7 +10,8 @@ on the join key, and lookup tables nearly always are. So `attach` adds a salt to
 * The salt also puts a shuffle under both sides. That lets adaptive execution split what salting
   leaves: moderately frequent keys, and masses of identical rows.
 
-No broadcast is forced; Spark picks one when it measures the lookup table to be small.
+Both sides' keys are brought to one type first, so that the salt agrees with the comparison and the result
+is the same at every size. No broadcast is forced; Spark picks one when it measures the lookup to be small.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType, StringType, VariantType
 
 from shardfold.functions.collation import Collation
 from shardfold.operators.sketches import heavy_hitters
-from shardfold.runtime import has_small_inputs, union_all
+from shardfold.runtime import has_small_inputs, quoted, require_unused, shuffle_partitions, spare_name, union_all
 
 # A key is hot from this share of the rows on, so a join has at most 2 / HOT_SHARE hot keys.
 HOT_SHARE = 0.01
@@ -37,6 +38,9 @@ class Lookup:
 
     `on` maps each of its key columns to the matching column of the other rows. Those are compared
     under `collation`, whose keys the table must already hold.
+
+    Text that meets another type is read as that type, and matches nothing if it can't be. A column that
+    declares a collation in its Spark type lends it to the other.
     """
 
     table: DataFrame
@@ -46,60 +50,100 @@ class Lookup:
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add the non-key columns of every lookup to `rows`; they are null where nothing matches."""
-    hot_keys = _hot_keys(rows, lookups)
-    for index, lookup in enumerate(lookups):
-        rows = _join(rows, lookup, hot_keys.get(index))
+    joins = [_Join(rows, lookup) for lookup in lookups]
+    for join, hot in zip(joins, _hot_keys(rows, joins)):
+        rows = join.apply(rows, hot)
     return rows
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[int, list[int]]:
-    """The hashes of the hot keys, by index, for the lookups whose join is large enough to need a salt."""
-    if has_small_inputs(rows):
-        return {}
-    hashes = {}
-    for index, lookup in enumerate(lookups):
-        if not has_small_inputs(lookup.table):
-            keys = lookup.collation.select_keys(rows, *lookup.on.values())
-            hashes[index] = keys.select(F.lit(index).alias("lookup"), _hash(keys.columns).alias("hash"))
-    if not hashes:
-        return {}
-    found = heavy_hitters(union_all(hashes.values()), "hash", by="lookup", share=HOT_SHARE).collect()
-    return {index: [row["hash"] for row in found if row["lookup"] == index] for index in hashes}
-
-
-def _join(rows: DataFrame, lookup: Lookup, hot: list[int] | None) -> DataFrame:
-    left, left_keys = rows, []
-    for column in lookup.on.values():
-        if lookup.collation.affects(rows, column):
-            left, column = left.withColumn(f"_key_of_{column}", lookup.collation.key(column)), f"_key_of_{column}"
-        left_keys.append(column)
-    right_keys = [f"_lookup_{column}" for column in lookup.on]
-    right = lookup.table.withColumnsRenamed(dict(zip(lookup.on, right_keys)))
-    matches = [F.col(ours) == F.col(theirs) for ours, theirs in zip(left_keys, right_keys)]
-    if hot is not None:
-        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left = left.withColumn("_salt", _salt_of_row(rows, _hash(left_keys), hot, salts))
-        right = right.withColumn("_lookup_salt", F.explode(_salts_of_key(_hash(right_keys), hot, salts)))
-        matches.append(F.col("_salt") == F.col("_lookup_salt"))
-    attached = [column for column in lookup.table.columns if column not in lookup.on]
-    return left.join(right, matches, "left").select(*rows.columns, *attached)
-
-
-def _salt_of_row(rows: DataFrame, key_hash: Column, hot: list[int], salts: int) -> Column:
-    content = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    return F.pmod(F.when(key_hash.isin(hot), F.xxhash64(*content)).otherwise(key_hash), F.lit(salts))
-
-
-def _salts_of_key(key_hash: Column, hot: list[int], salts: int) -> Column:
-    """All salts for a hot key, and the one that its rows have for any other."""
-    is_hot, usual = key_hash.isin(hot), F.pmod(key_hash, F.lit(salts))
-    return F.sequence(F.when(is_hot, 0).otherwise(usual), F.when(is_hot, salts - 1).otherwise(usual))
-
-
-def _hash(keys: Sequence[str]) -> Column:
-    # Hashing the text makes an int key and the equal bigint key land together.
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+def _hot_keys(rows: DataFrame, joins: Sequence[_Join]) -> list[list[int] | None]:
+    """For each join, the hashes of its hot keys; None if it is small enough to need no salt."""
+    large = [] if has_small_inputs(rows) else [n for n, join in enumerate(joins) if not has_small_inputs(join.table)]
+    found = []
+    if large:
+        hashes = (rows.select(F.lit(n).alias("join"), F.xxhash64(*joins[n].keys).alias("hash")) for n in large)
+        found = heavy_hitters(union_all(hashes), "hash", by="join", share=HOT_SHARE).collect()
+    return [[row["hash"] for row in found if row["join"] == n] if n in large else None for n in range(len(joins))]
+
+
+class _Join:
+    """The `keys` of some rows, and a lookup's `table` whose `table_keys` have exactly their types."""
+
+    def __init__(self, rows: DataFrame, lookup: Lookup) -> None:
+        self.keys, self.table_keys, self.types, converted = [], [], [], []
+        may_coincide = False
+        for theirs, ours in lookup.on.items():
+            our_type, their_type = rows.schema[ours].dataType, lookup.table.schema[theirs].dataType
+            common = _common_type(rows, our_type, their_type)
+            key = lookup.collation.key(quoted(ours)) if lookup.collation.affects(rows, ours) else F.col(quoted(ours))
+            self.keys.append(key if our_type == common else key.try_cast(common))
+            self.table_keys.append(spare_name(f"_lookup_key{len(self.types)}", rows, lookup.table))
+            self.types.append(common)
+            key = F.col(quoted(theirs))
+            converted.append((key if their_type == common else key.try_cast(common)).alias(self.table_keys[-1]))
+            may_coincide |= their_type != common and not all(isinstance(t, IntegralType) for t in (their_type, common))
+        self.values = [column for column in lookup.table.columns if column not in lookup.on]
+        self.table = lookup.table.select(*converted, *map(quoted, self.values))
+        if may_coincide:
+            self.table = self._one_row_per_key()
+
+    def apply(self, rows: DataFrame, hot: list[int] | None) -> DataFrame:
+        require_unused(rows, *self.values)
+        ours = [spare_name(f"_key{index}", rows, self.table) for index in range(len(self.keys))]
+        left, right, theirs = rows.withColumns(dict(zip(ours, self.keys))), self.table, self.table_keys
+        if hot is not None:
+            salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+            salt, table_salt = (spare_name(name, left, right) for name in ("_salt", "_lookup_salt"))
+            is_hot, serves_hot = F.xxhash64(*ours).isin(hot), self._serves_hot(left.select(*ours), hot)
+            scattered = F.pmod(_content_hash(rows), F.lit(salts))
+            left = left.withColumn(salt, F.when(is_hot, scattered).otherwise(self._usual_salt(ours, salts)))
+            usual = self._usual_salt(theirs, salts)
+            each = F.sequence(F.when(serves_hot, 0).otherwise(usual), F.when(serves_hot, salts - 1).otherwise(usual))
+            right, ours, theirs = right.withColumn(table_salt, F.explode(each)), [*ours, salt], [*theirs, table_salt]
+        return left.join(right, [F.col(a) == F.col(b) for a, b in zip(ours, theirs)], "left").drop(*ours, *theirs)
+
+    def _usual_salt(self, keys: Sequence[str], salts: int) -> Column:
+        """Spark hashes a collated text by its bytes, so such a key can have no part in a salt."""
+        hashable = (key for key, kind in zip(keys, self.types) if not _is_collated(kind))
+        return F.pmod(F.xxhash64(F.lit(0), *hashable), F.lit(salts))
+
+    def _serves_hot(self, keys: DataFrame, hot: list[int]) -> Column:
+        """Whether a row of the table matches a hot key. Under a collation, it may be spelled differently."""
+        if not hot or not any(map(_is_collated, self.types)):
+            return F.xxhash64(*self.table_keys).isin(hot)
+        # Each collated column is compared with its hot spellings. That may replicate a few rows too many.
+        hot_rows, serves = keys.where(F.xxhash64(*keys.columns).isin(hot)), F.lit(True)
+        for ours, theirs, kind in zip(keys.columns, self.table_keys, self.types):
+            if _is_collated(kind):
+                spellings = hot_rows.select(F.col(ours).cast("binary")).distinct().collect()
+                serves &= F.col(theirs).isin(*(F.lit(spelling).cast(kind) for [spelling] in spellings))
+        return serves
+
+    def _one_row_per_key(self) -> DataFrame:
+        """Keys such as `07` and `7` have become one. It is an error if their other columns differ."""
+        values = F.struct(*map(quoted, self.values))
+        agree = F.min(F.xxhash64(F.to_json(values))) == F.max(F.xxhash64(F.to_json(values)))
+        refusal = F.raise_error("the lookup has different rows for keys that compare as equal")
+        row = F.when(agree, F.first(values)).otherwise(refusal).alias("_row")
+        merged = self.table.dropna(subset=self.table_keys).groupBy(*self.table_keys).agg(row)
+        return merged.select(*self.table_keys, "_row.*")
+
+
+def _common_type(rows: DataFrame, ours: DataType, theirs: DataType) -> DataType:
+    if ours == theirs:
+        return ours
+    if _is_collated(ours) and _is_collated(theirs):
+        raise ValueError(f"keys of type {ours.simpleString()} and {theirs.simpleString()} cannot be compared")
+    if not isinstance(ours, StringType) and not isinstance(theirs, StringType):
+        return rows.select(F.coalesce(F.lit(None).cast(ours), F.lit(None).cast(theirs))).schema[0].dataType
+    specific = max(ours, theirs, key=lambda kind: (not isinstance(kind, StringType), _is_collated(kind)))
+    return LongType() if isinstance(specific, IntegralType) else specific
+
+
+def _is_collated(kind: DataType) -> bool:
+    return isinstance(kind, StringType) and not kind.isUTF8BinaryCollation()
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    plain = (f for f in rows.schema if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType))
+    return F.xxhash64(F.lit(0), *(quoted(field.name) for field in plain))

@@ -69,6 +69,12 @@ def spare_name(wish: str, *tables: DataFrame) -> str:
     return wish
 
 
+def require_unused(rows: DataFrame, *names: str) -> None:
+    """Raise `ValueError` if adding columns of these names would overwrite some of the table's own."""
+    if taken := [name for name in names if spare_name(name, rows) != name]:
+        raise ValueError(f"the table already has a column {', '.join(taken)}")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

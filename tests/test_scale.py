@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +14,11 @@ from shardfold.jobs import guilds, mail, name_reports, players, sizing, wealth
 from shardfold.operators.combine import subtract_rows
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.numbering import number_rows
+from shardfold.operators.orphans import drop_orphans
 from shardfold.operators.reassign import follow_ids
 from shardfold.operators.sketches import heavy_hitters
 from shardfold.plans.engine import plan_merge
+from shardfold.runtime import literal_table
 from shardfold.sources.shards import open_fleet
 from tests.support import assert_rows, bag, final_plan
 
@@ -53,6 +56,38 @@ def test_a_hot_key_is_spread_over_all_tasks(cluster, hot_key):
     assert_rows(joined.groupBy("count").agg(F.count("*").alias("rows")), [(hot_count, ROWS // 3), (1, 2 * ROWS // 3)])
 
 
+@pytest.mark.parametrize(
+    ("child_type", "children", "parent_type", "parents", "orphans"),
+    [
+        ("string", ["007", "7", "08", "9", "x"], "bigint", [7, 8], ["9", "x"]),
+        ("bigint", [7, 8, 9], "string", ["007", "7", "08", "x"], [9]),
+        ("int", [1, 2, 3], "double", [1.0, 2.5], [2, 3]),
+        ("string collate UTF8_LCASE", ["ANN", "bo", "cy"], "string", ["ann", "Ann", "BO"], ["cy"]),
+        ("string", ["Zoé", "bo", "cy"], "string collate UNICODE_CI_AI", ["ZOE", "bö"], ["cy"]),
+    ],
+)
+def test_keys_of_different_types_match_alike_at_every_size(
+    spark, cluster, child_type, children, parent_type, parents, orphans
+):
+    def keyed(session: SparkSession, kind: str, keys: list) -> DataFrame:
+        rows = literal_table(session, [(1, key) for key in keys], f"shard int, key {kind.split()[0]}")
+        return rows.withColumn("key", F.col("key").cast(kind))
+
+    rows = children + children[:1] * 500
+    for session in (spark, cluster):
+        kept = drop_orphans(keyed(session, child_type, rows), "key", keyed(session, parent_type, parents), "key")
+        assert_rows(kept.select("key"), [key for key in rows if key not in orphans])
+
+
+def test_a_lookup_neither_multiplies_rows_nor_overwrites_columns(table):
+    rows = table("key bigint, `_key0` int, `_salt` int, `a.b` int", (7, 1, 2, 3))
+    assert_rows(attach(rows, Lookup(table("key string, n int", ("07", 4)), {"key": "key"})), [(7, 1, 2, 3, 4)])
+    with pytest.raises(PySparkException, match="different rows for keys"):
+        attach(rows, Lookup(table("key string, n int", ("07", 4), ("7", 5)), {"key": "key"})).collect()
+    with pytest.raises(ValueError, match="already has a column _salt"):
+        attach(rows, Lookup(table("key bigint, `_salt` int"), {"key": "key"}))
+
+
 def test_a_mass_of_identical_rows_is_split_at_run_time(cluster):
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
