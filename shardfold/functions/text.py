@@ -12,6 +12,8 @@ SUFFIX_SEPARATOR = "_"
 
 def is_blank(key: Column | str, collation: Collation = Collation.EXACT) -> Column:
     """Whether the key is the empty text. A null key is not blank."""
+    if collation is Collation.LOOSE:
+        return F.regexp_like(key, F.lit(r"^[ \p{Mn}]*+\z")).eqNullSafe(True)
     return collation.key(key).eqNullSafe("")
 
 

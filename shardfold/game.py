@@ -17,6 +17,7 @@ from shardfold.plans.policy import Entry, Policy
 PAIR_MERGE = Merge(primary=1, absorbed=(3,), at=datetime(2024, 1, 31, 12))
 FLEET_MERGE = replace(PAIR_MERGE, absorbed=None)
 LOOSE_PAIR_MERGE = replace(PAIR_MERGE, collation=Collation.LOOSE)
+LOOSE_FLEET_MERGE = replace(FLEET_MERGE, collation=Collation.LOOSE)
 
 # The id range left to each server, and the start of a robot's player id.
 KEY_OFFSET = 20_000_000

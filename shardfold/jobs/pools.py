@@ -10,7 +10,7 @@ from shardfold.game import FLEET_MERGE, PAIR_MERGE
 from shardfold.jobs.tables import read_table, shard_first
 from shardfold.merge import SHARD, Merge
 from shardfold.operators.filters import keep_primary
-from shardfold.operators.pools import fold_by_key, fold_latest, latest_row, running_pools
+from shardfold.operators.pools import fold_by_key, fold_latest, latest_row, running_pools, spliced_rows
 from shardfold.sources.database import FolderDatabase
 
 POOLS = "money_tree_reward"
@@ -21,13 +21,13 @@ def fold_prize_pool(
 ) -> DataFrame:
     """Add the absorbed server's latest prize pool and its winners to the primary's latest pool.
 
-    Beside the pools it writes `unusable_winner_lists`: the latest rows whose `info` is neither null
-    nor in brackets, and whose winners a fold therefore cannot carry over.
+    Beside the pools it writes `unusable_winner_lists`: the folded rows whose `info` is neither null
+    nor in brackets, and whose winners therefore could not be carried over.
     """
     pools = merge.select(read_table(spark, source, POOLS))
     tables = {
         POOLS: keep_primary(fold_latest(pools, merge), merge).drop(SHARD),
-        "unusable_winner_lists": latest_row(pools).where(~is_bracketed(F.col("info"))),
+        "unusable_winner_lists": spliced_rows(pools, merge).where(~is_bracketed(F.col("info"))),
     }
     return FolderDatabase.at_or_fresh(spark, target, "pools").write_all(tables)[POOLS]
 

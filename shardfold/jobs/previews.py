@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfold.functions.json_text import concat_json_arrays
-from shardfold.game import FLEET_MERGE, KEY_OFFSET, LOOSE_PAIR_MERGE, PAIR_MERGE, POLICY, RENAME_NOTICE, ROBOT_PREFIX
+from shardfold.game import FLEET_MERGE, KEY_OFFSET, LOOSE_FLEET_MERGE, PAIR_MERGE, POLICY, RENAME_NOTICE, ROBOT_PREFIX
 from shardfold.jobs.tables import read_table, read_tables
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators import checks, combine, filters, guilds, keys, names, notices, orphans, pools
 from shardfold.plans.accounting import expected_counts
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.rules import Reset
-from shardfold.sources.database import ROW_COUNT, unpack
+from shardfold.sources.database import FolderDatabase, unpack
 from shardfold.sources.shards import PACKED, Fleet
 
 
@@ -23,23 +23,23 @@ def kept_counters(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE
     return counters.select(F.col("payload").alias("counted_table"), F.col("id").alias("next_id"))
 
 
-def emptied_tables(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
+def emptied_tables(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:
     """Count the rows of the tables that start afresh, before and after."""
     fleet = Fleet({}, merge.select(read_table(spark, source, PACKED)))
-    emptied = [name for name in fleet.names(merge.shards) if POLICY.rule_for(name) == Reset()]
+    emptied = [name for name in fleet.names(merge.resolved(fleet.packed).shards) if POLICY.rule_for(name) == Reset()]
     rows = fleet.packed.where(F.col(TABLE).isin(emptied)).select(TABLE)
     before = rows.withColumn("rows_before", F.lit(1))
     after = filters.reset_table(rows).withColumn("rows_after", F.lit(1))
     return combine.sum_together([TABLE], before, after)
 
 
-def addressed_deliveries(spark: SparkSession, source: str, *, merge: Merge = LOOSE_PAIR_MERGE) -> DataFrame:
+def addressed_deliveries(spark: SparkSession, source: str, *, merge: Merge = LOOSE_FLEET_MERGE) -> DataFrame:
     """Show the deliveries that have a recipient. Under the loose collation, one of spaces is blank too."""
     deliveries = merge.select(read_table(spark, source, "letters_player"))
     return filters.drop_blank_keys(deliveries, "player_id", merge.collation)
 
 
-def human_standings(spark: SparkSession, source: str, *, merge: Merge = LOOSE_PAIR_MERGE) -> DataFrame:
+def human_standings(spark: SparkSession, source: str, *, merge: Merge = LOOSE_FLEET_MERGE) -> DataFrame:
     """Show the standings without robots. Under the loose collation, ids that start with `R` go too."""
     standings = merge.select(read_table(spark, source, "title_fight"))
     return filters.drop_key_prefix(standings, "player_id", ROBOT_PREFIX, merge.collation)
@@ -118,11 +118,19 @@ def latest_wealth_records(spark: SparkSession, source: str) -> DataFrame:
     return pools.latest_row(read_table(spark, source, "wealth"))
 
 
-def filtered_row_counts(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:
-    """Compare each packed table's rows in the merging servers with those that its rule would store."""
-    plan = plan_merge(spark, Fleet({}, merge.select(read_table(spark, source, PACKED))), merge, POLICY)
-    in_servers = plan.fleet.packed.groupBy(TABLE).agg(F.count("*").alias(ROW_COUNT))
-    return checks.reconcile_counts(in_servers, expected_counts(plan))
+def reconciled_row_counts(
+    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
+) -> DataFrame:
+    """Compare the rows that each packed table's rule should leave with those that its merged table holds.
+
+    The merged tables are written first, unless `target` already has tables, which are then audited as they are.
+    """
+    plan = plan_merge(spark, Fleet({}, read_table(spark, source, PACKED)), merge, POLICY)
+    database = FolderDatabase.at_or_fresh(spark, target, "reconciled")
+    if not database.names():
+        plan.write(database)
+    stored = database.row_counts(set(plan.outputs) & set(database.names()))
+    return checks.reconcile_counts(expected_counts(plan), stored)
 
 
 def fully_folded_pools(spark: SparkSession, source: str, *, merge: Merge = FLEET_MERGE) -> DataFrame:

@@ -1,2 +1,2 @@
--- The deliveries of servers 1 and 3 whose recipient is neither empty nor spaces.
-SELECT * FROM letters_player WHERE shard IN (1, 3) AND rtrim(player_id, ' ') IS DISTINCT FROM ''
+-- The deliveries whose recipient is neither empty nor spaces.
+SELECT * FROM letters_player WHERE rtrim(player_id, ' ') IS DISTINCT FROM ''

@@ -1,2 +1,2 @@
--- The standings of servers 1 and 3 whose id starts with no form of the letter r.
-SELECT * FROM title_fight WHERE shard IN (1, 3) AND NOT starts_with(lower(strip_accents(player_id)), 'r')
+-- The standings whose id starts with no form of the letter r.
+SELECT * FROM title_fight WHERE NOT starts_with(lower(strip_accents(player_id)), 'r')

@@ -48,6 +48,14 @@ def running_pools(rows: DataFrame, merge: Merge, columns: PoolColumns = PoolColu
     return _history(rows, merge, columns).select(F.inline("history")).where(F.col(STEP) > 0)
 
 
+def spliced_rows(rows: DataFrame, merge: Merge, columns: PoolColumns = PoolColumns()) -> DataFrame:
+    """The latest rows whose payload `fold_latest` splices: those with a whole amount, if anything is folded at all."""
+    pays = whole_part(F.col(columns.amount).cast("double")) != 0
+    folds = F.bool_or(merge.from_primary()) & F.bool_or(pays & ~merge.from_primary())
+    paying = F.collect_list(F.when(pays, F.struct("*")))
+    return latest_row(merge.select(rows), columns.key).agg(F.when(folds, paying).alias("rows")).select(F.inline("rows"))
+
+
 def fold_by_key(rows: DataFrame, merge: Merge, columns: PoolColumns = PoolColumns()) -> DataFrame:
     """Each of the primary's pools, with the absorbed shards' pools of the same key folded into it."""
     histories = _fold_groups(merge.select(rows), merge.resolved(rows), columns, columns.key)
