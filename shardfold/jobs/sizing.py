@@ -40,12 +40,9 @@ def shard_pair_overlap(spark: SparkSession, source: str) -> DataFrame:
 def estimate_name_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many character names every two servers share, from one small sketch per server."""
     sketches = distinct_sketches(read_table(spark, source, "player"), "name", by=SHARD)
-    sizes = pair_up(sketches, "sketch").select(
-        *PAIR,
-        F.hll_sketch_estimate("low_sketch").alias("low_names"),
-        F.hll_sketch_estimate("high_sketch").alias("high_names"),
-        F.hll_sketch_estimate(F.hll_union("low_sketch", "high_sketch")).alias("union_names"),
-    )
+    pairs = pair_up(sketches.withColumn("names", F.hll_sketch_estimate("sketch")), "names", "sketch")
+    union = F.hll_sketch_estimate(F.hll_union("low_sketch", "high_sketch"))
+    sizes = pairs.select(*PAIR, "low_names", "high_names", union.alias("union_names"))
     return sizes.withColumn("shared_names", F.expr("greatest(low_names + high_names - union_names, 0)"))
 
 

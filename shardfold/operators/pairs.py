@@ -1,20 +1,37 @@
-"""Comparisons between every two shards. Only shard numbers are ever paired up, never rows."""
+"""Comparisons between every two shards. Only shards are ever paired up, never their rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardfold.merge import SHARD
+from shardfold.sources.workspace import materialize
 
 PAIR = ("low_shard", "high_shard")
+_BLOCK_SHARDS = 24
+
 
+def pair_up(per_shard: DataFrame, *measures: str) -> DataFrame:
+    """From one row per shard, make one row per pair of shards, with `low_<measure>` and `high_<measure>`.
 
-def pair_up(per_shard: DataFrame, measure: str) -> DataFrame:
-    """From one row per shard, make one row per pair of shards, with `low_<measure>` and `high_<measure>`."""
-    fleet = per_shard.agg(F.sort_array(F.collect_list(F.struct(SHARD, measure))).alias("members"))
-    fields = (F.col(end)[field].alias(f"{end}_{field}") for field in (SHARD, measure) for end in ("low", "high"))
-    return _pairs(fleet).select(*fields)
+    The shards are dealt into small blocks, and every two blocks meet in a tile. Tiles are spread over
+    the cluster, and a shard's measures travel once per block instead of once per pair.
+    """
+    shards = materialize(per_shard.select(SHARD, *measures), "shards")
+    blocks = max(1, math.ceil(shards.count() / _BLOCK_SHARDS))
+    dealt = shards.select(
+        F.struct("*").alias("member"),
+        F.pmod(F.xxhash64(SHARD), F.lit(blocks)).alias("own"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"),
+    ).withColumn("tile", F.least("own", "other") * blocks + F.greatest("own", "other"))
+    # Spark would size the tasks by the few bytes that they read, and not by the pairs that they make.
+    tiles = dealt.repartition(2 * blocks - 1, "tile").groupBy("tile", (F.col("own") == F.col("other")).alias("alone"))
+    pairs = _pairs(tiles.agg(F.sort_array(F.collect_list(F.struct("member", "own"))).alias("members")))
+    fields = (f"{end}.member.{name} AS {end}_{name}" for name in shards.columns for end in ("low", "high"))
+    return pairs.where("alone OR low.own != high.own").selectExpr(*fields)
 
 
 def shared_values(rows: DataFrame, value: str, by: str) -> DataFrame:

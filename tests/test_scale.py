@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.errors import PySparkException
@@ -143,6 +144,15 @@ def test_following_new_ids_costs_no_join_for_readers_of_other_columns(spark, tab
     assert "Join" not in final_plan(followed.select("gold"))
 
 
+def test_the_pairs_of_a_large_fleet_are_estimated_in_many_tasks(spark, tmp_path):
+    names = spark.range(200 * 100).selectExpr("int(id div 100) AS shard", "string(id div 100 * 50 + id % 100) AS name")
+    names.write.parquet(str(tmp_path / "player.parquet"))
+    pairs = sizing.estimate_name_overlap(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert bag((row.low_shard, row.high_shard) for row in pairs) == bag(combinations(range(200), 2))
+    assert max(bag(row.task for row in pairs).values()) < len(pairs) / 5
+    assert all(abs(row.shared_names - 50 * (row.high_shard == row.low_shard + 1)) <= 7 for row in pairs)
+
+
 def test_row_wise_rules_scan_once_and_never_shuffle_however_many_shards_merge(spark, awkward):
     fleet = open_fleet(spark, awkward.folder)
     plan = plan_merge(spark, fleet, FLEET_MERGE.resolved(fleet.table("player")), POLICY)
