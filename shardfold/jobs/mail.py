@@ -52,7 +52,7 @@ def merge_many_notices(
     """Write the letters and deliveries of several successive merges, and list which guild earns each delivery."""
     guilds = read_table(spark, source, "tong").select(SHARD, F.col("id").alias("guild_id"), "name", "owner_id")
     merge = merge.resolved(guilds)
-    clashes = guild_clashes(guilds, merge)
+    clashes = guild_clashes(guilds, merge, keep=["guild_id"])
     deliveries = clash_deliveries(clashes, "owner_id", merge, RENAME_NOTICE, keep=["guild_id"])
     mail = {
         "letters": merge_notices(spark, merge, RENAME_NOTICE),

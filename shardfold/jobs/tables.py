@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shardfold.game import FULL_TABLES, PACKED_SCHEMA
 from shardfold.merge import SHARD, TABLE, Merge
-from shardfold.operators.combine import conform
+from shardfold.operators.combine import conformed
 from shardfold.runtime import concurrently, literal_table, union_all
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.shards import PACKED, Fleet, open_fleet, shard_databases
@@ -54,7 +54,7 @@ def _pack_minor_tables(spark: SparkSession, fleet: Fleet) -> DataFrame:
         if others := [column for column, kind in rows.dtypes if (column, kind) not in places]:
             payload = F.to_json(F.struct(*(column for column in rows.columns if column in (*others, "payload"))))
             rows = rows.select(*rows.drop(*others, "payload").columns, payload.alias("payload"))
-        packed.append(conform(rows.withColumn(TABLE, F.lit(name)), schema))
+        packed.append(rows.select(conformed(rows.columns, schema)).withColumn(TABLE, F.lit(name)))
     return union_all(packed)
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardfold.runtime import has_small_inputs, union_all
+from shardfold.runtime import has_small_inputs, quoted, union_all
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -89,8 +89,7 @@ def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
     return unaffected.union(without_removed(suspect))
 
 
-def conform(generated: DataFrame, schema: StructType) -> DataFrame:
-    """Fit generated rows to a table's columns and types, with null for the columns that they lack."""
-    present = set(generated.columns)
-    values = {field.name: F.col(field.name) if field.name in present else F.lit(None) for field in schema}
-    return generated.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in schema))
+def conformed(present: Collection[str], schema: StructType) -> list[Column]:
+    """What to select to fit rows with the `present` columns to a table's, with null for those that they lack."""
+    values = (F.col(quoted(field.name)) if field.name in present else F.lit(None) for field in schema)
+    return [value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)]

@@ -6,16 +6,17 @@ also the suffix that the side's names gain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfold.functions.collation import Collation
-from shardfold.functions.text import suffixed
+from shardfold.functions.text import SUFFIX_SEPARATOR, suffixed
 from shardfold.merge import SHARD, STEP, Merge
 from shardfold.operators.lookup import Lookup, attach
-from shardfold.runtime import union_all
+from shardfold.runtime import spare_name, union_all
 from shardfold.sources.workspace import materialize
 
 SIDE = "side"
@@ -44,7 +45,7 @@ def rename_both_sides(
     If an `owner` has n clashing rows, all of that owner's rows on that side gain n suffixes. With
     `owner=None`, just the clashing rows gain one.
     """
-    return _add_suffixes(rows, side, {name: _clash_counts(rows, name, owner, side, collation)})
+    return _add_suffixes(rows, name, side, _clash_counts(rows, name, owner, side, collation))
 
 
 def rename_secondary_matches(
@@ -52,7 +53,7 @@ def rename_secondary_matches(
 ) -> DataFrame:
     """Suffix a column on the other sides wherever the primary has the same value."""
     ours, theirs = rows.where(F.col(side) == primary), rows.where(F.col(side) != primary)
-    return ours.unionByName(_add_suffixes(theirs, side, {column: _values_in(ours, column, collation)}))
+    return ours.unionByName(_add_suffixes(theirs, column, side, _values_in(ours, column, collation)))
 
 
 @dataclass(frozen=True)
@@ -72,50 +73,100 @@ class GuildRenaming:
     suffix_primary_once: bool = False
 
 
-def merge_guilds(rows: DataFrame, merge: Merge, renaming: GuildRenaming = GuildRenaming()) -> DataFrame:
-    """Absorb the shards in turn, renaming clashing guilds on both sides and the absorbed side's leaders."""
+def merge_guilds(
+    rows: DataFrame, merge: Merge, renaming: GuildRenaming = GuildRenaming(), clashes: DataFrame | None = None
+) -> DataFrame:
+    """Absorb the shards in turn, renaming clashing guilds on both sides and the absorbed side's leaders.
+
+    The steps work on names and owners alone. Whole rows are read and joined once, at the end. Pass the
+    rows' `guild_clashes` as `clashes` if they have been found already.
+    """
     merge = merge.resolved(rows)
-    starts = _starts_of_steps(rows, merge, renaming)
-    return _after_step(starts[-1], len(starts), merge, renaming) if starts else merge.select(rows)
+    guilds = merge.select(rows)
+    if not merge.steps:
+        return guilds
+    names, leaders = spare_name("_name_suffixes", rows), spare_name("_leader_suffixes", rows)
+    lookups, renamed = [], {}
+    if renaming.name is not None:
+        clashes = guild_clashes(rows, merge, renaming) if clashes is None else clashes
+        lookups.append(_name_suffixes(clashes, merge, renaming, names))
+        renamed[renaming.name] = _with_suffixes(renaming.name, names, merge)
+    if renaming.leader is not None:
+        lookups.append(_leader_suffixes(guilds, merge, renaming.leader, leaders))
+        renamed[renaming.leader] = _with_suffixes(renaming.leader, leaders, merge)
+    return attach(guilds, *lookups).withColumns(renamed).drop(names, leaders)
 
 
-def guild_clashes(rows: DataFrame, merge: Merge, renaming: GuildRenaming = GuildRenaming()) -> DataFrame:
-    """The guilds that clash in each `step` of `merge_guilds`, as they are when it begins, with their `side`."""
+def guild_clashes(
+    rows: DataFrame, merge: Merge, renaming: GuildRenaming = GuildRenaming(), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The guilds that clash in each `step` of `merge_guilds`: `shard`, stored `name`, `owner_id`, `side` and `keep`.
+
+    Each step's clashes are written once. The names that later steps compare follow from them, so no
+    step rewrites the guilds so far.
+    """
     merge = merge.resolved(rows)
-    none = rows.limit(0).withColumns({SIDE: F.lit(0), STEP: F.lit(0)})
-    clashes = [
-        find_conflicts(start, renaming.name, SIDE, merge.collation).withColumn(STEP, F.lit(step))
-        for step, start in enumerate(_starts_of_steps(rows, merge, replace(renaming, leader=None)), start=1)
-    ]
-    return union_all([none, *clashes])
+    guilds = rows.select(SHARD, F.col(renaming.name).alias("name"), F.col(renaming.owner).alias("owner_id"), *keep)
+    renaming = replace(renaming, name="name", owner="owner_id")
+    found = []
+    for step, shard in merge.steps:
+        both = guilds.where(merge.arrived_by(step)).withColumns({SIDE: _side(merge, shard), "_current": F.col("name")})
+        if found:
+            both = attach(both, _name_suffixes(union_all(found), merge, renaming, "_suffixes"))
+            both = both.withColumn("_current", _with_suffixes("name", "_suffixes", merge)).drop("_suffixes")
+        clashing = find_conflicts(both, "_current", SIDE, merge.collation).drop("_current")
+        found.append(materialize(clashing.withColumn(STEP, F.lit(step)), "clashes"))
+    return union_all(found or [guilds.limit(0).withColumns({SIDE: F.lit(0), STEP: F.lit(0)})])
+
+
+def _side(merge: Merge, absorbed: int) -> Column:
+    return F.when(F.col(SHARD) == absorbed, absorbed).otherwise(merge.primary)
+
 
+def _name_suffixes(clashes: DataFrame, merge: Merge, renaming: GuildRenaming, alias: str) -> Lookup:
+    """What the guilds of each owner gain; without `by_owner`, those of each shard and stored name."""
+    if renaming.suffix_primary_once:
+        clashes = clashes.where((F.col(SIDE) != merge.primary) | (F.col(STEP) + merge.absorbed_before <= 1))
+    if renaming.by_owner:
+        counted = merge.collation.select_keys(clashes, "owner_id", STEP, SIDE).groupBy("owner_id", STEP, SIDE).count()
+        return Lookup(_suffix_lists(counted, ["owner_id"], alias), {"owner_id": renaming.owner}, merge.collation)
+    once = clashes.select(SHARD, "name", STEP, SIDE, F.lit(1).alias("count")).distinct()
+    return Lookup(_suffix_lists(once, [SHARD, "name"], alias), {SHARD: SHARD, "name": renaming.name})
+
+
+def _leader_suffixes(guilds: DataFrame, merge: Merge, leader: str, alias: str) -> Lookup:
+    """What each leader name gains: the suffix of every shard that finds it taken on arriving."""
+    leaders, found = guilds.select(SHARD, F.col(leader).alias("leader")), []
+
+    def so_far(column: str) -> Lookup:
+        return Lookup(_suffix_lists(union_all(found), ["leader"], alias), {"leader": column}, merge.collation)
 
-def _starts_of_steps(rows: DataFrame, merge: Merge, renaming: GuildRenaming) -> list[DataFrame]:
-    """Both sides' guilds as each step begins. A step reads its input several times, so that is written first."""
-    starts = []
     for step, shard in merge.steps:
-        absorbed = F.col(SHARD) == shard
-        if starts:
-            merged = materialize(_after_step(starts[-1], step - 1, merge, renaming), "guilds")
-            both = merged.unionByName(rows.where(absorbed))
-        else:
-            both = rows.where(merge.arrived_by(step))
-        starts.append(both.withColumn(SIDE, F.when(absorbed, shard).otherwise(merge.primary)))
-    return starts
-
-
-def _after_step(both: DataFrame, step: int, merge: Merge, renaming: GuildRenaming) -> DataFrame:
-    """The guilds with one step's new names. Each side is joined only with the lookups that can change it."""
-    ours, theirs = both.where(F.col(SIDE) == merge.primary), both.where(F.col(SIDE) != merge.primary)
-    names, leaders = {}, {}
-    if renaming.name is not None:
-        owner = renaming.owner if renaming.by_owner else None
-        names[renaming.name] = _clash_counts(both, renaming.name, owner, SIDE, merge.collation)
-    if renaming.leader is not None:
-        leaders[renaming.leader] = _values_in(ours, renaming.leader, merge.collation)
-    if not (renaming.suffix_primary_once and merge.absorbed_before + step > 1):
-        ours = _add_suffixes(ours, SIDE, names)
-    return ours.unionByName(_add_suffixes(theirs, SIDE, names | leaders)).drop(SIDE)
+        both = leaders.where(merge.arrived_by(step)).withColumn(SIDE, _side(merge, shard))
+        if found:
+            found[-1] = materialize(found[-1], "leaders")
+            both = attach(both, so_far("leader")).withColumn("leader", _with_suffixes("leader", alias, merge))
+        taken = _contested_names(both, "leader", SIDE, merge.collation).table.withColumnRenamed(_TIMES, "count")
+        found.append(taken.withColumns({STEP: F.lit(step), SIDE: F.lit(shard)}))
+    return so_far(leader)
+
+
+def _suffix_lists(suffixes: DataFrame, key: Sequence[str], alias: str) -> DataFrame:
+    """Each key's list of `step`, `side` and `count`, which has at most two entries per step."""
+    return suffixes.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(STEP, SIDE, "count"))).alias(alias))
+
+
+def _with_suffixes(column: str, suffixes: str, merge: Merge) -> Column:
+    """A row is on its own shard's side in the step that brings it, and on the primary's in all later ones."""
+
+    def applies(entry: Column) -> Column:
+        return F.when(entry[SIDE] == merge.primary, entry[STEP] > merge.step()).otherwise(entry[SIDE] == F.col(SHARD))
+
+    def spelled(entry: Column) -> Column:
+        return suffixed(F.lit(None), entry[SIDE], entry["count"])
+
+    gained = F.transform(F.filter(suffixes, applies), spelled)
+    return F.when(F.exists(suffixes, applies), F.concat_ws(SUFFIX_SEPARATOR, column, gained)).otherwise(F.col(column))
 
 
 def _contested_names(rows: DataFrame, name: str, side: str, collation: Collation) -> Lookup:
@@ -140,12 +191,7 @@ def _values_in(rows: DataFrame, column: str, collation: Collation) -> Lookup:
     return Lookup(taken.withColumn(_TIMES, F.lit(1)), {column: column}, collation)
 
 
-def _add_suffixes(rows: DataFrame, side: str, suffixes: dict[str, Lookup]) -> DataFrame:
-    """Suffix each column as many times as its lookup says."""
-    lookups, renamed = [], {}
-    for column, lookup in suffixes.items():
-        times = f"{_TIMES}_{column}"
-        lookups.append(replace(lookup, table=lookup.table.withColumnRenamed(_TIMES, times)))
-        new_name = suffixed(column, F.col(side), F.col(times))
-        renamed[column] = F.when(F.isnotnull(times), new_name).otherwise(F.col(column))
-    return attach(rows, *lookups).withColumns(renamed).select(*rows.columns)
+def _add_suffixes(rows: DataFrame, column: str, side: str, times: Lookup) -> DataFrame:
+    """Suffix a column as many times as the lookup says."""
+    renamed = F.when(F.isnotnull(_TIMES), suffixed(column, F.col(side), F.col(_TIMES))).otherwise(F.col(column))
+    return attach(rows, times).withColumn(column, renamed).drop(_TIMES)

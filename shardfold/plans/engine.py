@@ -10,14 +10,13 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shardfold.merge import STEP, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE
-from shardfold.operators.combine import conform
+from shardfold.operators.combine import conformed
 from shardfold.plans.policy import Policy, PolicyError
 from shardfold.plans.rules import Rule, Skip
-from shardfold.runtime import concurrently
+from shardfold.runtime import concurrently, quoted, spare_name
 from shardfold.sources.database import Database
 from shardfold.sources.shards import Fleet
 
@@ -69,9 +68,8 @@ class MergePlan:
             name for name, rule in rules.items() if name in fleet.tables or rule.rewrites or rule.adds_rows
         ]
         self.packed_tables = [name for name in rules if name not in self.separate_tables]
-        # Working out a rule's additions can take Spark jobs, and both writing and accounting need them.
-        self._additions: dict[str, DataFrame] = {}
-        self._additions_locks = {name: Lock() for name in rules}
+        self._fitted: dict[str, Rule] = {}
+        self._fitting = {name: Lock() for name in rules}
 
     def over(self, fleet: Fleet) -> MergePlan:
         """The same merge and rules, applied to other rows of the same tables."""
@@ -81,32 +79,41 @@ class MergePlan:
         """The table's rows in the shards that take part."""
         return self.merge.select(self.fleet.table(name))
 
+    def fitted_rule(self, name: str) -> Rule:
+        """The table's rule, fitted to its rows. That can take Spark jobs, so all who need it share one result."""
+        with self._fitting[name]:
+            if name not in self._fitted:
+                self._fitted[name] = self.rules[name].fitted(self.source(name), self.merge)
+        return self._fitted[name]
+
     def carried(self, name: str) -> DataFrame:
         """The rows of the merged table that come from the shards."""
-        return self._judged_and_changed(self.source(name), self.rules[name]).where("_kept").drop("_kept")
+        rows = self.source(name)
+        kept = spare_name("_kept", rows)
+        return self._judged_and_changed(rows, name, kept).where(kept).drop(kept)
 
-    def added(self, name: str) -> DataFrame:
-        """The rows that the table's rule generates, with the `step` of each."""
+    def generated(self, name: str) -> DataFrame:
+        """The rows that the table's rule generates, each as the struct `row` beside the `step` that adds it."""
         rule = self.rules[name]
-        with self._additions_locks[name]:
-            if name not in self._additions:
-                layout = StructType([*self.fleet.schema(name), StructField(STEP, IntegerType())])
-                self._additions[name] = conform(rule.additions(self), layout).where(rule.keeps(self.merge))
-        return self._additions[name]
+        additions = rule.additions(self)
+        fields = conformed(additions.drop(STEP).columns, self.fleet.schema(name))
+        step = spare_name(STEP, self.fleet.table(name))
+        rows = additions.select(*fields, F.col(STEP).alias(step)).where(rule.keeps(self.merge))
+        return rows.select(F.col(step).alias(STEP), F.struct("*").dropFields(step).alias("row"))
 
     def merged(self, name: str) -> DataFrame:
         """One whole merged table."""
         carried = self.carried(name)
-        return carried.unionByName(self.added(name).drop(STEP)) if self.rules[name].adds_rows else carried
+        return carried.unionByName(self.generated(name).select("row.*")) if self.rules[name].adds_rows else carried
 
     def trace(self, name: str) -> DataFrame:
         """Every row's image `before` and `after` the merge. The old image travels along, so no join is needed."""
-        rule, rows = self.rules[name], self.source(name)
-        image = F.struct(*rows.columns)
-        tracked = self._judged_and_changed(rows.withColumn("_before", image), rule)
-        images = tracked.select(F.col("_before").alias(BEFORE), F.when(F.col("_kept"), image).alias(AFTER))
-        if rule.adds_rows:
-            return images.unionByName(self.added(name).select(image.alias(AFTER)), allowMissingColumns=True)
+        rows = self.source(name)
+        image, old, kept = F.struct(*map(quoted, rows.columns)), spare_name("_before", rows), spare_name("_kept", rows)
+        tracked = self._judged_and_changed(rows.withColumn(old, image), name, kept)
+        images = tracked.select(F.col(old).alias(BEFORE), F.when(F.col(kept), image).alias(AFTER))
+        if self.rules[name].adds_rows:
+            return images.unionByName(self.generated(name).select(F.col("row").alias(AFTER)), allowMissingColumns=True)
         return images
 
     def packed_source(self) -> DataFrame:
@@ -149,9 +156,10 @@ class MergePlan:
         else:
             database.write(unit[0], self.merged(unit[0]))
 
-    def _judged_and_changed(self, rows: DataFrame, rule: Rule) -> DataFrame:
-        """All rows with their new values and with `_kept`. A rewrite needs to see those that won't be kept, too."""
-        judged = rows.withColumn("_kept", rule.keeps(self.merge))
+    def _judged_and_changed(self, rows: DataFrame, name: str, kept: str) -> DataFrame:
+        """All rows with their new values and a column `kept`. A rewrite needs to see those that won't be, too."""
+        rule = self.fitted_rule(name)
+        judged = rows.withColumn(kept, rule.keeps(self.merge))
         return rule.rewrite(judged, self.merge).withColumns(rule.changes(self.merge, rows.schema))
 
     def _packed_rules(self) -> dict[Rule, Column]:

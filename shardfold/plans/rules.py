@@ -59,6 +59,10 @@ class Rule:
         """A value that `rewrite` preserves, and that two rows must share to affect each other, if there is one."""
         return None
 
+    def fitted(self, rows: DataFrame, merge: Merge) -> Rule:
+        """This rule, with whatever it has to work out about a table beforehand. A plan asks for it only once."""
+        return self
+
     def additions(self, plan: MergePlan) -> DataFrame | None:
         """New rows, each with its `shard` and the `step` that adds it."""
         return None
@@ -236,8 +240,21 @@ class RenameGuilds(Rule):
     def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
         return merge_guilds(rows, merge, GuildRenaming(**asdict(self)))
 
-    def clashes(self, rows: DataFrame, merge: Merge) -> DataFrame:
-        return guild_clashes(rows.select(SHARD, self.name, self.owner), merge, GuildRenaming(**asdict(self)))
+    def fitted(self, rows: DataFrame, merge: Merge) -> RenameClashingGuilds:
+        renaming = GuildRenaming(**asdict(self))
+        return RenameClashingGuilds(renaming, guild_clashes(rows, merge, renaming))
+
+
+@dataclass(frozen=True)
+class RenameClashingGuilds(Rule):
+    """`RenameGuilds` with one table's clashes, which the renaming and the compensation mail share."""
+
+    label = RenameGuilds.label
+    renaming: GuildRenaming
+    clashes: DataFrame
+
+    def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
+        return merge_guilds(rows, merge, self.renaming, self.clashes)
 
 
 @dataclass(frozen=True)
@@ -287,6 +304,5 @@ class AddDeliveries(Rule):
         return ~is_blank("player_id", merge.collation)
 
     def additions(self, plan: MergePlan) -> DataFrame:
-        guild_rule = plan.rules[self.guild_table]
-        clashes = guild_rule.clashes(plan.source(self.guild_table), plan.merge)
-        return _with_defaults(clash_deliveries(clashes, guild_rule.owner, plan.merge, self.notice), self.defaults)
+        clashes = plan.fitted_rule(self.guild_table).clashes
+        return _with_defaults(clash_deliveries(clashes, "owner_id", plan.merge, self.notice), self.defaults)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shardfold.merge import SHARD, STEP, TABLE, Merge
+from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE
 from shardfold.operators.combine import differences
 from shardfold.operators.lookup import Lookup, attach
@@ -120,7 +120,7 @@ class LiveMerge:
             else:
                 stale[name] = _over_state(changes, state, name).carried(name)
         if rule.adds_rows and (_generated(name) not in state.tables or changed.keys() & rule.reads().keys()):
-            stale[_generated(name)] = _over_state(changes, state, name, *rule.reads()).added(name).drop(STEP)
+            stale[_generated(name)] = _over_state(changes, state, name, *rule.reads()).generated(name).select("row.*")
         return patched | self.state.stage(stale)
 
 

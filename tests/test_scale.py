@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
@@ -21,6 +22,7 @@ from shardfold.operators.sketches import heavy_hitters
 from shardfold.plans.engine import plan_merge
 from shardfold.runtime import literal_table
 from shardfold.sources.shards import open_fleet
+from shardfold.sources.workspace import materialize
 from tests.support import assert_rows, bag, final_plan
 
 ROWS = 90_000
@@ -153,6 +155,20 @@ def test_the_pairs_of_a_large_fleet_are_estimated_in_many_tasks(spark, tmp_path)
     assert all(abs(row.shared_names - 50 * (row.high_shard == row.low_shard + 1)) <= 7 for row in pairs)
 
 
+def test_guild_clashes_are_found_once_and_no_step_stores_whole_guilds(cluster, awkward, monkeypatch):
+    stored = []
+
+    def recorded(rows: DataFrame, purpose: str) -> DataFrame:
+        stored.append((purpose, "notice" in rows.columns))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("shardfold.operators.guilds.materialize", recorded)
+    plan = plan_merge(cluster, open_fleet(cluster, awkward.folder), replace(PAIR_MERGE, absorbed=(3, 5, 0)), POLICY)
+    scans = [final_plan(plan.merged(name)).count("owner_name:string") for name in ("tong", "letters_player")]
+    assert scans == [2, 0]
+    assert bag(stored) == {("clashes", False): 3, ("leaders", False): 2}
+
+
 def test_row_wise_rules_scan_once_and_never_shuffle_however_many_shards_merge(spark, awkward):
     fleet = open_fleet(spark, awkward.folder)
     plan = plan_merge(spark, fleet, FLEET_MERGE.resolved(fleet.table("player")), POLICY)
