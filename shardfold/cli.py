@@ -8,7 +8,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,9 @@ NOT_PUBLISHED = 3
 _OPTIONS = {
     "target": {"help": "where to store the job's tables (default: a fresh folder under spark.checkpoint.dir)"},
     "policy_file": {"help": "a JSON file that gives the tables' rules"},
+    "log": {"help": "the change log (default: the source's own)"},
+    "until": {"type": datetime.fromisoformat, "help": "the wall-clock time to restore to (default: %(default)s)"},
+    "day": {"type": date.fromisoformat, "help": "the day of the merge (default: %(default)s)"},
     "tables": {"nargs": "+", "help": "only these tables"},
 }
 

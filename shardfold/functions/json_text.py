@@ -71,3 +71,9 @@ def integer_records(text: Column, fields: Sequence[str]) -> Column:
     records = F.transform(objects, lambda item: F.struct(*(item[f].try_cast("int").alias(f) for f in fields)))
     complete = F.filter(records, lambda record: F.forall(F.array(*(record[f] for f in fields)), F.isnotnull))
     return F.when(json_array_problem(text).isNull(), complete)
+
+
+def exact_json(row: Column) -> Column:
+    """A struct as JSON. Unlike with Spark's defaults, times keep their microseconds."""
+    wall_clock = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.to_json(row, {"timestampNTZFormat": wall_clock, "timestampFormat": f"{wall_clock}XXX"})

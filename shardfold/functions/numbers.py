@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType
 
 
 def shifted(key: Column, offset: Column, key_type: DataType | str = "bigint") -> Column:
     """`key + offset` in the key's own type. Null stays null, and overflow fails instead of wrapping."""
-    total = F.try_add(key.cast("bigint"), offset).try_cast(key_type)
+    # An unsigned 64-bit id arrives as a decimal, and may not fit into a bigint.
+    wide = key if isinstance(key_type, DecimalType) else key.cast("bigint")
+    total = F.try_add(wide, offset).try_cast(key_type)
     overflow = F.raise_error(F.format_string("key %s overflows when it is raised by %s", key, offset))
     return F.when(key.isNotNull(), F.coalesce(total, overflow))
 

@@ -9,7 +9,7 @@ from shardfold.functions.collation import Collation
 from shardfold.merge import Merge
 from shardfold.operators.notices import Notice
 from shardfold.operators.orphans import ForeignKey
-from shardfold.plans import rules
+from shardfold.plans import repairs, rules
 from shardfold.plans.policy import Entry, Policy
 
 # The merges that jobs carry out unless they are given another: server 1 absorbs server 3, or every
@@ -70,6 +70,17 @@ def merge_policy(
 
 POLICY = merge_policy()
 
+# The servers call their table of logins `user`, and the dumps call it `user_account`.
+LOGIN_TABLES = ("user_account", "user")
+TAGGED_LOGINS = dict.fromkeys(LOGIN_TABLES, repairs.TagShard("server_id", after="username"))
+OWNED_WARDROBES = {"player_fashion": repairs.DropOrphans("player_id", "player", "id")}
+QUALIFIED_WEALTH = {"wealth": repairs.QualifyKey("id")}
+
+# With the repairs without which keys collide. Records that are still arriving can't be numbered, so a live
+# merge qualifies their ids instead.
+PREPARED_POLICY = POLICY.repairing(TAGGED_LOGINS | OWNED_WARDROBES | {"wealth": repairs.Renumber("id")})
+LIVE_POLICY = POLICY.repairing(TAGGED_LOGINS | OWNED_WARDROBES | QUALIFIED_WEALTH)
+
 # The columns that a server's database requires to be unique.
 KEYS = {
     "player": ("id",),
@@ -83,10 +94,8 @@ KEYS = {
     "player_fashion": ("player_id",),
 }
 
-# The keys that decide whether a prepared merge is published. Logins then carry their server, and
-# the prize pools need no check because only the primary's are kept.
-PREPARED_KEYS = {name: key for name, key in KEYS.items() if name != "money_tree_reward"}
-PREPARED_KEYS["user_account"] = ("username", "server_id")
+# The keys that decide whether a merge is published. Prize pools need no check, as only the primary's are kept.
+CHECKED_KEYS = {name: key for name, key in KEYS.items() if name != "money_tree_reward"} | {"user": ("username",)}
 
 # Links between tables. The servers follow them by convention and don't enforce them.
 FOREIGN_KEYS = (

@@ -8,21 +8,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfold.game import FLEET_MERGE, KEYS, PAIR_MERGE, POLICY
-from shardfold.jobs.tables import read_tables
+from shardfold.game import CHECKED_KEYS, FLEET_MERGE, KEYS, PAIR_MERGE, POLICY
+from shardfold.jobs.tables import as_packed, open_minor_tables, read_tables
 from shardfold.merge import SHARD, STEP, TABLE, Merge
 from shardfold.operators.checks import key_conflicts
+from shardfold.operators.combine import conformed
 from shardfold.plans.accounting import write_and_report
 from shardfold.plans.dry_run import count_fates
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Policy, read_policy
+from shardfold.plans.repairs import Renumber, TagShard
 from shardfold.plans.rules import Skip
+from shardfold.runtime import literal_table, union_all
 from shardfold.sources import files
 from shardfold.sources.database import FolderDatabase
-from shardfold.sources.shards import PACKED, Fleet, open_fleet
+from shardfold.sources.shards import Fleet, open_fleet
 from shardfold.sources.workspace import save
 
 TRADE_AND_ARENA_POLICY = f"file:{Path(__file__).parent / 'policies' / 'trade_and_arena.json'}"
+LOGINS_AND_GOLD_POLICY = f"file:{Path(__file__).parent / 'policies' / 'logins_and_gold.json'}"
 
 
 def merge_shards(
@@ -78,11 +82,12 @@ def merge_dry_run(
 def merge_minor_tables(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
 ) -> DataFrame:
-    """Merge all packed tables by the game's policy, in one scan, and write each as a table of its own.
+    """Merge all minor tables by the game's policy, write each with its own columns, and list their rows as one.
 
-    Tables that the primary lacks are left out, and named in the target's `skipped_tables.json`.
+    Packed tables share one scan. Tables that the primary lacks are left out, and named in the target's
+    `skipped_tables.json`.
     """
-    return _merge_packed(spark, Fleet.of(read_tables(spark, source, [PACKED])), target, merge, POLICY)
+    return _merge_minor(spark, source, target, merge, POLICY)
 
 
 def merge_by_policy_file(
@@ -93,10 +98,42 @@ def merge_by_policy_file(
     merge: Merge = FLEET_MERGE,
     policy_file: str = TRADE_AND_ARENA_POLICY,
 ) -> DataFrame:
-    """Merge only the packed tables that a policy file names, under its rules instead of the game's."""
-    policy = read_policy(spark, policy_file)
-    fleet = Fleet.of(read_tables(spark, source, [PACKED]))
-    return _merge_packed(spark, fleet, target, merge.resolved(fleet.packed), policy)
+    """Merge only the minor tables that a policy file names, under its rules instead of the game's."""
+    return _merge_minor(spark, source, target, merge, read_policy(spark, policy_file))
+
+
+def prepare_shards_by_policy(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    merge: Merge = FLEET_MERGE,
+    policy_file: str = LOGINS_AND_GOLD_POLICY,
+) -> DataFrame:
+    """Repair and merge the tables that a policy file names, and list each written row's key and what repairs added.
+
+    The policy knows the logins as `user`, as the servers do. `old_id` is a renumbered key's former value,
+    if the policy keeps that, and `server_id` a tag.
+    """
+    fleet = open_fleet(spark, source, merge.absorbed and merge.shards).renaming({"user_account": "user"})
+    merge = merge.resolved(union_all(rows.select(SHARD) for rows in fleet.stored.values()))
+    plan = plan_merge(spark, fleet, merge, read_policy(spark, policy_file))
+    database = FolderDatabase.at_or_fresh(spark, target, "prepared")
+    plan.write(database)
+
+    def listed(name: str) -> DataFrame:
+        columns = {"row_key": CHECKED_KEYS.get(name, [None])[0], "old_id": None, "server_id": None}
+        for repair in plan.repairs.get(name, ()):
+            if isinstance(repair, Renumber):
+                columns |= {"row_key": repair.key, "old_id": repair.keep_old_as}
+            elif isinstance(repair, TagShard):
+                columns |= {"row_key": repair.after, "server_id": repair.column}
+        values = ((F.col(column) if column else F.lit(None)).alias(role) for role, column in columns.items())
+        listing = database.read(name).select(F.lit(name).alias(TABLE), SHARD, *values)
+        return listing.select(conformed(listing.columns, nothing.schema))
+
+    nothing = literal_table(spark, [], f"{TABLE} string, {SHARD} int, row_key string, old_id string, server_id int")
+    return union_all([nothing, *map(listed, plan.outputs)])
 
 
 def open_servers(spark: SparkSession, source: str, merge: Merge) -> tuple[Fleet, Merge]:
@@ -107,16 +144,19 @@ def open_servers(spark: SparkSession, source: str, merge: Merge) -> tuple[Fleet,
     return fleet, merge.resolved(fleet.table("player"))
 
 
-def choose_policy(spark: SparkSession, policy_file: str | None) -> Policy:
-    """The policy in the file, or the game's own without one."""
-    return POLICY if policy_file is None else read_policy(spark, policy_file)
+def choose_policy(spark: SparkSession, policy_file: str | None, default: Policy = POLICY) -> Policy:
+    """The policy in the file, or the default without one."""
+    return default if policy_file is None else read_policy(spark, policy_file)
 
 
-def _merge_packed(spark: SparkSession, fleet: Fleet, target: str | None, merge: Merge, policy: Policy) -> DataFrame:
-    plan = plan_merge(spark, fleet, merge, policy)
+def _merge_minor(spark: SparkSession, source: str, target: str | None, merge: Merge, policy: Policy) -> DataFrame:
+    fleet = open_minor_tables(spark, source)
+    plan = plan_merge(spark, fleet, merge.resolved(as_packed(spark, fleet)), policy)
     database = FolderDatabase.at_or_fresh(spark, target, "merged")
     plan.write(database)
     if plan.skipped:
         files.create_text(spark, f"{database.location}/skipped_tables.json", json.dumps(plan.skipped))
-    merged = database.read_packed(plan.outputs, like=fleet.packed)
+    separate = {name: database.read(name) for name in plan.outputs if name in plan.separate_tables}
+    packed = None if fleet.packed is None else database.read_packed(set(plan.outputs) - separate.keys(), fleet.packed)
+    merged = as_packed(spark, Fleet(separate, packed))
     return merged.select(TABLE, SHARD, *merged.drop(TABLE, SHARD).columns)

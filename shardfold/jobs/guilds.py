@@ -77,8 +77,6 @@ def align_leader_names(
     """
     tables = read_tables(spark, source, ["tong", "player"])
     characters = merge_players(tables["player"].select(SHARD, "id", "name", "server_id"), merge)
-    leaders = Lookup(characters.select(SHARD, "id", F.struct("name").alias("leader")), {SHARD: SHARD, "id": "owner_id"})
-    name = F.when(F.isnull("leader"), F.col("owner_name")).otherwise(F.col("leader.name"))
-    aligned = attach(guilds.merge_guilds(tables["tong"], merge), leaders).withColumn("owner_name", name).drop("leader")
+    aligned = guilds.align_leaders(guilds.merge_guilds(tables["tong"], merge), characters)
     written = FolderDatabase.at_or_fresh(spark, target, "guilds").write("tong", aligned)
     return written.select(SHARD, "id", "owner_id", "owner_name")

@@ -12,8 +12,9 @@ from shardfold.operators import names
 from shardfold.operators.checks import require_unique
 from shardfold.operators.keys import tag_shard
 from shardfold.operators.names import RENAME
+from shardfold.runtime import has_small_inputs, require_unused, spare_name, union_all
 from shardfold.sources.database import FolderDatabase
-from shardfold.sources.workspace import fresh_folder
+from shardfold.sources.workspace import fresh_folder, materialize
 
 
 def merge_players(
@@ -23,8 +24,12 @@ def merge_players(
 
     Writes `player`, which is returned, and `renamed_players`, which says who was renamed.
     """
-    merged = names.merge_players(read_table(spark, source, "player"), merge)
-    tables = {"player": merged.drop(RENAME), "renamed_players": _renames(merged)}
+    players = read_table(spark, source, "player")
+    audit = spare_name(RENAME, players)
+    *settled, last = names.merge_players_by_step(players, merge, "name", "server_id", audit)
+    # Both tables need the last step. Storing it is cheaper than repeating its join, unless that is a broadcast.
+    merged = union_all([*settled, last if has_small_inputs(players) else materialize(last, "players")])
+    tables = {"player": merged.drop(audit), "renamed_players": _renames(merged, audit)}
     return shard_first(FolderDatabase.at_or_fresh(spark, target, "players").write_all(tables)["player"])
 
 
@@ -32,13 +37,14 @@ def renamed_players_audit(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
 ) -> DataFrame:
     """Record whom a merge will rename, with the old and new name and the old name's number of holders."""
-    renames = _renames(names.merge_players(read_table(spark, source, "player"), merge))
+    players = read_table(spark, source, "player").select(SHARD, "id", "name", "server_id")
+    renames = _renames(names.merge_players(players, merge), RENAME)
     return FolderDatabase.at_or_fresh(spark, target, "audit").write("renamed_players", renames)
 
 
-def _renames(merged: DataFrame) -> DataFrame:
-    renamed = merged.where(F.isnotnull(RENAME))
-    return renamed.select(SHARD, "id", f"{RENAME}.old_name", F.col("name").alias("new_name"), f"{RENAME}.copies")
+def _renames(merged: DataFrame, audit: str) -> DataFrame:
+    renamed = merged.where(F.isnotnull(audit))
+    return renamed.select(SHARD, "id", f"{audit}.old_name", F.col("name").alias("new_name"), f"{audit}.copies")
 
 
 def merge_players_collated(spark: SparkSession, source: str, *, merge: Merge = LOOSE_PAIR_MERGE) -> DataFrame:
@@ -61,13 +67,14 @@ def merge_wave_players(spark: SparkSession, source: str, *, target: str | None =
     without a partner stays as it is.
     """
     players = read_table(spark, source, "player")
+    require_unused(players, "target_shard", TABLE)
     shards = shards_in(players)
     in_order, position = F.lit(shards).cast("array<int>"), position_in(shards)
     survivor, absorbed = (F.get(in_order, position - position % 2 + place) for place in (0, 1))
     paired = players.withColumn("target_shard", survivor)
     due = F.coalesce(F.col("server_id") == absorbed, F.lit(False))
-    renamed = names.rename_duplicates(paired.where(due), paired, "name", absorbed, within=["target_shard"])
-    merged = paired.where(~due).unionByName(renamed.drop(RENAME)).withColumn(TABLE, F.lit("player"))
+    renamed = names.rename_duplicates(paired.where(due), paired, "name", absorbed, within=["target_shard"], audit=None)
+    merged = paired.where(~due).unionByName(renamed).withColumn(TABLE, F.lit("player"))
     location = target or fresh_folder(spark, "wave")
     merged.write.partitionBy("target_shard", TABLE).parquet(location)
     return spark.read.schema(merged.schema).parquet(location).select(SHARD, "id", "target_shard", "name")

@@ -87,8 +87,7 @@ def newcomer_names(spark: SparkSession, source: str, *, merge: Merge = FLEET_MER
     """Show what the other servers' characters would be called if all joined the primary at the same moment."""
     players = merge.select(read_table(spark, source, "player")).select(SHARD, "id", "name")
     newcomers = players.where(~merge.from_primary())
-    renamed = names.rename_duplicates(newcomers, players, "name", F.col(SHARD), collation=merge.collation)
-    return renamed.drop(names.RENAME)
+    return names.rename_duplicates(newcomers, players, "name", F.col(SHARD), collation=merge.collation, audit=None)
 
 
 def duplicate_usernames(spark: SparkSession, source: str, *, merge: Merge = PAIR_MERGE) -> DataFrame:

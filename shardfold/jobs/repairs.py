@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfold.functions.text import has_prefix
 from shardfold.game import COUNTER_TABLES, FLEET_MERGE, KEY_OFFSET, ROBOT_PREFIX, TASK_TABLES, merge_policy
 from shardfold.jobs.tables import read_table, read_tables, shard_first
 from shardfold.merge import SHARD, TABLE, Merge
-from shardfold.operators.filters import drop_key_prefix, keep_newest
-from shardfold.operators.keys import OLD_ID, qualify_key, tag_shard
+from shardfold.operators.combine import subtract_rows
+from shardfold.operators.filters import keep_newest
+from shardfold.operators.guilds import align_leaders
+from shardfold.operators.keys import OLD_ID
+from shardfold.operators.lookup import Lookup, attach
+from shardfold.operators.names import rename_until_unique
 from shardfold.operators.notices import merge_notice_ids
-from shardfold.operators.orphans import drop_orphans
+from shardfold.operators.orphans import ORPHAN, PARENT_REMOVED, false_references, is_orphan
 from shardfold.operators.reassign import NEW_ID, follow_ids, follow_listed_ids, fresh_ids, listed_ids
+from shardfold.plans.engine import MergePlan
 from shardfold.plans.policy import Entry, Policy
 from shardfold.plans.rules import Floor, KeepPrimary, RaiseCounters
-from shardfold.runtime import concurrently, union_all
+from shardfold.runtime import concurrently, once_each, require_unused, spare_name, together, union_all
 from shardfold.sources.database import FolderDatabase
+from shardfold.sources.quarantine import VERDICT
 from shardfold.sources.shards import PACKED, Fleet
 from shardfold.sources.workspace import materialize
 
@@ -34,6 +42,9 @@ ID_COLUMNS = {
 }
 ID_TABLES = ("player", "letters", "tong")
 
+FALSE_PARENT = "false_parent"
+SUPERSEDED = "superseded"
+
 
 def reassign_colliding_ids(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
@@ -60,33 +71,64 @@ def keep_newest_wardrobes(spark: SparkSession, source: str, *, target: str | Non
     return shard_first(FolderDatabase.at_or_fresh(spark, target, "wardrobes").write("player_fashion", kept))
 
 
-def repair_keys(fleet: Fleet, merge: Merge, id_maps: FolderDatabase) -> Fleet:
-    """The shards of a merge, repaired so that only counter ids can still collide. New ids are recorded in `id_maps`.
-
-    Robots go, as do wardrobes and standings without a character on their own server, and all but a
-    character's newest wardrobe. Gold records and logins are told apart by their server. Contested ids
-    are reassigned, and so are those of letters that stand in the way of the merge's own.
-    """
-    if merge.absorbed_before:
-        raise ValueError("repairing would tag again the rows that the primary has absorbed before")
-    tables = fleet.transformed(merge.select).stored
-    new_ids = _write_new_ids(tables, merge, id_maps, reserved_letters=merge_notice_ids(merge))
-
-    def owned(rows: DataFrame) -> DataFrame:
-        """Stored, because the merge both writes and counts these rows."""
-        return materialize(drop_orphans(rows, "player_id", tables["player"], "id", merge.collation), "owned")
+def repair_keys(fleet: Fleet, merge: Merge, id_maps: FolderDatabase, quarantine: FolderDatabase) -> tuple[Fleet, Fleet]:
+    """The rows of a merge's shards that can be merged, with contested ids reassigned, and those that can't.
 
-    repairs = {
-        "player_fashion": lambda rows: owned(_newest_wardrobes(rows)),
-        "title_fight": lambda rows: owned(drop_key_prefix(rows, "player_id", ROBOT_PREFIX, merge.collation)),
-        "wealth": lambda rows: qualify_key(rows, "id"),
-        "user_account": lambda rows: tag_shard(rows, "server_id", after="username"),
-    }
+    New ids are recorded in `id_maps`; letters that stand in the way of the merge's own get one too.
+    The other rows are stored whole in `quarantine`, with one of these as their `verdict`:
 
-    def repair(name: str) -> DataFrame:
-        return _with_new_ids(name, repairs[name](tables[name]) if name in repairs else tables[name], new_ids)
+    * `false_parent`: it points at a character or letter that only another server has, and would gain it.
+    * `orphan`: it is a wardrobe or a person's standing without a character, whose key could collide.
+    * `superseded`: its character has a newer wardrobe.
+    * `parent_removed`: it is a task of a mentor relation that has been set aside.
+    """
+    spark, tables = id_maps.spark, fleet.transformed(merge.select).stored
+    new_ids, false_ids = together(
+        spark,
+        lambda: _write_new_ids(tables, merge, id_maps, reserved_letters=merge_notice_ids(merge)),
+        lambda: concurrently(spark, lambda parent: _false_ids(tables, parent, merge), ["player", "letters"]),
+    )
 
-    return replace(Fleet.of(concurrently(id_maps.spark, repair, tables)), holders=fleet.holders)
+    @once_each
+    def sift(name: str) -> tuple[DataFrame, DataFrame]:
+        rows = tables[name]
+        require_unused(rows, VERDICT)
+        faults = [
+            (FALSE_PARENT, Lookup(false_ids[parent], {SHARD: SHARD, "value": column}, merge.collation), F.isnotnull)
+            for column, parent in _id_columns(name, rows).items()
+            if parent != name
+        ]
+        if name in ("player_fashion", "title_fight"):
+            owners = merge.collation.select_keys(tables["player"], SHARD, "id").distinct()
+            lookup = Lookup(owners, {SHARD: SHARD, "id": "player_id"}, merge.collation)
+            faults.append((ORPHAN, lookup, partial(is_orphan, "player_id")))
+        if name in (*TASK_TABLES, PACKED):
+            is_task = F.col(TABLE).isin(*TASK_TABLES) if name == PACKED else F.lit(True)
+            lookup = Lookup(sift("master_relation")[1].select(SHARD, "id"), {SHARD: SHARD, "id": "rid"})
+            faults.append((PARENT_REMOVED, lookup, lambda found: is_task & F.isnotnull(found)))
+        # Robots have no character. They are left to their table's rule, under the id by which it knows them.
+        is_robot = has_prefix("player_id", ROBOT_PREFIX, merge.collation) if name == "title_fight" else F.lit(False)
+        judged = _judged(rows.where(~is_robot), faults)
+        sound, unsound = judged.where(F.isnull(VERDICT)).drop(VERDICT), judged.where(F.isnotnull(VERDICT))
+        if name == "player_fashion":
+            newest = materialize(_newest_wardrobes(sound), "wardrobes")
+            older = subtract_rows(sound, newest).withColumn(VERDICT, F.lit(SUPERSEDED))
+            sound, unsound = newest, unsound.unionByName(older)
+        return _with_new_ids(name, sound, new_ids).unionByName(rows.where(is_robot)), quarantine.write(name, unsound)
+
+    sifted = concurrently(spark, sift, tables)
+    repaired, set_aside = (Fleet.of({name: parts[side] for name, parts in sifted.items()}) for side in (0, 1))
+    return replace(repaired, holders=fleet.holders | fleet.packed_holders), set_aside
+
+
+def with_unique_names(plan: MergePlan) -> MergePlan:
+    """Go on suffixing the character names that one pass leaves duplicated, and give each guild its leader's own."""
+    players = materialize(plan.carried("player"), "players")
+    final = materialize(rename_until_unique(players.select(SHARD, "id", "name")), "names")
+    new_name = spare_name("_name", players)
+    changed = final.where("renames > 0").select(SHARD, "id", F.col("name").alias(new_name))
+    renamed = players.join(changed, [SHARD, "id"], "left").withColumn("name", F.coalesce(new_name, "name"))
+    return plan.finishing({"player": renamed.drop(new_name), "tong": align_leaders(plan.carried("tong"), final)})
 
 
 def roomy_policy(fleet: Fleet, merge: Merge) -> Policy:
@@ -117,6 +159,30 @@ def roomy_policy(fleet: Fleet, merge: Merge) -> Policy:
     return merge_policy(offset=offset, counters=RaiseCounters("payload", "id", floors))
 
 
+def _false_ids(tables: Mapping[str, DataFrame], parent: str, merge: Merge) -> DataFrame:
+    return materialize(false_references(tables[parent], "id", _mentions(tables, parent), merge.collation), "false")
+
+
+def _mentions(tables: Mapping[str, DataFrame], parent: str) -> list[DataFrame]:
+    """The shard and the value of every column that points at the table `parent`."""
+    return [
+        rows.select(SHARD, column)
+        for name, rows in tables.items()
+        for column, target in _id_columns(name, rows).items()
+        if target == parent != name
+    ]
+
+
+def _judged(rows: DataFrame, faults: Sequence[tuple[str, Lookup, Callable[[str], Column]]]) -> DataFrame:
+    """Add the verdict of a row's first fault, or null. Each tests a column that is null where its lookup misses."""
+    found = [spare_name(f"_found{index}", rows) for index in range(len(faults))]
+    lookups, verdicts = [], []
+    for column, (verdict, lookup, applies) in zip(found, faults):
+        lookups.append(replace(lookup, table=lookup.table.withColumn(column, F.lit(True))))
+        verdicts.append(F.when(applies(column), verdict))
+    return attach(rows, *lookups).withColumn(VERDICT, F.coalesce(*verdicts, F.lit(None).cast("string"))).drop(*found)
+
+
 def _newest_wardrobes(wardrobes: DataFrame) -> DataFrame:
     newest = keep_newest(wardrobes.where("player_id IS NOT NULL"), [SHARD, "player_id"], ["updated_at"])
     return newest.unionByName(wardrobes.where("player_id IS NULL"))
@@ -131,12 +197,8 @@ def _write_new_ids(
     tables: Mapping[str, DataFrame], merge: Merge, database: FolderDatabase, reserved_letters: range = range(0)
 ) -> dict[str, DataFrame]:
     """Choose and store the `fresh_ids` of all `ID_TABLES`."""
-    mentions = {name: [] for name in ID_TABLES}
+    mentions = {name: [rows.drop(SHARD) for rows in _mentions(tables, name)] for name in ID_TABLES}
     mentions["player"].append(tables["letters"].select(F.explode(listed_ids("player_ids"))))
-    for name, rows in tables.items():
-        for column, parent in _id_columns(name, rows).items():
-            if parent != name:
-                mentions[parent].append(rows.select(column))
 
     def reassign(name: str) -> DataFrame:
         reserved = reserved_letters if name == "letters" else ()

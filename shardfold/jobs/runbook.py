@@ -7,16 +7,24 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfold.game import FLEET_MERGE, KEYS, PAIR_MERGE, POLICY, PREPARED_KEYS
+from shardfold.game import (
+    CHECKED_KEYS,
+    FLEET_MERGE,
+    KEYS,
+    PAIR_MERGE,
+    POLICY,
+    PREPARED_POLICY,
+    QUALIFIED_WEALTH,
+    TAGGED_LOGINS,
+)
 from shardfold.jobs.databases import choose_policy, open_servers
-from shardfold.jobs.repairs import repair_keys, roomy_policy
+from shardfold.jobs.repairs import repair_keys, roomy_policy, with_unique_names
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE, change_kind
-from shardfold.operators.checks import Keys, count_rows
+from shardfold.operators.checks import count_rows
+from shardfold.operators.combine import sum_together
 from shardfold.operators.filters import keep_primary
-from shardfold.operators.keys import OLD_ID, ROW_POSITION, rekey_sequential, tag_shard
-from shardfold.operators.orphans import drop_orphans
-from shardfold.plans.accounting import expected_counts
+from shardfold.plans.accounting import expected_counts, rule_effects
 from shardfold.plans.change_logs import apply_logs, primary_changes, restore, undo_log
 from shardfold.plans.engine import MergePlan, plan_merge
 from shardfold.plans.publish import publish_merge, stage_and_publish
@@ -36,46 +44,45 @@ def prepare_merge_publish(
     merge: Merge = PAIR_MERGE,
     policy_file: str | None = None,
 ) -> DataFrame:
-    """Run the whole runbook: repair each server, merge into staging, check, and publish only a sound database."""
-    policy = choose_policy(spark, policy_file)
-    plan = plan_merge(spark, prepare(open_fleet(spark, source, merge.shards), merge), merge, policy)
-    keys = _prepared_keys(plan)
-    report = publish_merge(LiveDatabase.at_or_fresh(spark, target, "live"), plan, keys)
-    return report.where(F.col(TABLE).isin(list(keys)))
-
+    """Run the whole runbook: repair each server, merge into staging, check, and publish only a sound database.
 
-def prepare(fleet: Fleet, merge: Merge) -> Fleet:
-    """Drop orphan wardrobes, renumber gold records and tag logins with their server.
-
-    These repairs work shard by shard, so they come before a merge and are not for its result.
+    The game's own repairs drop orphan wardrobes, renumber gold records and tag logins with their server.
+    A policy file names its own.
     """
-    if merge.absorbed_before:
-        raise ValueError("preparing would renumber and tag again the rows that the primary has absorbed before")
-    tables = fleet.transformed(merge.select).tables
-    owned = drop_orphans(tables["player_fashion"], "player_id", tables["player"], "id", merge.collation)
-    wardrobes, wealth = together(
-        owned.sparkSession,
-        lambda: materialize(owned, "wardrobes"),
-        lambda: rekey_sequential(tables["wealth"], "id").drop(OLD_ID, ROW_POSITION),
-    )
-    accounts = tag_shard(tables["user_account"], "server_id", after="username")
-    return fleet.replacing({"player_fashion": wardrobes, "wealth": wealth, "user_account": accounts})
+    policy = choose_policy(spark, policy_file, PREPARED_POLICY)
+    plan = plan_merge(spark, open_fleet(spark, source, merge.shards), merge, policy)
+    keys = plan.unique_keys(CHECKED_KEYS)
+    report = publish_merge(LiveDatabase.at_or_fresh(spark, target, "live"), plan, keys)
+    return report.where(F.col(TABLE).isin(list(keys)))
 
 
 def repair_and_publish(
     spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = FLEET_MERGE
 ) -> DataFrame:
-    """Merge any number of servers into a sound live database, repairing every key that would get it refused.
+    """Merge any number of servers into a sound live database, and account for every row.
 
-    Where `prepare_merge_publish` keeps to fixed offsets and ids, this fits them to the data; see
-    `repair_keys` and `roomy_policy`. The release's note `id_maps` names the folder that maps old ids to new.
+    Where `prepare_merge_publish` keeps to fixed offsets and ids, this fits them to the data, sets rows
+    aside that can't be merged, and makes names unique; see `repair_keys`, `roomy_policy` and
+    `with_unique_names`. Nothing is published unless each table's source and generated rows add up to its
+    quarantined, removed and staged ones. The release's notes name the folders `id_maps` and `quarantine`.
     """
     fleet, merge = open_servers(spark, source, merge)
     live = LiveDatabase.at_or_fresh(spark, target, "live")
-    id_maps = live.staging()
-    repaired, policy = together(spark, lambda: repair_keys(fleet, merge, id_maps), lambda: roomy_policy(fleet, merge))
-    plan = plan_merge(spark, repaired, merge, policy)
-    return publish_merge(live, plan, _prepared_keys(plan), id_maps=id_maps.location)
+    id_maps, quarantine = live.staging(), live.staging()
+    (repaired, set_aside), policy = together(
+        spark, lambda: repair_keys(fleet, merge, id_maps, quarantine), lambda: roomy_policy(fleet, merge)
+    )
+    plan = with_unique_names(plan_merge(spark, repaired, merge, policy.repairing(TAGGED_LOGINS | QUALIFIED_WEALTH)))
+
+    def ones(tables: Fleet, measure: str) -> list[DataFrame]:
+        return [merge.select(rows).select(TABLE, F.lit(1).alias(measure)) for rows in tables.labelled()]
+
+    entries = *ones(fleet, "source_rows"), *ones(set_aside, "quarantined_rows"), rule_effects(plan)
+    ledger = materialize(sum_together([TABLE], *entries), "ledger")
+    balance = F.expr("source_rows + generated_rows - quarantined_rows - removed_rows").alias(ROW_COUNT)
+    notes = {"id_maps": id_maps.location, "quarantine": quarantine.location}
+    checks = publish_merge(live, plan, plan.unique_keys(CHECKED_KEYS), ledger.select(TABLE, balance), **notes)
+    return ledger.join(checks, TABLE)
 
 
 def publish_mentor_tables(
@@ -109,15 +116,14 @@ def resumable_merge(
     merge: Merge = PAIR_MERGE,
     policy_file: str | None = None,
 ) -> DataFrame:
-    """Merge all tables into a live database under a journal, and give their sizes. After a failure, run it again.
+    """Run `prepare_merge_publish` under a journal, and report on every table. After a failure, run it again.
 
-    A later run on the same target carries on with the first one's source, shards and merge time.
+    A later run on the same target carries on with the first one's source, shards, policy and merge time.
     """
     run = ResumableMerge(spark, target or fresh_folder(spark, "live"))
     if not run.has_begun():
-        run.begin(source, merge, choose_policy(spark, policy_file))
-    run.finish()
-    return run.target.current().row_counts()
+        run.begin(source, merge, choose_policy(spark, policy_file, PREPARED_POLICY), CHECKED_KEYS)
+    return run.report()
 
 
 def merge_resume_after_stop(
@@ -125,11 +131,12 @@ def merge_resume_after_stop(
 ) -> DataFrame:
     """Drill a restart: stop a merge after `stop_after` steps, finish it from its journal, and list the result.
 
-    By default it stops with one table finished, and the next written but not yet in the journal.
+    By default it stops with one table finished, and the next written but not yet in the journal. As it
+    is only a drill, rows with equal ids are all kept.
     """
     target = target or fresh_folder(spark, "resumed")
     interrupted = ResumableMerge(spark, target)
-    interrupted.begin(source, merge, POLICY, ["player", "letters", "master_relation"])
+    interrupted.begin(source, merge, POLICY, keys={}, tables=["player", "letters", "master_relation"])
     list(islice(interrupted.steps(), stop_after))
 
     ResumableMerge(spark, target).finish()
@@ -150,7 +157,7 @@ def merge_in_place(
     apply_logs(live, logs, KEYS)
 
     def describe(name: str) -> DataFrame:
-        row, named = F.coalesce(AFTER, BEFORE), "name" in plan.fleet.schema(name).names
+        row, named = F.coalesce(AFTER, BEFORE), "name" in plan.schema(name).names
         return logs[name].select(
             F.lit(name).alias(TABLE),
             row[SHARD].alias(SHARD),
@@ -183,10 +190,6 @@ def _plan(spark: SparkSession, source: str, merge: Merge, tables: list[str]) ->
     return plan_merge(spark, open_fleet(spark, source, merge.shards, tables), merge, POLICY)
 
 
-def _prepared_keys(plan: MergePlan) -> Keys:
-    return {name: key for name, key in PREPARED_KEYS.items() if name in plan.outputs}
-
-
 def _live_primary(spark: SparkSession, target: str | None, plan: MergePlan) -> LiveDatabase:
     """The live database at `target`. Tables that it doesn't have yet start as the primary's."""
     live = LiveDatabase.at_or_fresh(spark, target, "live")

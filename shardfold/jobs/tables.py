@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shardfold.functions.json_text import exact_json
 from shardfold.game import FULL_TABLES, PACKED_SCHEMA
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.combine import conformed
-from shardfold.runtime import concurrently, literal_table, union_all
+from shardfold.runtime import concurrently, literal_table, quoted, union_all
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.shards import PACKED, Fleet, open_fleet, shard_databases
 
@@ -37,29 +38,38 @@ def read_tables(
     return tables if merge is None else {name: merge.select(rows) for name, rows in tables.items()}
 
 
+def open_minor_tables(spark: SparkSession, source: str) -> Fleet:
+    """All but the full tables, each in the layout in which it is stored."""
+    if not (databases := shard_databases(spark, source)):
+        return Fleet.of(read_tables(spark, source, [PACKED]))
+    stored = {name for database in databases.values() for name in database.names()}
+    return open_fleet(spark, source, tables=stored - set(FULL_TABLES))
+
+
 def _stack_databases(spark: SparkSession, source: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    fleet = open_fleet(spark, source, tables=None if PACKED in names else names)
-    if missing := sorted(set(names) - {PACKED, *fleet.tables}):
+    tables = dict(open_fleet(spark, source, tables=set(names) - {PACKED}).tables)
+    if PACKED in names:
+        tables[PACKED] = as_packed(spark, open_minor_tables(spark, source))
+    if missing := sorted(set(names) - tables.keys()):
         raise FileNotFoundError(f"{source} has no table {', '.join(missing)}")
-    return {name: _pack_minor_tables(spark, fleet) if name == PACKED else fleet.tables[name] for name in names}
+    return {name: tables[name] for name in names}
 
 
-def _pack_minor_tables(spark: SparkSession, fleet: Fleet) -> DataFrame:
-    """All but the full tables, in the packed layout. Columns that it has no place for go to `payload` as JSON."""
+def as_packed(spark: SparkSession, fleet: Fleet) -> DataFrame:
+    """A listing of all tables in the packed layout. Columns that it has no place for go to `payload` as JSON."""
     schema = StructType.fromDDL(PACKED_SCHEMA)
     packed = [literal_table(spark, [], schema) if fleet.packed is None else fleet.packed]
     places = {(field.name, field.dataType.simpleString()) for field in schema} | {("id", "int"), ("rid", "int")}
-    for name in sorted(fleet.tables.keys() - set(FULL_TABLES)):
-        rows = fleet.tables[name]
-        if others := [column for column, kind in rows.dtypes if (column, kind) not in places]:
-            payload = F.to_json(F.struct(*(column for column in rows.columns if column in (*others, "payload"))))
+    for name, rows in sorted(fleet.tables.items()):
+        if others := [column for column, kind in rows.dtypes if (column, kind) not in places or column == TABLE]:
+            payload = exact_json(F.struct(*(quoted(each) for each in rows.columns if each in (*others, "payload"))))
             rows = rows.select(*rows.drop(*others, "payload").columns, payload.alias("payload"))
         packed.append(rows.select(conformed(rows.columns, schema)).withColumn(TABLE, F.lit(name)))
     return union_all(packed)
 
 
 def shard_first(rows: DataFrame) -> DataFrame:
-    return rows.select(SHARD, *(column for column in rows.columns if column != SHARD))
+    return rows.select(SHARD, *(quoted(column) for column in rows.columns if column != SHARD))
 
 
 def column_values(spark: SparkSession, source: str, columns: Iterable[str], as_type: str) -> DataFrame:

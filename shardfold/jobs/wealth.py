@@ -23,15 +23,14 @@ WEALTH = "wealth"
 def rekey_wealth_and_swap(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Rebuild the gold records with server-prefixed sequential ids, and swap the table in if no row was lost.
 
-    The working copy at `target` starts out as a pointer to the source's stacked table, which never
-    changes. Only the records of separate databases have to be copied first.
+    A `target` without the table gets a working copy first: a pointer to the source's stacked table, which
+    never changes, or a copy of separate databases' records. One that has it keeps it until the swap.
     """
-    live = LiveDatabase.at_or_fresh(spark, target, "wealth")
+    live, wealth = LiveDatabase.at_or_fresh(spark, target, "wealth"), read_table(spark, source, WEALTH)
     if shard_databases(spark, source):
-        original = live.stage(read_tables(spark, source, [WEALTH]))
-    else:
-        original = {WEALTH: StoredTable.of(FolderDatabase(spark, source), WEALTH)}
-    wealth = live.publish(live.current().replacing(original)).read(WEALTH)
+        live.ensure({WEALTH: wealth})
+    elif WEALTH not in (release := live.current()).tables:
+        live.publish(release.replacing({WEALTH: StoredTable.of(FolderDatabase(spark, source), WEALTH)}))
     renumbered = rekey_sequential(wealth, "id").drop(ROW_POSITION)
     stage_and_publish(live, {WEALTH: renumbered}, expected=count_rows({WEALTH: wealth}))
     return shard_first(live.current().read(WEALTH))

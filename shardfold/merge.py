@@ -13,6 +13,8 @@ from shardfold.functions.collation import Collation
 
 # A stacked table holds the rows of many shards. This column names the shard that a row came from.
 SHARD = "shard"
+# Merged tables are written with this metadata on that column, which tells it from a server's own of that name.
+ORIGIN_MARK = {"shardfold": "origin"}
 # A packed table holds the rows of many tables with one layout. This column names a row's table.
 TABLE = "table_name"
 # The position of an absorption within a merge, counted from 1. The primary's own rows have step 0.

@@ -73,6 +73,12 @@ def differences(old: DataFrame, new: DataFrame, retracted: str) -> DataFrame:
     return chunks.select(*columns, F.explode(F.array_repeat(F.col("_surplus") < 0, chunk_size)).alias(retracted))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A 64-bit hash of the whole row. Spark's own skips nulls, and so would not tell which column has one."""
+    columns = [F.col(quoted(name)) for name in rows.columns]
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
     """`rows` less one copy for each `removed` row. A large table isn't shuffled for the sake of a few."""
 
@@ -81,7 +87,7 @@ def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
 
     if has_small_inputs(rows) or not has_small_inputs(removed):
         return without_removed(rows)
-    digest = F.xxhash64(*rows.columns).alias("_digest")
+    digest = row_digest(rows).alias("_digest")
     unaffected, suspect = (
         rows.select("*", digest).join(removed.select(digest), "_digest", how).drop("_digest")
         for how in ("left_anti", "left_semi")

@@ -119,6 +119,14 @@ def guild_clashes(
     return union_all(found or [guilds.limit(0).withColumns({SIDE: F.lit(0), STEP: F.lit(0)})])
 
 
+def align_leaders(guilds: DataFrame, players: DataFrame) -> DataFrame:
+    """Set `owner_name` to the name of the shard's player with that `owner_id`. Without such a player it stays."""
+    leader = spare_name("_leader", guilds)
+    names = Lookup(players.select(SHARD, "id", F.struct("name").alias(leader)), {SHARD: SHARD, "id": "owner_id"})
+    name = F.when(F.isnull(leader), F.col("owner_name")).otherwise(F.col(leader)["name"])
+    return attach(guilds, names).withColumn("owner_name", name).drop(leader)
+
+
 def _side(merge: Merge, absorbed: int) -> Column:
     return F.when(F.col(SHARD) == absorbed, absorbed).otherwise(merge.primary)
 

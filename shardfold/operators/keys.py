@@ -13,6 +13,7 @@ from shardfold.functions.numbers import shifted
 from shardfold.functions.text import numeric_order
 from shardfold.merge import SHARD
 from shardfold.operators.numbering import number_rows
+from shardfold.runtime import quoted, require_unused
 
 OLD_ID = "old_id"
 ROW_POSITION = "row_position"
@@ -26,10 +27,9 @@ def offset_keys(rows: DataFrame, columns: Sequence[str], offset: Column) -> Data
 
 def tag_shard(rows: DataFrame, column: str, after: str) -> DataFrame:
     """Store each row's shard number in a new column, placed to form a composite key with `after`."""
-    if column in rows.columns:
-        raise ValueError(f"the table already has a column {column}")
-    split = rows.columns.index(after) + 1
-    return rows.select(*rows.columns[:split], F.col(SHARD).alias(column), *rows.columns[split:])
+    require_unused(rows, column)
+    columns, split = [*map(quoted, rows.columns)], rows.columns.index(after) + 1
+    return rows.select(*columns[:split], F.col(SHARD).alias(column), *columns[split:])
 
 
 def qualify_key(rows: DataFrame, key: str) -> DataFrame:
@@ -37,14 +37,14 @@ def qualify_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.concat(F.col(SHARD).cast("string"), F.lit("_"), key))
 
 
-def rekey_sequential(rows: DataFrame, key: str) -> DataFrame:
+def rekey_sequential(rows: DataFrame, key: str, old: str = OLD_ID, position: str = ROW_POSITION) -> DataFrame:
     """Replace a text key by the shard number, a `0`, and the row's position within its shard.
 
-    Positions follow the numeric order of the old keys. The result also has `old_id` and `row_position`.
+    Positions follow the numeric order of the old keys. The new columns `old` and `position` record both.
     """
-    numbered = number_rows(rows, [SHARD], numeric_order(key), ROW_POSITION)
-    new_key = F.concat_ws(_KEY_SEPARATOR, SHARD, ROW_POSITION)
-    return numbered.withColumns({OLD_ID: F.col(key), key: new_key})
+    require_unused(rows, old)
+    numbered = number_rows(rows, [SHARD], numeric_order(key), position)
+    return numbered.withColumns({old: F.col(key), key: F.concat_ws(_KEY_SEPARATOR, SHARD, position)})
 
 
 def colliding_new_keys(rows: DataFrame, key: str) -> DataFrame:

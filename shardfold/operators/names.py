@@ -13,10 +13,10 @@ from shardfold.merge import SHARD, Merge, position_in
 from shardfold.operators.checks import COPIES, duplicate_values
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.operators.numbering import number_rows
-from shardfold.runtime import union_all
+from shardfold.runtime import require_unused, spare_name, union_all
 from shardfold.sources.workspace import fresh_folder, materialize
 
-# The audit trail of a renamed row; null in all other rows.
+# The usual column for the audit trail of a renamed row, which is null in all other rows.
 RENAME = "rename"
 _RENAME_TYPE = f"struct<old_name: string, {COPIES}: bigint, suffix: int>"
 
@@ -33,27 +33,41 @@ def rename_duplicates(
     suffix: Column,
     within: Sequence[str] = (),
     collation: Collation = Collation.EXACT,
+    audit: str | None = RENAME,
 ) -> DataFrame:
     """Suffix the candidates whose name occurs more than once in `among`, which includes them.
 
     Names count as duplicates only if the `within` columns agree too. The rows of `among` are merely
-    counted, so only the candidates are ever moved whole. The result has the audit column `rename`.
+    counted, so only the candidates are ever moved whole. The audit trail goes to the new column `audit`.
     """
-    key = [*within, name]
-    duplicates = duplicate_values(collation.select_keys(among, *key), key).withColumnRenamed(COPIES, "_copies")
+    key, copies = [*within, name], spare_name("_copies", candidates)
+    duplicates = duplicate_values(collation.select_keys(among, *key), key).withColumnRenamed(COPIES, copies)
     counted = attach(candidates, Lookup(duplicates, dict(zip(key, key)), collation))
-    is_duplicate = F.isnotnull("_copies")
-    audited = counted.withColumn(RENAME, F.when(is_duplicate, F.struct(name, "_copies", suffix).cast(_RENAME_TYPE)))
-    return suffix_where(audited, name, suffix, is_duplicate).drop("_copies")
+    audited = _audited(counted, audit, F.when(F.isnotnull(copies), F.struct(name, copies, suffix)))
+    return suffix_where(audited, name, suffix, F.isnotnull(copies)).drop(copies)
 
 
-def merge_players(rows: DataFrame, merge: Merge, name: str = "name", home: str = "server_id") -> DataFrame:
+def _audited(rows: DataFrame, audit: str | None, trail: Column) -> DataFrame:
+    if audit is None:
+        return rows
+    require_unused(rows, audit)
+    return rows.withColumn(audit, trail.cast(_RENAME_TYPE))
+
+
+def merge_players(
+    rows: DataFrame, merge: Merge, name: str = "name", home: str = "server_id", audit: str | None = RENAME
+) -> DataFrame:
     """Absorb the shards in turn, each time suffixing the duplicate names of that server's players.
 
     The `home` column decides whose player a row is, not the shard that it was stored in. Later
     steps see the names that earlier ones made. A row is a candidate in one step at most, so it is
     joined and written once however many shards are absorbed.
     """
+    return union_all(merge_players_by_step(rows, merge, name, home, audit))
+
+
+def merge_players_by_step(rows: DataFrame, merge: Merge, name: str, home: str, audit: str | None) -> list[DataFrame]:
+    """The rows that are never candidates, then each step's candidates. Only the last step is still to be joined."""
     merge = merge.resolved(rows)
     players, due = merge.select(rows), _due_step(merge, home)
     folders, settled = [], []
@@ -62,15 +76,14 @@ def merge_players(rows: DataFrame, merge: Merge, name: str = "name", home: str =
         unsettled = arrived.where(~due.between(1, step - 1)) if settled else arrived
         present = union_all(part.select(name) for part in (unsettled, *settled))
         candidates = arrived.where(F.col(home) == shard)
-        renamed = rename_duplicates(candidates, present, name, F.lit(shard), collation=merge.collation)
+        renamed = rename_duplicates(candidates, present, name, F.lit(shard), collation=merge.collation, audit=audit)
         if step < len(merge.steps):
             folders.append(fresh_folder(rows.sparkSession, "players"))
             renamed.write.parquet(folders[-1])
             settled = [rows.sparkSession.read.schema(renamed.schema).parquet(*folders)]
         else:
             settled.append(renamed)
-    never_due = players.where(due == 0).withColumn(RENAME, F.lit(None).cast(_RENAME_TYPE))
-    return union_all([never_due, *settled])
+    return [_audited(players.where(due == 0), audit, F.lit(None)), *settled]
 
 
 def _due_step(merge: Merge, home: str) -> Column:
@@ -85,6 +98,7 @@ def rename_until_unique(rows: DataFrame, key: str = "id", name: str = "name") ->
     A name goes to the holder with the fewest renames, then the lowest shard and key. The others gain
     their shard number and, from a shard's second loser on, their position among its losers.
     """
+    require_unused(rows, "renames", "_final")
     holders = rows.select(SHARD, F.col(key).alias("key"), F.col(name).alias("name")).where("name IS NOT NULL")
     passes = [materialize(_renamed(_first_losers(holders), 1), "renames")]
     while not passes[-1].isEmpty():

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardfold.runtime import quoted, require_unused
 from shardfold.sources.workspace import materialize
 
 
@@ -18,6 +19,7 @@ def number_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Colum
     rows are written before they are used twice, so positions stay put if an executor is lost.
     """
     sort_keys = {f"_order{index}": key for index, key in enumerate(order_by)}
+    require_unused(rows, name, *sort_keys, "_slice", "_counter", "_group", "_shift")
     ranked = materialize(
         rows.withColumns(sort_keys)
         .repartitionByRange(*within, *sort_keys)
@@ -31,4 +33,4 @@ def number_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[Colum
     # Once written, this table has a known size, and Spark broadcasts it when the groups are few.
     shifts = materialize(slices.select("_group", "_slice", (earlier_rows - F.col("_first")).alias("_shift")), "shifts")
     position = F.col("_counter") + F.col("_shift") + 1
-    return ranked.join(shifts, ["_group", "_slice"]).select(*rows.columns, position.alias(name))
+    return ranked.join(shifts, ["_group", "_slice"]).select(*map(quoted, rows.columns), position.alias(name))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shardfold.functions.collation import Collation
 from shardfold.merge import SHARD
 from shardfold.operators.lookup import Lookup, attach
-from shardfold.runtime import concurrently, union_all
+from shardfold.runtime import concurrently, require_unused, spare_name, union_all
 from shardfold.sources.quarantine import KEPT, VERDICT, SiftedTables
 
 ORPHAN = "orphan"
@@ -51,6 +51,7 @@ def judge_orphans(
     child: DataFrame, column: str, parent: DataFrame, parent_key: str, collation: Collation = Collation.EXACT
 ) -> DataFrame:
     """Give every row the verdict `orphan` or `kept`."""
+    require_unused(child, VERDICT)
     checked = attach(child, parent_lookup(parent, parent_key, column, "_found", collation))
     return checked.withColumn(VERDICT, F.when(is_orphan(column, "_found"), ORPHAN).otherwise(KEPT)).drop("_found")
 
@@ -59,7 +60,26 @@ def drop_orphans(
     child: DataFrame, column: str, parent: DataFrame, parent_key: str, collation: Collation = Collation.EXACT
 ) -> DataFrame:
     """Remove the rows whose `column` matches no `parent_key` of their own shard."""
-    return judge_orphans(child, column, parent, parent_key, collation).where(F.col(VERDICT) == KEPT).drop(VERDICT)
+    found = spare_name("_found", child)
+    checked = attach(child, parent_lookup(parent, parent_key, column, found, collation))
+    return checked.where(~is_orphan(column, found)).drop(found)
+
+
+def false_references(
+    parent: DataFrame, parent_key: str, mentions: Sequence[DataFrame], collation: Collation = Collation.EXACT
+) -> DataFrame:
+    """Each `shard` and `value` among `mentions`, tables of these two, that only other shards have as a key."""
+    kind = parent.schema[parent_key].dataType
+
+    def values(rows: DataFrame, is_parent: bool) -> DataFrame:
+        typed = rows.toDF(SHARD, "value").withColumn("value", F.col("value").try_cast(kind)).dropna()
+        return collation.select_keys(typed, SHARD, "value").withColumn("is_parent", F.lit(is_parent))
+
+    entries = union_all([values(parent.select(SHARD, parent_key), True), *(values(rows, False) for rows in mentions)])
+    holders = F.collect_set(F.when(F.col("is_parent"), F.col(SHARD)))
+    by_value = entries.groupBy("value").agg(holders.alias("holders"), F.collect_set(SHARD).alias("shards"))
+    strangers = F.explode(F.array_except("shards", "holders")).alias(SHARD)
+    return by_value.where(F.size("holders") > 0).select(strangers, "value")
 
 
 def purge_orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey], output: SiftedTables) -> None:

@@ -18,8 +18,9 @@ def count_fates(plan: MergePlan) -> DataFrame:
     """For each `table_name` and `shard`, the `unchanged_rows`, `changed_rows`, `dropped_rows` and `added_rows`.
 
     Only the columns that the rules declare in `needs` are read, so an appended table is merely counted.
+    The rows are taken as the policy's repairs, if it has any, leave them.
     """
-    needed = {name: plan.fleet.table(name).select(SHARD, *plan.rules[name].needs()) for name in plan.separate_tables}
+    needed = {name: plan.source(name).select(SHARD, *plan.rules[name].needs()) for name in plan.separate_tables}
     narrow = plan.over(Fleet(needed))
     fates = [*concurrently(plan.spark, lambda name: _fates(narrow, name), needed).values()]
     if plan.packed_tables:

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from functools import partial
-from threading import Lock
+from collections.abc import Iterator, Mapping, Sequence
+from copy import copy
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shardfold.merge import STEP, TABLE, Merge
+from shardfold.merge import ORIGIN_MARK, SHARD, STEP, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE
-from shardfold.operators.combine import conformed
+from shardfold.operators.checks import Keys
+from shardfold.operators.combine import SchemaMismatch, conformed, schema_differences
 from shardfold.plans.policy import Policy, PolicyError
-from shardfold.plans.rules import Rule, Skip
-from shardfold.runtime import concurrently, quoted, spare_name
+from shardfold.plans.repairs import Repair, TagShard
+from shardfold.plans.rules import Needs, Rule, Skip
+from shardfold.runtime import concurrently, literal_table, once_each, quoted, spare_name
 from shardfold.sources.database import Database
 from shardfold.sources.shards import Fleet
 
@@ -24,70 +28,117 @@ logger = logging.getLogger(__name__)
 
 
 def plan_merge(spark: SparkSession, fleet: Fleet, merge: Merge, policy: Policy) -> MergePlan:
-    """Choose every table's rule. Raises `PolicyError`, with nothing written, if a rule doesn't fit."""
-    in_primary = set(fleet.names([merge.primary]))
-    rules = {}
-    for name in fleet.names(merge.shards):
-        if (rule := policy.rule_for(name)) is not None:
-            rules[name] = rule if name in in_primary or policy.adopt_new_tables else Skip()
-    plan = MergePlan(spark, fleet, merge, rules)
-    if problems := [f"{name}: {problem}" for name in rules for problem in _problems(plan, name)]:
+    """Choose every table's repairs and rule. Raises `PolicyError`, with nothing written, if one doesn't fit."""
+    plan = MergePlan.under(policy, spark, fleet, merge)
+    if problems := [f"{name}: {problem}" for name in plan.rules for problem in _problems(plan, name)]:
         raise PolicyError("; ".join(problems))
     if plan.skipped:
         logger.warning("These tables will not be merged into shard %s: %s", merge.primary, plan.skipped)
     return plan
 
 
-def _problems(plan: MergePlan, name: str) -> Iterator[str]:
-    rule, schema = plan.rules[name], plan.fleet.schema(name)
-    for column, family in rule.needs().items():
+def _problems(plan: MergePlan, name: str) -> list[str]:
+    schema = plan.fleet.schema(name)
+    for repair in plan.repairs.get(name, ()):
+        problems = [*_misfits(schema, repair.needs(), type(repair).__name__)]
+        if plan.merge.absorbed_before and not repair.repeatable:
+            problems.append(f"{type(repair).__name__} would be applied again to rows that were absorbed before")
+        for table, needs in repair.reads().items():
+            if table in plan.fleet.names(plan.merge.shards):
+                problems += _misfits(plan.fleet.schema(table), needs, type(repair).__name__)
+            else:
+                problems.append(f"there is no table {table}")
+        if problems:
+            return problems
+        schema = repair.layout(literal_table(plan.spark, [], schema)).schema
+    rule = plan.rules[name]
+    return [*_misfits(schema, rule.needs(), f"the rule {rule.label}")] + [
+        f"the table {table} must be merged too, under the rule {kind.__name__}"
+        for table, kind in rule.reads().items()
+        if not isinstance(plan.rules.get(table), kind)
+    ]
+
+
+def _misfits(schema: StructType, needs: Needs, user: str) -> Iterator[str]:
+    for column, family in needs.items():
         if column not in schema.names:
             yield f"there is no column {column}"
         elif not isinstance(schema[column].dataType, family):
-            yield f"the rule {rule.label} cannot use {column} of type {schema[column].dataType.simpleString()}"
-    for table, kind in rule.reads().items():
-        if not isinstance(plan.rules.get(table), kind):
-            yield f"the table {table} must be merged too, under the rule {kind.__name__}"
+            yield f"{user} cannot use {column} of type {schema[column].dataType.simpleString()}"
 
 
+@dataclass
 class MergePlan:
     """The merged tables of one merge, for any number of absorbed shards. The sources are only read.
 
-    `packed_tables` are those that lie in the fleet's packed table and whose rules look at one row at
-    a time. They are merged together, in a single scan. All others are `separate_tables`.
+    `packed_tables` are those that lie in the fleet's packed table, need no repair, and whose rules look
+    at one row at a time. They are merged together, in a single scan. All others are `separate_tables`.
+    `finished` holds tables whose carried rows the caller has worked on further.
     """
 
-    def __init__(self, spark: SparkSession, fleet: Fleet, merge: Merge, rules: Mapping[str, Rule]) -> None:
-        self.spark = spark
-        self.fleet = fleet
-        self.merge = merge
-        self.rules = rules
-        self.skipped = [name for name, rule in rules.items() if isinstance(rule, Skip)]
-        self.outputs = [name for name, rule in rules.items() if not isinstance(rule, Skip)]
+    spark: SparkSession
+    fleet: Fleet
+    merge: Merge
+    rules: Mapping[str, Rule]
+    repairs: Mapping[str, Sequence[Repair]] = field(default_factory=dict)
+    finished: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.skipped = [name for name, rule in self.rules.items() if isinstance(rule, Skip)]
+        self.outputs = [name for name, rule in self.rules.items() if not isinstance(rule, Skip)]
         self.separate_tables = [
-            name for name, rule in rules.items() if name in fleet.tables or rule.rewrites or rule.adds_rows
+            name
+            for name, rule in self.rules.items()
+            if name in self.fleet.tables or name in self.repairs or rule.rewrites or rule.adds_rows
         ]
-        self.packed_tables = [name for name in rules if name not in self.separate_tables]
-        self._fitted: dict[str, Rule] = {}
-        self._fitting = {name: Lock() for name in rules}
+        self.packed_tables = [name for name in self.rules if name not in self.separate_tables]
+        # Repairing a table and fitting its rule can take Spark jobs, and both writing and accounting need them.
+        self._repaired = once_each(self._repair)
+        self.fitted_rule = once_each(lambda name: self.rules[name].fitted(self.source(name), self.merge))
+
+    @classmethod
+    def under(cls, policy: Policy, spark: SparkSession, fleet: Fleet, merge: Merge) -> MergePlan:
+        """Like `plan_merge`, for tables that the policy is known to fit."""
+        in_primary, rules, repairs = set(fleet.names([merge.primary])), {}, {}
+        for name in fleet.names(merge.shards):
+            if (entry := policy.entry_for(name)) is not None:
+                rules[name] = entry.rule if name in in_primary or policy.adopt_new_tables else Skip()
+                if entry.repairs and not isinstance(rules[name], Skip):
+                    repairs[name] = entry.repairs
+        return cls(spark, fleet, merge, rules, repairs)
 
     def over(self, fleet: Fleet) -> MergePlan:
-        """The same merge and rules, applied to other rows of the same tables."""
+        """The same merge and rules, applied to other rows of the same tables that need no more repair."""
         return MergePlan(self.spark, fleet, self.merge, self.rules)
 
-    def source(self, name: str) -> DataFrame:
-        """The table's rows in the shards that take part."""
-        return self.merge.select(self.fleet.table(name))
+    def finishing(self, tables: Mapping[str, DataFrame]) -> MergePlan:
+        """This plan with some `finished` tables. It shares what has been repaired and fitted so far."""
+        plan = copy(self)
+        plan.finished = {**self.finished, **tables}
+        return plan
 
-    def fitted_rule(self, name: str) -> Rule:
-        """The table's rule, fitted to its rows. That can take Spark jobs, so all who need it share one result."""
-        with self._fitting[name]:
-            if name not in self._fitted:
-                self._fitted[name] = self.rules[name].fitted(self.source(name), self.merge)
-        return self._fitted[name]
+    def source(self, name: str) -> DataFrame:
+        """The table's rows in the shards that take part, after its repairs."""
+        return self._repaired(name)
+
+    def schema(self, name: str) -> StructType:
+        """The columns of the merged table."""
+        if name not in self.repairs:
+            return self.fleet.schema(name)
+        return reduce(lambda rows, repair: repair.layout(rows), self.repairs[name], self.fleet.table(name)).schema
+
+    def unique_keys(self, on_servers: Keys) -> Keys:
+        """The keys of the merged tables: those that the servers enforce, with any tag that a repair has added."""
+        return {
+            name: (*key, *(repair.column for repair in self.repairs.get(name, ()) if isinstance(repair, TagShard)))
+            for name, key in on_servers.items()
+            if key and name in self.outputs
+        }
 
     def carried(self, name: str) -> DataFrame:
         """The rows of the merged table that come from the shards."""
+        if name in self.finished:
+            return self.finished[name]
         rows = self.source(name)
         kept = spare_name("_kept", rows)
         return self._judged_and_changed(rows, name, kept).where(kept).drop(kept)
@@ -96,15 +147,17 @@ class MergePlan:
         """The rows that the table's rule generates, each as the struct `row` beside the `step` that adds it."""
         rule = self.rules[name]
         additions = rule.additions(self)
-        fields = conformed(additions.drop(STEP).columns, self.fleet.schema(name))
+        fields = conformed(additions.drop(STEP).columns, self.schema(name))
         step = spare_name(STEP, self.fleet.table(name))
         rows = additions.select(*fields, F.col(STEP).alias(step)).where(rule.keeps(self.merge))
         return rows.select(F.col(step).alias(STEP), F.struct("*").dropFields(step).alias("row"))
 
     def merged(self, name: str) -> DataFrame:
-        """One whole merged table."""
-        carried = self.carried(name)
-        return carried.unionByName(self.generated(name).select("row.*")) if self.rules[name].adds_rows else carried
+        """One whole merged table. Raises `SchemaMismatch` if its rule has lost, added or retyped a column."""
+        rows = self.carried(name)
+        if problems := schema_differences(self.schema(name), rows.schema):
+            raise SchemaMismatch(f"merging would change the columns of {name}: {'; '.join(problems)}")
+        return rows.unionByName(self.generated(name).select("row.*")) if self.rules[name].adds_rows else rows
 
     def trace(self, name: str) -> DataFrame:
         """Every row's image `before` and `after` the merge. The old image travels along, so no join is needed."""
@@ -152,9 +205,15 @@ class MergePlan:
 
     def write_unit(self, database: Database, unit: tuple[str, ...]) -> None:
         if unit[0] in self.packed_tables:
-            database.write_packed(unit, self.merged_packed())
+            database.write_packed(unit, self.merged_packed().withMetadata(SHARD, ORIGIN_MARK))
         else:
-            database.write(unit[0], self.merged(unit[0]))
+            database.write(unit[0], self.merged(unit[0]).withMetadata(SHARD, ORIGIN_MARK))
+
+    def _repair(self, name: str) -> DataFrame:
+        rows = self.merge.select(self.fleet.table(name))
+        for repair in self.repairs.get(name, ()):
+            rows = repair.apply(rows, self.fleet, self.merge)
+        return rows
 
     def _judged_and_changed(self, rows: DataFrame, name: str, kept: str) -> DataFrame:
         """All rows with their new values and a column `kept`. A rewrite needs to see those that won't be, too."""

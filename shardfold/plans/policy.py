@@ -4,23 +4,26 @@
       "entries": [
         {"tables": ["*rank*", "arena"], "rule": "reset"},
         {"tables": ["auction*"], "rule": "shift", "columns": ["id"], "offset": 20000000},
+        {"tables": ["user"], "rule": "append", "repairs": [{"repair": "tag_shard", "column": "home", "after": "name"}]},
         {"tables": ["*"], "rule": "append"}
       ]
     }
 
-An entry's further keys are the fields of its rule's class.
+An entry's further keys are the fields of its rule's class, and a repair's those of its own class.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import MISSING, asdict, dataclass, fields, is_dataclass
+from collections.abc import Mapping
+from dataclasses import MISSING, asdict, dataclass, fields, is_dataclass, replace
 from fnmatch import fnmatchcase
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from shardfold.plans import rules
+from shardfold.plans import repairs, rules
+from shardfold.plans.repairs import Repair
 from shardfold.plans.rules import Rule
 from shardfold.sources import files
 
@@ -39,6 +42,12 @@ RULE_KINDS: dict[str, type[Rule]] = {
     "add_letters": rules.AddLetters,
     "add_deliveries": rules.AddDeliveries,
 }
+REPAIR_KINDS: dict[str, type[Repair]] = {
+    "drop_orphans": repairs.DropOrphans,
+    "renumber": repairs.Renumber,
+    "qualify_key": repairs.QualifyKey,
+    "tag_shard": repairs.TagShard,
+}
 
 
 class PolicyError(ValueError):
@@ -47,10 +56,11 @@ class PolicyError(ValueError):
 
 @dataclass(frozen=True)
 class Entry:
-    """A rule for the tables that match any of some case-sensitive shell patterns."""
+    """A rule, and the repairs before it, for the tables that match any of some case-sensitive shell patterns."""
 
     tables: tuple[str, ...]
     rule: Rule
+    repairs: tuple[Repair, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -63,12 +73,26 @@ class Policy:
     entries: tuple[Entry, ...]
     adopt_new_tables: bool = False
 
+    def entry_for(self, table: str) -> Entry | None:
+        return next((entry for entry in self.entries if any(fnmatchcase(table, each) for each in entry.tables)), None)
+
     def rule_for(self, table: str) -> Rule | None:
-        matching = (entry.rule for entry in self.entries if any(fnmatchcase(table, each) for each in entry.tables))
-        return next(matching, None)
+        return entry.rule if (entry := self.entry_for(table)) else None
+
+    def repairing(self, by_table: Mapping[str, Repair]) -> Policy:
+        """This policy with one repair for each of some tables, whose rules stay as they are."""
+        first = (Entry((table,), self.rule_for(table), (repair,)) for table, repair in by_table.items())
+        return replace(self, entries=(*first, *self.entries))
 
     def to_json(self) -> dict:
-        entries = [{"tables": entry.tables, **rule_to_json(entry.rule)} for entry in self.entries]
+        entries = [
+            {
+                "tables": entry.tables,
+                **_to_json(entry.rule, "rule", RULE_KINDS),
+                "repairs": [_to_json(repair, "repair", REPAIR_KINDS) for repair in entry.repairs],
+            }
+            for entry in self.entries
+        ]
         return {"entries": entries, "adopt_new_tables": self.adopt_new_tables}
 
     @classmethod
@@ -84,26 +108,30 @@ def read_policy(spark: SparkSession, location: str) -> Policy:
         raise PolicyError(f"{location} is not JSON: {error}") from error
 
 
-def rule_to_json(rule: Rule) -> dict:
-    kinds = {kind: name for name, kind in RULE_KINDS.items()}
-    if type(rule) not in kinds:
-        raise PolicyError(f"{type(rule).__name__} must be added to RULE_KINDS before it can be stored")
-    return {"rule": kinds[type(rule)], **asdict(rule)}
+def _to_json(step: Rule | Repair, word: str, kinds: Mapping[str, type]) -> dict:
+    names = {kind: name for name, kind in kinds.items()}
+    if type(step) not in names:
+        raise PolicyError(f"{type(step).__name__} must be added to {word.upper()}_KINDS before it can be stored")
+    return {word: names[type(step)], **asdict(step)}
 
 
-def rule_from_json(data: dict, where: str = "rule") -> Rule:
+def _from_json(data: dict, word: str, kinds: Mapping[str, type], where: str) -> Rule | Repair:
     options = dict(data)
-    name = options.pop("rule", None)
-    if not isinstance(name, str) or name not in RULE_KINDS:
-        raise PolicyError(f"{where} has the unknown rule {name!r}; the known ones are {', '.join(RULE_KINDS)}")
-    return _convert(options, RULE_KINDS[name], where)
+    name = options.pop(word, None)
+    if not isinstance(name, str) or name not in kinds:
+        raise PolicyError(f"{where} has the unknown {word} {name!r}; the known ones are {', '.join(kinds)}")
+    return _convert(options, kinds[name], where)
 
 
 def _convert(value: object, wanted: type, where: str):
     """Check a JSON value against a type annotation, and build tuples and dataclasses from it."""
     if wanted is Entry and isinstance(value, dict):
-        rule = {key: option for key, option in value.items() if key != "tables"}
-        return Entry(_convert(value.get("tables"), tuple[str, ...], f"{where}.tables"), rule_from_json(rule, where))
+        options = dict(value)
+        tables = _convert(options.pop("tables", None), tuple[str, ...], f"{where}.tables")
+        before = _convert(options.pop("repairs", ()), tuple[Repair, ...], f"{where}.repairs")
+        return Entry(tables, _from_json(options, "rule", RULE_KINDS, where), before)
+    if wanted is Repair and isinstance(value, dict):
+        return _from_json(value, "repair", REPAIR_KINDS, where)
     if is_dataclass(wanted) and isinstance(value, dict):
         known = {field.name: field for field in fields(wanted)}
         if unknown := value.keys() - known.keys():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +34,48 @@ def stage_and_publish(
     """
     base, staging = live.current(), live.staging()
     schemas = {name: rows.schema for name, rows in staging.write_all(tables).items()}
-    return _publish_if_sound(live, base, staging, schemas, expected, keys or {}, collation)
+    return _publish_staged(live, base, staging, schemas, expected, keys or {}, collation)
 
 
-def publish_merge(live: LiveDatabase, plan: MergePlan, keys: Keys, **notes: object) -> DataFrame:
-    """`stage_and_publish` for all tables of a merge. The `notes` go into the release."""
+def publish_merge(
+    live: LiveDatabase, plan: MergePlan, keys: Keys, expected: DataFrame | None = None, **notes: object
+) -> DataFrame:
+    """`stage_and_publish` for all tables of a merge. The `notes` go into the release.
+
+    Unless it is given, `expected` is worked out from the plan's sources and rules.
+    """
     base, staging = live.current().noting(**notes), live.staging()
-    expected = write_and_count(plan, staging)
-    schemas = {name: plan.fleet.schema(name) for name in plan.outputs}
-    return _publish_if_sound(live, base, staging, schemas, expected, keys, plan.merge.collation)
+    if expected is None:
+        expected = write_and_count(plan, staging)
+    else:
+        plan.write(staging)
+    schemas = {name: plan.schema(name) for name in plan.outputs}
+    return _publish_staged(live, base, staging, schemas, expected, keys, plan.merge.collation)
+
+
+def publish_if_sound(
+    live: LiveDatabase, draft: Release, counts: DataFrame, keys: Keys, collation: Collation, faults: Sequence[str] = ()
+) -> DataFrame:
+    """Publish a draft unless a key repeats or one of the columns `faults` in `counts` is above zero.
+
+    Returns `counts` by table, with `duplicate_keys` and `published`. If it has `expected_rows`, these
+    must equal its `stored_rows`, or `CountMismatch` is raised.
+    """
+    findings = [counts.withColumn("duplicate_keys", F.lit(0))]
+    if keys:
+        staged_keys = key_values({name: draft.read(name) for name in keys}, keys, collation)
+        duplicates = duplicate_values(staged_keys, [TABLE, "key_value"])
+        findings.append(duplicates.select(TABLE, F.lit(1).alias("duplicate_keys")))
+    report = save(sum_together([TABLE], *findings), f"{live.staging().location}/checks")
+    if "expected_rows" in report.columns:
+        require_matching_counts(report)
+    sound = report.where(" OR ".join(f"{fault} > 0" for fault in ("duplicate_keys", *faults))).isEmpty()
+    if sound:
+        live.publish(draft)
+    return report.withColumn("published", F.lit(sound))
 
 
-def _publish_if_sound(
+def _publish_staged(
     live: LiveDatabase,
     base: Release,
     staging: FolderDatabase,
@@ -56,15 +86,5 @@ def _publish_if_sound(
 ) -> DataFrame:
     draft = base.replacing({name: StoredTable(schema, (staging.folder(name),)) for name, schema in schemas.items()})
     counts = reconcile_counts(expected, staging.row_counts(schemas)).drop("counts_match")
-    findings = [counts.withColumn("duplicate_keys", F.lit(0))]
-    if keys:
-        staged_keys = key_values({name: draft.read(name) for name in keys}, keys, collation)
-        duplicates = duplicate_values(staged_keys, [TABLE, "key_value"])
-        findings.append(duplicates.select(TABLE, F.lit(1).alias("duplicate_keys")))
-    report = save(sum_together([TABLE], *findings), f"{staging.location}/checks")
-    require_matching_counts(report)
-    sound = report.where("duplicate_keys > 0").isEmpty()
-    if sound:
-        live.publish(draft)
-    staged_rows = F.col("stored_rows").alias("staged_rows")
-    return report.select(TABLE, staged_rows, "duplicate_keys", F.lit(sound).alias("published"))
+    report = publish_if_sound(live, draft, counts, keys, collation)
+    return report.select(TABLE, F.col("stored_rows").alias("staged_rows"), "duplicate_keys", "published")

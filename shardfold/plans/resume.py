@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shardfold.merge import Merge
-from shardfold.operators.checks import reconcile_counts, require_matching_counts
+from shardfold.merge import TABLE, Merge
+from shardfold.operators.checks import Keys, reconcile_counts
 from shardfold.plans.accounting import expected_counts
 from shardfold.plans.engine import plan_merge
 from shardfold.plans.policy import Policy
+from shardfold.plans.publish import publish_if_sound
+from shardfold.runtime import literal_table, together
 from shardfold.sources import files
+from shardfold.sources.database import ROW_COUNT
 from shardfold.sources.releases import LiveDatabase, Release, StoredTable
 from shardfold.sources.shards import open_fleet
 
@@ -21,7 +26,8 @@ class ResumableMerge:
 
     The journal records the merge's arguments, its time among them, and each finished table. A table
     is always built from the untouched sources into a fresh folder, and counts only once the journal
-    names it. So nothing can be appended, shifted, renamed or mailed twice, wherever a stop falls.
+    names it. So nothing can be repaired, appended, shifted, renamed or mailed twice, wherever a stop
+    falls. The tables go live together, once their row counts and keys have been checked.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
@@ -32,21 +38,25 @@ class ResumableMerge:
     def has_begun(self) -> bool:
         return self.journal.current().number > 0
 
-    def begin(self, source: str, merge: Merge, policy: Policy, tables: Collection[str] | None = None) -> None:
+    def begin(
+        self, source: str, merge: Merge, policy: Policy, keys: Keys, tables: Collection[str] | None = None
+    ) -> None:
         """Record what is to be merged. Raises `FileExistsError` if the target already has a journal."""
+        plan_merge(self.spark, open_fleet(self.spark, source, merge.shards, tables), merge, policy)
         arguments = {
             "source": files.qualified(self.spark, source),
             "merge": merge.to_json(),
             "policy": policy.to_json(),
+            "keys": dict(keys),
             "tables": None if tables is None else list(tables),
         }
-        self.journal.publish(Release(self.spark).noting(**arguments))
+        self.journal.publish(Release(self.spark).noting(**arguments, expected={}))
 
     def steps(self) -> Iterator[str]:
         """Do the work that is left, describing each durable step as it is completed."""
         if not self.has_begun():
             raise FileNotFoundError(f"no merge has been begun at {self.target.location}")
-        if self.target.current().notes.get("merged_by") == self.journal.location:
+        if self._is_published():
             return
         record = self.journal.current()
         merge = Merge.from_json(record.notes["merge"])
@@ -55,15 +65,30 @@ class ResumableMerge:
         for unit in plan.units():
             if not record.tables.keys() >= set(unit):
                 staging = self.journal.staging()
-                plan.write_unit(staging, unit)
+                count, write = expected_counts(plan, unit).collect, partial(plan.write_unit, staging, unit)
+                expected = record.notes["expected"] | dict(together(self.spark, count, write)[0])
                 yield f"wrote {', '.join(unit)}"
-                written = {name: StoredTable(plan.fleet.schema(name), (staging.folder(name),)) for name in unit}
-                record = self.journal.publish(record.replacing(written))
+                written = {name: StoredTable(plan.schema(name), (staging.folder(name),)) for name in unit}
+                record = self.journal.publish(record.replacing(written).noting(expected=expected))
                 yield f"finished {', '.join(unit)}"
-        require_matching_counts(reconcile_counts(expected_counts(plan), record.row_counts()))
-        self.target.publish(self.target.current().replacing(record.tables).noting(merged_by=self.journal.location))
-        yield "published"
+
+        expected = literal_table(self.spark, record.notes["expected"].items(), f"{TABLE} string, {ROW_COUNT} bigint")
+        counts = reconcile_counts(expected, record.row_counts()).drop("counts_match")
+        draft = self.target.current().replacing(record.tables).noting(merged_by=self.journal.location)
+        keys = plan.unique_keys(record.notes["keys"])
+        self._checks = publish_if_sound(self.target, draft, counts, keys, merge.collation)
+        yield "published" if self._is_published() else "refused"
 
     def finish(self) -> list[str]:
-        """Run to the end and return the steps that were still needed; none if the merge was complete."""
+        """Run to the end and return the steps that were still needed; none if the merge was published."""
         return list(self.steps())
+
+    def report(self) -> DataFrame:
+        """Finish, and give each table's `row_count` and `duplicate_keys`, and whether all are `published`."""
+        if self.finish():
+            return self._checks.select(TABLE, F.col("stored_rows").alias(ROW_COUNT), "duplicate_keys", "published")
+        sound = {"duplicate_keys": F.lit(0).cast("bigint"), "published": F.lit(True)}
+        return self.journal.current().row_counts().withColumns(sound)
+
+    def _is_published(self) -> bool:
+        return self.target.current().notes.get("merged_by") == self.journal.location

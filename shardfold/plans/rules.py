@@ -16,27 +16,30 @@ from typing import TYPE_CHECKING, ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StringType, StructType
 
 from shardfold.functions.numbers import shifted
-from shardfold.functions.text import SUFFIX_SEPARATOR, has_prefix, is_blank
+from shardfold.functions.text import has_prefix, is_blank
 from shardfold.merge import SHARD, Merge
 from shardfold.operators.guilds import GuildRenaming, guild_clashes, merge_guilds
-from shardfold.operators.names import RENAME, merge_players
+from shardfold.operators.names import merge_players
 from shardfold.operators.notices import Notice, clash_deliveries, merge_notices
 from shardfold.operators.pools import PoolColumns, fold_latest
 
 if TYPE_CHECKING:
     from shardfold.plans.engine import MergePlan
 
+# Columns by name, with the family or families of type that each must have.
+Needs = dict[str, type[DataType] | tuple[type[DataType], ...]]
+
 
 @dataclass(frozen=True)
 class Rule:
     # How reports name the rule.
     label: ClassVar[str]
 
-    def needs(self) -> dict[str, type[DataType]]:
-        """The columns that the table must have, with the family of type of each."""
+    def needs(self) -> Needs:
+        """The columns that the table must have."""
         return {}
 
     def reads(self) -> dict[str, type[Rule]]:
@@ -55,10 +58,6 @@ class Rule:
         """Change rows in the light of other rows, neither adding nor removing any."""
         return rows
 
-    def independent_groups(self, merge: Merge) -> Column | None:
-        """A value that `rewrite` preserves, and that two rows must share to affect each other, if there is one."""
-        return None
-
     def fitted(self, rows: DataFrame, merge: Merge) -> Rule:
         """This rule, with whatever it has to work out about a table beforehand. A plan asks for it only once."""
         return self
@@ -110,7 +109,7 @@ class RaiseCounters(KeepPrimary):
     value: str
     floors: tuple[Floor, ...]
 
-    def needs(self) -> dict[str, type[DataType]]:
+    def needs(self) -> Needs:
         return {self.name: StringType, self.value: IntegralType}
 
     def changes(self, merge: Merge, schema: StructType) -> dict[str, Column]:
@@ -147,8 +146,8 @@ class ShiftKeys(Rule):
     offset: int
     times: Literal["step", "shard"] = "step"
 
-    def needs(self) -> dict[str, type[DataType]]:
-        return dict.fromkeys(self.columns, IntegralType)
+    def needs(self) -> Needs:
+        return dict.fromkeys(self.columns, (IntegralType, DecimalType))
 
     def changes(self, merge: Merge, schema: StructType) -> dict[str, Column]:
         if self.times == "step":
@@ -166,7 +165,7 @@ class DropBlanks(Rule):
     column: str
     spare_primary: bool = False
 
-    def needs(self) -> dict[str, type[DataType]]:
+    def needs(self) -> Needs:
         return {self.column: StringType}
 
     def keeps(self, merge: Merge) -> Column:
@@ -182,7 +181,7 @@ class DropRobots(Rule):
     column: str
     prefix: str
 
-    def needs(self) -> dict[str, type[DataType]]:
+    def needs(self) -> Needs:
         return {self.column: StringType}
 
     def keeps(self, merge: Merge) -> Column:
@@ -198,7 +197,7 @@ class FoldLatest(KeepPrimary):
     amount: str
     payload: str
 
-    def needs(self) -> dict[str, type[DataType]]:
+    def needs(self) -> Needs:
         return {self.key: DataType, self.amount: NumericType, self.payload: StringType}
 
     def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
@@ -213,14 +212,11 @@ class RenamePlayers(Rule):
     name: str
     home: str
 
-    def needs(self) -> dict[str, type[DataType]]:
+    def needs(self) -> Needs:
         return {self.name: StringType, self.home: IntegralType}
 
     def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
-        return merge_players(rows, merge, self.name, self.home).drop(RENAME)
-
-    def independent_groups(self, merge: Merge) -> Column:
-        return merge.collation.key(F.substring_index(self.name, SUFFIX_SEPARATOR, 1))
+        return merge_players(rows, merge, self.name, self.home, audit=None)
 
 
 @dataclass(frozen=True)
@@ -234,7 +230,7 @@ class RenameGuilds(Rule):
     by_owner: bool = True
     suffix_primary_once: bool = False
 
-    def needs(self) -> dict[str, type[DataType]]:
+    def needs(self) -> Needs:
         return {self.name: StringType, self.owner: DataType, self.leader: StringType}
 
     def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
@@ -277,7 +273,7 @@ class AddLetters(Rule):
     notice: Notice
     defaults: tuple[Default, ...] = ()
 
-    def needs(self) -> dict[str, type[DataType]]:
+    def needs(self) -> Needs:
         return {"id": DataType} | {default.column: DataType for default in self.defaults}
 
     def additions(self, plan: MergePlan) -> DataFrame:
@@ -293,7 +289,7 @@ class AddDeliveries(Rule):
     guild_table: str
     defaults: tuple[Default, ...] = ()
 
-    def needs(self) -> dict[str, type[DataType]]:
+    def needs(self) -> Needs:
         filled = {default.column: DataType for default in self.defaults}
         return {"player_id": StringType, "letter_id": DataType} | filled
 

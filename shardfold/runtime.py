@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -37,6 +38,17 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     return dict(zip(distinct, together(spark, *(partial(action, item) for item in distinct))))
 
 
+def once_each(work: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """Remember the result for each item. A thread that asks for one that is under way waits for it."""
+    remembered, locks = cache(work), {}
+
+    def result(item: Item) -> Result:
+        with locks.setdefault(item, Lock()):
+            return remembered(item)
+
+    return result
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few rows of metadata into a DataFrame. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

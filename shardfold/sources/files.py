@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -39,6 +40,17 @@ def children(spark: SparkSession, location: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def halved_by_size(spark: SparkSession, folders: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The smaller of some folders, which are just over half of them, and the larger."""
+
+    def size(folder: str) -> int:
+        system, path = _locate(spark, folder)
+        return system.getContentSummary(path).getLength()
+
+    ascending, middle = sorted(folders, key=size), len(folders) // 2 + 1
+    return ascending[:middle], ascending[middle:]
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     system, path = _locate(spark, location)
     system.mkdirs(path)

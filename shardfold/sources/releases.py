@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfold.merge import TABLE
-from shardfold.operators.combine import subtract_rows
+from shardfold.operators.combine import row_digest, subtract_rows, sum_together
 from shardfold.runtime import literal_table, union_all
 from shardfold.sources import files
 from shardfold.sources.database import ROW_COUNT, FolderDatabase
 from shardfold.sources.workspace import fresh_folder
 
 RETRACTED = "is_retracted"
+UNMATCHED = "unmatched_retractions"
+_BALANCE = f"{TABLE} string, {ROW_COUNT} int, {UNMATCHED} int"
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,28 @@ class Release:
         return subtract_rows(rows, restrict(self._scan(table, table.retracted))) if table.retracted else rows
 
     def row_counts(self) -> DataFrame:
-        """`table_name` and `row_count` of every table, without reading any column."""
-        weights = [literal_table(self.spark, [(name, 0) for name in self.tables], f"{TABLE} string, weight int")]
+        """`table_name` and `row_count` of every table, as `read` gives it."""
+        return self.balance().drop(UNMATCHED)
+
+    def balance(self) -> DataFrame:
+        """`row_counts` with each table's `unmatched_retractions`, which found no row to take out.
+
+        Columns are read only from tables that have retractions.
+        """
+        entries = [literal_table(self.spark, [(name, 0, 0) for name in self.tables], _BALANCE)]
+        stored, retracted = [], []
         for name, table in self.tables.items():
-            for weight, folders in ((1, table.folders), (-1, table.retracted)):
+            for sign, folders, digests in ((1, table.folders, stored), (-1, table.retracted, retracted)):
+                rows, label = self._scan(table, folders), F.lit(name).alias(TABLE)
                 if folders:
-                    weights.append(self._scan(table, folders).select(F.lit(name), F.lit(weight)).toDF(TABLE, "weight"))
-        return union_all(weights).groupBy(TABLE).agg(F.sum("weight").alias(ROW_COUNT))
+                    entries.append(rows.select(label, F.lit(sign).alias(ROW_COUNT), F.lit(0).alias(UNMATCHED)))
+                if table.retracted:
+                    digests.append(rows.select(label, row_digest(rows).alias("digest"), F.lit(sign).alias("copies")))
+        if retracted:
+            key, gone = [TABLE, "digest"], union_all(retracted)
+            lacking = sum_together(key, gone, union_all(stored).join(gone, key, "left_semi")).where("copies < 0")
+            entries.append(lacking.selectExpr(TABLE, f"-copies AS {ROW_COUNT}", f"-copies AS {UNMATCHED}"))
+        return sum_together([TABLE], *entries)
 
     def _scan(self, table: StoredTable, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
@@ -150,6 +167,23 @@ class LiveDatabase:
         release = self.current()
         return self.publish(release.replacing(self.stage({name: release.read(name) for name in names})))
 
+    def tidied(self, draft: Release, most_folders: int) -> Release:
+        """The same rows, with the smaller half joined into one wherever a table has too many folders."""
+
+        def joined(table: StoredTable, folders: tuple[str, ...]) -> tuple[str, ...]:
+            if len(folders) <= most_folders:
+                return folders
+            smaller, larger = files.halved_by_size(self.spark, folders)
+            rows = self.spark.read.schema(table.schema).parquet(*smaller)
+            return *larger, *self.stage({"joined": rows})["joined"].folders
+
+        return draft.replacing(
+            {
+                name: StoredTable(table.schema, joined(table, table.folders), joined(table, table.retracted))
+                for name, table in draft.tables.items()
+            }
+        )
+
     def publish(self, draft: Release) -> Release:
         """Make a draft current. Raises `FileExistsError` if the release it began from no longer is."""
         release = replace(draft, number=draft.number + 1)

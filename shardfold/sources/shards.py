@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardfold.merge import SHARD, TABLE
+from shardfold.merge import ORIGIN_MARK, SHARD, TABLE
 from shardfold.operators.combine import SchemaMismatch, append_rows
-from shardfold.runtime import concurrently, literal_table, union_all
+from shardfold.runtime import concurrently, literal_table, require_unused, union_all
 from shardfold.sources import files
 from shardfold.sources.database import ROW_COUNT, Database, FolderDatabase, unpack
 
@@ -53,8 +53,8 @@ def _narrowed(names: Sequence[str], wanted: Collection[str] | None) -> list[str]
 class Fleet:
     """The stacked tables of several shards.
 
-    Every shard has every table in `tables`, unless `holders` lists those that do. A shard has a
-    table in `packed` if it has rows of it.
+    Every shard has every table in `tables`, and those in `packed` of which it has rows, unless
+    `holders` lists the shards that have a table.
     """
 
     tables: Mapping[str, DataFrame]
@@ -67,10 +67,15 @@ class Fleet:
 
     @classmethod
     def stack(cls, shards: Sequence[Shard], by_position: bool = False) -> Fleet:
-        """Stack separate databases, primary first. Raises `SchemaMismatch` for a table that differs."""
+        """Stack separate databases, primary first. Raises `SchemaMismatch` for a table that differs.
+
+        A `shard` column that an earlier merge wrote is set anew. Any other is refused rather than overwritten.
+        """
         sides = defaultdict(dict)
         for shard in shards:
             for name, rows in shard.tables.items():
+                if any(field.name.lower() == SHARD and field.metadata != ORIGIN_MARK for field in rows.schema):
+                    raise SchemaMismatch(f"table {name} of shard {shard.number} has a column {SHARD} of its own")
                 sides[name][shard.number] = rows.withColumn(SHARD, F.lit(shard.number))
         stacked = {}
         for name, by_shard in sides.items():
@@ -78,7 +83,7 @@ class Fleet:
                 stacked[name] = append_rows(*by_shard.values(), by_position=by_position)
             except SchemaMismatch as mismatch:
                 raise SchemaMismatch(f"table {name} differs between shards: {mismatch}") from None
-        return replace(cls.of(stacked), holders={name: set(by_shard) for name, by_shard in sides.items()})
+        return replace(cls.of(stacked), holders={name: set(sides[name]) for name in sides if name != PACKED})
 
     @property
     def stored(self) -> dict[str, DataFrame]:
@@ -87,18 +92,20 @@ class Fleet:
 
     def labelled(self) -> list[DataFrame]:
         """The stored tables, each with a `table_name` column as the packed one has."""
+        for rows in self.tables.values():
+            require_unused(rows, TABLE)
         return [rows if name == PACKED else rows.withColumn(TABLE, F.lit(name)) for name, rows in self.stored.items()]
 
     @cached_property
-    def _packed_holders(self) -> dict[str, list[int]]:
+    def packed_holders(self) -> dict[str, list[int]]:
         if self.packed is None:
             return {}
         return dict(self.packed.groupBy(TABLE).agg(F.collect_set(SHARD)).collect())
 
     def names(self, shards: Collection[int]) -> list[str]:
         """The tables, packed ones included, that at least one of these shards has."""
-        holders = self._packed_holders | {name: self.holders.get(name, shards) for name in self.tables}
-        return sorted(name for name, having in holders.items() if set(having) & set(shards))
+        usual = self.packed_holders | dict.fromkeys(self.tables, shards)
+        return sorted(name for name, having in {**usual, **self.holders}.items() if set(having) & set(shards))
 
     def table(self, name: str) -> DataFrame:
         if name in self.tables or self.packed is None:
@@ -120,8 +127,10 @@ class Fleet:
         packed = None if self.packed is None else change(self.packed)
         return replace(self, tables={name: change(rows) for name, rows in self.tables.items()}, packed=packed)
 
-    def replacing(self, tables: Mapping[str, DataFrame]) -> Fleet:
-        return replace(self, tables={**self.tables, **tables})
+    def renaming(self, new_names: Mapping[str, str]) -> Fleet:
+        """The fleet with some of its separate tables under other names."""
+        tables = {new_names.get(name, name): rows for name, rows in self.tables.items()}
+        return Fleet(tables, self.packed, {new_names.get(name, name): each for name, each in self.holders.items()})
 
 
 def open_fleet(

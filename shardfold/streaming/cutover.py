@@ -1,45 +1,64 @@
-"""Keeping a merged database current while its servers run, so that switching to it takes almost no time.
+"""Keeping a merged database current while its servers run, so that switching to it takes little time.
 
-The servers publish change events with the row's JSON image `before` and `after`; an insert has no
-`before` and a delete no `after`. Every event is treated as the retraction of one whole row and the
-addition of another. That needs no primary key, which several tables lack, and gives the same result
-in whatever order the events arrive. Each event must be delivered once.
+The servers publish change events with their `seq` number and the row's JSON image `before` and `after`;
+an insert has no `before` and a delete no `after`. Every event is treated as the retraction of one whole
+row and the addition of another. That needs no primary key, which several tables lack, and gives the same
+result in whatever order the events arrive. An event that is delivered again is applied once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from shardfold.game import CHECKED_KEYS, LIVE_POLICY, PAIR_MERGE
 from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.changes import AFTER, BEFORE
-from shardfold.operators.combine import differences
-from shardfold.operators.lookup import Lookup, attach
-from shardfold.plans.engine import MergePlan
-from shardfold.plans.policy import rule_from_json, rule_to_json
-from shardfold.plans.rules import Rule
-from shardfold.runtime import concurrently
-from shardfold.sources.releases import RETRACTED, LiveDatabase, Release, StoredTable
-from shardfold.sources.shards import PACKED, Fleet
-from shardfold.streaming.inbox import drain, read_inbox
-from shardfold.streaming.sink import exactly_once
-
-EVENT_SCHEMA = f"{TABLE} string, {SHARD} int, {BEFORE} string, {AFTER} string"
+from shardfold.operators.checks import Keys
+from shardfold.operators.combine import sum_together
+from shardfold.plans.engine import MergePlan, plan_merge
+from shardfold.plans.policy import Policy
+from shardfold.plans.publish import publish_if_sound
+from shardfold.runtime import concurrently, literal_table, quoted, together
+from shardfold.sources.change_log import SEQ, as_events
+from shardfold.sources.database import FolderDatabase
+from shardfold.sources.releases import RETRACTED, UNMATCHED, LiveDatabase, Release, StoredTable
+from shardfold.sources.shards import CHANGE_LOG, PACKED, Fleet, open_fleet
+from shardfold.sources.workspace import fresh_folder, materialize
+from shardfold.streaming.inbox import drain, read_inbox, replay, replay_target
+from shardfold.streaming.sink import QUARANTINE, exactly_once
+
+EVENT_SCHEMA = f"{TABLE} string, {SHARD} int, {SEQ} bigint, {BEFORE} string, {AFTER} string"
+
+# The state has each table under one or both of these prefixes, and the numbers of the events that it has applied.
+_MERGED, _UNMERGED, _APPLIED = "merged.", "unmerged.", "applied"
+
+
+def live_merge_cutover(
+    spark: SparkSession, source: str, *, target: str | None = None, merge: Merge = PAIR_MERGE
+) -> DataFrame:
+    """Merge the dumps, stream the change log into the result, and switch over if every check passes."""
+    fleet, live = open_fleet(spark, source, merge.shards), replay_target(spark, target)
+    migration = LiveMerge(spark, f"{live.location}/migration", inbox=fresh_folder(spark, "inbox"))
+    migration.seed(fleet, merge, LIVE_POLICY)
+    events = as_events(FolderDatabase(spark, source).read(CHANGE_LOG), fleet)
+    replay(migration.follow(), {migration.inbox: events}, batches=2)
+    return migration.cut_over(live, CHECKED_KEYS)
 
 
 class LiveMerge:
     """A merge that follows the change events in `inbox`, with its state at `location`.
 
-    For most tables, the large ones among them, a batch costs in proportion to its events: each
-    changed row goes through the table's rule and is appended. Rules that compare rows work from an
-    unmerged copy of their table, so that a suffix comes and goes with the clash that causes it.
-    They redo only the affected groups of rows if they have independent groups, as the renaming of
-    characters does, and otherwise the whole table.
+    A batch costs in proportion to its events. For most tables, the large ones among them, each changed
+    row goes through the table's repairs and rule and is appended. Tables whose rules compare rows are
+    only kept current, and are merged when they are asked for. Events that can't be applied go to the
+    state's `quarantine`, with their `problem`.
     """
 
     def __init__(self, spark: SparkSession, location: str, inbox: str) -> None:
@@ -47,126 +66,159 @@ class LiveMerge:
         self.state = LiveDatabase(spark, location)
         self.inbox = inbox
 
-    def seed(self, plan: MergePlan) -> None:
-        """Merge the servers' snapshots, taken at the moment from which the events run. This fixes the tables."""
-        rules = {name: plan.rules[name] for name in plan.outputs}
-        packed = [name for name in plan.packed_tables if name in rules]
-        tables = {name: StoredTable(plan.fleet.schema(name)) for name in rules}
-        tables |= {_unmerged(name): tables[name] for name, rule in rules.items() if rule.rewrites}
-        empty = Release(self.spark, tables=tables).noting(
-            merge=plan.merge.to_json(), rules={name: rule_to_json(rule) for name, rule in rules.items()}, packed=packed
-        )
-        separate = {name: plan.source(name) for name in rules if name not in packed}
-        snapshot = Fleet(separate, plan.fleet.packed if packed else None)
-        additions = snapshot.transformed(lambda rows: rows.withColumn(RETRACTED, F.lit(False)))
-        self.state.publish(self._absorb(empty, additions))
+    def seed(self, snapshot: Fleet, merge: Merge, policy: Policy) -> None:
+        """Take in the servers' tables as they were at the moment from which the events run."""
+        plan_merge(self.spark, snapshot, merge, replace(policy, adopt_new_tables=True))
+        own_tables = {QUARANTINE: f"{EVENT_SCHEMA}, problem string", _APPLIED: f"{SHARD} int, {SEQ} bigint"}
+        empty = Release(self.spark, tables={n: StoredTable(StructType.fromDDL(ddl)) for n, ddl in own_tables.items()})
+        layouts = {name: rows.schema.jsonValue() for name, rows in snapshot.stored.items()}
+        state = empty.noting(merge=merge.to_json(), policy=policy.to_json(), layouts=layouts, holders={})
+        additions = snapshot.transformed(lambda rows: merge.select(rows).withColumn(RETRACTED, F.lit(False)))
+        self.state.publish(self._absorb(state, additions))
 
     def follow(self) -> DataStreamWriter:
-        """The stream that applies arriving events. Those of tables or shards outside the merge are ignored."""
+        """The stream that applies arriving events. Those of shards outside the merge are ignored."""
         return exactly_once(read_inbox(self.spark, self.inbox, EVENT_SCHEMA), self.state, self._apply)
 
     def merged(self) -> Release:
-        """The merged tables as they stand now."""
+        """The merged tables as they stand now. They include any that the primary has begun since the snapshot."""
         state = self.state.current()
-        rules = _rules(state)
-        carried = replace(state, tables={name: state.tables[name] for name in rules})
-        return carried.appending({name: state.tables[_generated(name)] for name in rules if rules[name].adds_rows})
+        plan = _whole_plan(state)
+
+        def table(name: str) -> StoredTable:
+            if _is_deferred(plan, name):
+                return self.state.stage({name: plan.merged(name)})[name]
+            parts = [state.tables[_MERGED + name]] if _MERGED + name in state.tables else []
+            if plan.rules[name].adds_rows:
+                parts.append(self.state.stage({name: plan.generated(name).select("row.*")})[name])
+            return reduce(StoredTable.plus, parts, StoredTable(plan.schema(name)))
+
+        return Release(self.spark, tables=concurrently(self.spark, table, plan.outputs))
 
-    def cut_over(self, target: LiveDatabase) -> Release:
-        """Once the servers and the stream have stopped, apply the last events and publish. No table is copied."""
+    def cut_over(self, target: LiveDatabase, keys: Keys, accept_quarantine: bool = False) -> DataFrame:
+        """Once the servers and the stream have stopped, apply the last events, check, and publish.
+
+        The report has each table's `row_count`. Nothing is `published` while a table has `duplicate_keys`,
+        `quarantined_events`, or `unmatched_retractions`, which mean that an event is still missing. Once the
+        quarantined events have been mended and sent again, or judged harmless, pass `accept_quarantine`.
+        """
         drain(self.follow())
-        return target.publish(target.current().replacing(self.merged().tables))
-
-    def _apply(self, events: DataFrame, state: Release) -> Release:
-        events.persist()
-        try:
-            changed = {row[TABLE] for row in events.select(TABLE).distinct().collect()} & _rules(state).keys()
-            packed = sorted(changed.intersection(state.notes["packed"]))
-            separate = {name: _images(events, [name], state).drop(TABLE) for name in changed.difference(packed)}
-            return self._absorb(state, Fleet(separate, _images(events, packed, state) if packed else None))
-        finally:
-            events.unpersist()
+        state, merged = self.state.current(), self.merged()
+        copies = {name: state.tables[_UNMERGED + name] for name in merged.tables if _UNMERGED + name in state.tables}
+        counts = sum_together(
+            [TABLE],
+            merged.balance(),
+            Release(self.spark, tables=copies).balance().select(TABLE, UNMATCHED),
+            state.read(QUARANTINE).select(TABLE, F.lit(1).alias("quarantined_events")),
+        )
+        plan, draft = _whole_plan(state), target.current().replacing(merged.tables)
+        faults = [UNMATCHED] if accept_quarantine else [UNMATCHED, "quarantined_events"]
+        return publish_if_sound(target, draft, counts, plan.unique_keys(keys), plan.merge.collation, faults)
+
+    def _apply(self, batch: DataFrame, state: Release) -> Release:
+        batch, layouts, key = _merge(state).select(batch), _layouts(state), [SHARD, SEQ]
+        # The range lets Parquet skip most of the numbers applied so far.
+        low, high = batch.agg(F.min(SEQ), F.max(SEQ)).first()
+        applied = state.read(_APPLIED).where(F.col(SEQ).between(low, high))
+        fresh = batch.where(F.isnotnull(SEQ)).dropDuplicates(key).join(applied, key, "left_anti")
+        judged = fresh.unionByName(batch.where(F.isnull(SEQ))).withColumn("problem", _problem(layouts))
+        events = materialize(judged, "events")
+        sound = events.where(F.isnull("problem"))
+
+        named = {name for [name] in sound.select(TABLE).distinct().collect()}
+        separate = named & layouts.keys() - {PACKED}
+        changes = {name: _images(sound.where(F.col(TABLE) == name), layouts[name]) for name in separate}
+        if named - separate:
+            changes[PACKED] = _images(sound.where(~F.col(TABLE).isin(*separate)), layouts[PACKED])
+        own_rows = {QUARANTINE: events.where(F.isnotnull("problem")), _APPLIED: sound.select(*key)}
+        absorb, record = partial(self._absorb, state, Fleet.of(changes)), partial(self.state.stage, own_rows)
+        absorbed, recorded = together(self.spark, absorb, record)
+        return absorbed.appending(recorded)
 
     def _absorb(self, state: Release, changes: Fleet) -> Release:
-        """Store the added and retracted rows in `changes`, then redo what depends on more than one row."""
-        plan = MergePlan(self.spark, changes, Merge.from_json(state.notes["merge"]), _rules(state))
-        for staged in concurrently(self.spark, lambda name: self._store(name, plan, state), changes.stored).values():
-            state = state.appending(staged)
-
-        compared = [name for name, rule in plan.rules.items() if rule.rewrites or rule.adds_rows]
-        for redone in concurrently(self.spark, lambda name: self._redo(name, plan, state), compared).values():
-            state = state.replacing(redone)
-        return state
-
-    def _store(self, name: str, changes: MergePlan, state: Release) -> dict[str, StoredTable]:
-        if name == PACKED:
-            rules = {table: changes.rules[table] for table in state.notes["packed"]}
-            rows = MergePlan(self.spark, changes.fleet, changes.merge, rules).merged_packed()
-        elif changes.rules[name].rewrites:
-            rows = changes.source(name).withColumn(TABLE, F.lit(_unmerged(name)))
-        else:
-            rows = changes.carried(name).withColumn(TABLE, F.lit(name))
-        return self.state.stage_changes(rows)
-
-    def _redo(self, name: str, changes: MergePlan, state: Release) -> dict[str, StoredTable]:
-        """New versions of a table's rewritten and generated rows, as far as the changes call for them."""
-        rule, changed = changes.rules[name], changes.fleet.tables
-        stale, patched = {}, {}
-        if rule.rewrites and name in changed:
-            group = rule.independent_groups(changes.merge)
-            if group is not None and state.tables[name].folders:
-                patch = self.state.stage_changes(_patch(name, group, changes, state))
-                patched[name] = state.appending(patch).tables[name]
-            else:
-                stale[name] = _over_state(changes, state, name).carried(name)
-        if rule.adds_rows and (_generated(name) not in state.tables or changed.keys() & rule.reads().keys()):
-            stale[_generated(name)] = _over_state(changes, state, name, *rule.reads()).generated(name).select("row.*")
-        return patched | self.state.stage(stale)
-
-
-def _unmerged(name: str) -> str:
-    """The state's copy of a table as the servers have it."""
-    return f"unmerged.{name}"
-
-
-def _generated(name: str) -> str:
-    """The state's table of the rows that a table's rule adds."""
-    return f"generated.{name}"
-
-
-def _rules(state: Release) -> Mapping[str, Rule]:
-    return {name: rule_from_json(rule) for name, rule in state.notes["rules"].items()}
-
-
-def _over_state(plan: MergePlan, state: Release, *names: str) -> MergePlan:
-    """The plan, applied to the whole of some tables."""
-    sources = {name: state.read(_unmerged(name) if plan.rules[name].rewrites else name) for name in names}
-    return plan.over(Fleet(sources))
-
-
-def _patch(name: str, group: Column, changes: MergePlan, state: Release) -> DataFrame:
-    """The rows to add to and retract from a merged table, found by merging the changed groups again."""
-    group_hash = F.xxhash64(group).alias("_group")
-    changed_groups = changes.source(name).select(group_hash).distinct().withColumn("_changed", F.lit(True))
-
-    def in_changed_groups(rows: DataFrame) -> DataFrame:
-        marked = attach(rows.select("*", group_hash), Lookup(changed_groups, {"_group": "_group"}))
-        return marked.where("_changed").select(*rows.columns)
-
-    new = changes.over(Fleet({name: state.read(_unmerged(name), in_changed_groups)})).carried(name)
-    return differences(state.read(name, in_changed_groups), new, RETRACTED).withColumn(TABLE, F.lit(name))
-
-
-def _images(events: DataFrame, tables: list[str], state: Release) -> DataFrame:
-    """The rows that the events add to or retract from some tables of one layout."""
-    schema = state.tables[tables[0]].schema
-    on_server = StructType([field for field in schema if field.name != SHARD])
-    # An unreadable image stops the stream: skipping it would leave the merged table wrong for good.
-    row = F.from_json("image", on_server, {"mode": "FAILFAST"})
+        """Store added and retracted rows. Tables that the primary lacks are kept too, as it may yet begin them."""
+        merge, policy = _merge(state), replace(_policy(state), adopt_new_tables=True)
+        holders = dict(state.notes["holders"])
+        for shard in merge.shards:
+            holders |= {name: sorted({shard, *holders.get(name, ())}) for name in changes.names([shard])}
+        state = state.noting(holders=holders)
+        plan = MergePlan.under(policy, self.spark, changes, merge)
+        entries = filter(None, map(policy.entry_for, holders))
+        read = {table for entry in entries for step in (entry.rule, *entry.repairs) for table in step.reads()}
+        deferred = {name for name in plan.outputs if _is_deferred(plan, name)}
+
+        parts = [
+            changes.table(name).withColumn(TABLE, F.lit(_UNMERGED + name))
+            for name in changes.names(merge.shards)
+            if name in read | deferred
+        ]
+        for unit in plan.units():
+            if unit[0] in plan.packed_tables:
+                parts.append(plan.merged_packed().withColumn(TABLE, F.concat(F.lit(_MERGED), TABLE)))
+            elif unit[0] not in deferred:
+                parts.append(plan.carried(unit[0]).withColumn(TABLE, F.lit(_MERGED + unit[0])))
+        staged = together(self.spark, *(partial(self.state.stage_changes, rows) for rows in parts))
+        return reduce(Release.appending, staged, state)
+
+
+def _merge(state: Release) -> Merge:
+    return Merge.from_json(state.notes["merge"])
+
+
+def _policy(state: Release) -> Policy:
+    return Policy.from_json(state.notes["policy"])
+
+
+def _layouts(state: Release) -> dict[str, StructType]:
+    return {name: StructType.fromJson(layout) for name, layout in state.notes["layouts"].items()}
+
+
+def _is_deferred(plan: MergePlan, name: str) -> bool:
+    return plan.rules[name].rewrites or not all(repair.row_wise for repair in plan.repairs.get(name, ()))
+
+
+def _whole_plan(state: Release) -> MergePlan:
+    """The merge of all tables seen so far. Those without an unmerged copy lend it just their columns."""
+    layouts, holders = _layouts(state), state.notes["holders"]
+
+    def unmerged(name: str) -> DataFrame:
+        if _UNMERGED + name in state.tables:
+            return state.read(_UNMERGED + name)
+        return literal_table(state.spark, [], layouts.get(name) or layouts[PACKED]).drop(TABLE)
+
+    fleet = Fleet({name: unmerged(name) for name in holders}, holders=holders)
+    return MergePlan.under(_policy(state), state.spark, fleet, _merge(state))
+
+
+def _on_server(layout: StructType) -> StructType:
+    return StructType([field for field in layout if field.name not in (SHARD, TABLE)])
+
+
+def _problem(layouts: Mapping[str, StructType]) -> Column:
+    """Why an event can't be applied; null if it can. A table of a new name must fit the packed layout."""
+
+    def misfit(layout: StructType, image: str) -> Column:
+        columns, given = _on_server(layout), F.json_object_keys(image)
+        # With an option given, Spark parses every field although only one is used.
+        parsed = F.from_json(image, _on_server(layout).add("_bad", "string"), {"columnNameOfCorruptRecord": "_bad"})
+        unreadable = F.isnotnull(image) & (F.isnull(given) | F.isnotnull(parsed["_bad"]))
+        unknown = F.exists(given, lambda name: ~name.isin(*columns.names))
+        return F.when(unreadable, "unreadable image").when(unknown, "unknown column")
+
+    misfits = {name: F.coalesce(misfit(layout, BEFORE), misfit(layout, AFTER)) for name, layout in layouts.items()}
+    of_other_tables = misfits.pop(PACKED, F.lit("unknown table"))
+    problem = F.when(F.isnull(SEQ) | F.isnull(TABLE), "no seq or table")
+    for name, of_table in misfits.items():
+        problem = problem.when(F.col(TABLE) == name, of_table)
+    return problem.otherwise(of_other_tables)
+
+
+def _images(events: DataFrame, layout: StructType) -> DataFrame:
+    """The rows that sound events add to or retract from a stored table."""
+    row = F.inline(F.array(F.from_json("image", _on_server(layout))))
     return (
-        events.where(F.col(TABLE).isin(tables))
-        .select(TABLE, SHARD, F.posexplode(F.array(BEFORE, AFTER)).alias("position", "image"))
+        events.select(TABLE, SHARD, F.posexplode(F.array(BEFORE, AFTER)).alias("position", "image"))
         .where("image IS NOT NULL")
-        .select(TABLE, SHARD, (F.col("position") == 0).alias(RETRACTED), F.inline(F.array(row)))
-        .select(TABLE, *schema.names, RETRACTED)
+        .select(TABLE, SHARD, (F.col("position") == 0).alias(RETRACTED), row)
+        .select(*map(quoted, layout.names), RETRACTED)
     )

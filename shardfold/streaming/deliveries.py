@@ -16,7 +16,8 @@ from shardfold.sources.quarantine import KEPT
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
 from shardfold.streaming.inbox import read_inbox, replay, replay_target
-from shardfold.streaming.sink import QUARANTINE, exactly_once, narrowed_for
+from shardfold.streaming.sink import QUARANTINE, exactly_once
+from shardfold.streaming.standing import narrowed_for, standing_keys
 
 DELIVERIES = "letters_player"
 ROUTE = "route"
@@ -26,7 +27,7 @@ def follow_deliveries(inbox: str, live: LiveDatabase, players: DataFrame, letter
     """Append sound deliveries to `letters_player`, and quarantine the others with the reason as their `route`."""
     stream = read_inbox(live.spark, inbox, SCHEMAS[DELIVERIES])
     live.ensure({DELIVERIES: stream.schema, QUARANTINE: stream.withColumn(ROUTE, F.lit(KEPT)).schema})
-    parents = {"player_id": players, "letter_id": letters}
+    parents = {"player_id": standing_keys(players, [SHARD, "id"]), "letter_id": standing_keys(letters, [SHARD, "id"])}
     route = (
         F.when(is_blank("player_id"), "blank")
         .when(is_orphan("player_id", "found_player_id"), "no_player")

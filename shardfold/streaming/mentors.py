@@ -12,10 +12,11 @@ from shardfold.merge import SHARD, TABLE, Merge
 from shardfold.operators.keys import offset_keys
 from shardfold.operators.lookup import Lookup, attach
 from shardfold.runtime import together
-from shardfold.sources.releases import LiveDatabase, Release, StoredTable
-from shardfold.sources.workspace import fresh_folder
+from shardfold.sources.releases import RETRACTED, LiveDatabase, Release, StoredTable
+from shardfold.sources.workspace import fresh_folder, materialize
 from shardfold.streaming.inbox import read_inbox, replay, replay_target
-from shardfold.streaming.sink import QUARANTINE, KeyedTable, exactly_once, narrowed_for
+from shardfold.streaming.sink import QUARANTINE, KeyedTable, exactly_once
+from shardfold.streaming.standing import GrowingTable
 
 TASKS = "master_daily_target"
 RELATIONS = "master_relation"
@@ -23,6 +24,8 @@ RELEASED = "released_tasks"
 WAITING = "waiting_tasks"
 
 PROGRESS = KeyedTable("task_progress", key=("rid", "target_id"), newest_by=("updated_at", "progress"))
+_ARRIVED = GrowingTable(RELATIONS, key=(SHARD, "id"))
+_AWAITED = GrowingTable("awaited_relations", key=(SHARD, "rid"))
 
 
 def follow_task_progress(inbox: str, live: LiveDatabase, merge: Merge) -> DataStreamWriter:
@@ -57,8 +60,8 @@ def follow_task_links(task_inbox: str, relation_inbox: str, live: LiveDatabase)
     """Append each task to `released_tasks` once its relation has arrived, before or after it.
 
     A stream-to-stream join without a watermark would keep every task in its state for ever, and all
-    tasks of one relation in one partition. Here only the tasks that are still waiting are kept, in a
-    table, and a busy relation is salted like any other hot key.
+    tasks of one relation in one partition. Here waiting tasks lie in a table, which is read only when
+    an awaited relation arrives and is never rewritten. A busy relation is salted like any other hot key.
     """
     tasks = read_inbox(live.spark, task_inbox, SCHEMAS[TASKS])
     relations = read_inbox(live.spark, relation_inbox, SCHEMAS[RELATIONS]).select(SHARD, "id", "master_id", "pupil_id")
@@ -67,16 +70,33 @@ def follow_task_links(task_inbox: str, relation_inbox: str, live: LiveDatabase)
         relations.withColumn("is_task", F.lit(False)), allowMissingColumns=True
     )
     linked = stream.select(*tasks.columns, "master_id", "pupil_id").schema
-    live.ensure({RELATIONS: relations.schema, WAITING: tasks.schema, QUARANTINE: tasks.schema, RELEASED: linked})
+    schemas = {RELATIONS: relations.schema, _AWAITED.name: tasks.select(SHARD, "rid").schema, RELEASED: linked}
+    live.ensure(schemas | {WAITING: tasks.schema, QUARANTINE: tasks.schema})
+
+    def with_relation(some_tasks: DataFrame, known: DataFrame) -> DataFrame:
+        return attach(some_tasks, Lookup(known.withColumn("arrived", F.lit(True)), {SHARD: SHARD, "id": "rid"}))
+
+    def wake(new_relations: DataFrame, release: Release) -> dict[str, StoredTable]:
+        """Release the tasks that have waited for these relations, and retract them from the waiting ones."""
+        awaited = _AWAITED.narrowed_for(release, new_relations, [SHARD, "id"]).toDF(SHARD, "id")
+        due = materialize(new_relations.join(awaited, [SHARD, "id"], "left_semi"), "due")
+        if due.isEmpty():
+            return {}
+        # A relation arrives once, so none of its tasks can have been retracted yet.
+        ever_waiting = release.spark.read.schema(tasks.schema).parquet(*release.tables[WAITING].folders)
+        moves = F.stack(F.lit(2), *map(F.lit, (RELEASED, False, WAITING, True))).alias(TABLE, RETRACTED)
+        return live.stage_changes(with_relation(ever_waiting, due).where("arrived").select("*", moves))
 
     def step(batch: DataFrame, release: Release) -> Release:
-        release = release.appending(live.stage({RELATIONS: batch.where(~is_task).select(*relations.columns)}))
-        pending = release.read(WAITING).unionByName(batch.where(is_task).select(*tasks.columns))
-        key = {SHARD: SHARD, "id": "rid"}
-        arrived = narrowed_for(pending, release.read(RELATIONS), key).withColumn("arrived", F.lit(True))
+        new_relations, new_tasks = batch.where(~is_task).select(*relations.columns), batch.where(is_task)
+        release = _ARRIVED.append(live, release.appending(wake(new_relations, release)), new_relations)
+        known = _ARRIVED.narrowed_for(release, new_tasks, [SHARD, "rid"])
         destination = F.when(F.col("arrived"), RELEASED).when(F.isnull("rid"), QUARANTINE).otherwise(WAITING)
-        routed = attach(pending, Lookup(arrived, key)).withColumn(TABLE, destination).drop("arrived")
-        return release.replacing({WAITING: StoredTable(tasks.schema)}).appending(live.stage_packed(routed))
+        routed = with_relation(new_tasks.select(*tasks.columns), known).withColumn(TABLE, destination)
+        staged = Release(live.spark, tables=live.stage_packed(routed))
+        if WAITING in staged.tables:
+            release = _AWAITED.append(live, release, staged.read(WAITING).select(SHARD, "rid").distinct())
+        return release.appending(staged.tables)
 
     return exactly_once(stream, live, step)
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shardfold.operators.filters import keep_newest
-from shardfold.runtime import has_small_inputs
 from shardfold.sources.releases import LiveDatabase, Release
 
 QUARANTINE = "quarantine"
+# Every batch adds a folder to a table. Beyond this many, the stream joins the small ones.
+MOST_FOLDERS = 16
 
 # Takes a batch and the current release, stages what has to be written, and returns the next release's draft.
 BatchStep = Callable[[DataFrame, Release], Release]
@@ -33,23 +34,12 @@ def commit_batch(live: LiveDatabase, step: BatchStep, batch: DataFrame, batch_id
     """
     release = live.current()
     if batch_id > release.notes.get("batch", -1):
-        live.publish(step(batch, release).noting(batch=batch_id))
+        live.publish(live.tidied(step(batch, release), MOST_FOLDERS).noting(batch=batch_id))
     else:
         # A stateful stream stores its state only when the batch is consumed.
         batch.write.format("noop").mode("append").save()
 
 
-def narrowed_for(batch: DataFrame, table: DataFrame, on: dict[str, str]) -> DataFrame:
-    """A standing table, ready to be joined with a batch; `on` maps the table's columns to the batch's.
-
-    For a small batch, a large table is cut down to the rows that the batch points at. Spark then
-    broadcasts the batch's keys, and the table is scanned but not shuffled.
-    """
-    if has_small_inputs(table) or not has_small_inputs(batch):
-        return table
-    return table.join(batch.select(*on.values()).toDF(*on), list(on), "left_semi")
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table of one row per `key`: the row that is greatest in the `newest_by` columns, with null lowest.

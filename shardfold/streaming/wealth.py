@@ -14,7 +14,8 @@ from shardfold.session import twin_session
 from shardfold.sources.releases import LiveDatabase, Release
 from shardfold.sources.workspace import fresh_folder
 from shardfold.streaming.inbox import read_inbox, replay, replay_target
-from shardfold.streaming.sink import QUARANTINE, exactly_once, narrowed_for
+from shardfold.streaming.sink import QUARANTINE, exactly_once
+from shardfold.streaming.standing import narrowed_for, standing_keys
 
 WEALTH = "wealth"
 DAILY_TOTALS = "daily_totals"
@@ -24,9 +25,10 @@ def follow_wealth(inbox: str, live: LiveDatabase, primary_rows: DataFrame) -> Da
     """Append arriving records to `wealth`, which starts as the primary's; quarantine those with one of its ids."""
     stream = read_inbox(live.spark, inbox, SCHEMAS[WEALTH])
     live.ensure({WEALTH: primary_rows, QUARANTINE: stream.schema})
+    primary_ids = standing_keys(primary_rows, ["id"])
 
     def step(batch: DataFrame, release: Release) -> Release:
-        taken = narrowed_for(batch, primary_rows, {"id": "id"}).select("id", F.lit(QUARANTINE).alias(TABLE))
+        taken = narrowed_for(batch, primary_ids, {"id": "id"}).select("id", F.lit(QUARANTINE).alias(TABLE))
         return release.appending(live.stage_packed(batch.join(taken, "id", "left").fillna(WEALTH, TABLE)))
 
     return exactly_once(stream, live, step)

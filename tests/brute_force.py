@@ -7,12 +7,21 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
+from itertools import count
+
+from tests.fleets import arrow_schema
 
 Rows = list[dict]
 Tables = dict[str, Rows]
 
+NOT_MERGED = ("change_log", "game_server")
+UNIQUE_KEYS = {
+    **dict.fromkeys(["player", "tong", "letters", "wealth", "master_relation"], ["id"]),
+    **dict.fromkeys(["title_fight", "player_fashion"], ["player_id"]),
+    "user_account": ["username", "server_id"],
+}
 MERGE_TIME = datetime(2024, 1, 31, 12)
 FIRST_LETTER_ID = 1706702400000
 LETTER = {
@@ -40,7 +49,7 @@ def other_shards(rows: Rows) -> list[int]:
 
 def database(tables: Tables, shard: int) -> Tables:
     """One shard's tables, with the packed ones taken apart."""
-    found = {name: of_shard(rows, shard) for name, rows in tables.items()}
+    found = {name: of_shard(rows, shard) for name, rows in tables.items() if name not in NOT_MERGED}
     for row in found.pop("minor_rows"):
         found.setdefault(row.pop("table_name"), []).append(row)
     return found
@@ -164,8 +173,72 @@ def merge_many_shards(tables: Tables) -> Iterator[tuple]:
         before = after
 
 
-def resumable_merge(tables: Tables) -> list[tuple]:
-    return [(name, len(rows)) for name, rows in merged_database(tables, [3]).items()]
+def prepared(tables: Tables, wealth_id: Callable[[dict, int], str]) -> Tables:
+    """The tables without orphan wardrobes and with new ids for gold records. Which record gets which is left open."""
+    players, positions = {(row["shard"], row["id"]) for row in tables["player"]}, defaultdict(lambda: count(1))
+    owned = [row for row in tables["player_fashion"] if (row["shard"], row["player_id"]) in players]
+    return tables | {
+        "player_fashion": owned + [row for row in tables["player_fashion"] if row["player_id"] is None],
+        "wealth": [row | {"id": wealth_id(row, next(positions[row["shard"]]))} for row in tables["wealth"]],
+        "user_account": [row | {"server_id": row["shard"]} for row in tables["user_account"]],
+    }
+
+
+def key_checks(merged: Tables) -> Rows:
+    def duplicates(name: str) -> int:
+        copies = Counter(tuple(row[column] for column in UNIQUE_KEYS[name]) for row in merged[name])
+        return sum(number > 1 for key, number in copies.items() if None not in key)
+
+    found = {name: duplicates(name) if name in UNIQUE_KEYS else 0 for name in merged}
+    sound = not any(found.values())
+    return [
+        {"table_name": name, "row_count": len(rows), "duplicate_keys": found[name], "published": sound}
+        for name, rows in merged.items()
+    ]
+
+
+def resumable_merge(tables: Tables) -> Rows:
+    return key_checks(merged_database(prepared(tables, lambda row, position: f"{row['shard']}0{position}"), [3]))
+
+
+def replayed(tables: Tables, until: datetime) -> tuple[Tables, Counter, dict]:
+    """The tables after their logged changes, the number of each kind by shard and table, and where logs break."""
+    current = {name: list(rows) for name, rows in tables.items() if name not in NOT_MERGED}
+    kinds, stopped = Counter(), {}
+    for (shard, seq), change in sorted({(row["shard"], row["seq"]): row for row in tables["change_log"]}.items()):
+        stored = change["table_name"] if change["table_name"] in current else "minor_rows"
+        fields = {f.name: "text_id" if (f.name, f.type) == ("id", "string") else f.name for f in arrow_schema(stored)}
+        images = (change[side] and change[side] | change for side in ("before_row", "after_row"))
+        before, after = (image and {column: image[field] for column, field in fields.items()} for image in images)
+        if shard in stopped or change["committed_at"] > until:
+            stopped.setdefault(shard, None)
+        elif before and before not in current[stored]:
+            stopped[shard] = seq
+        else:
+            current[stored] += [after] if after else []
+            if before:
+                current[stored].remove(before)
+            kinds[shard, change["table_name"], bool(before), bool(after)] += 1
+    return current, kinds, stopped
+
+
+def restore_to_point_in_time(tables: Tables) -> Iterator[tuple]:
+    def sizes(stacked: Tables) -> Counter:
+        return Counter((row["shard"], row.get("table_name", name)) for name in restored for row in stacked[name])
+
+    restored, kinds, broken = replayed(tables, datetime(2024, 1, 31, 8))
+    before, after = sizes(tables), sizes(restored)
+    for key in {*before, *(kind[:2] for kind in kinds)}:
+        changes = kinds[*key, False, True], kinds[*key, True, True], kinds[*key, True, False]
+        yield *key, before[key], *changes, after[key], broken.get(key[0])
+
+
+def live_merge_cutover(tables: Tables) -> Rows:
+    final, kinds, _ = replayed(tables, datetime.max)
+    final = prepared(final, lambda row, _: f"{row['shard']}_{row['id']}")
+    ever_had = [*database(tables, 1), *(name for shard, name, *_ in kinds if shard == 1)]
+    merged = absorb_database(dict.fromkeys(ever_had, []) | database(final, 1), database(final, 3), shard=3, step=1)
+    return [row | {"unmatched_retractions": 0, "quarantined_events": 0} for row in key_checks(merged)]
 
 
 def merge_dry_run(tables: Tables) -> list[tuple]:
@@ -184,28 +257,59 @@ def merge_dry_run(tables: Tables) -> list[tuple]:
     return [(*key, n["unchanged"], n["changed"], n["dropped"], n["added"]) for key, n in fates.items()]
 
 
-def repair_and_publish(tables: Tables) -> list[tuple]:
-    order = [1, *other_shards(tables["player"])]
+def mergeable_rows(tables: Tables) -> Tables:
+    """The tables without the rows that a repairing merge sets aside."""
+    holders = {name: defaultdict(set) for name in ("player", "letters")}
+    for name, by_id in holders.items():
+        for row in tables[name]:
+            by_id[row["id"]].add(row["shard"])
+    links = {"letter_id": "letters", **dict.fromkeys(["player_id", "owner_id", "master_id", "pupil_id"], "player")}
+
+    def has_no_false_parent(row: dict) -> bool:
+        return all(row["shard"] in holders[parent].get(row.get(key), [row["shard"]]) for key, parent in links.items())
+
+    def is_owned(row: dict) -> bool:
+        return row["shard"] in holders["player"].get(row["player_id"], [])
+
+    sound = {name: [*filter(has_no_false_parent, rows)] for name, rows in tables.items() if name not in NOT_MERGED}
+    gone = {(row["shard"], row["id"]) for row in tables["master_relation"] if not has_no_false_parent(row)}
+    wardrobes = {(row["shard"], row["player_id"]): row for row in tables["player_fashion"] if is_owned(row)}
+    return sound | {
+        "player_fashion": [*wardrobes.values(), *(row for row in tables["player_fashion"] if row["player_id"] is None)],
+        "title_fight": [row for row in tables["title_fight"] if is_owned(row) or row["player_id"].startswith("r")],
+        "master_daily_target": [row for row in sound["master_daily_target"] if (row["shard"], row["rid"]) not in gone],
+        "minor_rows": [
+            row
+            for row in sound["minor_rows"]
+            if row["table_name"] != "master_graduate_target" or (row["shard"], row["rid"]) not in gone
+        ],
+    }
+
+
+def repair_and_publish(tables: Tables) -> Iterator[tuple]:
+    order, sound = [1, *other_shards(tables["player"])], mergeable_rows(tables)
     players = {(row["shard"], row["id"]) for row in tables["player"]}
 
     def followed(name: str, column: str = "player_id") -> Iterator[dict]:
-        for row in tables[name]:
+        for row in sound[name]:
             holders = [shard for shard in order if (shard, row[column]) in players]
             yield row | {column: f"{row['shard']}:{row[column]}"} if row["shard"] in holders[1:] else row
 
-    def owned(name: str) -> Rows:
-        by_player = {(row["shard"], row["player_id"]): row for row in tables[name]}
-        ownerless = [row for row in tables[name] if row["player_id"] is None]
-        return ownerless + [row for player, row in by_player.items() if player in players]
-
-    repaired = {
-        "player_fashion": owned("player_fashion"),
-        "title_fight": [row for row in owned("title_fight") if not row["player_id"].startswith("r")],
-        "letters_player": list(followed("letters_player")),
-        "minor_rows": list(followed("minor_rows")),
-        "tong": list(followed("tong", "owner_id")),
-    }
-    return [(name, len(rows), 0, True) for name, rows in merged_database(tables | repaired, order[1:]).items()]
+    def sizes(stacked: Tables) -> Counter:
+        return Counter(name for shard in order for name, rows in database(stacked, shard).items() for _ in rows)
+
+    repaired = sound | {name: list(followed(name)) for name in ("letters_player", "minor_rows")}
+    repaired["tong"] = list(followed("tong", "owner_id"))
+    merged = {name: [] for name in database(tables, 1)} | database(repaired, 1)
+    for step, shard in enumerate(order[1:], 1):
+        merged = absorb_database(merged, database(repaired, shard), shard, step)
+    source, kept = sizes(tables), sizes(sound)
+    mailed = sum("step" in row for row in merged["letters_player"])
+    generated = Counter(letters=2 * len(order[1:]), letters_player=mailed)
+    for name in {*source, *merged}:
+        staged = len(merged.get(name, []))
+        removed = kept[name] + generated[name] - staged
+        yield name, source[name], source[name] - kept[name], generated[name], removed, staged, 0, True
 
 
 def merge_many_players(tables: Tables) -> Rows:

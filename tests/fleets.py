@@ -32,6 +32,7 @@ LAYOUTS = {
     "player_fashion": "player_id text, outfits text, updated_at time",
     "minor_rows": "table_name text, id long, rid long, player_id text, payload text, updated_at time",
 }
+ALL_TABLES = [*LAYOUTS, "change_log", "game_server"]
 
 
 def garble(text: str, layers: int = 1) -> str:
@@ -99,7 +100,47 @@ def awkward_tables(shards: Sequence[int], seed: int = 7) -> dict[str, list[dict]
     for shard in shards:
         for name, rows in _awkward_shard(shard, draw).items():
             tables[name] += [dict(zip(arrow_schema(name).names, (*row, shard), strict=True)) for row in rows]
-    return tables
+    return tables | {"change_log": _awkward_log(tables, shards, draw), "game_server": _awkward_servers(shards, draw)}
+
+
+def _awkward_log(tables: dict[str, list[dict]], shards: Sequence[int], draw: random.Random) -> list[dict]:
+    """Changes in no order, some given twice. Shard 5 has lost some, and the clock of shard 0 jumps about."""
+    log = []
+    for shard in shards:
+        current = {name: [row for row in rows if row["shard"] == shard] for name, rows in tables.items()}
+        spare = _awkward_shard(shard, draw)
+        for step in range(150):
+            name = draw.choice([*LAYOUTS, "minor_rows", "minor_rows"])
+            rows, new = current[name], dict(zip(arrow_schema(name).names, draw.choice(spare[name])))
+            before = rows.pop(draw.choice([0, -1, -1])) if rows and draw.random() < 0.6 else None
+            table = (before or {}).get("table_name") or draw.choice([new.get("table_name"), "only_3", "brand_new"])
+            after = draw.choice([new, new, before, None] if before else [new])
+            rows += [after | {"table_name": table}] if after else []
+            change = {
+                "seq": step * 9_000,
+                "committed_at": datetime(2024, 1, 31, step // 14 + (8 if (shard, step) == (0, 70) else 0)),
+                "table_name": table if name == "minor_rows" else name,
+                "before_row": logged_image(before),
+                "after_row": logged_image(after),
+                "shard": shard,
+            }
+            log += [change] * draw.choice([0 if shard == 5 else 1, 1, 1, 2])
+    return draw.sample(log, len(log))
+
+
+def logged_image(row: dict | None) -> dict | None:
+    """A row as the change log holds it, with a stray value in a field that belongs to another table."""
+    if row is None:
+        return None
+    return {"wins": 99} | row | ({"id": None, "text_id": row["id"]} if isinstance(row.get("id"), str) else {})
+
+
+def _awkward_servers(shards: Sequence[int], draw: random.Random) -> list[dict]:
+    """A long chain, a star, a loop with a tail, a server merged into itself and one into an unknown one."""
+    merged_into = {n: n - 1 or None for n in range(1, 38)} | dict.fromkeys(range(41, 48), 60)
+    merged_into |= {50: 51, 51: 52, 52: 50, 53: 50, 54: 54, 55: 999, 56: 55} | dict.fromkeys(range(60, 75))
+    servers, opened = merged_into.items() if shards else (), [None, *TIMES[1:]]
+    return [{"server_id": n, "opened_at": draw.choice(opened), "merged_into": into} for n, into in servers]
 
 
 def _awkward_shard(shard: int, draw: random.Random) -> dict[str, list[tuple]]:
@@ -137,6 +178,14 @@ def _awkward_shard(shard: int, draw: random.Random) -> dict[str, list[tuple]]:
 
 
 def arrow_schema(name: str) -> pa.Schema:
+    long, time = TYPES["long"], TYPES["time"]
+    if name == "game_server":
+        return pa.schema({"server_id": long, "opened_at": time, "merged_into": long})
+    if name == "change_log":
+        fields = {field.name: field.type for table in LAYOUTS for field in arrow_schema(table)}
+        labels = {label: fields.pop(label) for label in ("table_name", "shard")}
+        image = pa.struct(fields | {"id": long, "text_id": pa.string()})
+        return pa.schema({"seq": long, "committed_at": time, "before_row": image, "after_row": image} | labels)
     columns = (column.split() for column in f"{LAYOUTS[name]}, shard int".split(", "))
     return pa.schema([(column, TYPES[kind]) for column, kind in columns])
 
@@ -151,7 +200,7 @@ class Dataset:
     def write(cls, folder: Path, tables: dict[str, list[dict]]) -> Dataset:
         """Store these rows. Columns that a row lacks are null, and tables that are not given are empty."""
         folder.mkdir(exist_ok=True)
-        for name in LAYOUTS:
+        for name in ALL_TABLES:
             pq.write_table(pa.Table.from_pylist(tables.get(name, []), arrow_schema(name)), folder / f"{name}.parquet")
         return cls(folder)
 
@@ -160,15 +209,16 @@ class Dataset:
         for name, rows in self.tables.items():
             for part in (rows[::-2], rows[-2::-2]):
                 table = pa.Table.from_pylist(part, arrow_schema(name))
-                pq.write_to_dataset(table, folder / f"{name}.parquet", partition_cols=["shard"])
+                by_shard = [column for column in table.schema.names if column == "shard"]
+                pq.write_to_dataset(table, folder / f"{name}.parquet", partition_cols=by_shard)
         return str(folder)
 
     @cached_property
     def tables(self) -> dict[str, list[dict]]:
-        return {name: pq.read_table(f"{self.folder}/{name}.parquet").to_pylist() for name in LAYOUTS}
+        return {name: pq.read_table(f"{self.folder}/{name}.parquet").to_pylist() for name in ALL_TABLES}
 
     def query(self, sql: str) -> pa.Table:
         with duckdb.connect() as connection:
-            for name in LAYOUTS:
+            for name in ALL_TABLES:
                 connection.read_parquet(f"{self.folder}/{name}.parquet").create_view(name)
             return connection.sql(sql).to_arrow_table()

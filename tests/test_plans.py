@@ -6,17 +6,20 @@ import json
 from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import datetime
+from decimal import Decimal
 from itertools import islice
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardfold.cli import BAD_REQUEST, NOT_PUBLISHED, main
-from shardfold.game import FOREIGN_KEYS, KEYS, PAIR_MERGE, POLICY, PREPARED_KEYS, RENAME_NOTICE
-from shardfold.jobs import databases, ids, pools, repairs, runbook
+from shardfold.game import FOREIGN_KEYS, KEYS, PAIR_MERGE, POLICY, PREPARED_POLICY, RENAME_NOTICE
+from shardfold.jobs import databases, guilds, ids, players, pools, repairs, runbook, wealth
 from shardfold.merge import Merge
 from shardfold.operators.checks import CountMismatch
+from shardfold.operators.combine import SchemaMismatch
 from shardfold.operators.orphans import ForeignKey
 from shardfold.plans.accounting import write_and_report
 from shardfold.plans.change_logs import apply_logs
@@ -27,7 +30,7 @@ from shardfold.plans.resume import ResumableMerge
 from shardfold.plans.rules import AddLetters, Default, Floor, RaiseCounters, Rule
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.releases import LiveDatabase
-from shardfold.sources.shards import Fleet, export_shards, open_fleet, read_shard, write_shard
+from shardfold.sources.shards import Fleet, Shard, export_shards, open_fleet, read_shard, write_shard
 from tests import brute_force
 from tests.fleets import Dataset
 from tests.support import assert_rows, bag, records
@@ -94,8 +97,51 @@ def test_a_merged_database_can_be_the_primary_of_a_later_merge(spark, awkward, t
         assert_rows(merged.read(name).drop("shard"), expected[name])
 
 
+def test_columns_with_the_names_of_helpers_survive_publishing(large_spark, table, tmp_path):
+    own = dict.fromkeys(["side", "rename", "step", "verdict", "old_id", "row_position", "_kept", "a.b"], F.lit("mine"))
+    tables = {
+        "player": table("id string, name string, server_id int", ("1", "Ann", 3)),
+        "tong": table("name string, owner_id string, owner_name string", ("A", "1", "Ann")),
+        "letters": table("id bigint", 1),
+        "wealth": table("id string", "1"),
+        "player_fashion": table("player_id string", "1"),
+    }
+    for shard in (1, 3):
+        mine = Shard(shard, {name: rows.withColumns(own) for name, rows in tables.items()})
+        write_shard(mine, FolderDatabase(large_spark, str(tmp_path / f"shard={shard}")))
+    live = LiveDatabase(large_spark, str(tmp_path / "live"))
+    plan = plan_merge(large_spark, open_fleet(large_spark, str(tmp_path)), PAIR_MERGE, PREPARED_POLICY)
+    publish_merge(live, plan, keys={})
+    for name in tables:
+        generated = [(None,) * len(own)] * 2 * (name == "letters")
+        assert bag(live.current().read(name), own) == bag([("mine",) * len(own)] * 2 + generated)
+    assert_rows(live.current().read("tong").select("name", "owner_name"), [("A_1", "Ann"), ("A_3", "Ann_3")])
+    for job in (players.merge_players, guilds.merge_guilds):
+        assert bag(job(large_spark, str(tmp_path)), own) == {("mine",) * len(own): 2}
+
+
+def test_a_servers_own_shard_column_is_refused(table):
+    with pytest.raises(SchemaMismatch, match="has a column shard of its own"):
+        Fleet.stack([Shard(number, {"t": table("Shard int", 77)}) for number in (1, 3)])
+
+
+@pytest.mark.parametrize(
+    ("job", "offset"), [(databases.merge_minor_tables, 20_000_000), (databases.merge_by_policy_file, 300_000_000)]
+)
+def test_minor_tables_keep_their_columns_and_shift_unsigned_ids(spark, table, tmp_path, job, offset):
+    sold = datetime(2024, 1, 1, microsecond=123456)
+    items = table("id decimal(20,0), price int, sold timestamp_ntz", (Decimal(2**63), 5, sold))
+    for shard in (1, 3):
+        write_shard(Shard(shard, {"auction_item": items}), FolderDatabase(spark, str(tmp_path / f"shard={shard}")))
+    listing = job(spark, str(tmp_path), target=str(tmp_path / "merged"))
+    written = FolderDatabase(spark, str(tmp_path / "merged")).read("auction_item")
+    assert written.drop("shard").dtypes == items.dtypes
+    assert_rows(written, [(2**63, 5, sold, 1), (2**63 + offset, 5, sold, 3)])
+    assert json.loads(listing.where("shard = 3").first().payload)["sold"] == sold.isoformat()
+
+
 def test_the_games_policy_survives_being_stored():
-    assert Policy.from_json(json.loads(json.dumps(POLICY.to_json()))) == POLICY
+    assert Policy.from_json(json.loads(json.dumps(PREPARED_POLICY.to_json()))) == PREPARED_POLICY
 
 
 @pytest.mark.parametrize(
@@ -108,6 +154,12 @@ def test_the_games_policy_survives_being_stored():
         ({"rule": "shift", "columns": ["id"], "offset": 1, "times": "luck"}, "times cannot be 'luck'"),
         ({"rule": "shift", "columns": ["uid"], "offset": 1}, "guaji: there is no column uid"),
         ({"rule": "shift", "columns": ["payload"], "offset": 1}, "cannot use payload of type string"),
+        ({"rule": "append", "repairs": [{"repair": "polish"}]}, "unknown repair 'polish'"),
+        ({"rule": "append", "repairs": [{"repair": "renumber", "key": "uid"}]}, "there is no column uid"),
+        (
+            {"rule": "keep", "repairs": [{"repair": "drop_orphans", "column": "id", "parent": "x", "parent_key": "y"}]},
+            "there is no table x",
+        ),
     ],
 )
 def test_a_faulty_policy_is_rejected_before_anything_is_written(spark, awkward, tmp_path, entry, message):
@@ -182,11 +234,24 @@ def test_a_repaired_merge_keeps_its_links_and_has_unique_keys(spark, awkward, aw
     runbook.repair_and_publish(spark, awkward.folder if stacked else awkward_databases, target=str(tmp_path))
     release = LiveDatabase(spark, str(tmp_path)).current()
     merged = {name: records(release.read(name)) for name in release.tables}
-    for name, key in PREPARED_KEYS.items():
+    for name, key in brute_force.UNIQUE_KEYS.items():
         assert {copies for value, copies in bag(merged[name], key).items() if None not in value} == {1}
+    mergeable = brute_force.mergeable_rows(awkward.tables)
     for key in FOREIGN_KEYS:
-        if key.table not in ("player_fashion", "letters_player"):
-            assert links(merged, key) == links(awkward.tables, key)
+        if key.table != "letters_player":
+            assert links(merged, key) == links(mergeable, key)
+    characters = {row["id"]: row for row in merged["player"]}
+    for row in (row for rows in merged.values() for row in rows):
+        for column in ("player_id", "owner_id", "master_id", "pupil_id"):
+            assert characters.get(row.get(column), row)["shard"] == row["shard"]
+    assert set(bag(row["name"] for row in merged["player"] if row["name"] is not None).values()) == {1}
+    led = [guild for guild in merged["tong"] if guild["owner_id"] in characters]
+    assert led and all(guild["owner_name"] == characters[guild["owner_id"]]["name"] for guild in led)
+    quarantine = FolderDatabase(spark, release.notes["quarantine"])
+    for name, verdict in (("wealth", "false_parent"), ("master_daily_target", "parent_removed")):
+        set_aside = bag(awkward.tables[name]) - bag(mergeable[name])
+        assert_rows(quarantine.read(name), [(*row, verdict) for row in set_aside.elements()])
+    assert ("superseded",) in bag(quarantine.read("player_fashion"), ["verdict"])
     counters = [row for row in merged["sequence"] if row["payload"] in merged]
     assert counters
     for counter in counters:
@@ -235,6 +300,21 @@ class LosesRows(Rule):
         return rows.where("n > 1")
 
 
+@dataclass(frozen=True)
+class LosesAColumn(Rule):
+    label = "faulty"
+
+    def rewrite(self, rows: DataFrame, merge: Merge) -> DataFrame:
+        return rows.drop("n")
+
+
+def test_a_rule_that_loses_a_column_is_caught_and_nothing_is_published(spark, table, tmp_path):
+    policy, live = Policy((Entry(("t",), LosesAColumn()),)), LiveDatabase(spark, str(tmp_path))
+    with pytest.raises(SchemaMismatch, match="n is missing"):
+        publish_merge(live, plan_merge(spark, Fleet({"t": table("shard int, n int")}), PAIR_MERGE, policy), keys={})
+    assert live.current().tables == {}
+
+
 def test_a_rule_that_loses_rows_is_caught_and_nothing_is_published(spark, table, tmp_path):
     fleet = Fleet({"t": table("shard int, n int", (1, 1), (3, 2))})
     plan = plan_merge(spark, fleet, PAIR_MERGE, Policy((Entry(("t",), LosesRows()),)))
@@ -249,7 +329,7 @@ def test_a_rule_that_loses_rows_is_caught_and_nothing_is_published(spark, table,
 @pytest.mark.parametrize("stop_after", range(8))
 def test_a_restart_gives_the_uninterrupted_result_wherever_the_stop_falls(spark, awkward, tmp_path, stop_after):
     tables, merge = ["letters", "master_relation", "player"], ResumableMerge(spark, str(tmp_path))
-    merge.begin(awkward.folder, PAIR_MERGE, POLICY, tables)
+    merge.begin(awkward.folder, PAIR_MERGE, POLICY, keys={}, tables=tables)
     done = list(islice(merge.steps(), stop_after))
     assert bool(LiveDatabase(spark, str(tmp_path)).current().tables) == ("published" in done)
 
@@ -264,6 +344,33 @@ def test_a_restart_gives_the_uninterrupted_result_wherever_the_stop_falls(spark,
     assert file_states(tmp_path) == finished
 
 
+def test_a_resumable_merge_is_repaired_and_published_only_with_unique_keys(spark, repairable, tmp_path):
+    for _ in range(2):
+        report = runbook.resumable_merge(spark, repairable.folder, target=str(tmp_path / "sound"))
+        assert_rows(report.select("duplicate_keys", "published"), [(0, True)] * 13)
+    assert_rows(LiveDatabase(spark, str(tmp_path / "sound")).current().read("wealth").select("id"), ["101", "301"])
+    unsound = ResumableMerge(spark, str(tmp_path / "unsound"))
+    unsound.begin(repairable.folder, PAIR_MERGE, POLICY, KEYS, ["wealth"])
+    assert_rows(unsound.report(), [("wealth", 2, 1, False)])
+    assert (unsound.finish(), unsound.target.current().number) == (["refused"], 0)
+
+
+def test_a_failed_renumbering_leaves_the_live_table_as_it_was(spark, repairable, tmp_path, monkeypatch):
+    live = LiveDatabase(spark, str(tmp_path))
+    wealth.rekey_wealth_and_swap(spark, repairable.folder, target=live.location)
+    before = live.current()
+    monkeypatch.setattr(wealth, "rekey_sequential", lambda rows, key: rows.limit(1))
+    with pytest.raises(CountMismatch):
+        wealth.rekey_wealth_and_swap(spark, repairable.folder, target=live.location)
+    assert live.current() == before
+
+
+def test_the_runbook_takes_a_snapshot_with_the_servers_own_table_names(spark, table, tmp_path):
+    for shard in (1, 3):
+        FolderDatabase(spark, str(tmp_path / f"shard={shard}")).write("user", table("username string", "amy"))
+    assert_rows(runbook.prepare_merge_publish(spark, str(tmp_path)), [("user", 2, 0, True)])
+
+
 def test_merging_in_place_gives_the_merged_tables_however_often_the_log_is_applied(spark, awkward, tmp_path):
     runbook.merge_in_place(spark, awkward.folder, target=str(tmp_path))
     live, expected = LiveDatabase(spark, str(tmp_path)), brute_force.merged_database(awkward.tables, [3])

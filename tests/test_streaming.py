@@ -7,7 +7,7 @@ import random
 import uuid
 from collections import Counter
 from datetime import datetime
-from itertools import zip_longest
+from itertools import count, zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,19 +16,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shardfold.game import PAIR_MERGE, POLICY
-from shardfold.plans.engine import plan_merge
 from shardfold.sources.releases import LiveDatabase, Release
-from shardfold.sources.shards import open_fleet
-from shardfold.streaming import mentors, names, wealth
+from shardfold.sources.shards import Fleet, open_fleet
+from shardfold.streaming import deliveries, mentors, names, sink, wealth
 from shardfold.streaming.cutover import LiveMerge
 from shardfold.streaming.inbox import drain
 from shardfold.streaming.sink import QUARANTINE, KeyedTable
+from shardfold.streaming.standing import GrowingTable
 from tests import brute_force
 from tests.fleets import SHARD_SETS, arrow_schema, awkward_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 EARLY, LATE = datetime(2023, 8, 1), datetime(2024, 1, 1)
-EVENTS = pa.schema({"table_name": pa.string(), "shard": pa.int32(), "before": pa.string(), "after": pa.string()})
+EVENTS = pa.schema({"shard": "int32", "seq": "int64"} | dict.fromkeys(["table_name", "before", "after"], "string"))
 
 
 def deliver(inbox: Path, schema: str | pa.Schema, *rows: dict) -> None:
@@ -125,7 +125,8 @@ def change_events(old: brute_force.Tables, new: brute_force.Tables, shard: int)
     """Events that turn one made-up state of a shard into another. A removed and an added row make an update."""
 
     def as_json(rows: brute_force.Rows) -> Counter:
-        return Counter(json.dumps(row, default=datetime.isoformat) for row in rows)
+        on_server = ({column: value for column, value in row.items() if column != "shard"} for row in rows)
+        return Counter(json.dumps(row, default=datetime.isoformat) for row in on_server)
 
     events = []
     for name in sorted(old.keys() | new.keys()):
@@ -138,23 +139,110 @@ def change_events(old: brute_force.Tables, new: brute_force.Tables, shard: int)
 def test_a_live_merge_ends_equal_to_a_batch_merge_of_the_final_state(spark, awkward, tmp_path):
     final = awkward_tables(SHARD_SETS["awkward"], seed=8)
     live = LiveMerge(spark, str(tmp_path / "state"), str(tmp_path / "inbox"))
-    live.seed(plan_merge(spark, open_fleet(spark, awkward.folder), PAIR_MERGE, POLICY))
+    live.seed(open_fleet(spark, awkward.folder), PAIR_MERGE, POLICY)
     seeded = brute_force.merged_database(awkward.tables, [3])
     assert_rows(live.merged().read("letters_player"), seeded["letters_player"])
 
     states = {shard: [brute_force.database(tables, shard) for tables in (awkward.tables, final)] for shard in (1, 3, 5)}
     events = [event for shard, (old, new) in states.items() for event in change_events(old, new, shard)]
+    events = [event | {"seq": seq} for seq, event in enumerate(events)]
     random.Random(3).shuffle(events)
-    passing = {"table_name": "player", "shard": 3, "before": None, "after": '{"id":"x","name":"Ann","server_id":3}'}
-    deliver(tmp_path / "inbox", EVENTS, passing | {"before": passing["after"], "after": None}, *events[::2])
+    passing = {"table_name": "player", "shard": 3, "seq": -2, "after": '{"id":"x","name":"Ann","server_id":3}'}
+    deliver(tmp_path / "inbox", EVENTS, passing | {"seq": -1, "before": passing["after"], "after": None}, *events[::2])
     drain(live.follow())
-    deliver(tmp_path / "inbox", EVENTS, passing, *events[1::2])
+    deliver(tmp_path / "inbox", EVENTS, passing, *events[1::2], *events[:50])
     target = LiveDatabase(spark, str(tmp_path / "target"))
-    live.cut_over(target)
+    report = live.cut_over(target, keys={})
 
-    ours = {name: states[1][1].get(name, []) for name in seeded}
+    ours = dict.fromkeys(seeded, []) | states[1][1]
     expected, release = brute_force.absorb_database(ours, states[3][1], shard=3, step=1), target.current()
     assert release.tables.keys() == expected.keys()
     for name, rows in expected.items():
         assert_rows(release.read(name), rows)
-    assert not list((tmp_path / "target").rglob("*.parquet"))
+    assert_rows(report.select("table_name", "row_count"), [(name, len(rows)) for name, rows in expected.items()])
+    assert not list((tmp_path / "target").rglob("table_name=*"))
+
+
+class Migration(LiveMerge):
+    """A live merge of two tiny servers. Only the absorbed one has a `fair` at first."""
+
+    def __init__(self, table, folder: Path) -> None:
+        packed = table("table_name string, n int, shard int", ("shop", 1, 1), ("fair", 3, 3))
+        super().__init__(packed.sparkSession, str(folder / "state"), str(folder / "inbox"))
+        self.seed(Fleet({}, packed), PAIR_MERGE, POLICY)
+        self.target, self._numbers = LiveDatabase(self.spark, str(folder / "target")), count()
+
+    def send(self, name: str, before: str | None, after: str | None) -> None:
+        event = {"table_name": name, "shard": 1, "seq": next(self._numbers), "before": before, "after": after}
+        deliver(Path(self.inbox), EVENTS, event)
+
+
+def test_the_primarys_first_row_brings_a_table_into_the_merge(table, tmp_path):
+    live = Migration(table, tmp_path)
+    assert list(live.merged().tables) == ["shop"]
+    for name in ("fair", "market", "new_rank"):
+        live.send(name, None, '{"n":1}')
+    live.cut_over(live.target, keys={})
+    assert_rows(live.target.current().row_counts(), [("shop", 1), ("fair", 2), ("market", 1), ("new_rank", 0)])
+
+
+def test_a_cutover_waits_for_missing_events_and_refuses_bad_ones_and_duplicate_keys(table, tmp_path):
+    live, keys = Migration(table, tmp_path), {"shop": ["n"]}
+    live.send("shop", '{"n":2}', '{"n":3}')
+    assert_rows(live.cut_over(live.target, keys), [("shop", 2, 1, 0, 0, False)])
+    live.send("shop", '{"n":1}', '{"n":2}')
+    # Deliberately broken images, made up for this test.
+    problems = {'{"n":"x"}': "unreadable image", "[": "unreadable image", '{"m":1}': "unknown column"}
+    for image in problems:
+        live.send("shop", None, image)
+    assert_rows(live.cut_over(live.target, keys), [("shop", 1, 0, 3, 0, False)])
+    assert_rows(live.state.current().read(QUARANTINE).select("after", "problem"), problems.items())
+    live.send("shop", None, '{"n":3}')
+    assert_rows(live.cut_over(live.target, keys, accept_quarantine=True), [("shop", 2, 0, 3, 1, False)])
+    assert live.target.current().number == 0
+    live.cut_over(live.target, keys={}, accept_quarantine=True)
+    assert_rows(live.target.current().read("shop"), [(3, 1), (3, 1)])
+
+
+def test_a_long_stream_keeps_its_folders_few(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "MOST_FOLDERS", 3)
+    live = Migration(table, tmp_path)
+    for n in range(1, 8):
+        live.send("shop", json.dumps({"n": n}), json.dumps({"n": n + 1}))
+        drain(live.follow())
+        assert all(max(len(each.folders), len(each.retracted)) <= 3 for each in live.state.current().tables.values())
+    assert_rows(live.merged().read("shop"), [(8, 1)])
+
+
+def test_a_growing_table_keeps_its_rows_and_its_buckets_when_folders_are_joined(large_spark, tmp_path):
+    live, growing = LiveDatabase(large_spark, str(tmp_path)), GrowingTable("t", ("id",), most_folders=2)
+    release = live.ensure({"t": large_spark.range(0).schema})
+    for start in range(0, 50, 10):
+        release = growing.append(live, release, large_spark.range(start, start + 10))
+        assert len(release.tables["t"].folders) <= 2
+    assert_rows(growing.narrowed_for(release, large_spark.range(0, 99, 3).toDF("key"), ["key"]), range(0, 50, 3))
+
+
+class WatchedDatabase(LiveDatabase):
+    """Remembers the plan of the last batch that was routed."""
+
+    def stage_packed(self, packed):
+        self.plan = final_plan(packed)
+        return super().stage_packed(packed)
+
+
+@pytest.mark.parametrize(("fed", "standing_scans"), [("wealth", 1), ("letters_player", 2), (mentors.TASKS, 1)])
+def test_a_standing_table_is_not_shuffled_for_a_large_batch(large_spark, awkward, tmp_path, fed, standing_scans):
+    live, inbox = WatchedDatabase(large_spark, str(tmp_path / "live")), str(tmp_path / "inbox")
+    stored = open_fleet(large_spark, awkward.folder).tables
+    deliver(tmp_path / "inbox", fed, *awkward.tables[fed])
+    deliver(tmp_path / "relations", mentors.RELATIONS, *awkward.tables[mentors.RELATIONS])
+    streams = {
+        "wealth": lambda: wealth.follow_wealth(inbox, live, stored["wealth"].where("shard = 1")),
+        "letters_player": lambda: deliveries.follow_deliveries(inbox, live, stored["player"], stored["letters"]),
+        mentors.TASKS: lambda: mentors.follow_task_links(inbox, str(tmp_path / "relations"), live),
+    }
+    drain(streams[fed]())
+    above_scans = [part.rpartition("LeftSemi")[2] for part in live.plan.split("Bucketed: true")[:-1]]
+    assert len(above_scans) == standing_scans
+    assert not any("Exchange" in operators for operators in above_scans)
