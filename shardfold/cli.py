@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shardfold.functions.collation import Collation
 from shardfold.jobs.databases import choose_policy
-from shardfold.jobs.transfer import load_release, merge_sql_schemas, snapshot_sql_schemas
-from shardfold.merge import Merge
+from shardfold.jobs.sql_merges import define_like, merge_into_primary, merge_sql_schemas
+from shardfold.jobs.transfer import load_release, snapshot_sql_schemas
+from shardfold.merge import SHARD, Merge
+from shardfold.operators.checks import DuplicateKeys
 from shardfold.registry import find_jobs
 from shardfold.session import build_session
 from shardfold.sources import files
@@ -44,9 +46,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = given.run(build_session(), given)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (DuplicateKeys, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"shardfold: {type(error).__name__}: {error}", file=sys.stderr)
-        return BAD_REQUEST
+        return NOT_PUBLISHED if isinstance(error, DuplicateKeys) else BAD_REQUEST
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -130,6 +132,7 @@ def _add_load_options(command: ArgumentParser) -> None:
     _add_connection_options(command)
     command.add_argument("--source", required=True, help="the live database")
     command.add_argument("--target-schema", required=True, help="the schema for its tables")
+    command.add_argument("--like-schema", help="the schema, usually the primary's, whose table definitions to copy")
 
 
 def _load_sql(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -139,6 +142,9 @@ def _load_sql(spark: SparkSession, given: Namespace) -> DataFrame:
         raise FileNotFoundError(f"nothing has been published at {given.source}")
     target = _connect(spark, given).database(given.target_schema)
     target.create()
+    if given.like_schema:
+        layouts = {name: release.read(name).drop(SHARD).schema for name in release.tables}
+        define_like(target.connection.database(given.like_schema), target, layouts)
     return load_release(release, target)
 
 
@@ -147,17 +153,22 @@ def _add_sql_merge_options(command: ArgumentParser) -> None:
     shard = {"type": _shard_and_schema, "required": True, "metavar": "SHARD=SCHEMA"}
     command.add_argument("--primary", **shard, help="the surviving shard")
     command.add_argument("--absorb", **shard, nargs="+", help="the shards to absorb, in order")
-    command.add_argument("--target-schema", required=True, help="the schema for the merged tables")
+    into = command.add_mutually_exclusive_group(required=True)
+    into.add_argument("--target-schema", help="the schema for the merged tables")
+    into.add_argument("--into-primary", metavar="STAGING", help="insert into the primary's tables, via this folder")
     command.add_argument("--policy-file", **_OPTIONS["policy_file"])
     _add_merge_options(command)
 
 
 def _merge_sql(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Merge shards that are schemas of a SQL server into a further schema."""
+    """Merge shards that are schemas of a SQL server into a further schema, or into the primary's own."""
     connection = _connect(spark, given)
     schemas = dict([given.primary, *given.absorb])
     merge = _merge(given, given.primary[0], [shard for shard, _ in given.absorb])
-    return merge_sql_schemas(connection, schemas, given.target_schema, merge, choose_policy(spark, given.policy_file))
+    policy = choose_policy(spark, given.policy_file)
+    if given.into_primary:
+        return merge_into_primary(connection, schemas, given.into_primary, merge, policy)
+    return merge_sql_schemas(connection, schemas, given.target_schema, merge, policy)
 
 
 def _add_merge_options(command: ArgumentParser) -> None:

@@ -38,12 +38,12 @@ def read_tables(
     return tables if merge is None else {name: merge.select(rows) for name, rows in tables.items()}
 
 
-def open_minor_tables(spark: SparkSession, source: str) -> Fleet:
+def open_minor_tables(spark: SparkSession, location: str) -> Fleet:
     """All but the full tables, each in the layout in which it is stored."""
-    if not (databases := shard_databases(spark, source)):
-        return Fleet.of(read_tables(spark, source, [PACKED]))
+    if not (databases := shard_databases(spark, location)):
+        return Fleet.of(read_tables(spark, location, [PACKED]))
     stored = {name for database in databases.values() for name in database.names()}
-    return open_fleet(spark, source, tables=stored - set(FULL_TABLES))
+    return open_fleet(spark, location, tables=stored - set(FULL_TABLES))
 
 
 def _stack_databases(spark: SparkSession, source: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -198,7 +198,7 @@ def _problem(layouts: Mapping[str, StructType]) -> Column:
     """Why an event can't be applied; null if it can. A table of a new name must fit the packed layout."""
 
     def misfit(layout: StructType, image: str) -> Column:
-        columns, given = _on_server(layout), F.json_object_keys(image)
+        columns, given = _on_server(layout), F.map_keys(F.from_json(image, "map<string, string>"))
         # With an option given, Spark parses every field although only one is used.
         parsed = F.from_json(image, _on_server(layout).add("_bad", "string"), {"columnNameOfCorruptRecord": "_bad"})
         unreadable = F.isnotnull(image) & (F.isnull(given) | F.isnotnull(parsed["_bad"]))

@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfold.cli import BAD_REQUEST, main
-from shardfold.game import PAIR_MERGE
+from shardfold.game import PAIR_MERGE, PREPARED_POLICY
+from shardfold.jobs.sql_merges import merge_into_primary, merge_sql_schemas
 from shardfold.jobs.tables import read_table
 from shardfold.jobs.transfer import load_dump
+from shardfold.operators.checks import DuplicateKeys
 from shardfold.operators.combine import SchemaMismatch
+from shardfold.plans.policy import PolicyError
 from shardfold.registry import find_jobs
 from shardfold.sources.catalog import CatalogDatabase, SqlConnection
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.dump import read_dump, write_dump
+from shardfold.sources.quarantine import SiftedTables
 from shardfold.sources.releases import LiveDatabase
 from shardfold.sources.shards import Fleet, Shard, export_shards, list_tables, open_fleet, read_shard, write_shard
 from shardfold.sources.workspace import fresh_folder
@@ -43,6 +47,12 @@ def connection(spark, url) -> SqlConnection:
     return SqlConnection(spark, url, parallelism=3)
 
 
+def execute(connection: SqlConnection, *statements: str) -> None:
+    with connection.session() as session:
+        for statement in statements:
+            session.createStatement().execute(statement)
+
+
 @pytest.fixture(params=["folder", "catalog", "sql"])
 def database(request, spark, tmp_path):
     if request.param == "folder":
@@ -123,11 +133,9 @@ def test_a_table_of_equal_rows_is_read_whole(spark, connection):
     assert database.read("copies").count() == 15_000
 
 
-def test_a_table_created_beforehand_is_filled_and_its_key_enforced(spark, url, connection, table):
-    session = spark._jvm.java.sql.DriverManager.getConnection(url)
+def test_a_table_created_beforehand_is_filled_and_its_key_enforced(connection, table):
     for name in ("sound", "merged", "clashing"):
-        session.createStatement().execute(f'CREATE TABLE "server"."{name}" ("n" BIGINT PRIMARY KEY)')
-    session.close()
+        execute(connection, f'CREATE TABLE "server"."{name}" ("n" BIGINT PRIMARY KEY)')
     database = connection.database("server")
     assert_rows(database.write("sound", table("n bigint", 1, 2)), [1, 2])
     assert_rows(database.write("merged", table("n bigint, shard int", (1, 1), (2, 3))), [1, 2])
@@ -147,24 +155,80 @@ def test_the_command_line_merges_whole_databases_inside_a_sql_server(spark, url,
     expected = brute_force.merged_database(dataset.tables, [3])
     assert merged.keys() == expected.keys()
     for name, rows in expected.items():
+        assert merged[name].columns == fleet.shard(1).tables[name].columns
         assert_rows(merged[name], rows)
 
 
+@pytest.fixture
+def keyed_servers(connection) -> dict[int, str]:
+    """Two servers with keys and defaults. Their gold record `1` collides, as does their login."""
+    for shard, schema in (schemas := {1: "one", 3: "three"}).items():
+        execute(
+            connection,
+            f'CREATE TABLE "{schema}"."wealth" ("id" VARCHAR(20) PRIMARY KEY, "gold" INT DEFAULT 0 NOT NULL)',
+            f'CREATE TABLE "{schema}"."master_relation" ("id" DECIMAL(20, 0) PRIMARY KEY)',
+            f'CREATE TABLE "{schema}"."user" ("username" VARCHAR(9) PRIMARY KEY, "age" INT)',
+            f"""INSERT INTO "{schema}"."wealth" VALUES ('1', {shard}), ('{shard}9', 5)""",
+            f'INSERT INTO "{schema}"."master_relation" VALUES {2**63}',
+            f"""INSERT INTO "{schema}"."user" VALUES ('amy', NULL)""",
+        )
+    return schemas
+
+
+def test_merged_sql_tables_are_defined_like_the_primarys_and_their_keys_checked_first(connection, keyed_servers):
+    with pytest.raises(DuplicateKeys):
+        merge_sql_schemas(connection, keyed_servers, "merged", PAIR_MERGE)
+    merged, primary = connection.database("merged"), connection.database("one")
+    assert merged.names() == []
+    merge_sql_schemas(connection, keyed_servers, "merged", PAIR_MERGE, PREPARED_POLICY)
+    assert all(merged.definition(name) == primary.definition(name) for name in ("wealth", "master_relation"))
+    assert merged.definition("user").key == ("username", "server_id")
+    assert_rows(merged.read("master_relation"), [2**63, 2**63 + 20_000_000])
+    assert_rows(merged.read("user"), [("amy", None, 1), ("amy", None, 3)])
+
+
+def test_inserting_into_the_primary_sets_taken_keys_aside(spark, connection, keyed_servers, tmp_path):
+    with pytest.raises(PolicyError, match="can't merge user, wealth"):
+        merge_into_primary(connection, keyed_servers, str(tmp_path), PAIR_MERGE, PREPARED_POLICY)
+    described = [
+        ("wealth", "id", 1, True, False, False, 3, None),
+        ("wealth", "gold", 2, False, False, True, 3, 11),
+        ("master_relation", "id", 1, True, False, False, 2, 2**64 + 20_000_000),
+        ("user", "username", 1, True, False, False, 1, None),
+        ("user", "age", 2, False, True, False, 0, 0),
+    ]
+    assert_rows(merge_into_primary(connection, keyed_servers, str(tmp_path), PAIR_MERGE), described)
+    assert_rows(SiftedTables(FolderDatabase(spark, str(tmp_path))).quarantine("wealth"), [("1", 3, 3, "key_taken")])
+    assert_rows(connection.database("three").read("wealth"), [("1", 3), ("39", 5)])
+
+
+@pytest.mark.parametrize("key", ['"name"', '"home", "name"'])
+def test_a_table_with_a_text_key_is_read_in_even_stretches_of_that_key(spark, connection, key):
+    columns = f'"home" VARCHAR(1) NOT NULL, "name" VARCHAR(20) NOT NULL, PRIMARY KEY ({key})'
+    execute(connection, f'CREATE TABLE "server"."named" ({columns})')
+    rows = spark.range(900).selectExpr("IF(id % 9 = 0, 'a', 'b') AS home", r"""concat("it's\\", id) AS name""")
+    connection.database("server").write("named", rows)
+    stored = connection.database("server").read("named")
+    assert_rows(stored, rows)
+    assert list(bag(stored.select(F.spark_partition_id())).values()) == [300] * 3
+
+
 def test_the_command_line_takes_shards_out_of_a_sql_server_and_loads_their_merge(url, connection, table, tmp_path):
     for schema in ("one", "three"):
-        connection.database(schema).create()
+        execute(connection, f'CREATE TABLE "{schema}"."master_relation" ("id" BIGINT PRIMARY KEY, "master_id" CLOB)')
         connection.database(schema).write("master_relation", table("id bigint, master_id string", (1, "驿站")))
         connection.database(schema).write("master_daily_target", table("rid bigint", 1, None))
     snapshot, live = str(tmp_path / "snapshot"), str(tmp_path / "live")
-    load = ["load_sql", "--url", url, "--source", live, "--target-schema", "merged"]
+    load = ["load_sql", "--url", url, "--source", live, "--target-schema", "merged", "--like-schema", "one"]
     assert main(["snapshot_sql", "--url", url, "--shards", "1=one", "3=three", "--target", snapshot]) == 0
     assert main(["snapshot_sql", "--url", url, "--shards", "5=absent", "--target", snapshot]) == BAD_REQUEST
     assert main(load) == BAD_REQUEST
     assert main(["publish_mentor_tables", "--source", snapshot, "--target", live]) == 0
     assert main(load) == 0
     merged = connection.database("merged")
-    assert_rows(merged.read("master_relation"), [(1, "驿站", 1), (20_000_001, "驿站", 3)])
-    assert_rows(merged.read("master_daily_target"), [(1, 1), (None, 1), (20_000_001, 3), (None, 3)])
+    assert_rows(merged.read("master_relation"), [(1, "驿站"), (20_000_001, "驿站")])
+    assert_rows(merged.read("master_daily_target"), [1, None, 20_000_001, None])
+    assert merged.definition("master_relation").key == ("id",)
     assert main(load) == BAD_REQUEST
 
 

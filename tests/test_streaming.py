@@ -153,6 +153,7 @@ def test_a_live_merge_ends_equal_to_a_batch_merge_of_the_final_state(spark, awkw
     deliver(tmp_path / "inbox", EVENTS, passing, *events[1::2], *events[:50])
     target = LiveDatabase(spark, str(tmp_path / "target"))
     report = live.cut_over(target, keys={})
+    assert_rows(report.where("unmatched_retractions + quarantined_events > 0"), [])
 
     ours = dict.fromkeys(seeded, []) | states[1][1]
     expected, release = brute_force.absorb_database(ours, states[3][1], shard=3, step=1), target.current()
