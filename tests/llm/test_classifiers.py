@@ -42,7 +42,9 @@ def quality_model(spark, source):
     ("query", "label", "threshold", "least_recall", "most_false_alarms"),
     [(queries.toxicity_scores, "toxic", 0.7, 0.9, 0.03), (queries.quality_scores, "quality", 0.5, 0.99, 0.03)],
 )
-def test_held_out_documents_are_classified_well(spark, datasets, query, label, threshold, least_recall, most_false_alarms):
+def test_held_out_documents_are_classified_well(
+    spark, datasets, query, label, threshold, least_recall, most_false_alarms
+):
     folder = datasets("sf0.1").folder
     scored, labels = query(spark, folder).collect(), dict(stored_rows(folder, "labels", "doc_id", label))
     assert bag(row.doc_id for row in scored) == bag(stored_rows(folder, "documents", "doc_id"))
@@ -58,14 +60,16 @@ def test_the_sample_is_bounded_and_never_holds_a_held_out_label(spark):
     docs = documents(spark, [(doc_id, text) for doc_id in range(300) for text in "ab"])
     stated = [(doc_id, 0, [0, 0, 1, None, 7][doc_id % 5]) for doc_id in range(400)] * 2 + [(None, 1, 1)]
     sample = labelled_sample(docs, documents(spark, stated, LABELS), "toxic", per_class=20).collect()
-    assert bag((row.label, row.text, is_held_out(row.doc_id)) for row in sample) == {(0, "a", False): 20, (1, "a", False): 20}
+    assert bag((row.label, row.text) for row in sample) == {(0, "a"): 20, (1, "a"): 20}
+    assert not any(is_held_out(row.doc_id) for row in sample)
     usable = [doc_id for doc_id in range(300) if doc_id % 5 < 3 and not is_held_out(doc_id)]
     assert sum(row.weight for row in sample) == pytest.approx(len(usable))
 
 
 def test_the_networks_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    parameters = {name: random.normal(size=value.shape) for name, value in vars(AttentiveGru.initial(3, 2, random)).items()}
+    initial = vars(AttentiveGru.initial(3, 2, random))
+    parameters = {name: random.normal(size=value.shape) for name, value in initial.items()}
     network, vectors = AttentiveGru(**parameters), random.normal(size=(5, 3))
     windows, labels = np.array([[1, 4], [2, 2], [3, 0], [1, 0], [4, 0]]), np.array([1, 0])
 
@@ -137,7 +141,8 @@ def test_the_lasso_finds_the_two_columns_that_matter():
 def test_compiled_rules_are_few_and_score_as_the_fitted_ones_do(spark, source, quality_model):
     docs = queries.read(spark, source, "documents")
     statistics = text_statistics(docs, "doc_id").toArrow().sort_by("doc_id")
-    log_odds = quality_model.intercept + sum(w * rule.holds_for(statistics) for rule, w in quality_model.weights.items())
+    terms = (weight * rule.holds_for(statistics) for rule, weight in quality_model.weights.items())
+    log_odds = quality_model.intercept + sum(terms)
     scores = score_quality(docs, quality_model)
     assert scores.toArrow().sort_by("doc_id")["score"].to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)))
     assert 0 < len(quality_model.weights) < 40

@@ -32,7 +32,8 @@ def all_pairs(docs: list[tuple], items: list[tuple]) -> list[tuple]:
 
 
 def test_the_query_matches_a_comparison_of_all_pairs_in_one_scan(spark, source):
-    docs, items = stored_rows(source, "documents", "doc_id", "text"), stored_rows(source, "benchmark", "item_id", "text")
+    docs = stored_rows(source, "documents", "doc_id", "text")
+    items = stored_rows(source, "benchmark", "item_id", "text")
     leaks = queries.benchmark_leaks(spark, source)
     assert_rows(leaks, all_pairs(docs, items))
     plan = final_plan(leaks)

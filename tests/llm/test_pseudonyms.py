@@ -73,7 +73,8 @@ def test_a_phone_number_does_not_swallow_the_next_value():
 
 
 def test_look_alikes_are_left_alone():
-    text = "4111111111111112 GB83WEST12345698765432 000-05-1120 2023-02-29 192.0.2.256 1.2.3.4.5 v2.0 +12 a@b 1234567890"
+    text = "4111111111111112 GB83WEST12345698765432 000-05-1120 2023-02-29 192.0.2.256 1.2.3.4.5"
+    text += " v2.0 +12 a@b 1234567890"
     assert replace_personal_data(text, Feistel(KEY)) == (text, [])
 
 

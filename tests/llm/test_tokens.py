@@ -58,9 +58,10 @@ def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, alphabet):
 
 
 def test_the_query_matches_encoding_the_documents_in_order(spark, source, ids_of):
-    encoded = {doc_id: [*ids_of(text), 0] for doc_id, text in sorted(stored_rows(source, "documents", "doc_id", "text"))}
+    docs = sorted(stored_rows(source, "documents", "doc_id", "text"))
+    encoded = {doc_id: np.array([*ids_of(text), 0], "<u4") for doc_id, text in docs}
     starts = accumulate(map(len, encoded.values()), initial=0)
-    expected = [(key, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (key, ids), start in zip(encoded.items(), starts)]
+    expected = [(key, start, len(ids), zlib.crc32(ids)) for (key, ids), start in zip(encoded.items(), starts)]
     assert_rows(queries.stored_token_ids(spark, source), expected)
 
 
