@@ -125,6 +125,19 @@ def group_exact_copies(batches: Sequence[DataFrame]) -> DataFrame:
     return elected.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "row_key")
 
 
+def admit_batch(docs: DataFrame, location: str, earlier: Sequence[str]) -> DataFrame:
+    """Add a batch to a stored corpus: write its snapshot to `location`, and return the documents that are new.
+
+    These are one row, with all its columns, for each text that none of the `earlier` snapshots has.
+    """
+    incoming, members = write_snapshot(docs, location), _members(docs, batch=0)
+    keepers = elect_keepers(members, ["text_sha256"], [-F.col("characters")]).where("kept")
+    if earlier:
+        seen = union_all(known_texts(incoming, open_snapshot(docs.sparkSession, folder)) for folder in earlier)
+        keepers = keepers.join(seen, "text_sha256", "left_anti")
+    return kept_rows(docs, keepers)
+
+
 def in_order_of_arrival(docs: DataFrame) -> list[DataFrame]:
     """All rows of a table as two batches: the older half by id, and the rest. The cut doesn't affect any result."""
     middle = docs.agg(F.percentile_approx(F.col("doc_id").cast("bigint"), 0.5, 100)).first()[0]

@@ -28,6 +28,7 @@ from shardfold.llm.feistel import Feistel
 from shardfold.llm.workers import ship_package
 
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_MONTHS = "January February March April May June July August September October November December".split()
 # The values of an IPv4 octet that is written with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "length": pa.int64()})
@@ -149,25 +150,33 @@ def _email(match: re.Match, cipher: Feistel) -> str:
 
 
 def _date(match: re.Match, cipher: Feistel) -> str | None:
-    """One day has one pseudonym in every layout. A field that is written with one digit keeps to one."""
-    fields = sorted(("year", "month", "day"), key=match.start)
+    """A day has the same pseudonym in all layouts that can spell it in the same number of characters.
+
+    Other layouts, such as one with a one-digit month, take the first day after it in the permutation that fits.
+    """
+    month, is_named = match["month"], match["month"].isalpha()
+    names = [name[:3] for name in _MONTHS] if len(month) == 3 else _MONTHS
+    is_day_first_with_slashes = "/" in match[0] and match.start("day") == match.start()
 
     def written(days: list[int]) -> str:
-        day = date.fromordinal(days[0])
-        return match["separator"].join(str(getattr(day, field)).zfill(len(match[field])) for field in fields)
+        day, parts, done = date.fromordinal(days[0]), [], match.start()
+        for field in sorted(("year", "month", "day"), key=match.start):
+            number = getattr(day, field)
+            spelled = names[number - 1] if is_named and field == "month" else str(number).zfill(len(match[field]))
+            parts += [match.string[done : match.start(field)], spelled]
+            done = match.end(field)
+        return "".join(parts)
+
+    def fits(days: list[int]) -> bool:
+        reads_alike = not is_day_first_with_slashes or date.fromordinal(days[0]).day > 12
+        return reads_alike and [*map(str.isalnum, written(days))] == [*map(str.isalnum, match[0])]
 
     try:
-        day = date(int(match["year"]), int(match["month"]), int(match["day"])).toordinal()
+        day = date(int(match["year"]), names.index(month) + 1 if is_named else int(month), int(match["day"]))
     except ValueError:
         return None
-    if day not in _DAYS:
-        return None
-
-    def fits(days: list[int]) -> bool:
-        reads_alike = match["separator"] != "/" or fields[0] != "day" or date.fromordinal(days[0]).day > 12
-        return reads_alike and len(written(days)) == len(match[0])
-
-    return written(cipher.symbols([day], [_DAYS], "date", fits)) if fits([day]) else None
+    days = [day.toordinal()]
+    return written(cipher.symbols(days, [_DAYS], "date", fits)) if days[0] in _DAYS and fits(days) else None
 
 
 @dataclass(frozen=True)
@@ -187,6 +196,7 @@ def _number(pattern: str) -> re.Pattern:
 _EMAIL = r"(?<![\w.%+-])(?P<mailbox>[\w.%+-]{1,64}+)@(?P<host>[A-Za-z\d][A-Za-z\d.-]{0,180})(?P<top>\.[A-Za-z]{2,24})\b"
 _NORTH_AMERICAN = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _DAY, _MONTH, _YEAR = r"(?P<day>\d\d?)", r"(?P<month>\d\d?)", r"(?P<year>\d{4})"
+_NAMED_MONTH = r"(?P<month>[ADFJMNOS][a-z]{2,8})\.?"
 
 # Dates with slashes are read month first, unless their first number can only be a day.
 FORMATS = (
@@ -196,8 +206,10 @@ FORMATS = (
     Format("card", _number(r"[2-6]\d{3}(?:\d{9,15}|([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5})"), _card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("date", _number(rf"{_YEAR}(?P<separator>[-/.]){_MONTH}(?P=separator){_DAY}"), _date),
-    Format("date", _number(rf"{_MONTH}(?P<separator>/){_DAY}/{_YEAR}"), _date),
+    Format("date", _number(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
     Format("date", _number(rf"{_DAY}(?P<separator>[-/.]){_MONTH}(?P=separator){_YEAR}"), _date),
+    Format("date", _number(rf"{_DAY} {_NAMED_MONTH},? {_YEAR}"), _date),
+    Format("date", _number(rf"{_NAMED_MONTH} {_DAY},? {_YEAR}"), _date),
     Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("phone", _number(rf"(?:\+?(?P<country>1)[ .-]?)?{_NORTH_AMERICAN}"), _phone),
     Format("phone", _number(r"\+(?P<country>[1-9]\d{0,2}(?=[ .(-])|[1-9])(?:[ .()-]{0,2}\d){5,14}"), _phone),

@@ -35,6 +35,14 @@ def test_the_longest_copy_stays_in_whichever_batch_it_comes(large_spark, batches
     assert_rows(groups.select("doc_id", "keep_id", "group_size"), expected)
 
 
+def test_batches_admitted_one_by_one_yield_each_text_once(spark, tmp_path):
+    batches = [[(1, "a"), (2, "a "), (3, "b")], [(4, " b"), (5, "c"), (6, None)], [(7, "a"), (8, ""), (9, "d")]]
+    folders = [str(tmp_path / str(number)) for number in range(3)]
+    for number, new in enumerate([[2, 3], [5, 6], [9]]):
+        admitted = exact_dedup.admit_batch(documents(spark, batches[number]), folders[number], folders[:number])
+        assert_rows(admitted.select("doc_id"), new)
+
+
 def test_bytes_decide_when_digests_collide(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda body: F.length(body).cast("bigint"))
     earlier = write_snapshot(documents(spark, [(1, "aa"), (2, "bb")]), str(tmp_path / "earlier"))

@@ -32,6 +32,8 @@ VALUES = {
     "02/29/2024": "date",
     "29/02/2024": "date",
     "3/7/1985": "date",
+    "7 March 1985": "date",
+    "Sep. 17, 1985": "date",
     "Jo.Doe+83@mail8.example.com": "email",
 }
 

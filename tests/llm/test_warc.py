@@ -75,7 +75,8 @@ def test_altered_payloads_lost_responses_and_cut_files_are_reported(spark, tmp_p
     (tmp_path / "damaged").mkdir()
     (tmp_path / "damaged/all.warc").write_bytes(content.replace(b"altered", b"ALTERED"))
     (tmp_path / "damaged/cut.warc.gz").write_bytes(gzip.compress(content)[:40])
-    found = dict(resolve_revisits(read_archives(spark, str(tmp_path / "damaged"))).select("page_id", "problem").collect())
+    read = resolve_revisits(read_archives(spark, str(tmp_path / "damaged")))
+    found = dict(read.select("page_id", "problem").collect())
     assert "cut.warc.gz can't be read to its end" in found.pop(None)
     assert found == {1: None, 2: "the payload doesn't have the stated digest", 3: "the revisited record is missing"}
 
@@ -92,7 +93,8 @@ def test_the_layout_bounds_files_and_segments_and_spares_small_payloads(large_sp
     layout = Layout(archive_bytes=1000, segment_bytes=200, chunk_bytes=33, revisit_from_bytes=3)
     listing = write_archives(pages, str(tmp_path), NOON, layout)
     assert_rows(listing, [(path.name, path.stat().st_size) for path in tmp_path.iterdir()])
-    records = [each for path in tmp_path.iterdir() for each in parse_records(io.BytesIO(gzip.decompress(path.read_bytes())))]
+    content = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir())
+    records = list(parse_records(io.BytesIO(content)))
     assert listing.count() > 5 and max(len(block) for _, block in records) == 200
     assert set(bag(fields["warc-record-id"] for fields, _ in records).values()) == {1}
     read = resolve_revisits(read_archives(large_spark, str(tmp_path))).select("page_id", "refers_to", "payload")
