@@ -4,8 +4,8 @@ A text is covered by overlapping windows of words. Every window is scored, and t
 score, so one abusive passage is found in a document of any length. Labels are known for whole texts only,
 so after a start on random windows, training follows the windows that decide each text's score.
 
-The network is fitted in NumPy on a bounded sample and then broadcast; its size is bounded by that of its
-vocabulary. Scoring is a single scan without a shuffle.
+One task fits the network in NumPy on a bounded sample. It is then broadcast, at a size that its vocabulary
+bounds. Scoring is a single scan without a shuffle.
 
 A text that is null, empty or has no words scores 0. Equal texts get equal scores, one per row, and an empty
 table gives an empty result. Without labels of both classes, every text with words scores 0.5 and none is
@@ -14,6 +14,8 @@ rejected. Only `text` is an input of a score, and other columns may have any nam
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +38,7 @@ WINDOW_STRIDE = 36
 
 _TEXT_BYTES_AT_ONCE = 2 * 2**20
 _WINDOWS_AT_ONCE = 384
+_SAMPLE = pa.schema({"doc_id": pa.int64(), "label": pa.int32(), "text": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,7 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, *, label: str = "toxic", training: Training = Training()
 ) -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents that are not held out. Copies of a text count once."""
+    ship_package(docs.sparkSession)
     drawn = labelled_sample(docs, labels, label, training.per_class)
     distinct = drawn.groupBy("text").agg(F.max("label").alias("label"), F.min("doc_id").alias("doc_id"))
     sample = materialize(distinct, "sample")
@@ -97,9 +101,15 @@ def train_toxicity(
         if size <= room[value]:
             room[value] -= size
             chosen.append((doc_id,))
-    within_bytes = F.broadcast(literal_table(docs.sparkSession, chosen, "doc_id bigint"))
-    table = sample.join(within_bytes, "doc_id").toArrow().sort_by("doc_id")
-    return fit_toxicity(table["text"].combine_chunks(), table["label"].to_numpy(), training)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE).sort_by("doc_id")
+        model = fit_toxicity(table["text"].combine_chunks(), table["label"].to_numpy(), training)
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    within_bytes = sample.join(F.broadcast(literal_table(docs.sparkSession, chosen, "doc_id bigint")), "doc_id")
+    fitted = within_bytes.select(*_SAMPLE.names).coalesce(1).mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit_toxicity(pa.array([], pa.string()), np.zeros(0, int))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
@@ -138,11 +148,11 @@ class _Windows:
     """The windows of some texts. A text's last window ends with its last word, so only short texts are padded."""
 
     def __init__(self, lexicon: Lexicon) -> None:
-        sizes = np.diff(lexicon.words.bounds)
+        sizes = np.diff(lexicon.bounds)
         excess = np.maximum(sizes - WINDOW_WORDS, 0)
         self.lexicon = lexicon
         self.texts, number = spread(-(-excess // WINDOW_STRIDE) + (sizes > 0))
-        self._starts = lexicon.words.bounds[self.texts] + np.minimum(number * WINDOW_STRIDE, excess[self.texts])
+        self._starts = lexicon.bounds[self.texts] + np.minimum(number * WINDOW_STRIDE, excess[self.texts])
         self._sizes = sizes[self.texts]
 
     def words(self, chosen: slice | np.ndarray) -> np.ndarray:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shardfold.llm.arrays import spread
 from shardfold.llm.gru import PADDING
 from shardfold.llm.words import Words
 
@@ -23,27 +23,34 @@ _ODD_FACTOR = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Texts as sequences of numbers into their distinct words, whose vectors then are computed only once."""
+    """Texts as sequences of numbers into their distinct words, whose vectors then are computed only once.
+
+    Text `t` is `sequence[bounds[t]:bounds[t + 1]]`. The other fields describe the distinct words.
+    """
 
-    words: Words
     sequence: np.ndarray
+    bounds: np.ndarray
     hashes: np.ndarray
-    examples: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Lexicon:
         words = Words.of(texts)
         encoded = pa.array(words.hashes()).dictionary_encode()
-        sequence = encoded.indices.to_numpy()
-        examples = np.empty(len(encoded.dictionary), np.int64)
-        examples[sequence] = np.arange(len(sequence))
-        return cls(words, sequence, encoded.dictionary.to_numpy(), examples)
+        sequence, hashes = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+        examples = np.empty(len(hashes), np.int32)
+        examples[sequence] = np.arange(len(sequence), dtype=np.int32)
+        data, lengths = np.frombuffer(words.data, np.uint8), words.lengths[examples].astype(np.int8)
+        return cls(sequence, words.bounds, hashes, data, words.starts[examples], lengths)
 
     def word_counts(self, labels: np.ndarray) -> np.ndarray:
         """In how many texts each distinct word occurs, in one row for label 0 and one for label 1."""
-        size, (text, _) = len(self.hashes), spread(np.diff(self.words.bounds))
-        text, word = np.divmod(pc.unique(pa.array(text * size + self.sequence)).to_numpy(), max(size, 1))
-        return np.stack([np.bincount(word[labels[text] == label], minlength=size) for label in (0, 1)])
+        counts = np.zeros((2, len(self.hashes)), np.int64)
+        for label, (start, stop) in zip(labels, pairwise(self.bounds)):
+            counts[label, np.unique(self.sequence[start:stop])] += 1
+        return counts
 
     def gram_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """For each gram bucket, the sum of the counts of the words that have it."""
@@ -54,15 +61,14 @@ class Lexicon:
         return counts
 
     def longest_first(self, distinct: np.ndarray) -> np.ndarray:
-        return distinct[np.argsort(-self.words.lengths[self.examples[distinct]].astype(np.int8), kind="stable")]
+        return distinct[np.argsort(-self.lengths[distinct], kind="stable")]
 
     def grams(self, longest_first: np.ndarray) -> Iterator[np.ndarray]:
         """Gram buckets, two arrays per byte position. Each covers the leading words that are that long."""
-        data, examples = np.frombuffer(self.words.data, np.uint8), self.examples[longest_first]
-        starts, lengths = self.words.starts[examples], self.words.lengths[examples]
+        starts, lengths = self.starts[longest_first], self.lengths[longest_first]
         prefix, last_four = np.ones(len(starts), np.uint32), np.zeros(len(starts), np.uint32)
         for position, count in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-            byte = data[position:].take(starts[:count])
+            byte = self.data[position:].take(starts[:count])
             prefix, last_four = (prefix[:count] ^ byte) * _ODD_FACTOR, (last_four[:count] << 8) | byte
             yield prefix >> (32 - _GRAM_BITS)
             yield (~last_four * _ODD_FACTOR) >> (32 - _GRAM_BITS)
