@@ -11,20 +11,21 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from shardfold.llm.arrays import binary_items, bytes_of, text_runs
+from shardfold.llm.arrays import binary_items, bounds_of, bytes_of, text_runs
 
 # Columns of ids are binary, with four bytes per id.
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
 _LIBRARY_BYTES_AT_ONCE = 2**14
+_CHUNKS_JOINED = 32
 _REMEMBERED_BYTES = 64 * 2**20
 _ID_LISTS = pa.list_(pa.uint32())
 # Every white-space character outside ASCII has one of these as its last byte but one in UTF-8.
@@ -93,7 +94,7 @@ class ChunkEncoder:
         places = pc.index_in(self._known["chunk"], value_set=chunks)
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(chunks)), found)
-        new = pa.table({"chunk": chunks.take(missing), "ids": self._ask_library(chunks.take(missing))})
+        new = pa.table({"chunk": chunks.take(missing), "ids": self._encode_new(chunks.take(missing))})
         lists = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
         if self._may_cut and new.num_rows:
             self._known = pa.concat_tables([self._known, new])
@@ -101,10 +102,29 @@ class ChunkEncoder:
         rows[np.concatenate([found, missing])] = np.arange(len(chunks))
         return lists, rows
 
-    def _ask_library(self, chunks: pa.Array) -> pa.ListArray:
+    def _encode_new(self, chunks: pa.Array) -> pa.ListArray:
+        """The library's cost per text exceeds that of a word, so chunks are joined wherever they could be cut again."""
+        if not self._may_cut:
+            return self._ask_library(chunks)
+        data, bounds = bytes_of(chunks)
+        stays_apart = ~_white_space_starts(data)[bounds]
+        stays_apart[::_CHUNKS_JOINED] = True
+        ids = self._ask_library(binary_items(data, bounds[stays_apart])).flatten()
+        ids_before = np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), bounds)
+        return pa.ListArray.from_arrays(ids_before.astype(np.int32), ids)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes of text that each id stands for. A byte-level vocabulary spells a byte as one character."""
+        sizes = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(token.content.encode())
+        return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
+
+    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _ID_LISTS)]
-        for run in text_runs(chunks, _LIBRARY_BYTES_AT_ONCE):
-            strings = chunks[run].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        for run in text_runs(texts, _LIBRARY_BYTES_AT_ONCE):
+            strings = texts[run].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
@@ -121,14 +141,17 @@ def _encoder(tokenizer_file: str, modified: int) -> ChunkEncoder:
 
 
 def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    """Whether this is a plain byte-level BPE, which spells out every byte of a text and nothing else."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and not getattr(tokenizer.model, "dropout", None)
-        and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
     )
 
 
