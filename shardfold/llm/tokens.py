@@ -59,6 +59,8 @@ def encode_documents(batches: Iterable[pa.RecordBatch], tokenizer_file: str, end
             # Copied, so that holding on to the ids doesn't keep the batch's texts in memory.
             doc_ids = pa.concat_arrays([batch["doc_id"][run]])
             yield EncodedDocuments(doc_ids, *encoder.encode(batch["text"][run], end_id))
+        # Arrow would keep the freed hash tables for itself, in a worker that goes on to other jobs.
+        pa.default_memory_pool().release_unused()
 
 
 class ChunkEncoder:
