@@ -102,7 +102,7 @@ def repair_keys(fleet: Fleet, merge: Merge, id_maps: FolderDatabase, quarantine:
             owners = merge.collation.select_keys(tables["player"], SHARD, "id").distinct()
             lookup = Lookup(owners, {SHARD: SHARD, "id": "player_id"}, merge.collation)
             faults.append((ORPHAN, lookup, partial(is_orphan, "player_id")))
-        if name in (*TASK_TABLES, PACKED):
+        if name in (*TASK_TABLES, PACKED) and "master_relation" in tables:
             is_task = F.col(TABLE).isin(*TASK_TABLES) if name == PACKED else F.lit(True)
             lookup = Lookup(sift("master_relation")[1].select(SHARD, "id"), {SHARD: SHARD, "id": "rid"})
             faults.append((PARENT_REMOVED, lookup, lambda found: is_task & F.isnotnull(found)))

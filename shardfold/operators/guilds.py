@@ -16,7 +16,7 @@ from shardfold.functions.collation import Collation
 from shardfold.functions.text import SUFFIX_SEPARATOR, suffixed
 from shardfold.merge import SHARD, STEP, Merge
 from shardfold.operators.lookup import Lookup, attach
-from shardfold.runtime import spare_name, union_all
+from shardfold.runtime import has_small_inputs, spare_name, union_all
 from shardfold.sources.workspace import materialize
 
 SIDE = "side"
@@ -115,7 +115,10 @@ def guild_clashes(
             both = attach(both, _name_suffixes(union_all(found), merge, renaming, "_suffixes"))
             both = both.withColumn("_current", _with_suffixes("name", "_suffixes", merge)).drop("_suffixes")
         clashing = find_conflicts(both, "_current", SIDE, merge.collation).drop("_current")
-        found.append(materialize(clashing.withColumn(STEP, F.lit(step)), "clashes"))
+        found.append(clashing.withColumn(STEP, F.lit(step)))
+        # In the last step of a table that Spark can broadcast, finding them again is cheaper than writing them.
+        if step < len(merge.steps) or not has_small_inputs(rows):
+            found[-1] = materialize(found[-1], "clashes")
     return union_all(found or [guilds.limit(0).withColumns({SIDE: F.lit(0), STEP: F.lit(0)})])
 
 
