@@ -14,10 +14,11 @@ its own, so null ids, repeated rows and empty tables pass through. Only `doc_id`
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase, digits
+from ipaddress import AddressValueError, IPv6Address
+from string import ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,15 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
 # The values of an IPv4 octet that is written with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# E-mail addresses may hold Latin, Greek and Cyrillic letters. Scripts that are written without spaces are left
+# out, since an address in such a text would swallow the words around it.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ſΆΈ-ώЀ-џ"
+# Of ASCII, Latin-1, Latin Extended-A, Greek and Cyrillic, the small letters that have a capital of their own.
+_SMALL_LETTERS = [
+    "".join(c for c in map(chr, range(ord(first), ord(last) + 1)) if c.upper() != c == c.upper().lower())
+    for first, last in ("az", "àÿ", "āž", "άώ", "аџ")
+]
+_ALPHABET_OF = {symbol: alphabet for alphabet in (digits, *_SMALL_LETTERS) for symbol in alphabet}
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "length": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "findings": pa.list_(_FINDING)})
 
@@ -94,6 +104,15 @@ def _laid_out(symbols: Iterable[str], like: str) -> str:
     return "".join(next(supply) if old.isalnum() else old for old in like)
 
 
+def _permuted_at(written: str, alphabets: Mapping[int, str], cipher: Feistel, tweak: str) -> str:
+    """Permute the symbols at the given places, each within its lower-case alphabet. Capitals stay capitals."""
+    symbols = list(written)
+    permuted = cipher.symbols([written[place].lower() for place in alphabets], list(alphabets.values()), tweak)
+    for place, new in zip(alphabets, permuted):
+        symbols[place] = new.upper() if written[place].isupper() else new
+    return "".join(symbols)
+
+
 def _card(match: re.Match, cipher: Feistel) -> str | None:
     """The first digit, which names the card scheme, stays."""
     number = _symbols(match[0])
@@ -139,14 +158,35 @@ def _ip_address(match: re.Match, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.symbols(octets, alphabets, "ip")))
 
 
+def _ipv6_address(match: re.Match, cipher: Feistel) -> str | None:
+    """The first digit stays. So do leading zeros, which links an address's full and shortened spellings."""
+    try:
+        IPv6Address(match[0])
+    except AddressValueError:
+        return None
+    alphabets = {
+        place: "abcdef" if match[0][place].isalpha() else digits[1:] if place == group.start() else digits
+        for group in re.finditer("[^0:][^:]*", match[0])
+        for place in range(max(group.start(), 1), group.end())
+    }
+    return _permuted_at(match[0], alphabets, cipher, "ipv6")
+
+
 def _email(match: re.Match, cipher: Feistel) -> str:
-    """The top-level domain stays. The host is permuted by itself, so addresses at one host stay together."""
-    mailbox, host = match["mailbox"].lower(), match["host"].lower()
-    symbols = []
-    for part, tweak in ((_symbols(mailbox), "mailbox"), (_symbols(host), "host")):
-        symbols += cipher.symbols(part, [digits if symbol in digits else ascii_lowercase for symbol in part], tweak)
-    lower = _laid_out(symbols, f"{mailbox}@{host}") + match["top"]
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(match[0], lower))
+    """The top-level domain stays. The host is permuted label by label, so addresses in one domain stay together."""
+
+    def permuted(part: str, tweak: str) -> str:
+        symbols = enumerate(map(str.lower, part))
+        alphabets = {place: _ALPHABET_OF[symbol] for place, symbol in symbols if symbol in _ALPHABET_OF}
+        return _permuted_at(part, alphabets, cipher, tweak)
+
+    *labels, top = match["host"].split(".")
+    host = ".".join([*(permuted(label, "host") for label in labels), top])
+    return f"{permuted(match['mailbox'], 'mailbox')}@{host}"
+
+
+def _ordinal_ending(day: int) -> str:
+    return {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(day, "th")
 
 
 def _date(match: re.Match, cipher: Feistel) -> str | None:
@@ -156,14 +196,20 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
     """
     month, is_named = match["month"], match["month"].isalpha()
     names = [name[:3] for name in _MONTHS] if len(month) == 3 else _MONTHS
+    names = [name.upper() for name in names] if month.isupper() else names
+    fields = sorted(filter(match.groupdict().get, ("year", "month", "day", "ending")), key=match.start)
     is_day_first_with_slashes = "/" in match[0] and match.start("day") == match.start()
 
+    def spelled(day: date, field: str) -> str:
+        if field == "ending":
+            return _ordinal_ending(day.day)
+        number = getattr(day, field)
+        return names[number - 1] if is_named and field == "month" else str(number).zfill(len(match[field]))
+
     def written(days: list[int]) -> str:
         day, parts, done = date.fromordinal(days[0]), [], match.start()
-        for field in sorted(("year", "month", "day"), key=match.start):
-            number = getattr(day, field)
-            spelled = names[number - 1] if is_named and field == "month" else str(number).zfill(len(match[field]))
-            parts += [match.string[done : match.start(field)], spelled]
+        for field in fields:
+            parts += [match.string[done : match.start(field)], spelled(day, field)]
             done = match.end(field)
         return "".join(parts)
 
@@ -176,7 +222,8 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
     except ValueError:
         return None
     days = [day.toordinal()]
-    return written(cipher.symbols(days, [_DAYS], "date", fits)) if days[0] in _DAYS and fits(days) else None
+    is_valid = days[0] in _DAYS and fits(days) and written(days) == match[0]
+    return written(cipher.symbols(days, [_DAYS], "date", fits)) if is_valid else None
 
 
 @dataclass(frozen=True)
@@ -189,18 +236,20 @@ class Format:
 
 
 def _number(pattern: str) -> re.Pattern:
-    """A pattern that must not be part of a longer word or number. A time may follow, as it does after a date."""
-    return re.compile(rf"(?<![\w+])(?<!\d[.-])(?:{pattern})(?:(?=T\d\d:)|(?!\w|[.-]\d))", re.ASCII)
+    """A pattern that must not be part of a longer word or number. A time or a phone extension may follow."""
+    return re.compile(rf"(?<![\w+])(?<!\d[.-])(?:{pattern})(?:(?=T\d\d:|x\d)|(?!\w|[.-]\d))", re.ASCII)
 
 
-_EMAIL = r"(?<![\w.%+-])(?P<mailbox>[\w.%+-]{1,64}+)@(?P<host>[A-Za-z\d][A-Za-z\d.-]{0,180})(?P<top>\.[A-Za-z]{2,24})\b"
+_MAILBOX = rf"(?<![{_LETTERS}\w.%+-])(?P<mailbox>[{_LETTERS}\w.%+-]{{1,64}}+)"
+_HOST = rf"(?P<host>(?:[{_LETTERS}\d-]{{1,63}}+\.){{1,127}}[{_LETTERS}]{{2,24}})(?![{_LETTERS}\w])"
 _NORTH_AMERICAN = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _DAY, _MONTH, _YEAR = r"(?P<day>\d\d?)", r"(?P<month>\d\d?)", r"(?P<year>\d{4})"
-_NAMED_MONTH = r"(?P<month>[ADFJMNOS][a-z]{2,8})\.?"
+_ORDINAL_DAY = rf"{_DAY}(?P<ending>st|nd|rd|th)?"
+_NAMED_MONTH = r"(?P<month>[ADFJMNOS](?:[a-z]{2,8}|[A-Z]{2,8}))\.?"
 
 # Dates with slashes are read month first, unless their first number can only be a day.
 FORMATS = (
-    Format("email", re.compile(_EMAIL, re.ASCII), _email),
+    Format("email", re.compile(f"{_MAILBOX}@{_HOST}", re.ASCII), _email),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     Format("iban", _number(r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){3,7}"), _iban),
     Format("card", _number(r"[2-6]\d{3}(?:\d{9,15}|([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5})"), _card),
@@ -208,9 +257,10 @@ FORMATS = (
     Format("date", _number(rf"{_YEAR}(?P<separator>[-/.]){_MONTH}(?P=separator){_DAY}"), _date),
     Format("date", _number(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
     Format("date", _number(rf"{_DAY}(?P<separator>[-/.]){_MONTH}(?P=separator){_YEAR}"), _date),
-    Format("date", _number(rf"{_DAY} {_NAMED_MONTH},? {_YEAR}"), _date),
-    Format("date", _number(rf"{_NAMED_MONTH} {_DAY},? {_YEAR}"), _date),
+    Format("date", _number(rf"{_ORDINAL_DAY}(?: of |[ -]){_NAMED_MONTH},?[ -]{_YEAR}"), _date),
+    Format("date", _number(rf"{_NAMED_MONTH} {_ORDINAL_DAY},? {_YEAR}"), _date),
     Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format("ip", _number(r"(?i:[23f][\da-f]{3}(?:::?[\da-f]{1,4}){2,7})"), _ipv6_address),
     Format("phone", _number(rf"(?:\+?(?P<country>1)[ .-]?)?{_NORTH_AMERICAN}"), _phone),
     Format("phone", _number(r"\+(?P<country>[1-9]\d{0,2}(?=[ .(-])|[1-9])(?:[ .()-]{0,2}\d){5,14}"), _phone),
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from ipaddress import ip_address
 
 import pytest
 from hypothesis import given, settings
@@ -34,7 +35,15 @@ VALUES = {
     "3/7/1985": "date",
     "7 March 1985": "date",
     "Sep. 17, 1985": "date",
+    "07-MAR-1985": "date",
+    "22nd of March 1985": "date",
+    "March 3rd, 1985": "date",
+    "2001:db8::8a2e:370:7334": "ip",
+    "2001:0DB8:0000:0000:0000:0000:0000:0017": "ip",
     "Jo.Doe+83@mail8.example.com": "email",
+    "José.Núñez@bücher.example": "email",
+    "Łukasz.Weiß@example.com": "email",
+    "ΝΙΚΟΣ.Иван@пример.example": "email",
 }
 
 
@@ -43,6 +52,7 @@ def replaced(text: str, key: bytes = KEY) -> str:
 
 
 def shape(text: str) -> str:
+    text = re.sub(r"[^\x00-\x7F]", lambda letter: "É" if letter[0].isupper() else "é", text)
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", text)))
 
 
@@ -76,7 +86,7 @@ def test_a_phone_number_does_not_swallow_the_next_value():
 
 def test_look_alikes_are_left_alone():
     text = "4111111111111112 GB83WEST12345698765432 000-05-1120 2023-02-29 192.0.2.256 1.2.3.4.5"
-    text += " v2.0 +12 a@b 1234567890"
+    text += " v2.0 +12 a@b 1234567890 2024:01:31 2001::db8::1 rows[2000::2], 30-FEB-1985, 2th March 1985"
     assert replace_personal_data(text, Feistel(KEY)) == (text, [])
 
 
@@ -85,6 +95,20 @@ def test_a_value_stays_linked_across_layouts():
     assert re.sub(r"\D", "", replaced("+1 (202) 555-0142")) == "1" + re.sub(r"\D", "", replaced("202-555-0142"))
     assert f"{date.fromisoformat(replaced('2024-02-29')):%d.%m.%Y}" == replaced("29.02.2024")
     assert replaced("JO@EXAMPLE.COM").lower() == replaced("jo@example.com")
+    assert replaced("jo@mail.example.com").endswith(replaced("jo@example.com").partition("@")[2])
+    assert ip_address(replaced("2001:db8::17")) == ip_address(replaced("2001:0DB8:0:0:0:0:0:0017"))
+    assert replaced("202-555-0142x12") == replaced("202-555-0142") + "x12"
+
+
+def test_an_address_is_replaced_with_its_accents_and_without_the_chinese_around_it():
+    assert not re.search("jos|núñ|cher", replaced("josé.núñez@bücher.example"))
+    assert replaced("请联系jo@example.com谢谢") == f"请联系{replaced('jo@example.com')}谢谢"
+
+
+def test_an_address_with_any_letter_is_restored():
+    for letter in map(chr, range(0x80, 0x500)):
+        text = f"{letter}jo{letter}@{letter * 63}.example"
+        assert replace_personal_data(replaced(text), Feistel(KEY, inverse=True))[0] == text
 
 
 def test_the_query_hides_all_contact_data_and_changes_nothing_else(spark, source):
