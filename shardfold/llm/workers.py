@@ -20,6 +20,8 @@ from shardfold.sources import files
 from shardfold.sources.workspace import fresh_folder
 
 _FILES_PER_TASK = 8
+# Hadoop's names for file systems that Arrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -67,5 +69,11 @@ def open_file(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def arrow_uri(location: str) -> str:
+    """The URI under which Arrow knows a qualified Hadoop path."""
+    scheme, colon, rest = location.partition(":")
+    return quote(_ARROW_SCHEMES.get(scheme, scheme) + colon + rest, safe="/:@")
+
+
 def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe="/:@"))
+    return FileSystem.from_uri(arrow_uri(location))

@@ -13,7 +13,7 @@ from shardfold.llm.simhash import group_near_copies
 from shardfold.llm.token_shards import write_token_shards
 from shardfold.llm.tokens import default_tokenizer
 from shardfold.llm.warc import write_archives
-from shardfold.llm.workers import task_file
+from shardfold.llm.workers import arrow_uri, task_file
 from tests.support import bag
 
 ROWS = 12_000
@@ -64,3 +64,8 @@ def test_a_file_appears_only_when_an_attempt_completes_and_a_later_one_replaces_
         with task_file(tmp_path.as_uri(), "part") as stream:
             stream.write(b"whole")
     assert [path.read_bytes() for path in tmp_path.glob("[!_]*")] == [b"whole"]
+
+
+def test_tasks_address_object_stores_by_names_that_arrow_knows():
+    assert arrow_uri("s3a://bucket/web pages/100%") == "s3://bucket/web%20pages/100%25"
+    assert arrow_uri("hdfs://host:8020/s3a:/pages") == "hdfs://host:8020/s3a:/pages"
