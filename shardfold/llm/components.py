@@ -28,6 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(roots, "components") if passes else roots
 
 
+def with_more_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The `connected_components` after further links. The known ones take part as one node each."""
+    joined = connected_components(_replaced(_replaced(links, "a", roots), "b", roots))
+    newcomers = joined.join(roots, "node", "left_anti")
+    return materialize(_replaced(roots, "root", joined).unionByName(newcomers), "components")
+
+
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Add links to a local forest in which `roots[node]` is always the least node of its component."""
     while (apart := roots[a] != roots[b]).any():

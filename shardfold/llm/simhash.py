@@ -5,8 +5,9 @@ counts. Flipping one bit moves that point one step, so the Manhattan distance of
 bound of the fingerprints' bit distance. Points within range are found with a few grids (`grid_masks`),
 and the bit distance is then verified exactly. No link is missed, whatever the size of the corpus.
 
-Equal fingerprints are searched once. A cell with more points than a task should compare is covered by
-tiles, and a task emits only a spanning forest of its links, so a mass of near copies gives no mass of pairs.
+Equal fingerprints are searched once, and a task emits only a spanning forest of its links. A cell with more
+points than a task should compare is first searched in separate blocks, which is enough to connect nearly all
+of a mass of near copies. Only the points left outside its largest component then meet the rest of the cell.
 
 Null, empty and blank texts have fingerprint zero, which is linked like any other. A text shorter than a
 shingle is one shingle, and every shingle of a long text counts. An empty table gives an empty result.
@@ -16,7 +17,7 @@ Null ids, repeated rows and other columns are treated as `corpus` describes; of
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shardfold.llm.arrays import runs_within
-from shardfold.llm.components import connected_components, unite
+from shardfold.llm.components import connected_components, unite, with_more_links
 from shardfold.llm.corpus import elect_keepers, ids_and_texts, kept_rows, row_key
 from shardfold.llm.workers import ship_package
 from shardfold.operators.lookup import Lookup, attach
@@ -45,6 +46,7 @@ _SHINGLES_AT_ONCE = 2**15
 _POINTS_AT_ONCE = 2**15
 # Shuffling a point costs about as much as comparing it with this many others.
 _SHUFFLE_COST = 500
+_SAME_CELL = {"grid": "grid", "cell": "cell"}
 
 
 def group_near_copies(
@@ -62,8 +64,7 @@ def group_near_copies(
 
     printed = fingerprints(F.col("text").cast("binary")).alias("fingerprint")
     prints = materialize(ids_and_texts(docs).select("doc_id", row_key().alias("row_key"), printed), "fingerprints")
-    roots = connected_components(link_fingerprints(prints, max_distance))
-    members = attach(prints, Lookup(roots, {"node": "fingerprint"}))
+    members = attach(prints, Lookup(link_fingerprints(prints, max_distance), {"node": "fingerprint"}))
     elected = elect_keepers(members.withColumn("root", F.coalesce("root", "fingerprint")), ["root"])
     component = F.col("keep_id").alias("component_id")
     return elected.select("doc_id", "fingerprint", component, "group_size", "kept", "row_key")
@@ -94,7 +95,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def link_fingerprints(
     prints: DataFrame, max_distance: int, *, segment_bits: int = SEGMENT_BITS, block_points: int = BLOCK_POINTS
 ) -> DataFrame:
-    """Pairs `a`, `b` that connect exactly those values of `fingerprint` that links within range connect."""
+    """Each value of `fingerprint` that has another within range, as `node`, and a `root` that names its component."""
     if not 0 <= max_distance < _BITS or segment_bits not in (1, 2, 4, 8, 16, 32):
         raise ValueError("the distance must be from 0 to 63 bits, and segments must divide a half fingerprint")
     ship_package(prints.sparkSession)
@@ -104,19 +105,39 @@ def link_fingerprints(
     grids = F.lit(np.array(grid_masks(points.count(), max_distance, segment_bits), np.uint64).view(np.int64))
     placed = points.withColumn("grid", F.explode(grids)).withColumn("cell", F.col("point").bitwiseAND(F.col("grid")))
     sizes = placed.groupBy("grid", "cell").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
-    crowded = Lookup(materialize(sizes.where("blocks > 1"), "crowded"), {"grid": "grid", "cell": "cell"})
-
-    # A crowded cell is dealt into blocks, and every two of its blocks meet in one tile.
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    dealt = attach(placed, crowded).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tiles = (
-        dealt.where((own != F.col("other")) | (blocks == 1))
-        .groupBy("grid", "cell", F.least(own, "other"), F.greatest(own, "other"))
-        .agg(F.collect_list(F.struct("fingerprint", "point")).alias("tile"))
+    crowded = materialize(sizes.where("blocks > 1"), "crowded")
+    if crowded.isEmpty():
+        return connected_components(_links_within(placed, [], max_distance))
+
+    # Each grid deals its blocks differently, so a point meets other neighbours in each.
+    placed = attach(placed, Lookup(crowded, _SAME_CELL))
+    block = F.pmod(F.xxhash64("grid", "fingerprint"), F.coalesce("blocks", F.lit(1)))
+    roots = connected_components(_links_within(placed, [block], max_distance))
+    crowds = attach(placed.where("blocks > 1").drop("blocks"), Lookup(roots, {"node": "fingerprint"}))
+    crowds = materialize(crowds.withColumn("root", F.coalesce("root", "fingerprint")), "crowds")
+    tiles = open_tiles(crowds, block_points)
+    return with_more_links(roots, _links_within(tiles, [F.col("first_block"), F.col("second_block")], max_distance))
+
+
+def open_tiles(crowds: DataFrame, block_points: int) -> DataFrame:
+    """Copy points into tiles, so that any two in a `grid` and `cell` whose `root` differs meet in one.
+
+    A tile is a `first_block` and a `second_block`. A cell's loose points fill its first blocks and its
+    largest component the others, and two blocks of that component never meet.
+    """
+    components = crowds.groupBy("grid", "cell", "root").count()
+    cells = components.groupBy("grid", "cell").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.ceil(F.max("count") / block_points).alias("settled"),
+        F.ceil((F.sum("count") - F.max("count")) / block_points).alias("loose"),
     )
-    search = partial(_search_tiles, max_distance=max_distance)
-    return tiles.where(F.size("tile") > 1).select("tile").mapInArrow(search, "a bigint, b bigint")
+    counted = attach(crowds, Lookup(materialize(cells, "cells"), _SAME_CELL)).where("loose > 0")
+    settled, loose, is_settled = F.col("settled"), F.col("loose"), F.col("root") == F.col("largest")
+    lot = F.xxhash64("fingerprint")
+    own = F.when(is_settled, loose + F.pmod(lot, settled)).otherwise(F.pmod(lot, loose))
+    partners = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(loose + settled) - 1)
+    dealt = counted.withColumn("other", F.explode(partners)).where(own != F.col("other"))
+    return dealt.withColumns({"first_block": F.least(own, "other"), "second_block": F.greatest(own, "other")})
 
 
 def segment_counts(column: str, segment_bits: int) -> Column:
@@ -151,6 +172,13 @@ def grid_masks(points: int, max_distance: int, segment_bits: int) -> list[int]:
     return [sum(used) for used in combinations(families, count - max_distance)]
 
 
+def _links_within(placed: DataFrame, tile: Sequence[Column], max_distance: int) -> DataFrame:
+    """A spanning forest, as pairs `a` and `b`, of the links among the points that share a cell and a tile."""
+    tiles = placed.groupBy("grid", "cell", *tile).agg(F.collect_list(F.struct("fingerprint", "point")).alias("tile"))
+    search = partial(_search_tiles, max_distance=max_distance)
+    return tiles.where(F.size("tile") > 1).select("tile").mapInArrow(search, "a bigint, b bigint")
+
+
 def _search_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["tile"].value_lengths().to_numpy()

@@ -10,8 +10,15 @@ import pytest
 import xxhash
 
 from shardfold.llm import queries
-from shardfold.llm.components import connected_components
-from shardfold.llm.simhash import drop_near_copies, fingerprint, grid_masks, link_fingerprints, segment_counts
+from shardfold.llm.components import connected_components, with_more_links
+from shardfold.llm.simhash import (
+    drop_near_copies,
+    fingerprint,
+    grid_masks,
+    link_fingerprints,
+    open_tiles,
+    segment_counts,
+)
 from tests.llm.corpora import ODD_DOCUMENTS, documents, stored_rows
 from tests.support import assert_rows
 
@@ -84,6 +91,26 @@ def test_tiles_of_crowded_cells_lose_no_link_and_emit_few(large_spark, max_dista
     assert len(set(links)) < 8 * len(values)
 
 
+def test_tiles_cover_all_unconnected_pairs_without_comparing_a_huge_component_with_itself(spark):
+    root_of = {value: 0 if value < 400 else value for value in range(403)}
+    rows = [(0, 0, *entry) for entry in root_of.items()] + [(0, 1, value, 0) for value in range(400)]
+    crowds = documents(spark, rows, "grid bigint, cell bigint, fingerprint bigint, root bigint")
+    tiles = defaultdict(list)
+    for row in open_tiles(crowds, block_points=10).collect():
+        tiles[row.cell, row.first_block, row.second_block].append(row.fingerprint)
+    met = {pair for tile in tiles.values() for pair in combinations(sorted(tile), 2)}
+    assert met >= {(a, b) for a, b in combinations(root_of, 2) if root_of[a] != root_of[b]}
+    assert sum(map(len, tiles.values())) == 400 + 3 * 40
+
+
+def test_further_links_join_known_components_and_new_nodes(spark):
+    known, further = [(1, 2), (3, 4), (5, 6)], [(2, 3), (4, 7), (8, 9), (6, 5)]
+    roots = connected_components(documents(spark, known, "a bigint, b bigint"))
+    found = with_more_links(roots, documents(spark, further, "a bigint, b bigint")).collect()
+    assert (len(found), len({root for _, root in found})) == (9, 3)
+    assert components(found) == components(known + further)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     links = [*pairwise(range(400)), *((-1, leaf) for leaf in range(1000, 1200)), (5000, 5000), (1, 0)]
     found = defaultdict(set)
