@@ -109,8 +109,8 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """One row per logical record in a folder of plain or gzipped WARC files, from any writer.
 
     The columns are record_id, record_type, page_id, url, refers_to_record, payload, payload_bytes,
-    payload_digest (base32 SHA-1, computed here), segments and problem. A revisit and a record with a
-    problem have no payload. A file that breaks off gives its records so far and one row with the problem.
+    payload_digest (base32 SHA-1), segments and problem. A revisit has only the digest that it states, and a record
+    with a problem has no payload. A file that breaks off gives its records so far and one row with the problem.
     """
     ship_package(spark)
     listing = spark.read.load(location, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -129,21 +129,25 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of its response, and that response's page id as `refers_to`.
 
+    A revisit that names no record is matched by its digest, to the response with the smallest page id.
     Drop `payload` beforehand if sizes and digests are enough. One response may have any number of revisits.
     """
     records = materialize(records, "records")
     inherited = [column for column in ("payload", "payload_bytes", "payload_digest") if column in records.columns]
     sound = records.where(F.isnull("problem") & (F.col("record_type") != "revisit"))
-    originals = sound.groupBy("record_id").agg(F.min(F.struct("page_id", *inherited)).alias("original"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = attach(records.where(is_revisit), Lookup(originals, {"record_id": "refers_to_record"})).withColumns(
+    revisits = records.where(is_revisit).withColumn("sought", F.coalesce("refers_to_record", "payload_digest"))
+    names = ["record_id"] if revisits.where(F.isnull("refers_to_record")).isEmpty() else ["record_id", "payload_digest"]
+    named = sound.withColumn("name", F.explode(F.array(*names)))
+    first = F.min(F.struct(F.isnull("page_id"), "page_id", *inherited)).alias("original")
+    revisits = attach(revisits, Lookup(named.groupBy("name").agg(first), {"name": "sought"})).withColumns(
         {
             **{column: F.col("original")[column] for column in inherited},
             "refers_to": F.col("original.page_id"),
             "problem": F.coalesce("problem", F.when(F.isnull("original"), "the revisited record is missing")),
         }
     )
-    return union_all([records.where(~is_revisit), revisits.drop("original")], fill_missing=True)
+    return union_all([records.where(~is_revisit), revisits.drop("sought", "original")], fill_missing=True)
 
 
 def _captures(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
@@ -268,17 +272,16 @@ def _describe(fields: Mapping[str, str]) -> dict:
 
 
 def _decode(fields: Mapping[str, str], block: bytes) -> dict:
-    record = _describe(fields)
+    record, stated = _describe(fields), warc_format.stated_sha1(fields.get("warc-payload-digest", ""))
     if record["record_type"] == "revisit":
-        return record
+        return record | {"payload_digest": stated}
     try:
         is_http = fields.get("content-type", "").lower().startswith("application/http")
         payload = warc_format.http_payload(block) if is_http else block
     except DamagedRecord as damage:
         return record | {"problem": str(damage)}
     digest = sha1_base32(payload)
-    algorithm, _, stated = fields.get("warc-payload-digest", "").upper().partition(":")
-    if algorithm == "SHA1" and len(stated) == len(digest) and stated != digest:
+    if stated not in (None, digest):
         return record | {"problem": "the payload doesn't have the stated digest"}
     return record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
 

@@ -15,6 +15,7 @@ _LONGEST_LINE = 2**20
 _READ_BYTES = 2**24
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
+_SHA1 = re.compile("SHA-?1:(?:(?P<base32>[A-Z2-7]{32})|(?P<hex>[0-9A-F]{40}))")
 _CHUNK_START = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 
 
@@ -26,6 +27,13 @@ def sha1_base32(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode("ascii")
 
 
+def stated_sha1(digest: str) -> str | None:
+    """A labelled SHA-1 digest, written in base32 or in hex, as bare base32. Any other digest gives None."""
+    if not (match := _SHA1.fullmatch(digest.upper())):
+        return None
+    return match["base32"] or base64.b32encode(bytes.fromhex(match["hex"])).decode("ascii")
+
+
 def record_id(name: str) -> str:
     """An id that depends on `name` alone, so that a retried task writes the same one."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import io
 from datetime import UTC, datetime
 
@@ -10,7 +12,7 @@ import pytest
 
 from shardfold.llm import queries
 from shardfold.llm.warc import Layout, read_archives, resolve_revisits, write_archives
-from shardfold.llm.warc_format import DamagedRecord, http_payload, parse_records
+from shardfold.llm.warc_format import DamagedRecord, format_record, http_payload, parse_records
 from tests.llm.corpora import documents, prose, sql_result, with_clashing_columns
 from tests.support import assert_rows, bag
 
@@ -81,6 +83,27 @@ def test_altered_payloads_lost_responses_and_cut_files_are_reported(spark, tmp_p
     assert found == {1: None, 2: "the payload doesn't have the stated digest", 3: "the revisited record is missing"}
 
 
+def test_a_revisit_that_names_no_record_finds_its_response_by_digest(spark, tmp_path):
+    def record(page_id: int, kind: str, digest: str | None, block: bytes = b"") -> bytes:
+        fields = {"WARC-Type": kind, "WARC-Record-ID": page_id, "Page-ID": page_id, "WARC-Payload-Digest": digest}
+        return format_record(fields, block)
+
+    sha1 = hashlib.sha1(b"hello").digest()
+    in_hex, in_base32 = f"sha1:{sha1.hex()}", f"sha1:{base64.b32encode(sha1).decode()}"
+    responses = record(1, "response", in_hex, b"hello") + record(2, "response", in_hex, b"other")
+    revisits = record(3, "revisit", in_hex) + record(4, "revisit", in_base32) + record(5, "revisit", None)
+    (tmp_path / "crawl.warc").write_bytes(responses + revisits)
+    expected = [
+        (1, None, b"hello", None),
+        (2, None, None, "the payload doesn't have the stated digest"),
+        (3, 1, b"hello", None),
+        (4, 1, b"hello", None),
+        (5, None, None, "the revisited record is missing"),
+    ]
+    read = resolve_revisits(read_archives(spark, str(tmp_path)))
+    assert_rows(read.select("page_id", "refers_to", "payload", "problem"), expected)
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nhello\r\n", b"5\r\nhel", b"x\r\n", b"-1\r\n\r\n0\r\n"])
 def test_broken_framing_is_refused(body):
     with pytest.raises(DamagedRecord):
