@@ -11,13 +11,18 @@ the smallest id, and a null id comes last. An empty table passes through every s
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shardfold.llm.decontamination import drop_contaminated
 from shardfold.llm.exact_dedup import drop_exact_copies
-from shardfold.llm.queries import packing_report, read
+from shardfold.llm.queries import packed_sequences, packing_report, read
 from shardfold.llm.simhash import drop_near_copies
 from shardfold.llm.toxicity import drop_toxic, train_toxicity
+from shardfold.session import build_session
+from shardfold.sources import files
 from shardfold.sources.workspace import materialize
 
 
@@ -57,7 +62,31 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, target: str, tokenizer_file: str | None = None) -> None:
+    """Store the sequences that `run` describes, with their ids, as a new Parquet table for a trainer to read."""
+    if files.exists(spark, target):
+        raise FileExistsError(target)
+    packed_sequences(_apply(STAGES[:-1], spark, sf_dir), tokenizer_file).write.parquet(target)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--source", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--target", required=True, help="a new folder for the sequences")
+    parser.add_argument("--tokenizer-file", help="by default $TOKENIZER_DIR/byte_bpe_50k.json")
+    given = parser.parse_args(arguments)
+    write_sequences(build_session(), given.source, given.target, given.tokenizer_file)
+
+
+if __name__ == "__main__":
+    main()

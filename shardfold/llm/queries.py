@@ -112,6 +112,12 @@ def packing_report(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
     return packing.place_pieces(summed)
 
 
+def packed_sequences(docs: DataFrame, tokenizer_file: str | None = None, *, pad_id: int = 0) -> DataFrame:
+    """The sequences that `packing_report` describes, with their ids."""
+    pieces = packing.cut_documents(docs, tokenizer_file or default_tokenizer(), end_id=PACKING_END_ID)
+    return packing.assemble_sequences(packing.place_pieces(pieces), pad_id=pad_id)
+
+
 def stored_token_ids(
     spark: SparkSession, source: str, *, target: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:

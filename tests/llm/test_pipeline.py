@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate, pairwise
+
 import pytest
 
 import corpus_pipeline
@@ -39,6 +41,18 @@ def test_a_run_packs_just_the_clean_documents(spark, folder, ids_of):
     assert_packed(records(corpus_pipeline.run(spark, folder)), CLEAN, ids_of)
 
 
+def test_the_command_writes_the_ids_of_just_the_clean_documents(spark, folder, ids_of, tmp_path):
+    arguments = ["--source", folder, "--target", str(tmp_path / "sequences")]
+    corpus_pipeline.main(arguments)
+    rows = spark.read.parquet(arguments[-1]).collect()
+    assert all(len(row.ids) <= 2048 and len(row.ids).bit_count() == 1 for row in rows)
+    pieces = [row.ids[start:stop] for row in rows for start, stop in pairwise(accumulate(row.lengths, initial=0))]
+    encoded = ([*ids_of(text), 1] for _, text in CLEAN)
+    assert sorted(pieces) == sorted(ids[start : start + 2048] for ids in encoded for start in range(0, len(ids), 2048))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+
+
 def test_each_stage_removes_its_own_cases_and_keeps_all_columns_of_odd_rows(spark, folder, odd_docs, ids_of):
     docs = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet")).union(odd_docs)
     odd_copies = {"exact_dedup": [1, 2, None, None, 6, 7, 7]}
