@@ -81,6 +81,9 @@ def repair_keys(fleet: Fleet, merge: Merge, id_maps: FolderDatabase, quarantine:
     * `orphan`: it is a wardrobe or a person's standing without a character, whose key could collide.
     * `superseded`: its character has a newer wardrobe.
     * `parent_removed`: it is a task of a mentor relation that has been set aside.
+
+    A letter that lists such a character among its addressees stays, since the others are still owed it.
+    That addressee becomes `<shard>_<id>`, and so remains nobody.
     """
     spark, tables = id_maps.spark, fleet.transformed(merge.select).stored
     new_ids, false_ids = together(
@@ -88,6 +91,7 @@ def repair_keys(fleet: Fleet, merge: Merge, id_maps: FolderDatabase, quarantine:
         lambda: _write_new_ids(tables, merge, id_maps, reserved_letters=merge_notice_ids(merge)),
         lambda: concurrently(spark, lambda parent: _false_ids(tables, parent, merge), ["player", "letters"]),
     )
+    addressees = new_ids["player"].unionByName(_qualified_addressees(tables["letters"], false_ids["player"], merge))
 
     @once_each
     def sift(name: str) -> tuple[DataFrame, DataFrame]:
@@ -114,7 +118,8 @@ def repair_keys(fleet: Fleet, merge: Merge, id_maps: FolderDatabase, quarantine:
             newest = materialize(_newest_wardrobes(sound), "wardrobes")
             older = subtract_rows(sound, newest).withColumn(VERDICT, F.lit(SUPERSEDED))
             sound, unsound = newest, unsound.unionByName(older)
-        return _with_new_ids(name, sound, new_ids).unionByName(rows.where(is_robot)), quarantine.write(name, unsound)
+        followed = _with_new_ids(name, sound, new_ids | {"player": addressees} if name == "letters" else new_ids)
+        return followed.unionByName(rows.where(is_robot)), quarantine.write(name, unsound)
 
     sifted = concurrently(spark, sift, tables)
     repaired, set_aside = (Fleet.of({name: parts[side] for name, parts in sifted.items()}) for side in (0, 1))
@@ -164,13 +169,25 @@ def _false_ids(tables: Mapping[str, DataFrame], parent: str, merge: Merge) -> Da
 
 
 def _mentions(tables: Mapping[str, DataFrame], parent: str) -> list[DataFrame]:
-    """The shard and the value of every column that points at the table `parent`."""
-    return [
+    """The shard and the value of every column and list entry that points at the table `parent`."""
+    in_columns = [
         rows.select(SHARD, column)
         for name, rows in tables.items()
         for column, target in _id_columns(name, rows).items()
         if target == parent != name
     ]
+    return [*in_columns, _addressees(tables["letters"])] if parent == "player" else in_columns
+
+
+def _addressees(letters: DataFrame) -> DataFrame:
+    return letters.select(SHARD, F.explode(listed_ids("player_ids")).alias(OLD_ID)).where(F.trim(OLD_ID) != "")
+
+
+def _qualified_addressees(letters: DataFrame, false_ids: DataFrame, merge: Merge) -> DataFrame:
+    """The `shard`, `old_id` and `new_id` of each addressee who is a character on other servers only."""
+    lookup = Lookup(false_ids.withColumn("is_false", F.lit(True)), {SHARD: SHARD, "value": OLD_ID}, merge.collation)
+    false = attach(_addressees(letters).distinct(), lookup).where("is_false")
+    return materialize(false.select(SHARD, OLD_ID, F.concat_ws("_", SHARD, OLD_ID).alias(NEW_ID)), "addressees")
 
 
 def _judged(rows: DataFrame, faults: Sequence[tuple[str, Lookup, Callable[[str], Column]]]) -> DataFrame:
@@ -198,7 +215,6 @@ def _write_new_ids(
 ) -> dict[str, DataFrame]:
     """Choose and store the `fresh_ids` of all `ID_TABLES`."""
     mentions = {name: [rows.drop(SHARD) for rows in _mentions(tables, name)] for name in ID_TABLES}
-    mentions["player"].append(tables["letters"].select(F.explode(listed_ids("player_ids"))))
 
     def reassign(name: str) -> DataFrame:
         reserved = reserved_letters if name == "letters" else ()

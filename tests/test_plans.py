@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardfold.cli import BAD_REQUEST, NOT_PUBLISHED, main
-from shardfold.game import FOREIGN_KEYS, KEYS, PAIR_MERGE, POLICY, PREPARED_POLICY, RENAME_NOTICE
+from shardfold.game import FOREIGN_KEYS, KEYS, LOOSE_PAIR_MERGE, PAIR_MERGE, POLICY, PREPARED_POLICY, RENAME_NOTICE
 from shardfold.jobs import databases, guilds, ids, players, pools, repairs, runbook, wealth
 from shardfold.merge import Merge
 from shardfold.operators.checks import CountMismatch
@@ -264,6 +264,20 @@ def test_a_repaired_merge_keeps_its_links_and_has_unique_keys(spark, awkward, aw
     assert bag(restored) == bag(awkward.tables["player"], ["shard", "id"])
 
 
+@pytest.mark.parametrize(("merge", "padded"), [(PAIR_MERGE, "7 "), (LOOSE_PAIR_MERGE, "3_7 ")], ids=["exact", "loose"])
+def test_no_letter_gains_another_servers_character_as_its_addressee(spark, table, tmp_path, merge, padded):
+    letters = [(1, 1, "7,8,9"), (3, 2, "7,8,9,7,20"), (3, 3, "7"), (3, 4, ""), (3, 5, None), (3, 6, "7 ")]
+    tables = {
+        "player": table("shard int, id string", (1, ""), (1, "7"), (1, "8"), (3, "8"), (3, "9")),
+        "letters": table("shard int, id bigint, player_ids string", *letters),
+        "tong": table("shard int, id bigint, owner_id string"),
+    }
+    id_maps, quarantine = (FolderDatabase(spark, str(tmp_path / name)) for name in ("ids", "quarantine"))
+    repaired, _ = repairs.repair_keys(Fleet(tables), merge, id_maps, quarantine)
+    expected = [(1, "7,8,1_9"), (2, "3_7,21,9,3_7,20"), (3, "3_7"), (4, ""), (5, None), (6, padded)]
+    assert_rows(repaired.table("letters").select("id", "player_ids"), expected)
+
+
 def test_counters_are_raised_to_their_floor_and_never_lowered(spark, table):
     rule = RaiseCounters("counter", "next", (Floor("a", 10), Floor("b", 10), Floor("c", 10)))
     policy = Policy.from_json(Policy((Entry(("sequence",), rule),)).to_json())
