@@ -21,7 +21,7 @@ from ipaddress import AddressValueError, IPv6Address
 from string import ascii_uppercase, digits
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -50,15 +50,24 @@ def pseudonymise(docs: DataFrame, key: bytes, *, restore: bool = False) -> DataF
 
     With `restore`, the same key turns pseudonyms back into the original values.
     """
-    ship_package(docs.sparkSession)
-    cipher = Feistel(key, inverse=restore)
+    result = _replacement(docs.sparkSession, Feistel(key, inverse=restore))
+    return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
+
+
+def with_pseudonyms(docs: DataFrame, key: bytes, *, restore: bool = False) -> DataFrame:
+    """The rows with all their columns, and with the text that `pseudonymise` gives. Other columns aren't searched."""
+    return docs.withColumn("text", _replacement(docs.sparkSession, Feistel(key, inverse=restore))["text"])
+
+
+def _replacement(spark: SparkSession, cipher: Feistel) -> Column:
+    """An expression for a row's new `text` and its `findings`."""
+    ship_package(spark)
 
     @F.arrow_udf(from_arrow_type(_RESULT))
     def replaced(texts: pa.Array) -> pa.Array:
         return pa.array((replace_personal_data(text.as_py(), cipher) for text in texts), _RESULT, size=len(texts))
 
-    result = replaced(F.make_valid_utf8(F.col("text").cast("string")))
-    return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
+    return replaced(F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def replace_personal_data(text: str | None, cipher: Feistel) -> tuple[str | None, list[tuple[str, int, int]]]:

@@ -89,6 +89,14 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     return text_statistics(docs, "doc_id").select("doc_id", model.probability().alias("score"))
 
 
+def drop_low_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows that score at least the threshold, with all their columns. Nothing is joined or shuffled."""
+    described = text_statistics(docs.select(F.struct("*").alias("row"), "text"), "row")
+    # Without the generator, the filter would compute each statistic again for every rule that bounds it.
+    scored = described.select("row", F.explode(F.array(model.probability())).alias("score"))
+    return scored.where(F.col("score") >= threshold).select("row.*")
+
+
 def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns in `keep`, and statistics of each text that don't depend on its language."""
     texts = docs.select(*keep, whole_text().alias("text"))

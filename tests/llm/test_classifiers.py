@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shardfold.llm import queries
 from shardfold.llm.forest import Split
 from shardfold.llm.gru import AttentiveGru
-from shardfold.llm.quality import fit_lasso, path_rules, score_quality, text_statistics, train_quality
+from shardfold.llm.quality import drop_low_quality, fit_lasso, path_rules, score_quality, text_statistics, train_quality
 from shardfold.llm.toxicity import Training, drop_toxic, fit_toxicity, toxicity_score, train_toxicity
 from shardfold.llm.training import labelled_sample
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows
@@ -157,3 +157,15 @@ def test_quality_of_odd_rows(odd_docs, no_docs, quality_model):
     assert (scores[1], scores[5]) == (scores[2], scores[6])
     assert set(text_statistics(odd_docs.where("text IS NULL")).first()) == {0}
     assert score_quality(no_docs, quality_model).isEmpty()
+
+
+def test_the_quality_filter_keeps_whole_rows_without_a_shuffle(spark, source, odd_docs, no_docs, quality_model):
+    docs = queries.read(spark, source, "documents")
+    good = score_quality(docs, quality_model).where("score >= 0.5")
+    kept = drop_low_quality(docs, quality_model)
+    assert 0 < kept.count() < docs.count()
+    assert bag(kept) == bag(docs.join(good, "doc_id", "left_semi"))
+    assert not re.search("Python|Exchange", final_plan(kept))
+    all_odd = drop_low_quality(odd_docs, quality_model, threshold=0)
+    assert (all_odd.dtypes, bag(all_odd)) == (odd_docs.dtypes, bag(odd_docs))
+    assert drop_low_quality(no_docs, quality_model).isEmpty()

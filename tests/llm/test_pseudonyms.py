@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 
 from shardfold.llm import queries
 from shardfold.llm.feistel import Feistel
-from shardfold.llm.pseudonyms import pseudonymise, replace_personal_data
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows
+from shardfold.llm.pseudonyms import pseudonymise, replace_personal_data, with_pseudonyms
+from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows, with_clashing_columns
 from tests.support import assert_rows, final_plan
 
 KEY = b"made up for the test"
@@ -124,6 +124,17 @@ def test_the_query_hides_all_contact_data_and_changes_nothing_else(spark, source
     assert_rows(pseudonymise(result, queries.TRIAL_KEY.encode(), restore=True).drop("findings"), originals.items())
 
 
+def test_whole_rows_keep_their_other_columns_whatever_their_ids(spark):
+    def table(address: str):
+        rows = [(None, address, "a"), (1, address, "b"), (1, address, "b"), (1, None, "c"), (2, "", None)]
+        return with_clashing_columns(documents(spark, rows, "doc_id bigint, text string, source string"))
+
+    hidden, expected = with_pseudonyms(table("192.0.2.17"), KEY), table(replaced("192.0.2.17"))
+    assert hidden.dtypes == expected.dtypes
+    assert_rows(hidden, expected)
+    assert_rows(with_pseudonyms(hidden, KEY, restore=True), table("192.0.2.17"))
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     assert_rows(pseudonymise(odd_docs, KEY).drop("findings"), ODD_DOCUMENTS)
     assert pseudonymise(no_docs, KEY).isEmpty()
