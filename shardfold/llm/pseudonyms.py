@@ -4,7 +4,7 @@ A value is first validated: by its check digits, its ranges or the calendar. It
 secret key, among the valid values of its format. So equal values stay linked across documents without
 any lookup table or shuffle, different ones stay different, a pseudonym passes the same validation, and
 no character of the text moves. Look-alikes that fail validation are left alone. As in any permutation,
-a value can by chance be its own pseudonym.
+a value can by chance be its own pseudonym. No-break spaces and hyphens are read as plain ones, and stay.
 
 A null text stays null and an empty one empty; both have no findings. A long text is searched whole. Where
 two formats match at the same place, the first in `FORMATS` that validates wins. Every row is handled on
@@ -41,6 +41,8 @@ _SMALL_LETTERS = [
     for first, last in ("az", "àÿ", "āž", "άώ", "аџ")
 ]
 _ALPHABET_OF = {symbol: alphabet for alphabet in (digits, *_SMALL_LETTERS) for symbol in alphabet}
+# The no-break, figure, thin and narrow spaces, and the hyphens and figure dash, that hold a typeset number together.
+_PLAIN_SEPARATOR = dict.fromkeys("\u00a0\u2007\u2009\u202f", " ") | dict.fromkeys("\u2010\u2011\u2012", "-")
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "length": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "findings": pa.list_(_FINDING)})
 
@@ -73,19 +75,23 @@ def _replacement(spark: SparkSession, cipher: Feistel) -> Column:
 def replace_personal_data(text: str | None, cipher: Feistel) -> tuple[str | None, list[tuple[str, int, int]]]:
     if text is None:
         return None, []
+    plain = text
+    for typeset, usual in _PLAIN_SEPARATOR.items():
+        plain = plain.replace(typeset, usual)
     proposals = sorted(
         (match.start(), precedence, form.kind, pseudonym)
-        for start, end in _regions(text)
+        for start, end in _regions(plain)
         for precedence, form in enumerate(FORMATS)
-        for match in form.pattern.finditer(text, start, end)
+        for match in form.pattern.finditer(plain, start, end)
         if (pseudonym := form.permute(match, cipher))
     )
     parts, findings, done = [], [], 0
     for start, _, kind, pseudonym in proposals:
         if start >= done:
-            parts += [text[done:start], pseudonym]
+            parts.append(text[done:start])
             findings.append((kind, start, len(pseudonym)))
             done = start + len(pseudonym)
+            parts += (old if old in _PLAIN_SEPARATOR else new for old, new in zip(text[start:done], pseudonym))
     return "".join([*parts, text[done:]]), findings
 
 
@@ -220,11 +226,12 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
         for field in fields:
             parts += [match.string[done : match.start(field)], spelled(day, field)]
             done = match.end(field)
-        return "".join(parts)
+        return "".join([*parts, match.string[done : match.end()]])
 
     def fits(days: list[int]) -> bool:
-        reads_alike = not is_day_first_with_slashes or date.fromordinal(days[0]).day > 12
-        return reads_alike and [*map(str.isalnum, written(days))] == [*map(str.isalnum, match[0])]
+        day = date.fromordinal(days[0])
+        reads_alike = not is_day_first_with_slashes or day.day > 12
+        return reads_alike and all(len(spelled(day, field)) == len(match[field]) for field in fields)
 
     try:
         day = date(int(match["year"]), names.index(month) + 1 if is_named else int(month), int(match["day"]))
@@ -268,6 +275,7 @@ FORMATS = (
     Format("date", _number(rf"{_DAY}(?P<separator>[-/.]){_MONTH}(?P=separator){_YEAR}"), _date),
     Format("date", _number(rf"{_ORDINAL_DAY}(?: of |[ -]){_NAMED_MONTH},?[ -]{_YEAR}"), _date),
     Format("date", _number(rf"{_NAMED_MONTH} {_ORDINAL_DAY},? {_YEAR}"), _date),
+    Format("date", _number(rf"{_YEAR}年{_MONTH}月{_DAY}[日号]"), _date),
     Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("ip", _number(r"(?i:[23f][\da-f]{3}(?:::?[\da-f]{1,4}){2,7})"), _ipv6_address),
     Format("phone", _number(rf"(?:\+?(?P<country>1)[ .-]?)?{_NORTH_AMERICAN}"), _phone),

@@ -20,12 +20,14 @@ KEY = b"made up for the test"
 VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
+    "4111\u00a01111\u00a01111\u202f1111": "card",
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "078-05-1120": "ssn",
     "+1 (017) 555-0142": "phone",
     "202-555-0142": "phone",
+    "202\u2011555\u20110142": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip",
     "2024-02-29": "date",
@@ -38,6 +40,8 @@ VALUES = {
     "07-MAR-1985": "date",
     "22nd of March 1985": "date",
     "March 3rd, 1985": "date",
+    "7\u00a0March\u00a01985": "date",
+    "1985年3月17日": "date",
     "2001:db8::8a2e:370:7334": "ip",
     "2001:0DB8:0000:0000:0000:0000:0000:0017": "ip",
     "Jo.Doe+83@mail8.example.com": "email",
@@ -94,6 +98,10 @@ def test_a_value_stays_linked_across_layouts():
     assert replaced("4111 1111 1111 1111").replace(" ", "") == replaced("4111111111111111")
     assert re.sub(r"\D", "", replaced("+1 (202) 555-0142")) == "1" + re.sub(r"\D", "", replaced("202-555-0142"))
     assert f"{date.fromisoformat(replaced('2024-02-29')):%d.%m.%Y}" == replaced("29.02.2024")
+    assert f"{date.fromisoformat(replaced('2024-02-29')):%Y年%m月%d日}" == replaced("2024年02月29日")
+    assert replaced("+1\u00a0202\u2011555-0142") == "{}\u00a0{}\u2011{}-{}".format(
+        *re.split("[ -]", replaced("+1 202-555-0142"))
+    )
     assert replaced("JO@EXAMPLE.COM").lower() == replaced("jo@example.com")
     assert replaced("jo@mail.example.com").endswith(replaced("jo@example.com").partition("@")[2])
     assert ip_address(replaced("2001:db8::17")) == ip_address(replaced("2001:0DB8:0:0:0:0:0:0017"))
