@@ -59,9 +59,12 @@ def task_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 
 def spread_files(listing: DataFrame, column: str) -> DataFrame:
-    """Deal a list of files out to many tasks. Spark would size the tasks by the list and not by the files."""
+    """Deal a list of files out to many tasks. Spark would size the tasks by the list and not by the files.
+
+    Ranges of names give every task about as many files, where a hash gives some tasks twice their share.
+    """
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(2 * cores, listing.count() // _FILES_PER_TASK), column)
+    return listing.repartitionByRange(max(2 * cores, listing.count() // _FILES_PER_TASK), column)
 
 
 def open_file(location: str) -> pa.NativeFile:

@@ -13,7 +13,7 @@ from shardfold.llm.simhash import group_near_copies
 from shardfold.llm.token_shards import write_token_shards
 from shardfold.llm.tokens import default_tokenizer
 from shardfold.llm.warc import write_archives
-from shardfold.llm.workers import arrow_uri, task_file
+from shardfold.llm.workers import arrow_uri, spread_files, task_file
 from tests.support import bag
 
 ROWS = 12_000
@@ -55,6 +55,14 @@ def test_the_revisits_of_one_page_are_spread_over_archives(skewed, tmp_path):
     assert max(sizes) < sum(sizes) / 5
 
 
+@pytest.mark.parametrize(("files_per_core", "most"), [(0, 0), (2, 1), (200, 9)])
+def test_files_are_dealt_out_evenly(spark, files_per_core, most):
+    count = files_per_core * spark.sparkContext.defaultParallelism
+    listing = spark.range(count).selectExpr("concat('part-', id) AS file")
+    loads = bag(spread_files(listing, "file").select(F.spark_partition_id()))
+    assert loads.total() == count and max(loads.values(), default=0) <= most
+
+
 def test_a_file_appears_only_when_an_attempt_completes_and_a_later_one_replaces_it(tmp_path):
     with pytest.raises(OSError), task_file(tmp_path.as_uri(), "part") as stream:
         stream.write(b"half")
