@@ -5,6 +5,7 @@ secret key, among the valid values of its format. So equal values stay linked ac
 any lookup table or shuffle, different ones stay different, a pseudonym passes the same validation, and
 no character of the text moves. Look-alikes that fail validation are left alone. As in any permutation,
 a value can by chance be its own pseudonym. No-break spaces and hyphens are read as plain ones, and stay.
+Layouts that any number could have, such as nine bare digits, count only after a label like "SSN:" or "Tel.".
 
 A null text stays null and an empty one empty; both have no findings. A long text is searched whole. Where
 two formats match at the same place, the first in `FORMATS` that validates wins. Every row is handled on
@@ -30,6 +31,9 @@ from shardfold.llm.workers import ship_package
 
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
+# The months as they are abbreviated to three letters and to four.
+_SHORT_MONTHS = {3: [name[:3] for name in _MONTHS], 4: [name.replace("September", "Sept") for name in _MONTHS]}
+_LONGEST_LABEL = 40
 # The values of an IPv4 octet that is written with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # E-mail addresses may hold Latin, Greek and Cyrillic letters. Scripts that are written without spaces are left
@@ -83,7 +87,7 @@ def replace_personal_data(text: str | None, cipher: Feistel) -> tuple[str | None
         for start, end in _regions(plain)
         for precedence, form in enumerate(FORMATS)
         for match in form.pattern.finditer(plain, start, end)
-        if (pseudonym := form.permute(match, cipher))
+        if form.is_announced(match) and (pseudonym := form.permute(match, cipher))
     )
     parts, findings, done = [], [], 0
     for start, _, kind, pseudonym in proposals:
@@ -129,12 +133,23 @@ def _permuted_at(written: str, alphabets: Mapping[int, str], cipher: Feistel, tw
 
 
 def _card(match: re.Match, cipher: Feistel) -> str | None:
-    """The first digit, which names the card scheme, stays."""
+    """The first digit, which names the card scheme, stays.
+
+    So does whether the first sixteen digits are valid alone, which tells a card and its security code from a long card.
+    """
     number = _symbols(match[0])
     if luhn_remainder(number):
         return None
-    stem = number[0] + "".join(cipher.symbols(number[1:-1], [digits] * (len(number) - 2), f"card {number[0]}"))
-    return _laid_out(stem + str(-luhn_remainder(stem + "0") % 10), match[0])
+
+    def completed(middle: Iterable[str]) -> str:
+        stem = number[0] + "".join(middle)
+        return stem + str(-luhn_remainder(stem + "0") % 10)
+
+    def reads_alike(middle: Iterable[str]) -> bool:
+        return bool(luhn_remainder(completed(middle)[:16])) == bool(luhn_remainder(number[:16]))
+
+    permuted = cipher.symbols(number[1:-1], [digits] * (len(number) - 2), f"card {number[0]}", reads_alike)
+    return _laid_out(completed(permuted), match[0])
 
 
 def _iban(match: re.Match, cipher: Feistel) -> str | None:
@@ -166,11 +181,15 @@ def _phone(match: re.Match, cipher: Feistel) -> str | None:
 
 
 def _ip_address(match: re.Match, cipher: Feistel) -> str | None:
-    parts = match[0].split(".")
-    octets, alphabets = [int(part) for part in parts], [_OCTETS[len(part)] for part in parts]
-    if not all(octet in alphabet for octet, alphabet in zip(octets, alphabets)):
-        return None
-    return ".".join(map(str, cipher.symbols(octets, alphabets, "ip")))
+    """The two ends of a range are permuted each on its own."""
+    pseudonyms = []
+    for address in match[0].split("-"):
+        parts = address.split(".")
+        octets, alphabets = [int(part) for part in parts], [_OCTETS[len(part)] for part in parts]
+        if not all(octet in alphabet for octet, alphabet in zip(octets, alphabets)):
+            return None
+        pseudonyms.append(".".join(map(str, cipher.symbols(octets, alphabets, "ip"))))
+    return "-".join(pseudonyms)
 
 
 def _ipv6_address(match: re.Match, cipher: Feistel) -> str | None:
@@ -210,8 +229,8 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
     Other layouts, such as one with a one-digit month, take the first day after it in the permutation that fits.
     """
     month, is_named = match["month"], match["month"].isalpha()
-    names = [name[:3] for name in _MONTHS] if len(month) == 3 else _MONTHS
-    names = [name.upper() for name in names] if month.isupper() else names
+    cased = str.upper if month.isupper() else str.lower if month.islower() else str.title
+    names = [cased(name) for name in _SHORT_MONTHS.get(len(month), _MONTHS)]
     fields = sorted(filter(match.groupdict().get, ("year", "month", "day", "ending")), key=match.start)
     is_day_first_with_slashes = "/" in match[0] and match.start("day") == match.start()
 
@@ -249,6 +268,17 @@ class Format:
     kind: str
     pattern: re.Pattern
     permute: Callable[[re.Match, Feistel], str | None]
+    label: re.Pattern | None = None
+
+    def is_announced(self, match: re.Match) -> bool:
+        """Whether the match follows the format's label, if it needs one."""
+        start = match.start()
+        return self.label is None or bool(self.label.search(match.string, max(0, start - _LONGEST_LABEL), start))
+
+
+def _label(words: str) -> re.Pattern:
+    """One of the words, with what usually stands between it and a value."""
+    return re.compile(rf"(?<![\w.@])(?:{words})\.?(?: number| no\.?)?(?: is)?[ \t\"':：#=]{{0,4}}\Z", re.ASCII | re.I)
 
 
 def _number(pattern: str) -> re.Pattern:
@@ -261,7 +291,12 @@ _HOST = rf"(?P<host>(?:[{_LETTERS}\d-]{{1,63}}+\.){{1,127}}[{_LETTERS}]{{2,24}})
 _NORTH_AMERICAN = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _DAY, _MONTH, _YEAR = r"(?P<day>\d\d?)", r"(?P<month>\d\d?)", r"(?P<year>\d{4})"
 _ORDINAL_DAY = rf"{_DAY}(?P<ending>st|nd|rd|th)?"
-_NAMED_MONTH = r"(?P<month>[ADFJMNOS](?:[a-z]{2,8}|[A-Z]{2,8}))\.?"
+_NAMED_MONTH = r"(?P<month>[ADFJMNOS](?:[a-z]{2,8}|[A-Z]{2,8})|[adfjmnos][a-z]{2,8})\.?"
+_IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
+# The trunk prefix takes the place of a country code. The shapes of dates and social security numbers are excluded.
+_NATIONAL = r"(?!\d{2,3}[-/]\d\d?[-/]\d{4}(?!\d))(?P<country>0)(?:[ /-]?\d){8,11}"
+_SOCIAL_SECURITY_LABEL = _label("ssn|social security")
+_PHONE_LABEL = _label("t[eé]l|(?:t[eé]l[eé])?phone|tel[eé]fono?|mobile?|fax|电话")
 
 # Dates with slashes are read month first, unless their first number can only be a day.
 FORMATS = (
@@ -269,15 +304,18 @@ FORMATS = (
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     Format("iban", _number(r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){3,7}"), _iban),
     Format("card", _number(r"[2-6]\d{3}(?:\d{9,15}|([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5})"), _card),
+    Format("card", _number(r"[2-6]\d{3}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}"), _card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
+    Format("ssn", _number(r"\d{3}( ?)\d\d\1\d{4}"), _social_security, _SOCIAL_SECURITY_LABEL),
     Format("date", _number(rf"{_YEAR}(?P<separator>[-/.]){_MONTH}(?P=separator){_DAY}"), _date),
     Format("date", _number(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
     Format("date", _number(rf"{_DAY}(?P<separator>[-/.]){_MONTH}(?P=separator){_YEAR}"), _date),
     Format("date", _number(rf"{_ORDINAL_DAY}(?: of |[ -]){_NAMED_MONTH},?[ -]{_YEAR}"), _date),
     Format("date", _number(rf"{_NAMED_MONTH} {_ORDINAL_DAY},? {_YEAR}"), _date),
     Format("date", _number(rf"{_YEAR}年{_MONTH}月{_DAY}[日号]"), _date),
-    Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format("ip", _number(rf"{_IPV4}(?:-{_IPV4})?"), _ip_address),
     Format("ip", _number(r"(?i:[23f][\da-f]{3}(?:::?[\da-f]{1,4}){2,7})"), _ipv6_address),
     Format("phone", _number(rf"(?:\+?(?P<country>1)[ .-]?)?{_NORTH_AMERICAN}"), _phone),
     Format("phone", _number(r"\+(?P<country>[1-9]\d{0,2}(?=[ .(-])|[1-9])(?:[ .()-]{0,2}\d){5,14}"), _phone),
+    Format("phone", _number(_NATIONAL), _phone, _PHONE_LABEL),
 )

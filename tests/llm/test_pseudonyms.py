@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import date
 from ipaddress import ip_address
@@ -22,6 +23,7 @@ VALUES = {
     "4111 1111 1111 1111": "card",
     "4111\u00a01111\u00a01111\u202f1111": "card",
     "3782-822463-10005": "card",
+    "6205 5000 0000 0000 004": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "078-05-1120": "ssn",
@@ -30,6 +32,7 @@ VALUES = {
     "202\u2011555\u20110142": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip",
+    "192.0.2.17-192.0.2.99": "ip",
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
@@ -37,6 +40,8 @@ VALUES = {
     "3/7/1985": "date",
     "7 March 1985": "date",
     "Sep. 17, 1985": "date",
+    "Sept. 17, 1985": "date",
+    "17 march 1985": "date",
     "07-MAR-1985": "date",
     "22nd of March 1985": "date",
     "March 3rd, 1985": "date",
@@ -88,6 +93,33 @@ def test_a_phone_number_does_not_swallow_the_next_value():
     assert replaced(" ".join(values)) == " ".join(map(replaced, values))
 
 
+@pytest.mark.parametrize(
+    ("label", "value", "unambiguous"),
+    [
+        ("SSN: ", "078 05 1120", "078-05-1120"),
+        ("my social security number is ", "078051120", "078-05-1120"),
+        ('{"phone": "', "020 7946 0958", "+44 20 7946 0958"),
+        ("Tél. : ", "01 99 00 12 34", "+33 1 99 00 12 34"),
+        ("Telefon ", "030/23125123", "+49 30 23125123"),
+        ("联系电话：", "010-55550142", "+86 10 55550142"),
+    ],
+)
+def test_an_ambiguous_layout_counts_only_after_its_label(label, value, unambiguous):
+    hidden = replaced(label + value)
+    assert hidden != label + value
+    assert re.sub(r"\D", "", hidden)[-9:] == re.sub(r"\D", "", replaced(unambiguous))[-9:]
+    assert replace_personal_data(hidden, Feistel(KEY, inverse=True))[0] == label + value
+    assert replaced(f"hotel {value}") == f"hotel {value}"
+
+
+@pytest.mark.parametrize("layout", ["4### #### #### #### ###", "Tel. 0#-##-#### #", "Tel. 0##-##-####", "1# Sept 19##"])
+def test_digits_that_two_formats_could_claim_are_restored(layout):
+    draw = random.Random(0)
+    for _ in range(500):
+        text = re.sub("#", lambda _: draw.choice("0012345678"), layout)
+        assert replace_personal_data(replaced(text), Feistel(KEY, inverse=True))[0] == text
+
+
 def test_look_alikes_are_left_alone():
     text = "4111111111111112 GB83WEST12345698765432 000-05-1120 2023-02-29 192.0.2.256 1.2.3.4.5"
     text += " v2.0 +12 a@b 1234567890 2024:01:31 2001::db8::1 rows[2000::2], 30-FEB-1985, 2th March 1985"
