@@ -49,7 +49,17 @@ def elect_keepers(members: DataFrame, group: Sequence[str], prefer_least: Sequen
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows that `elect_keepers` kept, with all their columns. Of rows equal in id and text, any one stays."""
+    """The rows that `elect_keepers` kept, with all their columns. Of rows equal in id and text, any one stays.
+
+    `verdicts` has a row for every document. The texts meet only the keys of the rows that go, so they aren't
+    shuffled if Spark measures those to be few. They are aggregated only if some row is repeated, which also
+    leaves the join without a hot key.
+    """
+    tallies = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("stays"), (F.count("*") > 1).alias("repeats"))
+    affected = materialize(tallies.where("repeats OR NOT stays"), "affected")
     key = spare_name("row_key", docs)
-    keepers = verdicts.where("kept").select(F.col("row_key").alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    keyed = docs.withColumn(key, row_key())
+    if not affected.where("repeats").isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    leaving = affected.where("NOT stays").select(F.col("row_key").alias(key))
+    return keyed.join(leaving, key, "left_anti").drop(key)

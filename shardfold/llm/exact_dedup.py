@@ -131,11 +131,13 @@ def admit_batch(docs: DataFrame, location: str, earlier: Sequence[str]) -> DataF
     These are one row, with all its columns, for each text that none of the `earlier` snapshots has.
     """
     incoming, members = write_snapshot(docs, location), _members(docs, batch=0)
-    keepers = elect_keepers(members, ["text_sha256"], [-F.col("characters")]).where("kept")
+    verdicts = elect_keepers(members, ["text_sha256"], [-F.col("characters")])
     if earlier:
-        seen = union_all(known_texts(incoming, open_snapshot(docs.sparkSession, folder)) for folder in earlier)
-        keepers = keepers.join(seen, "text_sha256", "left_anti")
-    return kept_rows(docs, keepers)
+        known = union_all(known_texts(incoming, open_snapshot(docs.sparkSession, folder)) for folder in earlier)
+        seen = materialize(known.distinct().withColumn("seen", F.lit(True)), "seen")
+        verdicts = attach(verdicts, Lookup(seen, {"text_sha256": "text_sha256"}))
+        verdicts = verdicts.withColumn("kept", F.col("kept") & F.isnull("seen"))
+    return kept_rows(docs, verdicts)
 
 
 def in_order_of_arrival(docs: DataFrame) -> list[DataFrame]:

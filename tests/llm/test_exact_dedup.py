@@ -43,6 +43,17 @@ def test_batches_admitted_one_by_one_yield_each_text_once(spark, tmp_path):
         assert_rows(admitted.select("doc_id"), new)
 
 
+def test_dropping_a_few_copies_neither_shuffles_nor_aggregates_the_texts(spark, large_spark):
+    def kept(session):
+        return drop_exact_copies(session.range(300).selectExpr("id AS doc_id", "string(id % 290) AS text"))
+
+    beside_few, beside_many = kept(spark), kept(large_spark)
+    for rows in (beside_few, beside_many):
+        assert_rows(rows, [(doc_id, str(doc_id)) for doc_id in range(290)])
+        assert "Aggregate" not in final_plan(rows)
+    assert "Exchange hashpartitioning" not in final_plan(beside_few)
+
+
 def test_bytes_decide_when_digests_collide(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda body: F.length(body).cast("bigint"))
     earlier = write_snapshot(documents(spark, [(1, "aa"), (2, "bb")]), str(tmp_path / "earlier"))
