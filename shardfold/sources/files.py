@@ -67,12 +67,16 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    return read_file(spark, location).decode("utf-8")
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
     system, path = _locate(spark, location)
     if not system.exists(path):
         raise FileNotFoundError(location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
