@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardfold.llm.workers import ship_package
 from shardfold.sources.workspace import materialize
 
+# The most links that one task resolves, at 16 bytes each.
+LINKS_PER_TASK = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, *, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links between the integers `a` and `b`: each linked `node` and a `root` that names its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins the
     neighbour with the least hash, which shrinks the graph by a constant factor, so even a long chain
     needs few passes. Every pass is written to the shared folder. Both sides of each join are then plain
     tables, which lets adaptive execution split the rows of a hub or of a giant component.
+
+    A pass takes several shuffles however few links are left. So once the graph has shrunk to `links_per_task`
+    links, one task resolves those.
     """
+    ship_package(links.sparkSession)
     passes: list[DataFrame] = []
-    while not (links := _simplified(links)).isEmpty():
+    while (links := _simplified(links)).count() > links_per_task:
         leaders = materialize(_leaders(links, seed=len(passes)), "leaders")
         passes.append(leaders)
         links = _replaced(_replaced(links, "a", leaders), "b", leaders)
-    roots = passes.pop() if passes else links.toDF("node", "root")
+    roots = materialize(links.coalesce(1).mapInArrow(_resolve, links.toDF("node", "root").schema), "roots")
     for leaders in reversed(passes):
         roots = _replaced(leaders, "root", roots)
     return materialize(roots, "components") if passes else roots
@@ -44,6 +55,14 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             roots[:] = above
 
 
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]:
+        nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
+        roots = np.arange(len(nodes))
+        unite(roots, *numbers.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.where("a != b").distinct(), "links")

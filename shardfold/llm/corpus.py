@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfold.operators.lookup import Lookup, attach
-from shardfold.runtime import spare_name
+from shardfold.runtime import has_small_inputs, spare_name
 from shardfold.sources.workspace import materialize
 
+# The most 64-bit words in a broadcast filter of ids. A fuller filter only sends more rows to the exact join.
+FILTER_WORDS = 2**19
+
+_IDS_PER_WORD = 4
+
 
 def whole_text(column: str = "text") -> Column:
     """The text with null as empty, and with U+FFFD for bytes that are not UTF-8."""
@@ -51,15 +56,38 @@ def elect_keepers(members: DataFrame, group: Sequence[str], prefer_least: Sequen
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows that `elect_keepers` kept, with all their columns. Of rows equal in id and text, any one stays.
 
-    `verdicts` has a row for every document. The texts meet only the keys of the rows that go, so they aren't
-    shuffled if Spark measures those to be few. They are aggregated only if some row is repeated, which also
-    leaves the join without a hot key.
+    `verdicts` has a row for every document. If few rows go and none is repeated, their keys are broadcast.
+    Otherwise a filter of bounded size picks out the rows that may be affected, and only their texts are shuffled.
+    Those are aggregated only if some row is repeated, which also leaves the join without a hot key.
     """
-    tallies = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("stays"), (F.count("*") > 1).alias("repeats"))
+    tallies = verdicts.groupBy("doc_id", "row_key").agg(
+        F.bool_or("kept").alias("stays"), (F.count("*") > 1).alias("repeats")
+    )
     affected = materialize(tallies.where("repeats OR NOT stays"), "affected")
+    count, repeated = affected.agg(F.count("*"), F.bool_or("repeats")).first()
     key = spare_name("row_key", docs)
-    keyed = docs.withColumn(key, row_key())
-    if not affected.where("repeats").isEmpty():
-        keyed = keyed.dropDuplicates([key])
     leaving = affected.where("NOT stays").select(F.col("row_key").alias(key))
-    return keyed.join(leaving, key, "left_anti").drop(key)
+
+    def staying(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn(key, row_key())
+        return (keyed.dropDuplicates([key]) if repeated else keyed).join(leaving, key, "left_anti").drop(key)
+
+    if has_small_inputs(affected) and not repeated:
+        return staying(docs)
+    suspects, untouched = _split_by_ids(docs, affected, min(FILTER_WORDS, count // _IDS_PER_WORD + 1))
+    return untouched.union(staying(suspects))
+
+
+def _split_by_ids(docs: DataFrame, listed: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` may be among the listed ones, and those whose id is not, without a shuffle of either.
+
+    This is a blocked Bloom filter: the low 24 bits of an id's hash choose four bits in the word that the rest choose.
+    """
+    digest = "xxhash64(CAST(doc_id AS bigint))"
+    own_word = F.expr(f"shiftrightunsigned({digest}, 24) % {words}")
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in range(0, 24, 6)))
+    word, bits = spare_name("word", docs), spare_name("bits", docs)
+    bloom = listed.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    probed = docs.join(F.broadcast(bloom), own_word == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)

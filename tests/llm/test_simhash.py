@@ -20,7 +20,7 @@ from shardfold.llm.simhash import (
     segment_counts,
 )
 from tests.llm.corpora import ODD_DOCUMENTS, documents, stored_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, stages_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -119,6 +119,22 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert set(map(frozenset, found.values())) == components(links)
 
 
+@pytest.mark.parametrize("links_per_task", [0, 60])
+def test_a_graph_too_large_for_one_task_is_contracted_to_the_same_components(large_spark, links_per_task):
+    links = [*pairwise(range(200)), *((-1, leaf) for leaf in range(1000, 1100)), (-(2**63), 2**63 - 1)]
+    stored = documents(large_spark, links, "a bigint, b bigint")
+    found = connected_components(stored, links_per_task=links_per_task).collect()
+    assert (len(found), len({root for _, root in found})) == (303, 3)
+    assert components(found) == components(links)
+
+
+def test_the_last_few_links_take_no_further_passes(spark):
+    with stages_of(spark) as stages:
+        found = connected_components(documents(spark, pairwise(range(400)), "a bigint, b bigint")).collect()
+    assert (len(found), len({root for _, root in found})) == (400, 1)
+    assert 0 < len(stages) < 10
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -1,11 +1,13 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and seeing how Spark computed them."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -34,3 +36,23 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query, and return the physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def stages_of(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's record of each stage that it ran."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    ran = (stage for stage in ids if tracker.getStageInfo(stage).isDefined())
+    stages += (stage for stage in map(context.statusStore().lastStageAttempt, ran) if stage.numCompleteTasks())
+
+
+def shuffled_rows(stages: Iterable) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
