@@ -87,7 +87,7 @@ def _split_by_ids(docs: DataFrame, listed: DataFrame, words: int) -> tuple[DataF
     own_word = F.expr(f"shiftrightunsigned({digest}, 24) % {words}")
     own_bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in range(0, 24, 6)))
     word, bits = spare_name("word", docs), spare_name("bits", docs)
-    bloom = listed.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    bloom = materialize(listed.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits)), "filter")
     probed = docs.join(F.broadcast(bloom), own_word == F.col(word), "left")
     passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
     return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)

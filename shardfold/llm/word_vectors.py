@@ -88,6 +88,11 @@ class WordVectors:
         tables = (np.zeros((rows, size), np.float32) for rows in (len(vocabulary) + 1, 2**_GRAM_BITS))
         return cls(vocabulary, *tables)
 
+    def __reduce__(self) -> tuple:
+        """Most gram vectors are never trained. Leaving those out saves megabytes in each result and broadcast."""
+        trained = self.of_grams.any(axis=1)
+        return _from_trained, (self.vocabulary, self.of_words, np.packbits(trained), self.of_grams[trained])
+
     def word_rows(self, hashes: np.ndarray) -> np.ndarray:
         return pc.index_in(hashes, value_set=pa.array(self.vocabulary)).fill_null(len(self.vocabulary)).to_numpy()
 
@@ -99,6 +104,13 @@ class WordVectors:
         return np.insert(np.hstack([self.of_words.take(word_rows, axis=0), spelled]), PADDING, 0, axis=0)
 
 
+def _from_trained(vocabulary: np.ndarray, of_words: np.ndarray, marks: np.ndarray, trained: np.ndarray) -> WordVectors:
+    """`marks` has a bit for each gram bucket, which is set if `trained` holds its vector."""
+    of_grams = np.zeros((2**_GRAM_BITS, trained.shape[1]), trained.dtype)
+    of_grams[np.unpackbits(marks).view(bool)] = trained
+    return WordVectors(vocabulary, of_words, of_grams)
+
+
 def association(counts: np.ndarray) -> np.ndarray:
     """How surely each column's counts differ between the two rows: Dunning's log-likelihood ratio."""
     expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
