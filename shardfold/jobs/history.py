restore_to_point_in_time: read the dumps and the change log less often

Symptom: Restoring 0.12 GB of dumps read 43.3 million rows, about six times what the dumps and the log hold.
Evidence: Every dump was scanned three times, the whole stored log 61 times, and the check of the changes' order ran as separate stages for each of the twelve tables.
Fix: Store the log by table so each table reads only its own changes, count a dump in the scan that finds its changed rows, and check the order for all tables in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1251 -> 1176 s, shuffle 6.05 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4895 -> 4406 s, shuffle 48.90 -> 50.16 GB, spill 0.40 -> 0.40 GB, read 27.01 -> 18.56 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1335 -> 1208 s, shuffle 5.73 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.16 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,12 +12,12 @@ from shardfold.game import PAIR_MERGE
 from shardfold.merge import SHARD, TABLE
 from shardfold.operators.chains import chain_ends
 from shardfold.operators.combine import sum_together
-from shardfold.operators.replay import failing_changes, replayed
-from shardfold.runtime import union_all
+from shardfold.operators.replay import failing_changes, replayed, take_stock
+from shardfold.runtime import spare_name
 from shardfold.sources.change_log import SEQ, changes_of
 from shardfold.sources.database import FolderDatabase
 from shardfold.sources.shards import CHANGE_LOG, Fleet, open_fleet
-from shardfold.sources.workspace import materialize
+from shardfold.sources.workspace import materialize_by
 
 
 def restore_to_point_in_time(
@@ -37,24 +37,30 @@ def restore_to_point_in_time(
     fleet = open_fleet(spark, source)
     changes = spark.read.parquet(log) if log else FolderDatabase(spark, source).read(CHANGE_LOG)
     too_late = _first_seq(changes.where(F.col("committed_at") > wall_clock(until)))
-    in_time = materialize(changes.where(_precedes(too_late)).dropDuplicates([SHARD, SEQ]), "changes")
+    in_time, place = changes.where(_precedes(too_late)).dropDuplicates([SHARD, SEQ]), spare_name("place", changes)
+    in_time = materialize_by(in_time.withColumn(place, _place(F.col(TABLE), fleet)), place, "changes")
     if fleet.packed is None and (stray := in_time.where(~F.col(TABLE).isin(*fleet.tables)).first()):
         raise FileNotFoundError(f"the log changes the table {stray[TABLE]}, whose columns no dump has")
-    failing = (failing_changes(rows, changes_of(in_time, fleet, name)) for name, rows in fleet.stored.items())
-    broken = _first_seq(union_all(failing))
+    logs = [changes_of(in_time.where(F.col(place) == _place(F.lit(name), fleet)), fleet, name) for name in fleet.stored]
+    stock = take_stock(fleet.labelled(), logs)
+    broken = _first_seq(failing_changes(stock, logs))
     applied = in_time.where(_precedes(broken))
     restored = FolderDatabase.at_or_fresh(spark, target, "restored").write_all(
-        {name: replayed(rows, changes_of(applied, fleet, name)) for name, rows in fleet.stored.items()}
+        {name: replayed(rows, own.where(_precedes(broken))) for (name, rows), own in zip(fleet.stored.items(), logs)}
     )
 
-    def ones(tables: Fleet, measure: str) -> list[DataFrame]:
-        return [rows.select(SHARD, TABLE, F.lit(1).alias(measure)) for rows in tables.labelled()]
-
     removes, adds = F.isnotnull("before_row"), F.isnotnull("after_row")
     kinds = {"inserts": adds & ~removes, "updates": adds & removes, "deletes": removes & ~adds}
     counted = applied.select(SHARD, TABLE, *(is_kind.cast("int").alias(kind) for kind, is_kind in kinds.items()))
-    entries = *ones(fleet, "dump_rows"), counted, *ones(Fleet.of(restored), "restored_rows")
-    return sum_together([SHARD, TABLE], *entries).withColumn("broken_seq", broken)
+    dumped = stock.select(SHARD, TABLE, F.col("copies").alias("dump_rows"))
+    written = (rows.select(SHARD, TABLE, F.lit(1).alias("restored_rows")) for rows in Fleet.of(restored).labelled())
+    return sum_together([SHARD, TABLE], dumped, counted, *written).withColumn("broken_seq", broken)
+
+
+def _place(table: Column, fleet: Fleet) -> Column:
+    """The number of the stored table that holds a table's rows; 0 is the packed one."""
+    names = F.array(*map(F.lit, fleet.tables)).cast("array<string>")
+    return F.coalesce(F.array_position(names, table), F.lit(0))
 
 
 def _first_seq(changes: DataFrame) -> Column:

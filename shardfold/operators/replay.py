@@ -6,33 +6,48 @@ one copy of `before` from its table and adds `after`. Rows match on all columns,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardfold.merge import SHARD
+from shardfold.merge import SHARD, TABLE
 from shardfold.operators.changes import AFTER, BEFORE
 from shardfold.operators.combine import subtract_rows, sum_together
+from shardfold.runtime import quoted, spare_name, union_all
+from shardfold.sources.workspace import materialize
 
 # One row may be changed any number of times, so its history is summed in stretches of this many commits.
 _STRETCH = 2**16
 _BEFORE_ALL = -(2**63)
 
 
-def failing_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The `shard` and `seq` of the changes that find no copy of `before` left, if all earlier ones are applied."""
-    moves = changes.select(SHARD, "seq", F.stack(F.lit(2), F.col(BEFORE), F.lit(-1), F.col(AFTER), F.lit(1)))
-    moves = moves.toDF(SHARD, "seq", "row", "copies").where(F.isnotnull("row"))
+def take_stock(tables: Sequence[DataFrame], logs: Sequence[DataFrame]) -> DataFrame:
+    """The number of `copies` by `shard`, `table_name` and `row`, from one scan of each table. Each has its own log.
+
+    Only the rows that some change may remove are told apart. All others are counted under a null `row`.
+    """
+    return materialize(_side_by_side([_stock(*pair) for pair in zip(tables, logs, strict=True)]), "stock")
+
+
+def failing_changes(stock: DataFrame, logs: Sequence[DataFrame]) -> DataFrame:
+    """The `shard` and `seq` of the changes that find no copy of `before` left, if all earlier ones are applied.
+
+    `stock` is what `take_stock` found for the same `logs`. All tables are checked in one pass.
+    """
+    moves = materialize(_side_by_side([_moves(changes) for changes in logs]), "moves")
     moves = moves.withColumn("stretch", F.expr(f"seq div {_STRETCH}"))
 
-    # Only the stored rows that some change may remove are shuffled.
-    removed = changes.select(F.xxhash64(BEFORE).alias("digest")).distinct()
-    stored = rows.select(F.struct("*").alias("row")).join(removed, F.xxhash64("row") == F.col("digest"), "left_semi")
-    initial = stored.withColumns({"stretch": F.lit(_BEFORE_ALL), "copies": F.lit(1)})
-    totals = sum_together(["row", "stretch"], initial, moves.drop(SHARD, "seq"))
-    earlier = F.sum("copies").over(Window.partitionBy("row").orderBy("stretch")) - F.col("copies")
+    initial = stock.where(F.isnotnull("row")).select("row", F.lit(_BEFORE_ALL).alias("stretch"), "copies")
+    logged = moves.select("row", "stretch", "copies", (F.col("copies") < 0).cast("int").alias("removals"))
+    totals = sum_together(["row", "stretch"], initial, logged)
+    # With a number as their first key, the sorts seldom have to compare whole rows.
+    history = Window.partitionBy(F.xxhash64("row"), "row").orderBy("stretch")
+    totals = totals.withColumn("earlier", F.sum("copies").over(history) - F.col("copies"))
 
-    opened = moves.join(totals.select("row", "stretch", earlier.alias("earlier")), ["row", "stretch"])
-    left = F.col("earlier") + F.sum("copies").over(Window.partitionBy("row", "stretch").orderBy("seq", "copies"))
+    # A stretch that begins with a copy for each of its removals can't fail, whatever their order.
+    opened = moves.join(totals.where("earlier < removals").select("stretch", "row", "earlier"), ["stretch", "row"])
+    left = F.col("earlier") + F.sum("copies").over(Window.partitionBy("stretch", "row").orderBy("seq", "copies"))
     return opened.withColumn("left", left).where("left < 0 AND copies < 0").select(SHARD, "seq")
 
 
@@ -40,3 +55,24 @@ def replayed(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The table after changes of which none fails. Their order then makes no difference."""
     removed, added = (changes.where(F.isnotnull(image)).select(f"{image}.*") for image in (BEFORE, AFTER))
     return subtract_rows(rows.unionByName(added), removed)
+
+
+def _stock(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    row, digest = F.struct(*map(quoted, changes.schema[BEFORE].dataType.names)), spare_name("digest", rows)
+    removed = changes.select(F.xxhash64(BEFORE).alias(digest)).distinct()
+    matched = rows.join(removed, F.xxhash64(row) == F.col(digest), "left")
+    entries = matched.select(SHARD, TABLE, F.when(F.isnotnull(digest), row).alias("row"))
+    return entries.groupBy(SHARD, TABLE, "row").agg(F.count("*").alias("copies"))
+
+
+def _moves(changes: DataFrame) -> DataFrame:
+    moves = changes.select(SHARD, "seq", F.stack(F.lit(2), F.col(BEFORE), F.lit(-1), F.col(AFTER), F.lit(1)))
+    return moves.toDF(SHARD, "seq", "row", "copies").where(F.isnotnull("row"))
+
+
+def _side_by_side(tables: Sequence[DataFrame]) -> DataFrame:
+    """Union tables whose `row` differs in type. A row that isn't null gets a field per table, null but for its own."""
+    fields = [f"table{number}" for number in range(len(tables))]
+    parts = (rows.withColumns({own: F.col("row"), "known": F.isnotnull("row")}) for own, rows in zip(fields, tables))
+    stacked = union_all((rows.drop("row") for rows in parts), fill_missing=True)
+    return stacked.withColumn("row", F.when(F.col("known"), F.struct(*fields))).drop("known", *fields)
