exact_copy_groups: screen the newest batch before shuffling its texts

Symptom: Grouping 0.51 GB of documents shuffled 589 MB, more than the input.
Evidence: 243 MB of that were the newest batch's texts going into buckets, although no later batch is compared with them and only about 6% pass the earlier snapshot's filters.
Fix: Screen the newest batch's digests first and bucket only the texts that pass, picked out with the existing Bloom filter of capped size. Earlier snapshots, the byte comparison and admit_batch keep all their texts.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 333 -> 322 s, shuffle 0.70 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 1314 -> 1219 s, shuffle 7.06 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 15.81 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 151 -> 117 MB; with hot keys, at 0.6 GB of input CPU 260 -> 288 s, shuffle 0.20 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.58 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 84 -> 76 MB.

@@ -16,10 +16,10 @@ from shardfold.operators.lookup import Lookup, attach
 from shardfold.runtime import has_small_inputs, spare_name
 from shardfold.sources.workspace import materialize
 
-# The most 64-bit words in a broadcast filter of ids. A fuller filter only sends more rows to the exact join.
+# The most 64-bit words in a broadcast filter of keys. A fuller filter only sends more rows to the exact join.
 FILTER_WORDS = 2**19
 
-_IDS_PER_WORD = 4
+_KEYS_PER_WORD = 4
 
 
 def whole_text(column: str = "text") -> Column:
@@ -74,16 +74,21 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     if has_small_inputs(affected) and not repeated:
         return staying(docs)
-    suspects, untouched = _split_by_ids(docs, affected, min(FILTER_WORDS, count // _IDS_PER_WORD + 1))
+    suspects, untouched = _split_by_ids(docs, affected, count)
     return untouched.union(staying(suspects))
 
 
-def _split_by_ids(docs: DataFrame, listed: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `doc_id` may be among the listed ones, and those whose id is not, without a shuffle of either.
+def _split_by_ids(docs: DataFrame, listed: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    return split_by_digest(docs, listed, count, "xxhash64(CAST(doc_id AS bigint))")
 
-    This is a blocked Bloom filter: the low 24 bits of an id's hash choose four bits in the word that the rest choose.
+
+def split_by_digest(docs: DataFrame, listed: DataFrame, count: int, digest: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose digest may be among the `count` listed ones, and all others, without a shuffle of either.
+
+    `digest` is SQL for a 64-bit hash of a row of either table. This is a blocked Bloom filter: the low 24 bits
+    of a digest choose four bits in the word that the rest choose.
     """
-    digest = "xxhash64(CAST(doc_id AS bigint))"
+    words = min(FILTER_WORDS, count // _KEYS_PER_WORD + 1)
     own_word = F.expr(f"shiftrightunsigned({digest}, 24) % {words}")
     own_bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in range(0, 24, 6)))
     word, bits = spare_name("word", docs), spare_name("bits", docs)

@@ -4,7 +4,8 @@ Each batch becomes an immutable snapshot: its distinct texts in buckets by diges
 filters over those digests. Copies within a batch are grouped while its snapshot is written. To find
 copies of earlier texts, the batch's digests are screened by each earlier snapshot's filters, and only
 the positives are joined to that snapshot's buckets, where the bytes decide. A text is shuffled once,
-when it arrives, and never again.
+when it arrives, and never again. When all batches are grouped at once, none is compared with the newest.
+So that one is screened first, and only the texts that pass are shuffled into its snapshot.
 
 Texts are equal if they are identical without their ASCII white space. So null, empty and blank texts
 form one group. Length sets no limit, and an empty table gives an empty result. Null ids, repeated rows
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardfold.llm.corpus import elect_keepers, ids_and_texts, kept_rows, row_key
+from shardfold.llm.corpus import elect_keepers, ids_and_texts, kept_rows, row_key, split_by_digest
 from shardfold.llm.fuse_filter import FuseFilter
 from shardfold.llm.workers import ship_package
 from shardfold.operators.lookup import Lookup, attach
@@ -84,9 +85,13 @@ def screen(incoming: Snapshot, earlier: Snapshot) -> DataFrame:
     Filters meet their digests in a shuffle, since together they grow with the corpus. If a filter has
     more digests to screen than one task should hold, each of several tasks gets a copy of it.
     """
-    ship_package(incoming.buckets.sparkSession)
-    lots = earlier.parts * max(1, math.ceil(incoming.texts / (earlier.parts * DIGESTS_PER_TASK)))
-    digests = incoming.buckets.select(F.pmod("digest", F.lit(lots)).alias("lot"), "digest")
+    return _screen_digests(incoming.buckets, incoming.texts, earlier)
+
+
+def _screen_digests(rows: DataFrame, count: int, earlier: Snapshot) -> DataFrame:
+    ship_package(rows.sparkSession)
+    lots = earlier.parts * max(1, math.ceil(count / (earlier.parts * DIGESTS_PER_TASK)))
+    digests = rows.select(F.pmod("digest", F.lit(lots)).alias("lot"), "digest")
     lots_of_part = F.sequence("part", F.lit(lots - 1), F.lit(earlier.parts))
     filters = earlier.filters.select(F.explode(lots_of_part).alias("lot"), "filter")
     return digests.groupBy("lot").cogroup(filters.groupBy("lot")).applyInArrow(_positives, "digest bigint")
@@ -107,9 +112,13 @@ def group_exact_copies(batches: Sequence[DataFrame]) -> DataFrame:
 
     Of equal texts, the one with the most characters stays, as it has kept its layout; then the smallest id.
     """
-    spark = batches[0].sparkSession
-    snapshots = together(spark, *(partial(write_snapshot, docs, fresh_folder(spark, "snapshot")) for docs in batches))
-    members = materialize(union_all(_members(docs, number) for number, docs in enumerate(batches)), "digests")
+    spark, (*older, newest) = batches[0].sparkSession, batches
+    snapshots = together(spark, *(partial(write_snapshot, docs, fresh_folder(spark, "snapshot")) for docs in older))
+    digests = materialize(union_all(_members(docs, number) for number, docs in enumerate(batches)), "digests")
+    if older:
+        suspects = _possible_copies(newest, digests.where(F.col("batch") == len(older)), snapshots)
+        snapshots.append(write_snapshot(suspects, fresh_folder(spark, "snapshot")))
+    members = digests.drop("digest")
     sightings = [
         known_texts(incoming, earlier).withColumns({"batch": F.lit(number), "origin": F.lit(origin)})
         for number, incoming in enumerate(snapshots)
@@ -130,7 +139,7 @@ def admit_batch(docs: DataFrame, location: str, earlier: Sequence[str]) -> DataF
 
     These are one row, with all its columns, for each text that none of the `earlier` snapshots has.
     """
-    incoming, members = write_snapshot(docs, location), _members(docs, batch=0)
+    incoming, members = write_snapshot(docs, location), _members(docs, batch=0).drop("digest")
     verdicts = elect_keepers(members, ["text_sha256"], [-F.col("characters")])
     if earlier:
         known = union_all(known_texts(incoming, open_snapshot(docs.sparkSession, folder)) for folder in earlier)
@@ -153,6 +162,15 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return kept_rows(docs, group_exact_copies(in_order_of_arrival(docs)))
 
 
+def _possible_copies(docs: DataFrame, members: DataFrame, earlier: Sequence[Snapshot]) -> DataFrame:
+    """The documents whose digest passes an earlier snapshot's filters, and a few others. No text is shuffled."""
+    digests, count = members.select("digest").distinct(), members.count()
+    passed = materialize(union_all(_screen_digests(digests, count, snapshot) for snapshot in earlier), "positives")
+    digested = ids_and_texts(docs).withColumn("body", _body()).select("doc_id", "text", _digest("body").alias("digest"))
+    suspects, _ = split_by_digest(digested, passed, passed.count(), "digest")
+    return suspects
+
+
 def _body() -> Column:
     # Spaces are frequent enough to be worth removing without a regular expression.
     return F.regexp_replace(F.replace("text", F.lit(" ")), r"[\x09-\x0D]+", "")
@@ -163,11 +181,13 @@ def _digest(body: str) -> Column:
 
 
 def _members(docs: DataFrame, batch: int) -> DataFrame:
-    return ids_and_texts(docs).select(
+    bodies = ids_and_texts(docs).withColumn("body", _body())
+    return bodies.select(
         "doc_id",
         row_key().alias("row_key"),
         F.length("text").alias("characters"),
-        F.sha2(_body(), 256).alias("text_sha256"),
+        _digest("body").alias("digest"),
+        F.sha2("body", 256).alias("text_sha256"),
         F.lit(batch).alias("batch"),
     )
 

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shardfold.llm import exact_dedup, queries
+from shardfold.llm import corpus, exact_dedup, queries
 from shardfold.llm.exact_dedup import drop_exact_copies, group_exact_copies, known_texts, open_snapshot, write_snapshot
 from shardfold.llm.fuse_filter import FuseFilter
 from tests.llm.corpora import documents, sql_result
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, stages_of
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 50, 11_500, 300_000])
@@ -35,6 +35,34 @@ def test_the_longest_copy_stays_in_whichever_batch_it_comes(large_spark, batches
     assert_rows(groups.select("doc_id", "keep_id", "group_size"), expected)
 
 
+def test_new_texts_of_the_newest_batch_are_not_shuffled(large_spark):
+    # Made-up texts of 4096 characters that don't compress.
+    text = "array_join(transform(sequence(1, 32), n -> sha2(concat(id % 1000, ':', n), 512)), '') AS text"
+    batches = [large_spark.range(*ids).selectExpr("id AS doc_id", text) for ids in [(0, 20), (20, 1010)]]
+    with stages_of(large_spark) as stages:
+        assert_rows(group_exact_copies(batches).where("NOT kept").select("keep_id"), range(10))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1000 * 4096 / 4
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_odd_rows_are_grouped_across_batches_however_many_pass_the_screen(large_spark, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(exact_dedup, "_digest", lambda body: F.length(body).cast("bigint"))
+        monkeypatch.setattr(corpus, "FILTER_WORDS", 1)
+    older = [(1, None), (2, "a"), (2, "a"), (None, "b ")]
+    newest = [(3, " "), (None, ""), (2, "a"), (2, "b"), (4, "c"), (4, "c"), (5, "d")]
+    groups = group_exact_copies([documents(large_spark, rows) for rows in (older, [], newest)])
+    kept = [(3, 3, 3), (2, 2, 3), (None, None, 2), (4, 4, 2), (5, 5, 1)]
+    dropped = [(1, 3, 3), (None, 3, 3), (2, 2, 3), (2, 2, 3), (2, None, 2), (4, 4, 2)]
+    expected = [*((*row, True) for row in kept), *((*row, False) for row in dropped)]
+    assert_rows(groups.select("doc_id", "keep_id", "group_size", "kept"), expected)
+
+
+def test_the_newest_batch_may_be_empty(large_spark):
+    groups = group_exact_copies([documents(large_spark, rows) for rows in ([(1, "a"), (2, "a")], [])])
+    assert_rows(groups.select("doc_id", "keep_id"), [(1, 1), (2, 1)])
+
+
 def test_batches_admitted_one_by_one_yield_each_text_once(spark, tmp_path):
     batches = [[(1, "a"), (2, "a "), (3, "b")], [(4, " b"), (5, "c"), (6, None)], [(7, "a"), (8, ""), (9, "d")]]
     folders = [str(tmp_path / str(number)) for number in range(3)]
