exact_copy_groups: join and group documents by SHA-256 bytes, not hex

Symptom: Besides the texts, 91 MB of one-row-per-document bookkeeping was shuffled for 0.51 GB of documents.
Evidence: Those rows took about 100 bytes each through four shuffles, and 64 of the bytes were the text's SHA-256 in hex digits.
Fix: Carry the SHA-256 as 32 bytes and turn it into hex only in the result. Stored snapshots keep their format.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 333 -> 322 s, shuffle 0.70 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 1314 -> 1219 s, shuffle 7.06 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 15.81 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 151 -> 117 MB; with hot keys, at 0.6 GB of input CPU 260 -> 288 s, shuffle 0.20 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.58 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 84 -> 76 MB.

@@ -127,11 +127,13 @@ def group_exact_copies(batches: Sequence[DataFrame]) -> DataFrame:
     origin = F.col("batch")
     if sightings:
         earliest = union_all(sightings).groupBy("batch", "text_sha256").agg(F.min("origin").alias("origin"))
-        on = {"batch": "batch", "text_sha256": "text_sha256"}
+        earliest = earliest.select("batch", _text_key("text_sha256"), "origin")
+        on = {"batch": "batch", "text_key": "text_key"}
         members, origin = attach(members, Lookup(materialize(earliest, "origins"), on)), F.coalesce("origin", "batch")
     # A group is an entry of the snapshot in which its text first appeared.
-    elected = elect_keepers(members.withColumn("origin", origin), ["origin", "text_sha256"], [-F.col("characters")])
-    return elected.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "row_key")
+    elected = elect_keepers(members.withColumn("origin", origin), ["origin", "text_key"], [-F.col("characters")])
+    text_sha256 = F.lower(F.hex("text_key")).alias("text_sha256")
+    return elected.select("doc_id", "keep_id", "group_size", "kept", text_sha256, "row_key")
 
 
 def admit_batch(docs: DataFrame, location: str, earlier: Sequence[str]) -> DataFrame:
@@ -140,11 +142,11 @@ def admit_batch(docs: DataFrame, location: str, earlier: Sequence[str]) -> DataF
     These are one row, with all its columns, for each text that none of the `earlier` snapshots has.
     """
     incoming, members = write_snapshot(docs, location), _members(docs, batch=0).drop("digest")
-    verdicts = elect_keepers(members, ["text_sha256"], [-F.col("characters")])
+    verdicts = elect_keepers(members, ["text_key"], [-F.col("characters")])
     if earlier:
         known = union_all(known_texts(incoming, open_snapshot(docs.sparkSession, folder)) for folder in earlier)
-        seen = materialize(known.distinct().withColumn("seen", F.lit(True)), "seen")
-        verdicts = attach(verdicts, Lookup(seen, {"text_sha256": "text_sha256"}))
+        seen = materialize(known.distinct().select(_text_key("text_sha256"), F.lit(True).alias("seen")), "seen")
+        verdicts = attach(verdicts, Lookup(seen, {"text_key": "text_key"}))
         verdicts = verdicts.withColumn("kept", F.col("kept") & F.isnull("seen"))
     return kept_rows(docs, verdicts)
 
@@ -180,6 +182,11 @@ def _digest(body: str) -> Column:
     return F.xxhash64(body)
 
 
+def _text_key(sha256: Column | str) -> Column:
+    # Every document takes this through several shuffles, in which hex digits would fill twice the space.
+    return F.unhex(sha256).alias("text_key")
+
+
 def _members(docs: DataFrame, batch: int) -> DataFrame:
     bodies = ids_and_texts(docs).withColumn("body", _body())
     return bodies.select(
@@ -187,7 +194,7 @@ def _members(docs: DataFrame, batch: int) -> DataFrame:
         row_key().alias("row_key"),
         F.length("text").alias("characters"),
         _digest("body").alias("digest"),
-        F.sha2("body", 256).alias("text_sha256"),
+        _text_key(F.sha2("body", 256)),
         F.lit(batch).alias("batch"),
     )
 

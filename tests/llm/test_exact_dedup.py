@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -44,6 +45,14 @@ def test_new_texts_of_the_newest_batch_are_not_shuffled(large_spark):
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 1000 * 4096 / 4
 
 
+def test_documents_are_joined_and_grouped_by_a_short_key_and_report_it_in_hex(large_spark):
+    groups = group_exact_copies([documents(large_spark, rows) for rows in ([(1, "a b")], [(2, "ab"), (3, None)])])
+    expected = [(doc_id, sha256(body).hexdigest()) for doc_id, body in [(1, b"ab"), (2, b"ab"), (3, b"")]]
+    assert_rows(groups.select("doc_id", "text_sha256"), expected)
+    members = large_spark.read.parquet(*groups.inputFiles())
+    assert "string" not in dict(members.dtypes).values()
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_odd_rows_are_grouped_across_batches_however_many_pass_the_screen(large_spark, monkeypatch, colliding):
     if colliding:
