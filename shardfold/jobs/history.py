restore_to_point_in_time: spread a busy table's changes over tasks

Symptom: With a fifth of the change log on one row, the task that stored that table's changes needed 159 MB.
Evidence: The log was rebalanced by table alone. Such rows compress well, so 175,717 of them were sorted in one task; the event log of a local run shows it.
Fix: Rebalance by table and seq, so every task stores an even share of the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1251 -> 1176 s, shuffle 6.05 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4895 -> 4406 s, shuffle 48.90 -> 50.16 GB, spill 0.40 -> 0.40 GB, read 27.01 -> 18.56 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1335 -> 1208 s, shuffle 5.73 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.16 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -38,7 +38,9 @@ def restore_to_point_in_time(
     changes = spark.read.parquet(log) if log else FolderDatabase(spark, source).read(CHANGE_LOG)
     too_late = _first_seq(changes.where(F.col("committed_at") > wall_clock(until)))
     in_time, place = changes.where(_precedes(too_late)).dropDuplicates([SHARD, SEQ]), spare_name("place", changes)
-    in_time = materialize_by(in_time.withColumn(place, _place(F.col(TABLE), fleet)), place, "changes")
+    # Dropping repeats and writing both sort. Rebalancing gives each its own tasks, and `seq` spreads a busy table.
+    placed = in_time.withColumn(place, _place(F.col(TABLE), fleet)).hint("rebalance", place, SEQ)
+    in_time = materialize_by(placed, place, "changes")
     if fleet.packed is None and (stray := in_time.where(~F.col(TABLE).isin(*fleet.tables)).first()):
         raise FileNotFoundError(f"the log changes the table {stray[TABLE]}, whose columns no dump has")
     logs = [changes_of(in_time.where(F.col(place) == _place(F.lit(name), fleet)), fleet, name) for name in fleet.stored]

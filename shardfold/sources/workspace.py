@@ -45,10 +45,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
-    """Like `materialize`, with a folder for each value of an integer column. A filter on it skips the other folders.
-
-    Rebalancing keeps the files few, and splits a frequent value over several tasks.
-    """
+    """Like `materialize`, with a folder for each value of an integer column. A filter on it skips the other folders."""
     location = fresh_folder(rows.sparkSession, purpose)
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(location)
+    rows.write.partitionBy(column).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -41,6 +41,16 @@ def test_a_dump_is_read_twice_and_a_table_reads_only_its_own_changes(large_spark
     assert sum(stage.inputRecords() for stage in stages) <= 3 * 4 * size + 15 * len(changes)
 
 
+def test_the_changes_of_one_busy_table_are_stored_by_several_tasks(large_spark, restore):
+    large_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report = restore({"busy": [(1, 1, 1)]}, [(1, seq, "busy", (1, 1), (1, 1)) for seq in range(1000)])
+    finally:
+        large_spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_rows(report, [(1, "busy", 1, 0, 1000, 0, 1, None)])
+    assert sum("/changes-" in file for file in report.inputFiles()) > 4
+
+
 @pytest.mark.parametrize("gap", [1, 2**20])
 def test_rows_match_within_their_table_on_every_column_and_copy_by_copy(large_spark, restore, tmp_path, gap):
     dumps = {
